@@ -1,0 +1,43 @@
+"""The models that MLlib fits by gradient descent: a neural network and logistic regression."""
+
+import math
+from dataclasses import dataclass, replace
+
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+
+from coilwatch.models.base import Learner, Model, TrainingSet, squash
+from coilwatch.operators.frames import derive
+from coilwatch.operators.sampling import SEED
+
+
+@dataclass(frozen=True)
+class Network(Learner):
+    """A perceptron classifier. A fixed asinh layer comes first, since waveform features have very heavy tails."""
+
+    hidden: tuple[int, ...] = (100,)
+    iterations: int = 100
+    seed: int = SEED
+
+    def fit(self, training: TrainingSet) -> Model:
+        layers = [training.task.width, *self.hidden, max(training.task.classes, 2)]
+        estimator = MultilayerPerceptronClassifier(layers=layers, maxIter=self.iterations, seed=self.seed)
+        squashed = replace(training, rows=derive(training.rows, features=squash("features")))
+        return replace(squashed.fit_mllib(estimator, lambda rows: math.ceil(rows / 8192)), squashed=True)
+
+
+@dataclass(frozen=True)
+class Logistic(Learner):
+    """Logistic regression whose L2 penalty weighs 1/`inverse_regularisation` against the summed loss."""
+
+    inverse_regularisation: float = 1.0
+    balanced: bool = False
+    iterations: int = 1000
+
+    def fit(self, training: TrainingSet) -> Model:
+        estimator = LogisticRegression(
+            regParam=1 / (self.inverse_regularisation * max(training.rows.count(), 1)),
+            maxIter=self.iterations,
+            tol=1e-4,
+            weightCol="weight",
+        )
+        return training.fit_mllib(estimator, lambda rows: math.ceil(rows / 500_000), self.balanced)
