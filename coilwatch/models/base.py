@@ -9,7 +9,6 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import ml
-from pyspark.ml import classification, regression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from coilwatch.errors import InputError
 from coilwatch.functions.literals import array, double
 from coilwatch.functions.matrices import from_matrix, to_matrix
 from coilwatch.functions.numeric import argmax
+from coilwatch.models import mllib
 from coilwatch.models.trees import Trees
 from coilwatch.operators.frames import derive, stack, vector
 from coilwatch.operators.sampling import stratified_folds
@@ -26,16 +26,6 @@ from coilwatch.session import concurrently
 from coilwatch.storage.scratch import materialize
 from coilwatch.storage.store import Store
 
-_MLLIB_MODELS = {
-    kind.__name__: kind
-    for kind in (
-        classification.LogisticRegressionModel,
-        classification.MultilayerPerceptronClassificationModel,
-        classification.RandomForestClassificationModel,
-        regression.RandomForestRegressionModel,
-    )
-}
-
 
 @dataclass(frozen=True)
 class Task:
@@ -192,7 +182,7 @@ def load_model(store: Store) -> Model:
     task = Task(**details["task"])
     if details["kind"] == "Trees":
         return TreeModel(task, Trees.from_table(store.read_table("nodes").toArrow()), details["boosted"])
-    return MllibModel(task, _MLLIB_MODELS[details["kind"]].load(store.path("mllib")), details["squashed"])
+    return MllibModel(task, mllib.load(details["kind"], store.path("mllib")), details["squashed"])
 
 
 def squash(inputs: str) -> str:

@@ -8,8 +8,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from coilwatch.functions.matrices import to_matrix
@@ -23,6 +21,7 @@ from coilwatch.models.base import (
     held_out_batch,
     tree_predictions,
 )
+from coilwatch.models.mllib import RandomForestClassifier, RandomForestRegressor
 from coilwatch.models.trees import Trees
 from coilwatch.operators.frames import stack
 from coilwatch.operators.sampling import SEED

@@ -140,7 +140,7 @@ def with_rolling_features(readings: DataFrame, frame_rows: int = FRAME_ROWS) ->
     """
     if frame_rows < 1:
         raise ValueError("frame_rows must be at least 1")
-    load, score = row_mean(USEFUL_LOADS), _anomaly_score(readings)
+    score = _anomaly_score(readings)
     aggregates = {
         "_ot_mean": "avg(ot)",
         "_ot_std": "stddev_samp(ot)",
@@ -148,9 +148,9 @@ def with_rolling_features(readings: DataFrame, frame_rows: int = FRAME_ROWS) ->
         "_ot_max": "max(ot)",
         **{f"_{name}_mean": f"avg({name})" for name in USEFUL_LOADS},
         **{f"_{name}_std": f"stddev_samp({name})" for name in USEFUL_LOADS},
-        "_complete": f"count(ot + {load})",
-        "_covariance": f"covar_samp(ot, {load})",
-        "_load_std": f"stddev_samp({load})",
+        "_complete": "count(ot + _load)",
+        "_covariance": "covar_samp(ot, _load)",
+        "_load_std": "stddev_samp(_load)",
         "_score_mean": f"avg({score})",
         "_anomalies": f"sum(int({score} > {double(ANOMALY_THRESHOLD)}))",
     }
@@ -175,7 +175,8 @@ def with_rolling_features(readings: DataFrame, frame_rows: int = FRAME_ROWS) ->
         "temp_load_correlation_24h": (f"IF(_complete = {frame_rows}, {related}, 0D)", "0D"),
     }
     features = {name: f"IF(_frame_start IS NULL, {early}, {sql})" for name, (sql, early) in framed_and_warm_up.items()}
-    return derive(sliding_windows(readings, SERIES, SERIES_ORDER, columns, frame_rows), **features).drop(*columns)
+    framed = sliding_windows(derive(readings, _load=row_mean(USEFUL_LOADS)), SERIES, SERIES_ORDER, columns, frame_rows)
+    return derive(framed, **features).drop("_load", *columns)
 
 
 def with_operational_features(

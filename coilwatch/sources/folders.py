@@ -1,18 +1,29 @@
 """A folder tree of raw text files as rows of (file_path, modified_at, content), with paths relative to its root."""
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coilwatch.errors import MissingInputError
+from coilwatch.operators.frames import derive, small_table, stack
 from coilwatch.storage import filesystem
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below the folder. Like all Spark scans it leaves out files of no bytes and hidden files."""
+    """Every file below the folder, except those that Spark hides because their name starts with '_' or '.'.
+
+    A scan passes over files of no bytes, so those are taken from the scan's own listing; their time is not known.
+    """
     if not filesystem.exists(spark, folder):
         raise MissingInputError(f"{folder} does not exist")
-    return _as_text(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder), folder)
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files, root = _as_text(scan, folder), filesystem.absolute(spark, folder).rstrip("/")
+    listed = small_table(spark, [(unquote(urlsplit(uri).path)[len(root) + 1 :],) for uri in scan.inputFiles()], "file_path STRING")
+    empty = listed.join(files.select("file_path").hint("merge"), "file_path", "left_anti")
+    return stack([files, derive(empty, modified_at=_EPOCH, content="''")])
 
 
 def stream_folder(spark: SparkSession, folder: str, options: dict) -> DataFrame:
@@ -25,6 +36,6 @@ def _as_text(files: DataFrame, folder: str) -> DataFrame:
     root = filesystem.qualified(files.sparkSession, folder).rstrip("/")
     return files.selectExpr(
         f"substring(path, {len(root) + 2}) AS file_path",
-        "timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS modified_at",
+        f"timestampadd(MILLISECOND, unix_millis(modificationTime), {_EPOCH}) AS modified_at",
         "make_valid_utf8(string(content)) AS content",
     )

@@ -22,6 +22,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme or host."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().getPath()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _resolve(spark, path)
     stream = system.create(location)
