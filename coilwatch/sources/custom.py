@@ -4,8 +4,9 @@ A file becomes one row with its `columns` and its `rows`, each an array of cells
 a struct of `number` and `text`, of which at most one is set; a missing cell has neither.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from coilwatch.errors import InputError
 from coilwatch.functions import text
 from coilwatch.functions.literals import bind
 from coilwatch.functions.numeric import finite
@@ -14,6 +15,20 @@ from coilwatch.operators.frames import derive, derive_once
 _MISSING_CELL = "CAST(NULL AS STRUCT<number: DOUBLE, text: STRING>)"
 
 
+def read_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """One CSV file, or JSON list of records, as an ordinary DataFrame with inferred types.
+
+    A CSV file is split across tasks, so this is the way in for a dataset that is too large to be one row.
+    """
+    # Times stay text, because inference would place them in the session's zone.
+    reader = spark.read.options(inferSchema=True, timestampFormat="'never'")
+    if path.lower().endswith(".csv"):
+        return reader.csv(path, header=True, escape='"')
+    if path.lower().endswith(".json"):
+        return reader.json(path, multiLine=True, mode="FAILFAST")
+    raise InputError(f"{path} is neither a .csv nor a .json file")
+
+
 def parse_tables(files: DataFrame) -> DataFrame:
     """Replace `content` by `columns` and `rows`, or by a `problem`: 'unsupported' suffix or 'unreadable' content.
 

@@ -12,7 +12,7 @@ import numpy as np
 
 
 def lines(text: str | None) -> list[str]:
-    return [line for line in re.split(r"\r?\n", (text or "").removeprefix("﻿")) if line.strip(" ")]
+    return [line for line in re.split(r"\r?\n", (text or "").removeprefix("\ufeff")) if line.strip(" ")]
 
 
 def number(text: str | None) -> float | None:
@@ -45,7 +45,7 @@ def strict_json(text: str | None):
         raise ValueError(constant)
 
     try:
-        return json.loads((text or "").removeprefix("﻿"), parse_constant=refuse)
+        return json.loads((text or "").removeprefix("\ufeff"), parse_constant=refuse)
     except ValueError:
         return None
 

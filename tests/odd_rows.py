@@ -58,7 +58,7 @@ def _requests() -> list[tuple]:
         "features": [
             f'{{"file_data": {{"x": [[1]], "y": {four}, "x": {json.dumps(sines(9))}}}, "other": 1}}',
             f'{{"file_data": {{"x": "junk", "x": {four}}}}}',
-            f'﻿{{"file_data": {{"x": [[0,-0.00,1,1],[0,0.00,1,1],[0,-0.00,1,1],[0,0,1,1]]}}}}',
+            f'\ufeff{{"file_data": {{"x": [[0,-0.00,1,1],[0,0.00,1,1],[0,-0.00,1,1],[0,0,1,1]]}}}}',
             f'{{"file_data": {{"x": {four}, "y": []}}}}',
             json.dumps({"file_data": {"x": four}}),
             '{"file_data": null}',
@@ -100,12 +100,12 @@ ODD_ROWS = {
     "capture_files": [
         (f"{POWER}/Class1/edge of a bin.txt", START, as_text(sines(275))),
         (f"{POWER}/Class1/whole cycles.txt", LATE, as_text(sines(400))),
-        (f"{POWER}/Class1/.txt", START, "﻿0, +1., .5 ,-0.00\r\n  \r\n0,2E0,0.5,0.00\n\n1e-4,2,.5,-0\n1,-3,0.5,0"),
+        (f"{POWER}/Class1/.txt", START, "\ufeff0, +1., .5 ,-0.00\r\n  \r\n0,2E0,0.5,0.00\n\n1e-4,2,.5,-0\n1,-3,0.5,0"),
         (f"{POWER}/ferroresonance/flat tops.txt", LATE, as_text([[0, x, 0, 7] for x in (0, 2, -2, 1, -3, 0, 5, 5)])),
         (f"{TRANSIENTS}/2nd TAP o'clock über/odd name.txt", START, as_text(sines(5))),
         (f"{TRANSIENTS}/tt/three lines.txt", START, as_text(sines(3))),
         (f"{TRANSIENTS}//no class.txt", START, as_text(sines(4))),
-        (f"{TRANSIENTS}/tt/newline.txt\n", START, "﻿ \n"),
+        (f"{TRANSIENTS}/tt/newline.txt\n", START, "\ufeff \n"),
         ("elsewhere/ISPAR Exciting INTERNAL FAULTS.dat", START, as_text(sines(4)[::-1])),
         *(
             (f"{POWER}/ww/bad {index}.txt", LATE, as_text(sines(4)) + line)
@@ -118,7 +118,7 @@ ODD_ROWS = {
     "telemetry_files": [
         (
             "odd/TXh07.csv",
-            f'﻿\n{TELEMETRY_HEADER},OT\n2023-03-26 02:30:00,"1,5", 2 ,"3",NaN,1e999,,7,8\n  \n'
+            f'\ufeff\n{TELEMETRY_HEADER},OT\n2023-03-26 02:30:00,"1,5", 2 ,"3",NaN,1e999,,7,8\n  \n'
             "2023-02-29 00:00:00,1\n2023-1-01 00:00:00\n2023-01-01T00:00:00\n2023-01-01 24:00:00\n2023-01-01\n",
         ),
         ("TXm3.csv", f"{TELEMETRY_HEADER}\n2023-01-01 00:00:00,1,2,3,4,5,6,7,8,9"),
@@ -153,7 +153,7 @@ ODD_ROWS = {
     "custom_files": [
         ("odd/1.Csv", "odd", 'a.b `c`,at,t,t\n1,2023-03-26 02:30:00,x,y\n"1,250",2023-02-30, \n 4 ,2024-02-29\n,7,1\n'),
         ("odd/2.json", "odd", '{"a.b `c`": {"10": 1, "9": "2", "2": 5.5}, "t": {"9": true, "2": "", "2": null, "10": 1}}'),
-        ("odd/3.json", "odd", '﻿ [{"a.b `c`": 1, "a.b `c`": 2e0}, {"a.b `c`": 12345678901234567890, "x": "y"}]'),
+        ("odd/3.json", "odd", '\ufeff [{"a.b `c`": 1, "a.b `c`": 2e0}, {"a.b `c`": 12345678901234567890, "x": "y"}]'),
         ("odd/4.csv", "odd", "a.b `c`,at\n"),
         ("odd/5.csv", "odd", "a.b `c`,rare\n1,\n2,\n3,x\n"),
         ("odd/6.tsv", "odd", 'a.b `c`\tt\n1\tsay "a, b"\n3\t\n5\tlast, "one"\n'),

@@ -4,8 +4,12 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from coilwatch.errors import InputError
+from coilwatch.operators.described import Descriptor
 from coilwatch.plans import custom
+from coilwatch.sources.custom import read_dataset
 from coilwatch.storage.store import Store
 from tests import brute_force
 from tests.compare import assert_same, rows
@@ -174,3 +178,21 @@ def test_plugin_brings_its_own_format_features_and_targets(spark, data_dir, file
     assert tabbed == {"status": "ok", "feature": pytest.approx(2), "target": 'last, "one"'}
     statuses = {row["file_path"]: row["text_value"] for row in result if row["kind"] == "status"}
     assert all(statuses[file.path] == file.status for file in files if not file.path.endswith(".tsv"))
+
+
+def test_one_large_dataset_with_its_descriptor(spark, tmp_path):
+    (tmp_path / "tank.CSV").write_text("at,acid.no,grade,rare\n2023-03-26 02:30:00,1,A,\n2023-03-27 05:00:00,4,B,\n")
+    frame = read_dataset(spark, str(tmp_path / "tank.CSV"))
+    descriptor = Descriptor(["acid.no"], ["grade", "gone"], "at", {"acid": "acid.no"}, ["taken"], {"n": F.count("*")})
+    with pytest.raises(InputError, match="mostly missing.*rare"):
+        descriptor.validate(frame)
+    with pytest.raises(InputError, match="absent.*acid.no"):
+        descriptor.validate(frame.select("grade"))
+    with pytest.raises(InputError, match="neither"):
+        read_dataset(spark, "tank.xlsx")
+
+    valid = descriptor.validate(frame.drop("rare"))
+    summary = {"acid_mean": 2.5, "acid_std": 4.5**0.5, "acid_min": 1, "acid_max": 4, "n": 2}
+    assert_same(descriptor.summary_features(valid), [summary])
+    assert [(r["taken_hour"], r["taken_day_of_week"]) for r in rows(descriptor.with_time_parts(valid))] == [(2, 6), (5, 0)]
+    assert rows(descriptor.targets(valid)) == [{"grade": "A"}, {"grade": "B"}]
