@@ -18,6 +18,7 @@ from coilwatch.functions.numeric import seeded_uniform
 from coilwatch.operators.frames import aggregate, derive
 from coilwatch.storage.scratch import materialize
 
+MIN_TASK_ROWS = 4096
 MIN_BLOCK_ROWS = 32_768
 MAX_BLOCK_ROWS = 2_000_000
 MAX_SAMPLED_KEYS = 4_000_000
@@ -38,15 +39,19 @@ def sliding_windows(
     The expressions write `{window}` where the PARTITION BY and ORDER BY clauses belong. Rows near a cut are copied
     into the neighbouring block to complete its frames, so the rows are shuffled once.
     """
-    blocks = _cut_into_blocks(frame, group, order, before, after, block_rows)
+    rows = frame.count()
+    # Sliding frames cost much more per byte than Spark assumes when it sizes tasks.
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, rows // MIN_TASK_ROWS), rows // MAX_BLOCK_ROWS, 1)
+    blocks = _cut_into_blocks(frame, rows, group, order, before, after, block_rows)
     if blocks is None:
-        return derive(frame, **_over(columns, group, order))
+        return derive(frame.repartition(tasks, *group), **_over(columns, group, order))
     homes = """array(
         _home,
         IF(_key >= get(_cuts, _home).lead_in, _home + 1, NULL),
         IF(_key < get(_cuts, _home - 1).lead_out, _home - 1, NULL))"""
     copies = blocks.selectExpr("*", f"explode({homes}) AS _block").where("_block IS NOT NULL").drop("_key", "_cuts")
-    windowed = derive(copies, **_over(columns, [*group, "_block"], order))
+    windowed = derive(copies.repartition(tasks, *group, "_block"), **_over(columns, [*group, "_block"], order))
     return windowed.where("_block = _home").drop("_block", "_home")
 
 
@@ -66,7 +71,7 @@ def running_totals(
     for name in counts:
         sums[f"running_{name}"] = f"sum({name}) OVER ({{window}} ROWS UNBOUNDED PRECEDING)"
         sums[f"total_{name}"] = f"sum({name}) OVER ({{window}} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    blocks = _cut_into_blocks(frame, group, order, 0, 0, block_rows)
+    blocks = _cut_into_blocks(frame, frame.count(), group, order, 0, 0, block_rows)
     if blocks is None:
         return derive(frame, **_over(sums, group, order))
 
@@ -97,14 +102,19 @@ def _over(columns: dict[str, str], group: Sequence[str], order: Sequence[str]) -
 
 
 def _cut_into_blocks(
-    frame: DataFrame, group: Sequence[str], order: Sequence[str], before: int, after: int, block_rows: int | None
+    frame: DataFrame,
+    rows: int,
+    group: Sequence[str],
+    order: Sequence[str],
+    before: int,
+    after: int,
+    block_rows: int | None,
 ) -> DataFrame | None:
     """Add each row's `_key`, its group's `_cuts` and the number of its `_home` block; None if one block holds all.
 
     A cut has the first key of a block, and the sampled keys `before` places earlier and `after` places later. Sampled
     keys are real rows, so at least that many rows lie between those keys and the cut.
     """
-    rows = frame.count()
     if block_rows is None:
         even_share = rows // (4 * frame.sparkSession.sparkContext.defaultParallelism)
         block_rows = min(max(even_share, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)

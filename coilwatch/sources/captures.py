@@ -32,8 +32,9 @@ def parse_captures(frame: DataFrame, column: str = "content") -> DataFrame:
     looked at line by line.
     """
     fields = rf"""CASE
-        WHEN {text.matches(column, _PLAIN_CAPTURE_PATTERN)} THEN split(replace(btrim({column}, '\n'), '\n', ','), ',')
+        WHEN {text.matches(column, _PLAIN_CAPTURE_PATTERN)} THEN split(replace({column}, '\n', ','), ',')
         WHEN {text.matches(column, _CAPTURE_PATTERN)} THEN regexp_extract_all({column}, '[0-9.eE+-]+', 0) END"""
+    # A final line end leaves one null after the last sample, which nothing below looks at.
     frame = derive_once(frame, numbers=f"try_cast({fields} AS ARRAY<DOUBLE>)")
 
     width = len(CHANNELS)
@@ -45,7 +46,7 @@ def parse_captures(frame: DataFrame, column: str = "content") -> DataFrame:
         WHEN exists(doubtful, line -> size(split(line, ',')) != {width}) THEN 'columns'
         ELSE 'missing' END"""
     channels = {
-        name: f"IF(doubtful IS NULL, transform(sequence({place}, size(numbers) - 1, {width}), i -> numbers[i]), NULL)"
+        name: f"IF(doubtful IS NULL, transform(sequence({place}, size(numbers) - {width - place}, {width}), i -> numbers[i]), NULL)"
         for place, name in enumerate(CHANNELS)
     }
     samples = f"bigint(IF(doubtful IS NULL, size(numbers) DIV {width}, size(doubtful)))"

@@ -68,13 +68,14 @@ def test_a_raw_folder_can_be_streamed(spark, tmp_path):
     assert {row["file_path"]: row["verdict"] for row in found} == {"bay 1/a.txt": "ok", "b.txt": "columns"}
 
 
+@pytest.fixture(scope="module")
+def trained(spark, data_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("gas-model"))
+    return folder, gas_jobs.gas_fault_classifier(spark, data_dir, folder).toPandas()
+
+
 @pytest.mark.models
 class TestGasModel:
-    @pytest.fixture(scope="class")
-    def trained(self, spark, data_dir, tmp_path_factory):
-        folder = str(tmp_path_factory.mktemp("gas-model"))
-        return folder, gas_jobs.gas_fault_classifier(spark, data_dir, folder).toPandas()
-
     def test_accuracy(self, trained, tables):
         scored = trained[1]
         assert len(scored) == sum(label in FAULT_LABELS for label in tables["gas_records"]["fault_label"].to_pylist())
