@@ -1,13 +1,16 @@
 """Python values and names written as Spark SQL."""
 
+import math
 from collections.abc import Iterable, Mapping
 
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
 
 def double(value: float | None) -> str:
-    """A finite double, digit for digit. Without the suffix Spark would read a decimal."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
+    """A double, digit for digit. Without the suffix Spark would read a decimal."""
+    if value is None:
+        return "CAST(NULL AS DOUBLE)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def string(value: str) -> str:
@@ -15,7 +18,7 @@ def string(value: str) -> str:
 
 
 def strings(values: Iterable[str]) -> str:
-    return array(map(string, values))
+    return f"CAST({array(map(string, values))} AS ARRAY<STRING>)"
 
 
 def array(expressions: Iterable[str]) -> str:

@@ -20,12 +20,14 @@ from coilwatch.functions.matrices import from_matrix, to_matrix
 from coilwatch.functions.numeric import argmax
 from coilwatch.models import mllib
 from coilwatch.models.trees import Trees
-from coilwatch.operators.frames import derive, stack, vector
+from coilwatch.operators.frames import aggregate, derive, stack, vector
 from coilwatch.operators.sampling import stratified_folds
 from coilwatch.session import concurrently
 from coilwatch.storage.scratch import materialize
 from coilwatch.storage.store import Store
 
+HELD_OUT_SCHEMA = "candidate BIGINT, fold INT, label DOUBLE, prediction DOUBLE"
+
 
 @dataclass(frozen=True)
 class Task:
@@ -57,30 +59,32 @@ class TrainingSet:
         dealt = stratified_folds(self.rows, "row_key", "label", folds)
         return TrainingSet(materialize(dealt, "folds"), self.task, folds)
 
+    def where(self, condition: str) -> "TrainingSet":
+        return TrainingSet(self.rows.where(condition), self.task)
+
     def without_fold(self, fold: int) -> "TrainingSet":
-        return TrainingSet(self.rows.where(f"fold != {fold}"), self.task)
+        return self.where(f"fold != {fold}")
 
     def fold(self, fold: int) -> DataFrame:
         return self.rows.where(f"fold = {fold}")
 
-    def fit_mllib(self, estimator: ml.Estimator, partitions_for, balanced: bool = False) -> "MllibModel":
-        """Fit an estimator on rows whose partitions and order follow from their keys, so that its draws repeat.
-
-        `partitions_for` maps the number of rows to the number of partitions. Rows have a `weight`, which with
-        `balanced` makes all classes count alike.
-        """
-        classes = self.task.classes
-        sizes = dict(self.rows.groupBy(F.expr("int(label)" if classes else "'all'")).count().collect())
-        if not sizes:
-            raise InputError("There are no labelled rows to train on")
+    def size_and_weight(self, balanced: bool = False) -> tuple[int, str]:
+        """The number of rows, and the expression of a row's weight, which if `balanced` makes classes count alike."""
+        sizes = dict(aggregate(self.rows, ["int(label)" if balanced else "'all'"], size="count(1)").collect())
         rows = sum(sizes.values())
-        weight = "1D"
-        if balanced:
-            # Multiples of a power of two add up exactly, so the order of summing cannot tip a tie between splits.
-            weights = (np.ceil(rows / (len(sizes) * sizes.get(label, rows)) * 4096) / 4096 for label in range(classes))
-            weight = f"{array(map(double, weights))}[int(label)]"
+        if not rows:
+            raise InputError("There are no labelled rows to train on")
+        if not balanced:
+            return rows, "1D"
+        weights = np.array([rows / (len(sizes) * sizes.get(label, rows)) for label in range(self.task.classes)])
+        # Multiples of a power of two add up exactly, so the order of summing cannot tip a tie between splits.
+        return rows, f"{array(map(double, np.ceil(weights * 4096) / 4096))}[int(label)]"
+
+    def fit_mllib(self, estimator: ml.Estimator, partitions: int, weight: str = "1D") -> ml.Model:
+        """Fit an estimator on rows whose partitions and order follow from their keys, so that its draws repeat."""
+        classes = self.task.classes
         label_metadata = {"ml_attr": {"type": "nominal", "num_vals": max(classes, 2)}} if classes else {}
-        ordered = self.rows.repartition(partitions_for(rows), "row_key").sortWithinPartitions("row_key")
+        ordered = self.rows.repartition(partitions, "row_key").sortWithinPartitions("row_key")
         prepared = ordered.select(
             array_to_vector("features").alias("features"),
             F.col("label").alias("label", metadata=label_metadata),
@@ -89,7 +93,7 @@ class TrainingSet:
             F.lit(estimator.uid).alias("owner"),
         ).persist()
         try:
-            return MllibModel(self.task, estimator.fit(prepared))
+            return estimator.fit(prepared)
         finally:
             prepared.unpersist()
 
@@ -186,7 +190,8 @@ def load_model(store: Store) -> Model:
 
 
 def squash(inputs: str) -> str:
-    return f"transform({inputs}, v -> asinh(v))"
+    """Single precision hides the last digits, which vary with the order of summing and which training would amplify."""
+    return f"transform({inputs}, v -> double(float(asinh(v))))"
 
 
 def boosted_outputs(classes: int) -> int:
@@ -223,9 +228,6 @@ def tree_predictions(trees: Trees, points: np.ndarray, sizes: Sequence[int], cla
     return np.concatenate(parts) if parts else np.empty((0, len(sizes)))
 
 
-HELD_OUT_SCHEMA = "candidate BIGINT, fold INT, label DOUBLE, prediction DOUBLE"
-
-
 def held_out_batch(candidates: Sequence[int], fold: int, labels: np.ndarray, predictions: np.ndarray) -> pa.RecordBatch:
     """`tree_predictions` as rows of `HELD_OUT_SCHEMA`."""
     columns = {

@@ -153,4 +153,5 @@ def maintenance_dataset(features: DataFrame, settings: DatasetSettings = Dataset
     table = materialize(features.selectExpr(*about, *names), "operational-features")
     split = settings.split(table, key, "maintenance_needed", classes=2)
     scaler = Scaler.fit(settings.fitting_rows(split), names)
-    return Dataset(scaler.transform(split), key, scaler, telemetry.URGENCY_NAMES)
+    rows = split.selectExpr(*split.drop(*names).columns, *names)
+    return Dataset(scaler.transform(rows), key, scaler, telemetry.URGENCY_NAMES)

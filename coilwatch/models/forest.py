@@ -1,4 +1,9 @@
-"""Random forests, grown by MLlib."""
+"""Random forests, grown by MLlib.
+
+MLlib passes every row through every tree at every level, though a tree of bounded size stops gaining from more rows. So
+a large training set is dealt into parts, each of which grows its share of the trees (Genuer et al., 2017). Every row is
+still used, at a fraction of the cost.
+"""
 
 import math
 from collections import defaultdict
@@ -8,9 +13,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import ml
 from pyspark.sql import DataFrame, SparkSession
 
 from coilwatch.functions.matrices import to_matrix
+from coilwatch.functions.numeric import seeded_hash
+from coilwatch.models import mllib
 from coilwatch.models.base import (
     HELD_OUT_SCHEMA,
     Learner,
@@ -21,7 +29,6 @@ from coilwatch.models.base import (
     held_out_batch,
     tree_predictions,
 )
-from coilwatch.models.mllib import RandomForestClassifier, RandomForestRegressor
 from coilwatch.models.trees import Trees
 from coilwatch.operators.frames import stack
 from coilwatch.operators.sampling import SEED
@@ -29,6 +36,8 @@ from coilwatch.session import concurrently
 from coilwatch.storage.scratch import scratch_path
 
 MLLIB_MAX_DEPTH = 30
+MIN_PART_ROWS = 8192
+MIN_PART_TREES = 12
 
 
 @dataclass(frozen=True)
@@ -81,17 +90,27 @@ class Forest(Learner):
         return MLLIB_MAX_DEPTH if self.depth is None else self.depth
 
     def _grow(self, training: TrainingSet) -> MllibModel:
-        estimator = (RandomForestClassifier if training.task.classes else RandomForestRegressor)(
-            numTrees=self.trees,
-            maxDepth=self.depth_limit,
-            minInstancesPerNode=self.min_leaf,
-            minWeightFractionPerNode=1 / self.max_leaves,
-            featureSubsetStrategy=self.feature_subset,
-            maxBins=self.bins,
-            weightCol="weight",
-            seed=self.seed,
-        )
-        return training.fit_mllib(estimator, _partitions, self.balanced)
+        rows, weight = training.size_and_weight(self.balanced)
+        parts = max(1, min(rows // MIN_PART_ROWS, self.trees // MIN_PART_TREES))
+        partitions = math.ceil(max(min(rows / 512, 8), rows / 100_000) / parts)
+
+        def grow_part(part: int) -> ml.Model:
+            estimator = (mllib.RandomForestClassifier if training.task.classes else mllib.RandomForestRegressor)(
+                numTrees=len(range(part, self.trees, parts)),
+                maxDepth=self.depth_limit,
+                minInstancesPerNode=self.min_leaf,
+                minWeightFractionPerNode=1 / self.max_leaves,
+                featureSubsetStrategy=self.feature_subset,
+                maxBins=self.bins,
+                weightCol="weight",
+                seed=self.seed + part,
+            )
+            own = training.where(f"pmod({seeded_hash(self.seed, 'part', 'row_key')}, {parts}) = {part}")
+            return own.fit_mllib(estimator, partitions, weight)
+
+        spark = training.rows.sparkSession
+        forests = concurrently(spark, *(partial(grow_part, part) for part in range(parts)))
+        return MllibModel(training.task, mllib.merge_forests(spark, forests))
 
 
 def importances(model: MllibModel, features: Sequence[str]) -> list[tuple[str, float]]:
@@ -100,10 +119,6 @@ def importances(model: MllibModel, features: Sequence[str]) -> list[tuple[str, f
     return sorted(shares, key=lambda share: (-share[1], share[0]))
 
 
-def _partitions(rows: int) -> int:
-    return max(min(math.ceil(rows / 512), 8), math.ceil(rows / 100_000))
-
-
 def _predict_family(family: dict[int, Forest], training: TrainingSet, fold: int) -> DataFrame:
     members, task = list(family.values()), training.task
     largest = replace(

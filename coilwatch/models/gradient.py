@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 
-from coilwatch.models.base import Learner, Model, TrainingSet, squash
+from coilwatch.models.base import Learner, MllibModel, Model, TrainingSet, squash
 from coilwatch.operators.frames import derive
 from coilwatch.operators.sampling import SEED
 
@@ -21,8 +21,11 @@ class Network(Learner):
     def fit(self, training: TrainingSet) -> Model:
         layers = [training.task.width, *self.hidden, max(training.task.classes, 2)]
         estimator = MultilayerPerceptronClassifier(layers=layers, maxIter=self.iterations, seed=self.seed)
+        rows, _ = training.size_and_weight()
+        # Two partial gradients add up alike in either order, so up to that size a fit repeats to the last digit.
+        partitions = 1 if rows < 512 else max(2, math.ceil(rows / 32_768))
         squashed = replace(training, rows=derive(training.rows, features=squash("features")))
-        return replace(squashed.fit_mllib(estimator, lambda rows: math.ceil(rows / 8192)), squashed=True)
+        return MllibModel(training.task, squashed.fit_mllib(estimator, partitions), squashed=True)
 
 
 @dataclass(frozen=True)
@@ -34,10 +37,7 @@ class Logistic(Learner):
     iterations: int = 1000
 
     def fit(self, training: TrainingSet) -> Model:
-        estimator = LogisticRegression(
-            regParam=1 / (self.inverse_regularisation * max(training.rows.count(), 1)),
-            maxIter=self.iterations,
-            tol=1e-4,
-            weightCol="weight",
-        )
-        return training.fit_mllib(estimator, lambda rows: math.ceil(rows / 500_000), self.balanced)
+        rows, weight = training.size_and_weight(self.balanced)
+        penalty = 1 / (self.inverse_regularisation * rows)
+        estimator = LogisticRegression(regParam=penalty, maxIter=self.iterations, tol=1e-4, weightCol="weight")
+        return MllibModel(training.task, training.fit_mllib(estimator, math.ceil(rows / 500_000), weight))

@@ -11,6 +11,10 @@ from pyspark.sql.types import NumericType, StructType
 from coilwatch.functions.literals import array, identifier, named, strings, struct
 from coilwatch.functions.numeric import finite
 
+MIN_HEAVY_TASK_ROWS = 4096
+MAX_HEAVY_TASK_ROWS = 250_000
+MAX_TASKS = 100_000
+
 
 def aggregate(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Group by key expressions and compute named aggregates."""
@@ -31,6 +35,12 @@ def derive_once(frame: DataFrame, /, **columns: str) -> DataFrame:
     return frame.selectExpr("*", f"inline(array({struct(columns)}))")
 
 
+def heavy_tasks(frame: DataFrame, rows: int) -> int:
+    """How many tasks should share rows that each cost much. Spark, which goes by bytes, would start too few."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, rows // MIN_HEAVY_TASK_ROWS), min(rows // MAX_HEAVY_TASK_ROWS, MAX_TASKS))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
@@ -44,7 +54,7 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
 
 def vector(columns: Iterable[str]) -> str:
     """The columns as one array of doubles."""
-    return array(f"double({identifier(name)})" for name in columns)
+    return f"CAST({array(map(identifier, columns))} AS ARRAY<DOUBLE>)"
 
 
 def by_position(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

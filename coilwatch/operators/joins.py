@@ -34,7 +34,9 @@ def attach(
     return salted_rows.join(salted_groups.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
-def visit(hosts: DataFrame, guests: DataFrame, block: Sequence[str], receive: Reception, schema: str) -> DataFrame:
+def visit(
+    hosts: DataFrame, guests: DataFrame, block: Sequence[str], receive: Reception, schema: str, tasks: int
+) -> DataFrame:
     """Send guests to the hosts of their block, and return what `receive` answers.
 
     Unlike a cogroup, a task holds only a block's hosts, whose number the caller keeps small. Any number of guests
@@ -52,8 +54,6 @@ def visit(hosts: DataFrame, guests: DataFrame, block: Sequence[str], receive: Re
                     yield answer(batch)
 
     everyone = stack([derive(hosts, _is_guest="false"), derive(guests, _is_guest="true")])
-    # The work per row is heavy, so the tasks are not left to be merged by their size in bytes.
-    tasks = int(hosts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return everyone.repartition(tasks, *block).sortWithinPartitions(*block, "_is_guest").mapInArrow(serve, schema)
 
 

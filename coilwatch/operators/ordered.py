@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from coilwatch.functions.literals import double, struct
 from coilwatch.functions.numeric import seeded_uniform
-from coilwatch.operators.frames import aggregate, derive
+from coilwatch.operators.frames import aggregate, derive, heavy_tasks
 from coilwatch.storage.scratch import materialize
 
-MIN_TASK_ROWS = 4096
 MIN_BLOCK_ROWS = 32_768
-MAX_BLOCK_ROWS = 2_000_000
+MAX_BLOCK_ROWS = 250_000
 MAX_SAMPLED_KEYS = 4_000_000
 HEAD_SALTS = 64
 
@@ -40,9 +39,7 @@ def sliding_windows(
     into the neighbouring block to complete its frames, so the rows are shuffled once.
     """
     rows = frame.count()
-    # Sliding frames cost much more per byte than Spark assumes when it sizes tasks.
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, rows // MIN_TASK_ROWS), rows // MAX_BLOCK_ROWS, 1)
+    tasks = heavy_tasks(frame, rows)
     blocks = _cut_into_blocks(frame, rows, group, order, before, after, block_rows)
     if blocks is None:
         return derive(frame.repartition(tasks, *group), **_over(columns, group, order))
@@ -116,7 +113,7 @@ def _cut_into_blocks(
     keys are real rows, so at least that many rows lie between those keys and the cut.
     """
     if block_rows is None:
-        even_share = rows // (4 * frame.sparkSession.sparkContext.defaultParallelism)
+        even_share = rows // (16 * frame.sparkSession.sparkContext.defaultParallelism)
         block_rows = min(max(even_share, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
     if rows <= block_rows:
         return None

@@ -7,7 +7,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 
 from coilwatch.functions.literals import array, double, identifier, string, strings, struct
-from coilwatch.operators.frames import aggregate, by_position, derive
+from coilwatch.functions.numeric import finite
+from coilwatch.operators.frames import aggregate, by_position, derive, finite_columns
 from coilwatch.operators.quantiles import exact_quantiles
 from coilwatch.session import concurrently
 
@@ -33,7 +34,7 @@ class Scaler:
 
     @classmethod
     def fit(cls, frame: DataFrame, features: Sequence[str]) -> "Scaler":
-        values = by_position(frame, features)
+        values = finite_columns(by_position(frame, features), ["value"])
         moments = aggregate(
             values,
             ["position"],
@@ -77,7 +78,7 @@ class Scaler:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         def scaled(name: str, scale: ColumnScale) -> str:
-            filled = f"coalesce({identifier(name)}, {double(scale.median)})"
+            filled = f"coalesce({finite(identifier(name))}, {double(scale.median)})"
             return f"({filled} - {double(scale.mean)}) / {double(scale.std or 1)}"
 
         return derive(frame, **{name: scaled(name, scale) for name, scale in self.columns.items()})
