@@ -140,7 +140,7 @@ def with_rolling_features(readings: DataFrame, frame_rows: int = FRAME_ROWS) ->
     """
     if frame_rows < 1:
         raise ValueError("frame_rows must be at least 1")
-    score = _anomaly_score(readings)
+    score, is_scored = _anomaly_score(readings), "anomaly_score" in readings.columns
     aggregates = {
         "_ot_mean": "avg(ot)",
         "_ot_std": "stddev_samp(ot)",
@@ -170,8 +170,8 @@ def with_rolling_features(readings: DataFrame, frame_rows: int = FRAME_ROWS) ->
         "useful_load_mean_24h": (row_mean(means), " + ".join(USEFUL_LOADS)),
         "useful_load_std_24h": (row_std(means), "0D"),
         "load_variability_24h": (row_mean(stds), "0D"),
-        "anomaly_score_mean_24h": ("_score_mean", score),
-        "anomaly_count_24h": ("int(_anomalies)", "0"),
+        "anomaly_score_mean_24h": ("_score_mean" if is_scored else "0D", score),
+        "anomaly_count_24h": ("int(_anomalies)" if is_scored else "0", "0"),
         "temp_load_correlation_24h": (f"IF(_complete = {frame_rows}, {related}, 0D)", "0D"),
     }
     features = {name: f"IF(_frame_start IS NULL, {early}, {sql})" for name, (sql, early) in framed_and_warm_up.items()}

@@ -1,4 +1,4 @@
-"""Jobs that judge and combine the logged scores of fault and maintenance models. A repeated log row counts once."""
+"""Jobs that rate and combine the logged scores of fault and maintenance models. A repeated log row counts once."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +49,16 @@ def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compact_roc_curve(_maintenance_cases(spark, data_dir), _MODEL)
 
 
+def urgency_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and weighted precision, recall and F1 of each model's predicted urgency."""
+    return evaluation.multiclass_metrics(_urgency_cases(spark, data_dir), _MODEL)
+
+
+def urgency_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support of every urgency level for each model, to see how the rare levels fare."""
+    return evaluation.class_report(_urgency_cases(spark, data_dir), _MODEL)
+
+
 def failure_time_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of each model's time-to-failure predictions."""
     usable = f"{is_finite('true_days')} AND {is_finite('predicted_days')}"
@@ -90,6 +100,12 @@ def _maintenance_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return _log(spark, data_dir, "maintenance_scores", usable, *columns)
 
 
+def _urgency_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    usable = "true_urgency BETWEEN 0 AND 3 AND predicted_urgency BETWEEN 0 AND 3"
+    columns = ("true_urgency AS label", "predicted_urgency AS prediction")
+    return _log(spark, data_dir, "maintenance_scores", usable, *columns)
+
+
 def _risks(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = f"predicted_urgency BETWEEN 0 AND 3 AND {is_finite('needed_probability')} AND {is_finite('predicted_days')}"
     columns = ("needed_probability", "predicted_urgency", "predicted_days", "decision_value")

@@ -1,12 +1,6 @@
 """What the evaluation jobs return, in DuckDB's SQL and without regard for scale."""
 
-_WITH_FAULT_CASES = """
-WITH scores AS (
-    SELECT DISTINCT * FROM fault_scores
-    WHERE len(probabilities) = 19 AND len([p FOR p IN probabilities IF isfinite(p)]) = 19),
-cases AS (
-    SELECT model_name, true_label, (list_position(probabilities, list_max(probabilities)) - 1)::INT AS predicted_label
-    FROM scores WHERE true_label BETWEEN 0 AND 18),
+_PER_CLASS = """
 classes AS (SELECT DISTINCT model_name, unnest([true_label, predicted_label]) AS label FROM cases),
 tallies AS (
     SELECT model_name, label, count(*) FILTER (true_label = label) AS support,
@@ -19,6 +13,21 @@ per_class AS (
     FROM tallies)
 """
 
+_WITH_URGENCY_CASES = f"""
+WITH cases AS (
+    SELECT DISTINCT case_id, model_name, true_urgency AS true_label, predicted_urgency AS predicted_label
+    FROM maintenance_scores WHERE true_urgency IN (0, 1, 2, 3) AND predicted_urgency IN (0, 1, 2, 3)),
+{_PER_CLASS}"""
+
+_WITH_FAULT_CASES = f"""
+WITH scores AS (
+    SELECT DISTINCT * FROM fault_scores
+    WHERE len(probabilities) = 19 AND len([p FOR p IN probabilities IF isfinite(p)]) = 19),
+cases AS (
+    SELECT model_name, true_label, (list_position(probabilities, list_max(probabilities)) - 1)::INT AS predicted_label
+    FROM scores WHERE true_label BETWEEN 0 AND 18),
+{_PER_CLASS}"""
+
 _WITH_MAINTENANCE_CASES = """
 WITH scores AS (SELECT DISTINCT * FROM maintenance_scores),
 cases AS (
@@ -42,21 +51,29 @@ SELECT case_id, models, list(mean ORDER BY code) AS mean_probabilities,
     arg_min(mean, code) FILTER (mean >= best - 1e-12) AS confidence
 FROM means WHERE models >= 2 GROUP BY case_id, models"""
 
-LEADERBOARD = f"""{_WITH_FAULT_CASES}
-SELECT *, row_number() OVER (ORDER BY accuracy DESC, model_name)::INT AS rank, accuracy >= 0.95 AS target_met,
-    greatest(0, 0.95 - accuracy) AS gap_to_target
-FROM (
-    SELECT model_name, sum(support)::BIGINT AS cases, sum(hits) / sum(support) AS accuracy,
-        weighted_avg(p, support) AS precision, weighted_avg(r, support) AS recall, weighted_avg(f, support) AS f1
-    FROM per_class GROUP BY model_name)"""
+_WEIGHTED_METRICS = """
+SELECT model_name, sum(support)::BIGINT AS cases, sum(hits) / sum(support) AS accuracy,
+    weighted_avg(p, support) AS precision, weighted_avg(r, support) AS recall, weighted_avg(f, support) AS f1
+FROM per_class GROUP BY model_name"""
 
-CLASS_REPORT = f"""{_WITH_FAULT_CASES}
+_CLASS_LINES = """
 SELECT model_name, label::VARCHAR AS label, p AS precision, r AS recall, f AS f1, support FROM per_class
 UNION ALL SELECT model_name, 'macro', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM per_class GROUP BY 1
 UNION ALL SELECT model_name, 'weighted', weighted_avg(p, support), weighted_avg(r, support), weighted_avg(f, support),
     sum(support)::BIGINT
 FROM per_class GROUP BY 1"""
 
+LEADERBOARD = f"""{_WITH_FAULT_CASES}
+SELECT *, row_number() OVER (ORDER BY accuracy DESC, model_name)::INT AS rank, accuracy >= 0.95 AS target_met,
+    greatest(0, 0.95 - accuracy) AS gap_to_target
+FROM ({_WEIGHTED_METRICS})"""
+
+CLASS_REPORT = _WITH_FAULT_CASES + _CLASS_LINES
+
+URGENCY_METRICS = _WITH_URGENCY_CASES + _WEIGHTED_METRICS
+
+URGENCY_CLASS_REPORT = _WITH_URGENCY_CASES + _CLASS_LINES
+
 CONFUSION_MATRIX = f"""{_WITH_FAULT_CASES}
 SELECT t.model_name, t.label AS true_label, p.label AS predicted_label, count(c.model_name) AS cases
 FROM classes t JOIN classes p USING (model_name)

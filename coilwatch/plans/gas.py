@@ -20,7 +20,7 @@ from coilwatch.session import concurrently
 from coilwatch.sources import gas as lab_files
 from coilwatch.sources import requests
 from coilwatch.sources.folders import read_folder
-from coilwatch.sources.tables import FROM_FOLDER, read_files, read_table
+from coilwatch.sources.tables import FROM_FOLDER, read_files, read_table, spread
 from coilwatch.storage.scratch import materialize
 from coilwatch.storage.store import Store
 
@@ -67,7 +67,7 @@ def ingest_lab_files(files: DataFrame, store: Store, lenient: bool = False) -> D
     """Store the twelve canonical columns of all *.csv files as the CSV `gas_records`, with their count in `report`."""
     if files.where(lab_files.IS_LAB_FILE).isEmpty():
         raise MissingInputError("There is no CSV file among the lab files")
-    canonical = materialize(lab_files.canonical_records(files, lenient), "gas-records")
+    canonical = materialize(lab_files.canonical_records(spread(files), lenient), "gas-records")
     export = canonical.drop("row_no").toDF(*lab_files.CANONICAL_HEADERS, "source")
     rows, _ = concurrently(store.spark, canonical.count, lambda: store.write_csv("gas_records", export))
     store.write_document("report", {"rows_written": rows})

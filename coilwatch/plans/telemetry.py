@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coilwatch.functions.numeric import row_count
 from coilwatch.operators import sampling, scaling, telemetry
-from coilwatch.operators.frames import aggregate, derive, small_table
+from coilwatch.operators.frames import aggregate, small_table
 from coilwatch.operators.telemetry import MEASURES
 from coilwatch.session import concurrently
 from coilwatch.sources import telemetry as exports
-from coilwatch.sources.tables import read_table
+from coilwatch.sources.tables import read_files, read_table
 from coilwatch.storage.store import Store
 
 
@@ -33,7 +33,7 @@ def telemetry_folder_ingest(
 
     Stores the `readings`, the `unread_files` with the reason, and the files, rows and time range of each `series`.
     """
-    store, files = Store(spark, output), read_table(spark, data_dir, "telemetry_files")
+    store, files = Store(spark, output), read_files(spark, data_dir, "telemetry_files")
     readings, _ = concurrently(
         spark,
         lambda: store.write_table("readings", exports.export_readings(files, series_prefix)),

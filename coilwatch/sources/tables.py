@@ -58,10 +58,12 @@ def read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(files: DataFrame) -> DataFrame:
     """Give every core some files, by their first column. A table with enough partitions is left as it is.
 
-    Text compresses so well that Spark may see one small split where there are minutes of parsing.
+    Text compresses so well that Spark may see one small split where there are minutes of parsing. And the splits of a
+    lone Parquet file are not to be trusted, since all but one may be empty if it has a single row group.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, files.columns[0])
+    enough = 2 * cores if len(files.inputFiles()) == 1 else cores
+    return files if files.rdd.getNumPartitions() >= enough else files.repartition(cores, files.columns[0])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

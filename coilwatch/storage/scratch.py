@@ -35,15 +35,15 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return _written(frame, scratch_path(frame.sparkSession, purpose))
 
 
-class LoopTable:
-    """The state of an iterative job. Each version is written out, which cuts its lineage and frees the one before."""
+class WorkingTable:
+    """A scratch table for loops and streams. Writing a new version cuts its lineage and frees the one before."""
 
     def __init__(self, frame: DataFrame):
         self._folder: TemporaryFolder | None = None
         self.replace(frame)
 
     def replace(self, frame: DataFrame) -> None:
-        folder = TemporaryFolder(frame.sparkSession, shared_folder(frame.sparkSession), "coilwatch-loop")
+        folder = TemporaryFolder(frame.sparkSession, shared_folder(frame.sparkSession), "coilwatch-working")
         self.frame = _written(frame, f"{folder.path}/rows")
         self.close()
         self._folder = folder

@@ -11,6 +11,9 @@ from coilwatch.functions.literals import identifier
 from coilwatch.storage import filesystem
 from coilwatch.storage.scratch import scratch_path
 
+# Whatever the session says: a table is replaced as a whole, and marked once it is complete.
+_TABLE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Store:
     """Named tables and JSON documents under one folder, or under a scratch folder if none is given.
@@ -33,13 +36,14 @@ class Store:
 
     def write_table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the frame as Parquet and return the stored table, so that later steps need not compute it again."""
-        writer = frame.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        frame.write.options(**_TABLE_OPTIONS).parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
         stored = self.spark.read.schema(frame.schema).parquet(self.path(name))
         return stored.selectExpr(*map(identifier, frame.columns)) if partition_by else stored
 
     def read_table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._existing(name))
+        if not self.has(f"{name}/_SUCCESS"):
+            raise MissingInputError(f"{self.path(name)} does not exist or was not written to the end")
+        return self.spark.read.parquet(self.path(name))
 
     def write_csv(self, name: str, frame: DataFrame) -> None:
         """Write CSV with a header and doubled quotes, keeping spaces around text."""
@@ -61,9 +65,6 @@ class Store:
         filesystem.write_text(self.spark, self.path(f"{name}.json"), text + "\n")
 
     def read_document(self, name: str) -> Any:
-        return json.loads(filesystem.read_text(self.spark, self._existing(f"{name}.json")))
-
-    def _existing(self, name: str) -> str:
-        if not self.has(name):
-            raise MissingInputError(f"{self.path(name)} does not exist")
-        return self.path(name)
+        if not self.has(f"{name}.json"):
+            raise MissingInputError(f"{self.path(name)}.json does not exist")
+        return json.loads(filesystem.read_text(self.spark, self.path(f"{name}.json")))

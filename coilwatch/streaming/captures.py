@@ -39,4 +39,6 @@ def stream_capture_diagnostics(
     """Validate and diagnose the capture files that have arrived. A bad file gets a verdict and stops nothing."""
     store = Store(spark, output)
     start_capture_diagnostics(stream_table(spark, data_dir, "capture_files", files_per_batch), store).awaitTermination()
-    return store.read_table("diagnoses").drop("batch") if store.has("diagnoses") else small_table(spark, [], _SCHEMA)
+    if not store.has("diagnoses"):
+        return small_table(spark, [], _SCHEMA)
+    return spark.read.schema(_SCHEMA).parquet(store.path("diagnoses")).drop("batch")

@@ -40,6 +40,8 @@ CASES = [
     (evaluation.fault_confusion_matrix, evaluation_sql.CONFUSION_MATRIX, "model_name true_label predicted_label"),
     (evaluation.maintenance_binary_metrics, evaluation_sql.BINARY_METRICS, "model_name"),
     (evaluation.roc_and_precision_recall_curves, evaluation_sql.SCORE_CURVES, "model_name threshold"),
+    (evaluation.urgency_model_metrics, evaluation_sql.URGENCY_METRICS, "model_name"),
+    (evaluation.urgency_class_report, evaluation_sql.URGENCY_CLASS_REPORT, "model_name label"),
     (evaluation.failure_time_metrics, evaluation_sql.FAILURE_TIME_ERRORS, "model_name"),
     (evaluation.decision_value_histogram, evaluation_sql.DECISION_HISTOGRAM, "model_name bin"),
     (evaluation.integrated_risk_scores, evaluation_sql.RISK_SCORES, "case_id model_name"),
