@@ -65,13 +65,18 @@ def _ingest_gas(spark: SparkSession, options: argparse.Namespace) -> None:
 def _build_datasets(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build and store the fault dataset, the maintenance dataset or both."""
     settings = DatasetSettings(fit_on=options.fit_on)
-    datasets.unified_datasets_build(spark, options.data_dir, options.output, options.mode, options.quick, settings).show()
+    sizes = datasets.unified_datasets_build(
+        spark, options.data_dir, options.output, options.mode, options.quick, settings
+    )
+    sizes.show()
 
 
 def _build_balanced(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build and store a fault dataset from a class-balanced draw of the capture files."""
     settings = DatasetSettings(fit_on=options.fit_on)
-    datasets.balanced_fault_dataset_build(spark, options.data_dir, options.output, options.per_class, options.quick, settings)
+    datasets.balanced_fault_dataset_build(
+        spark, options.data_dir, options.output, options.per_class, options.quick, settings
+    )
     _print_document(spark, options, "manifest")
 
 

@@ -10,7 +10,8 @@ _BYTE_ORDER_MARK = string("\ufeff")
 _DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_PATTERN = r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _QUOTED_PATTERN = r'"(?:[^"]++|"")*+"'
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'bad')"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'bad')"""
 
 
 def matches(text: str, pattern: str) -> str:

@@ -2,32 +2,23 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import product
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark import ml
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from coilwatch.errors import InputError
 from coilwatch.functions.literals import array, double
-from coilwatch.functions.matrices import from_matrix, to_matrix
 from coilwatch.functions.numeric import argmax
-from coilwatch.models import mllib
-from coilwatch.models.trees import Trees
-from coilwatch.operators.frames import aggregate, derive, stack, vector
+from coilwatch.operators.frames import aggregate, stack, vector
 from coilwatch.operators.sampling import stratified_folds
 from coilwatch.session import concurrently
 from coilwatch.storage.scratch import materialize
 from coilwatch.storage.store import Store
 
-HELD_OUT_SCHEMA = "candidate BIGINT, fold INT, label DOUBLE, prediction DOUBLE"
-
 
 @dataclass(frozen=True)
 class Task:
@@ -52,8 +43,8 @@ class TrainingSet:
 
     @classmethod
     def of(cls, frame: DataFrame, key: str, label: str, task: Task) -> "TrainingSet":
-        rows = frame.selectExpr(f"xxhash64({key}) AS row_key", f"{task.inputs} AS features", f"double({label}) AS label")
-        return cls(rows.where("label IS NOT NULL"), task)
+        columns = (f"xxhash64({key}) AS row_key", f"{task.inputs} AS features", f"double({label}) AS label")
+        return cls(frame.selectExpr(*columns).where("label IS NOT NULL"), task)
 
     def in_folds(self, folds: int) -> "TrainingSet":
         dealt = stratified_folds(self.rows, "row_key", "label", folds)
@@ -80,26 +71,11 @@ class TrainingSet:
         # Multiples of a power of two add up exactly, so the order of summing cannot tip a tie between splits.
         return rows, f"{array(map(double, np.ceil(weights * 4096) / 4096))}[int(label)]"
 
-    def fit_mllib(self, estimator: ml.Estimator, partitions: int, weight: str = "1D") -> ml.Model:
-        """Fit an estimator on rows whose partitions and order follow from their keys, so that its draws repeat."""
-        classes = self.task.classes
-        label_metadata = {"ml_attr": {"type": "nominal", "num_vals": max(classes, 2)}} if classes else {}
-        ordered = self.rows.repartition(partitions, "row_key").sortWithinPartitions("row_key")
-        prepared = ordered.select(
-            array_to_vector("features").alias("features"),
-            F.col("label").alias("label", metadata=label_metadata),
-            F.expr(f"{weight} AS weight"),
-            # The estimator's id keeps fits that run side by side from sharing, and releasing, one cache entry.
-            F.lit(estimator.uid).alias("owner"),
-        ).persist()
-        try:
-            return estimator.fit(prepared)
-        finally:
-            prepared.unpersist()
-
 
 @dataclass(frozen=True)
 class Model(ABC):
+    """A fitted classifier or regressor."""
+
     task: Task
 
     @abstractmethod
@@ -107,60 +83,14 @@ class Model(ABC):
         """Add a column with a classifier's array of class probabilities, or with a regressor's value."""
 
     @abstractmethod
-    def save(self, store: Store) -> None: ...
+    def save(self, store: Store) -> None:
+        """Store the model so that `saved.load_model` finds it."""
 
     def reading(self, inputs: str) -> Self:
         """The same model, taking its inputs from another expression."""
         return replace(self, task=replace(self.task, inputs=inputs))
 
 
-@dataclass(frozen=True)
-class MllibModel(Model):
-    """A fitted MLlib model. If `squashed`, the inputs first pass through asinh."""
-
-    fitted: ml.Model
-    squashed: bool = False
-
-    def predict(self, frame: DataFrame, name: str) -> DataFrame:
-        inputs = squash(self.task.inputs) if self.squashed else self.task.inputs
-        model = self.fitted.copy().setFeaturesCol("_inputs")
-        if self.task.classes:
-            model.setProbabilityCol(name).setPredictionCol("").setRawPredictionCol("")
-        else:
-            model.setPredictionCol(name)
-        scored = model.transform(frame.withColumn("_inputs", array_to_vector(F.expr(inputs)))).drop("_inputs")
-        if not self.task.classes:
-            return scored
-        return scored.withColumn(name, F.slice(vector_to_array(name), 1, self.task.classes))
-
-    def save(self, store: Store) -> None:
-        self.fitted.write().overwrite().save(store.path("mllib"))
-        details = {"kind": type(self.fitted).__name__, "task": asdict(self.task), "squashed": self.squashed}
-        store.write_document("model", details)
-
-
-@dataclass(frozen=True)
-class TreeModel(Model):
-    """Trees whose leaf values are averaged or, if `boosted`, added up to one margin per output in turn."""
-
-    trees: Trees
-    boosted: bool = False
-
-    def predict(self, frame: DataFrame, name: str) -> DataFrame:
-        trees, task, boosted = self.trees, self.task, self.boosted
-
-        def apply_trees(vectors: pa.Array) -> pa.Array:
-            values = trees.leaf_values(to_matrix(vectors, task.width))
-            return from_matrix(np.concatenate([combine_leaves(part, task.classes, boosted) for part in values]))
-
-        scored = frame.withColumn(name, F.arrow_udf(apply_trees, ArrayType(DoubleType()))(F.expr(task.inputs)))
-        return scored if task.classes else derive(scored, **{name: f"{name}[0]"})
-
-    def save(self, store: Store) -> None:
-        store.write_table("nodes", store.spark.createDataFrame(self.trees.to_table()))
-        store.write_document("model", {"kind": "Trees", "task": asdict(self.task), "boosted": self.boosted})
-
-
 class Learner(ABC):
     """The settings of one kind of model. Subclasses are frozen dataclasses, so a grid is a list of instances."""
 
@@ -177,63 +107,5 @@ class Learner(ABC):
             scored = model.predict(training.fold(fold), "scores")
             return scored.selectExpr(f"{index} AS candidate", "fold", "label", f"double({prediction}) AS prediction")
 
-        fits = [partial(predict_fold, index, fold) for index in range(len(candidates)) for fold in range(training.folds)]
+        fits = (partial(predict_fold, *run) for run in product(range(len(candidates)), range(training.folds)))
         return stack(concurrently(training.rows.sparkSession, *fits))
-
-
-def load_model(store: Store) -> Model:
-    details = store.read_document("model")
-    task = Task(**details["task"])
-    if details["kind"] == "Trees":
-        return TreeModel(task, Trees.from_table(store.read_table("nodes").toArrow()), details["boosted"])
-    return MllibModel(task, mllib.load(details["kind"], store.path("mllib")), details["squashed"])
-
-
-def squash(inputs: str) -> str:
-    """Single precision hides the last digits, which vary with the order of summing and which training would amplify."""
-    return f"transform({inputs}, v -> double(float(asinh(v))))"
-
-
-def boosted_outputs(classes: int) -> int:
-    """A regression or a choice between two classes needs one margin; more classes need one each."""
-    return classes if classes > 2 else 1
-
-
-def from_margins(margins: np.ndarray, classes: int) -> np.ndarray:
-    """Class probabilities by softmax; for a regression, the margins themselves."""
-    if not classes:
-        return margins
-    if classes == 2:
-        second = (1 + np.tanh(margins / 2)) / 2
-        return np.hstack([1 - second, second])
-    odds = np.exp(margins - margins.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
-
-
-def combine_leaves(values: np.ndarray, classes: int, boosted: bool) -> np.ndarray:
-    """One row of probabilities, or one value, per point of `Trees.leaf_values`."""
-    if not boosted:
-        return values.mean(axis=1)
-    return from_margins(values.reshape(len(values), -1, boosted_outputs(classes)).sum(axis=1), classes)
-
-
-def tree_predictions(trees: Trees, points: np.ndarray, sizes: Sequence[int], classes: int, boosted: bool) -> np.ndarray:
-    """The predicted class or value of each point, in one column for each number of leading trees in `sizes`."""
-
-    def decide(values: np.ndarray) -> np.ndarray:
-        scores = combine_leaves(values, classes, boosted)
-        return scores.argmax(axis=1).astype(float) if classes else scores[:, 0]
-
-    parts = [np.stack([decide(values[:, :size]) for size in sizes], axis=1) for values in trees.leaf_values(points)]
-    return np.concatenate(parts) if parts else np.empty((0, len(sizes)))
-
-
-def held_out_batch(candidates: Sequence[int], fold: int, labels: np.ndarray, predictions: np.ndarray) -> pa.RecordBatch:
-    """`tree_predictions` as rows of `HELD_OUT_SCHEMA`."""
-    columns = {
-        "candidate": np.tile(candidates, len(labels)),
-        "fold": np.full(predictions.size, fold, dtype=np.int32),
-        "label": np.repeat(labels, len(candidates)),
-        "prediction": predictions.ravel(),
-    }
-    return pa.record_batch(columns)

@@ -116,7 +116,8 @@ def fault_dataset(table: DataFrame, select_by: str = "anova", settings: DatasetS
         raise ValueError("select_by must be 'anova' or 'mutual_information'")
     best = {row["feature"] for row in records(selection.ranked(scores, settings.selected_features).where("selected"))}
     scaler = scaler.only([name for name in names if name in best])
-    kept = split.selectExpr(key, "transformer_type", "fault_category", "fault_class", "label", "split", *scaler.features)
+    labels = ("transformer_type", "fault_category", "fault_class", "label")
+    kept = split.selectExpr(key, *labels, "split", *scaler.features)
     return Dataset(scaler.transform(kept), key, scaler, classes)
 
 
@@ -149,8 +150,8 @@ def maintenance_features(
 def maintenance_dataset(features: DataFrame, settings: DatasetSettings = DatasetSettings()) -> Dataset:
     """From `maintenance_features`: split by maintenance need and scale."""
     key, names = "reading_id", telemetry.OPERATIONAL_FEATURES
-    about = [key, "dataset_name", "read_at", "anomaly_score AS raw_anomaly_score", "maintenance_needed", "urgency_level"]
-    table = materialize(features.selectExpr(*about, *names), "operational-features")
+    about = (key, "dataset_name", "read_at", "anomaly_score AS raw_anomaly_score")
+    table = materialize(features.selectExpr(*about, "maintenance_needed", "urgency_level", *names), "readings")
     split = settings.split(table, key, "maintenance_needed", classes=2)
     scaler = Scaler.fit(settings.fitting_rows(split), names)
     rows = split.selectExpr(*split.drop(*names).columns, *names)

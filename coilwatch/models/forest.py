@@ -7,28 +7,20 @@ still used, at a fraction of the cost.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark import ml
 from pyspark.sql import DataFrame, SparkSession
 
 from coilwatch.functions.matrices import to_matrix
 from coilwatch.functions.numeric import seeded_hash
-from coilwatch.models import mllib
-from coilwatch.models.base import (
-    HELD_OUT_SCHEMA,
-    Learner,
-    MllibModel,
-    Model,
-    TrainingSet,
-    TreeModel,
-    held_out_batch,
-    tree_predictions,
-)
+from coilwatch.models.base import Learner, Model, TrainingSet
+from coilwatch.models.mllib import MllibModel, fit_mllib
+from coilwatch.models.mllib_forests import RandomForestClassifier, RandomForestRegressor, merge_forests
+from coilwatch.models.tree_model import TreeModel, predict_held_out
 from coilwatch.models.trees import Trees
 from coilwatch.operators.frames import stack
 from coilwatch.operators.sampling import SEED
@@ -95,7 +87,7 @@ class Forest(Learner):
         partitions = math.ceil(max(min(rows / 512, 8), rows / 100_000) / parts)
 
         def grow_part(part: int) -> ml.Model:
-            estimator = (mllib.RandomForestClassifier if training.task.classes else mllib.RandomForestRegressor)(
+            estimator = (RandomForestClassifier if training.task.classes else RandomForestRegressor)(
                 numTrees=len(range(part, self.trees, parts)),
                 maxDepth=self.depth_limit,
                 minInstancesPerNode=self.min_leaf,
@@ -106,11 +98,11 @@ class Forest(Learner):
                 seed=self.seed + part,
             )
             own = training.where(f"pmod({seeded_hash(self.seed, 'part', 'row_key')}, {parts}) = {part}")
-            return own.fit_mllib(estimator, partitions, weight)
+            return fit_mllib(own, estimator, partitions, weight)
 
         spark = training.rows.sparkSession
         forests = concurrently(spark, *(partial(grow_part, part) for part in range(parts)))
-        return MllibModel(training.task, mllib.merge_forests(spark, forests))
+        return MllibModel(training.task, merge_forests(spark, forests))
 
 
 def importances(model: MllibModel, features: Sequence[str]) -> list[tuple[str, float]]:
@@ -128,17 +120,12 @@ def _predict_family(family: dict[int, Forest], training: TrainingSet, fold: int)
     prunings: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
     for index, member in family.items():
         prunings[member.depth_limit, max(member.min_split, 2 * member.min_leaf)][index] = member.trees
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        depths = trees.depths()
-        for batch in batches:
-            points, labels = to_matrix(batch["features"], task.width), batch["label"].to_numpy()
-            for (depth, min_split), sizes in prunings.items():
-                pruned = trees.pruned((depths >= depth) | (node_rows < min_split))
-                predictions = tree_predictions(pruned, points, list(sizes.values()), task.classes, boosted=False)
-                yield held_out_batch(list(sizes), fold, labels, predictions)
-
-    return training.fold(fold).mapInArrow(predict, HELD_OUT_SCHEMA)
+    depths = trees.depths()
+    candidates = [
+        (TreeModel(task, trees.pruned((depths >= depth) | (node_rows < min_split))), sizes)
+        for (depth, min_split), sizes in prunings.items()
+    ]
+    return predict_held_out(candidates, training, fold)
 
 
 def _export(spark: SparkSession, model: MllibModel) -> tuple[Trees, np.ndarray]:

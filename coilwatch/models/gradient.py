@@ -5,7 +5,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 
-from coilwatch.models.base import Learner, MllibModel, Model, TrainingSet, squash
+from coilwatch.models.base import Learner, Model, TrainingSet
+from coilwatch.models.mllib import MllibModel, fit_mllib, squash
 from coilwatch.operators.frames import derive
 from coilwatch.operators.sampling import SEED
 
@@ -25,7 +26,7 @@ class Network(Learner):
         # Two partial gradients add up alike in either order, so up to that size a fit repeats to the last digit.
         partitions = 1 if rows < 512 else max(2, math.ceil(rows / 32_768))
         squashed = replace(training, rows=derive(training.rows, features=squash("features")))
-        return MllibModel(training.task, squashed.fit_mllib(estimator, partitions), squashed=True)
+        return MllibModel(training.task, fit_mllib(squashed, estimator, partitions), squashed=True)
 
 
 @dataclass(frozen=True)
@@ -40,4 +41,4 @@ class Logistic(Learner):
         rows, weight = training.size_and_weight(self.balanced)
         penalty = 1 / (self.inverse_regularisation * rows)
         estimator = LogisticRegression(regParam=penalty, maxIter=self.iterations, tol=1e-4, weightCol="weight")
-        return MllibModel(training.task, training.fit_mllib(estimator, math.ceil(rows / 500_000), weight))
+        return MllibModel(training.task, fit_mllib(training, estimator, math.ceil(rows / 500_000), weight))

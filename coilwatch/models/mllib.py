@@ -1,52 +1,59 @@
-"""MLlib's forests, with what their Python wrappers lack: a cheap start, and a way to merge them.
+"""Fitting, applying and saving MLlib's estimators."""
 
-PySpark looks for a model's parameters in all its attributes that are not plain properties. That wraps every tree of a
-forest, at some ninety calls into the JVM each, whenever one is fitted or loaded. Here `trees` is a plain property.
-"""
-
-from collections.abc import Sequence
-from itertools import zip_longest
+from dataclasses import asdict, dataclass
 
 from pyspark import ml
-from pyspark.ml import classification, regression
-from pyspark.sql import SparkSession
-
-
-class RandomForestClassificationModel(classification.RandomForestClassificationModel):
-    trees = property(lambda self: [classification.DecisionTreeClassificationModel(t) for t in self._call_java("trees")])
-
-
-class RandomForestRegressionModel(regression.RandomForestRegressionModel):
-    trees = property(lambda self: [regression.DecisionTreeRegressionModel(t) for t in self._call_java("trees")])
-
-
-class RandomForestClassifier(classification.RandomForestClassifier):
-    def _create_model(self, java_model) -> RandomForestClassificationModel:
-        return RandomForestClassificationModel(java_model)
-
-
-class RandomForestRegressor(regression.RandomForestRegressor):
-    def _create_model(self, java_model) -> RandomForestRegressionModel:
-        return RandomForestRegressionModel(java_model)
-
-
-def merge_forests(spark: SparkSession, forests: Sequence[ml.Model]) -> ml.Model:
-    """One ordinary MLlib forest that takes the trees of several in turn, so that any prefix of it draws on all."""
-    first = forests[0]
-    if len(forests) == 1:
-        return first
-    turns = zip_longest(*(forest._java_obj.trees() for forest in forests))
-    trees = [tree for turn in turns for tree in turn if tree is not None]
-    tree_array = first._new_java_array(trees, getattr(spark._jvm, trees[0].getClass().getName()))
-    shape = [first.numFeatures, *([first.numClasses] if isinstance(first, RandomForestClassificationModel) else [])]
-    merged = getattr(spark._jvm, first._java_obj.getClass().getName())(first.uid, tree_array, *shape)
-    merged.set(merged.numTrees(), len(trees))
-    return first._copyValues(type(first)(merged), {first.numTrees: len(trees)})
-
-
-def load(kind: str, path: str) -> ml.Model:
-    """Load a saved classifier or regressor by the name of its class."""
-    for forest in (RandomForestClassificationModel, RandomForestRegressionModel):
-        if kind == forest.__name__:
-            return forest(forest.__base__.read()._jread.load(path))
-    return getattr(classification, kind).load(path)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coilwatch.models.base import Model, TrainingSet
+from coilwatch.storage.store import Store
+
+
+@dataclass(frozen=True)
+class MllibModel(Model):
+    """A fitted MLlib model. If `squashed`, the inputs first pass through asinh."""
+
+    fitted: ml.Model
+    squashed: bool = False
+
+    def predict(self, frame: DataFrame, name: str) -> DataFrame:
+        inputs = squash(self.task.inputs) if self.squashed else self.task.inputs
+        model = self.fitted.copy().setFeaturesCol("_inputs")
+        if self.task.classes:
+            model.setProbabilityCol(name).setPredictionCol("").setRawPredictionCol("")
+        else:
+            model.setPredictionCol(name)
+        scored = model.transform(frame.withColumn("_inputs", array_to_vector(F.expr(inputs)))).drop("_inputs")
+        if not self.task.classes:
+            return scored
+        return scored.withColumn(name, F.slice(vector_to_array(name), 1, self.task.classes))
+
+    def save(self, store: Store) -> None:
+        self.fitted.write().overwrite().save(store.path("mllib"))
+        details = {"kind": type(self.fitted).__name__, "task": asdict(self.task), "squashed": self.squashed}
+        store.write_document("model", details)
+
+
+def fit_mllib(training: TrainingSet, estimator: ml.Estimator, partitions: int, weight: str = "1D") -> ml.Model:
+    """Fit an estimator on rows whose partitions and order follow from their keys, so that its draws repeat."""
+    classes = training.task.classes
+    label_metadata = {"ml_attr": {"type": "nominal", "num_vals": max(classes, 2)}} if classes else {}
+    ordered = training.rows.repartition(partitions, "row_key").sortWithinPartitions("row_key")
+    prepared = ordered.select(
+        array_to_vector("features").alias("features"),
+        F.col("label").alias("label", metadata=label_metadata),
+        F.expr(f"{weight} AS weight"),
+        # The estimator's id keeps fits that run side by side from sharing, and releasing, one cache entry.
+        F.lit(estimator.uid).alias("owner"),
+    ).persist()
+    try:
+        return estimator.fit(prepared)
+    finally:
+        prepared.unpersist()
+
+
+def squash(inputs: str) -> str:
+    """Single precision hides the last digits, which vary with the order of summing and which training would amplify."""
+    return f"transform({inputs}, v -> double(float(asinh(v))))"

@@ -85,13 +85,15 @@ def column_cells(tables: DataFrame, wanted: str) -> DataFrame:
     """
     chosen = tables.selectExpr("file_path", "columns", "`rows`", f"inline({wanted}) AS (name, source)")
     placed = derive_once(chosen, place="int(array_position(columns, source)) - 1")
-    cells = placed.selectExpr("file_path", "name", "posexplode_outer(transform(`rows`, r -> get(r, place))) AS (i, cell)")
+    each_cell = "posexplode_outer(transform(`rows`, r -> get(r, place))) AS (i, cell)"
+    cells = placed.selectExpr("file_path", "name", each_cell)
     return cells.selectExpr("file_path", "name", "i + 1L AS row_no", "cell.number", "cell.text")
 
 
 def declared_statistics(tables: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation and range of the numbers behind each statistical feature."""
-    entries = "transform(filter(feature_specs, s -> s.kind = 'statistical'), s -> (s.feature AS key, s.source_column AS value))"
+    entries = """transform(filter(feature_specs, s -> s.kind = 'statistical'),
+        s -> struct(s.feature AS key, s.source_column AS value))"""
     cells = column_cells(tables, f"transform({text.last_by_key(entries)}, s -> struct(s.key, s.value))")
     return aggregate(
         cells,
@@ -110,7 +112,8 @@ def declared_time_parts(tables: DataFrame) -> DataFrame:
     timed = tables.where("array_contains(columns, timestamp_column)")
     cells = column_cells(timed, f"transform({names}, name -> struct(name, timestamp_column))")
     times = derive(cells.where("row_no IS NOT NULL"), moment=text.timestamp("text", allow_date=True))
-    return times.selectExpr("file_path", "row_no", "name AS feature", "hour(moment) AS hour", "weekday(moment) AS day_of_week")
+    parts = ("hour(moment) AS hour", "weekday(moment) AS day_of_week")
+    return times.selectExpr("file_path", "row_no", "name AS feature", *parts)
 
 
 def declared_targets(tables: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from coilwatch.functions.literals import array, double, struct
-from coilwatch.operators.frames import aggregate, derive, stack
+from coilwatch.operators.frames import aggregate, derive
+from coilwatch.operators.joins import attach
 from coilwatch.operators.ordered import running_totals
 
 # What a model must reach to go into service.
@@ -140,7 +141,8 @@ def compact_roc_curve(cases: DataFrame, group: Sequence[str], max_points: int =
     ends = aggregate(curve, [*group, stretch], ends=f"array_distinct(array(min({point}), max({point})))")
     model = f"PARTITION BY {', '.join(group)}"
     previous = f"OVER ({model} ORDER BY threshold DESC)"
-    area = f"(false_positive_rate - lag(false_positive_rate, 1, 0D) {previous}) * (recall + lag(recall, 1, 0D) {previous})"
+    width = f"false_positive_rate - lag(false_positive_rate, 1, 0D) {previous}"
+    area = f"({width}) * (recall + lag(recall, 1, 0D) {previous})"
     strips = derive(ends.selectExpr(*group, "inline(ends)"), area=area)
     return derive(strips, roc_auc=f"sum(area) OVER ({model}) / 2").drop("area")
 
@@ -165,14 +167,15 @@ def histogram(values: DataFrame, group: Sequence[str], bins: int = 30) -> DataFr
     widening = "IF(min(value) = max(value), 0.5D, 0D)"
     ranges = aggregate(values, group, low=f"min(value) - {widening}", high=f"max(value) + {widening}")
     place = f"int(least({bins - 1}, floor(try_divide({bins} * (value - low), high - low))))"
-    filled = derive(values.join(ranges, list(group)), bin=place, cases="1L")
-    empty = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin", "0L AS cases")
-    return aggregate(
-        stack([filled, empty]),
-        [*group, "bin"],
-        lower_edge=f"min(low + bin * (high - low) / {bins})",
-        upper_edge=f"min(low + (bin + 1) * (high - low) / {bins})",
-        cases="sum(cases)",
+    placed = derive(attach(values, ranges, group, "value"), bin=place)
+    counts = aggregate(placed, [*group, "low", "high", "bin"], cases="count(1)")
+    filled = aggregate(counts, [*group, "low", "high"], counts="map_from_entries(collect_list(struct(bin, cases)))")
+    return filled.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin").selectExpr(
+        *group,
+        "bin",
+        f"low + bin * (high - low) / {bins} AS lower_edge",
+        f"low + (bin + 1) * (high - low) / {bins} AS upper_edge",
+        "coalesce(try_element_at(counts, bin), 0) AS cases",
     )
 
 

@@ -23,6 +23,8 @@ MAX_BLOCK_ROWS = 250_000
 MAX_SAMPLED_KEYS = 4_000_000
 HEAD_SALTS = 64
 
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def sliding_windows(
     frame: DataFrame,
@@ -67,7 +69,7 @@ def running_totals(
     sums = {}
     for name in counts:
         sums[f"running_{name}"] = f"sum({name}) OVER ({{window}} ROWS UNBOUNDED PRECEDING)"
-        sums[f"total_{name}"] = f"sum({name}) OVER ({{window}} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        sums[f"total_{name}"] = f"sum({name}) OVER ({{window}} {_ALL_ROWS})"
     blocks = _cut_into_blocks(frame, frame.count(), group, order, 0, 0, block_rows)
     if blocks is None:
         return derive(frame, **_over(sums, group, order))
@@ -77,8 +79,9 @@ def running_totals(
     elsewhere = block_sums.selectExpr(
         *block, *(f"{sql} - {name.partition('_')[2]} AS _{name}" for name, sql in _over(sums, group, ["_home"]).items())
     )
+    local = derive(blocks.drop("_key", "_cuts"), **_over(sums, block, order))
     # One row per block of the groups that were cut, so no more than twice the number of cuts.
-    joined = derive(blocks.drop("_key", "_cuts"), **_over(sums, block, order)).join(F.broadcast(elsewhere), block, "left")
+    joined = local.join(F.broadcast(elsewhere), block, "left")
     return joined.selectExpr(*frame.columns, *(f"{name} + coalesce(_{name}, 0) AS {name}" for name in sums))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coilwatch.functions.literals import array, double, strings
 from coilwatch.functions.numeric import digamma, seeded_uniform
 from coilwatch.operators.frames import aggregate, by_position, derive, records, small_table
+from coilwatch.operators.joins import attach
 from coilwatch.operators.ordered import running_totals, sliding_windows
 from coilwatch.operators.sampling import SEED
 from coilwatch.operators.scaling import is_constant
@@ -82,7 +83,7 @@ def mutual_information(
         return small_table(frame.sparkSession, [], "feature STRING, score DOUBLE")
 
     sizes = aggregate(frame, [label], class_size="count(1)").where("class_size > 1")
-    rows = frame.join(sizes, label).selectExpr("*", f"xxhash64({key}) AS point")
+    rows = attach(frame, sizes, [label], key).selectExpr("*", f"xxhash64({key}) AS point")
     means = array(double(row["mean"]) for row in kept)
     noise = array(double(TIE_NOISE * max(abs(row["mean"]), row["variance"] ** 0.5)) for row in kept)
     jitter = f"{noise}[position] * (2 * {seeded_uniform(seed, 'ties', 'point', 'position')} - 1)"

@@ -110,10 +110,11 @@ def harmonics() -> dict[str, str]:
 def spectral_shape(settings: FeatureSettings = FeatureSettings()) -> dict[str, str]:
     """Where the power lies. A band includes both its edges."""
     frequency, power, next_power = "place * df", "(magnitude * magnitude / n)", "(next_magnitude * next_magnitude / n)"
-    bands = {
-        f"freq_band_{index}_power": f"coalesce(sum(IF({frequency} BETWEEN {double(low)} AND {double(high)}, {power}, NULL)), 0D)"
-        for index, (low, high) in enumerate(settings.bands)
-    }
+
+    def band_power(low: float, high: float) -> str:
+        return f"coalesce(sum(IF({frequency} BETWEEN {double(low)} AND {double(high)}, {power}, NULL)), 0D)"
+
+    bands = {f"freq_band_{index}_power": band_power(*band) for index, band in enumerate(settings.bands)}
     return bands | {
         "freq_spectral_centroid": f"coalesce(try_divide(sum({frequency} * {power}), sum({power})), 0D)",
         "freq_spectral_rolloff": f"min(IF(power_share >= {double(settings.rolloff_share)}, {frequency}, NULL))",

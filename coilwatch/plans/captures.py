@@ -81,7 +81,9 @@ def balanced_capture_sample(
     return sampling.balanced_sample(files, "file_path", "fault_class", per_class, seed)
 
 
-def stratified_capture_folds(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = sampling.SEED) -> DataFrame:
+def stratified_capture_folds(
+    spark: SparkSession, data_dir: str, folds: int = 5, seed: int = sampling.SEED
+) -> DataFrame:
     """The usable captures dealt into shuffled cross-validation folds with equal class shares."""
     usable = _usable_labels(spark, data_dir).selectExpr("file_path", "fault_class")
     return sampling.stratified_folds(usable, "file_path", "fault_class", folds, seed)

@@ -20,7 +20,8 @@ registry AS (
         AND ends_with(file_path, '.txt')),
 texts AS (
     SELECT file_path,
-        [l FOR l IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') IF trim(l, ' ') != ''] AS lines
+        [l FOR l IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n')
+            IF trim(l, ' ') != ''] AS lines
     FROM capture_files),
 samples AS (
     SELECT file_path, place, [
@@ -30,7 +31,8 @@ samples AS (
 verdicts AS (
     SELECT file_path, count(place) AS samples,
         CASE WHEN count(place) = 0 THEN 'empty' WHEN bool_or(len(fields) != 4) THEN 'columns'
-            WHEN bool_or(list_count(fields) < 4) THEN 'missing' WHEN bool_or(falls) THEN 'time_order' ELSE 'ok' END AS verdict
+            WHEN bool_or(list_count(fields) < 4) THEN 'missing' WHEN bool_or(falls) THEN 'time_order'
+            ELSE 'ok' END AS verdict
     FROM capture_files LEFT JOIN (
         SELECT *, fields[1] < lag(fields[1]) OVER (PARTITION BY file_path ORDER BY place) AS falls FROM samples
     ) USING (file_path) GROUP BY file_path),
@@ -39,7 +41,8 @@ usable AS (SELECT file_path FROM verdicts WHERE verdict = 'ok' AND samples >= 4)
 
 REGISTRY = f"{WITH_CAPTURES} SELECT * FROM registry"
 
-POWER_TRANSFORMER_FAULTS = f"{REGISTRY} WHERE fault_category = 'internal_fault' AND transformer_type = 'power_transformer'"
+POWER_TRANSFORMER_FAULTS = f"""{REGISTRY}
+WHERE fault_category = 'internal_fault' AND transformer_type = 'power_transformer'"""
 
 VERDICTS = f"{WITH_CAPTURES} SELECT *, abs(samples - 726) > 10 AS length_warning FROM verdicts"
 

@@ -107,6 +107,7 @@ def _urgency_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _risks(spark: SparkSession, data_dir: str) -> DataFrame:
-    usable = f"predicted_urgency BETWEEN 0 AND 3 AND {is_finite('needed_probability')} AND {is_finite('predicted_days')}"
+    usable = f"""predicted_urgency BETWEEN 0 AND 3
+        AND {is_finite("needed_probability")} AND {is_finite("predicted_days")}"""
     columns = ("needed_probability", "predicted_urgency", "predicted_days", "decision_value")
     return risk.with_risk(_log(spark, data_dir, "maintenance_scores", usable, *columns))

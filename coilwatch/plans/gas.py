@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from coilwatch.errors import MissingInputError
 from coilwatch.functions.literals import string, strings
 from coilwatch.functions.numeric import argmax
-from coilwatch.models.base import Learner, Model, Task, TrainingSet, load_model
+from coilwatch.models.base import Learner, Model, Task, TrainingSet
 from coilwatch.models.forest import Forest
+from coilwatch.models.saved import load_model
 from coilwatch.operators import evaluation, gas
 from coilwatch.operators.encoding import decode, encode
-from coilwatch.operators.frames import aggregate, derive, records, stack
+from coilwatch.operators.frames import aggregate, derive, stack
 from coilwatch.operators.gas import FAULT_LABELS, MEASURES
 from coilwatch.operators.sampling import stratified_split
 from coilwatch.session import concurrently
@@ -42,7 +43,8 @@ class GasModel:
     def score(self, records: DataFrame) -> DataFrame:
         """Clean the nine measures and add `probabilities`, `prediction` and `model_version`."""
         scored = self.model.predict(gas.model_inputs(records), "probabilities")
-        return derive(scored, prediction=decode(argmax("probabilities"), self.classes), model_version=string(self.version))
+        prediction = decode(argmax("probabilities"), self.classes)
+        return derive(scored, prediction=prediction, model_version=string(self.version))
 
     def responses(self, scored: DataFrame, key: str, order: str) -> DataFrame:
         """One response per request or file. All its records came from one input row, so they fit in one again."""
@@ -81,7 +83,9 @@ def ingest_lab_folder(spark: SparkSession, raw_folder: str, output: str, lenient
     return ingest_lab_files(files, Store(spark, output), lenient)
 
 
-def gas_folder_ingest(spark: SparkSession, data_dir: str, output: str | None = None, lenient: bool = False) -> DataFrame:
+def gas_folder_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, lenient: bool = False
+) -> DataFrame:
     """Bring lab files with mixed headers into one canonical table, and store it as CSV."""
     return ingest_lab_files(read_table(spark, data_dir, "gas_files"), Store(spark, output), lenient)
 
@@ -111,7 +115,8 @@ def train_gas_model(history: DataFrame, store: Store, learner: Learner = GAS_LEA
     """
     labelled = derive(history, label=encode("fault_label", FAULT_LABELS)).where("label >= 0")
     split = stratified_split(gas.model_inputs(labelled), "record_id", "label", len(FAULT_LABELS))
-    training = TrainingSet.of(split.where("split = 'train'"), "record_id", "label", Task.over(MEASURES, len(FAULT_LABELS)))
+    task = Task.over(MEASURES, len(FAULT_LABELS))
+    training = TrainingSet.of(split.where("split = 'train'"), "record_id", "label", task)
     fingerprint = aggregate(training.rows, [], digest="bit_xor(xxhash64(row_key, features, label))")
     model, [(digest,)] = concurrently(store.spark, lambda: learner.fit(training), fingerprint.collect)
     version = "gas-" + hashlib.sha256(f"{learner} {digest}".encode()).hexdigest()[:12]
@@ -135,7 +140,7 @@ def gas_fault_classifier(
     split = train_gas_model(read_table(spark, data_dir, "gas_records"), store, learner)
     scored = GasModel.load(store).score(split)
     cases = scored.where("split = 'test'").selectExpr("fault_label AS label", "prediction")
-    store.write_document("metrics", records(evaluation.multiclass_metrics(cases))[0])
+    store.write_summary("metrics", evaluation.multiclass_metrics(cases))
     return scored.selectExpr("record_id", "fault_label", "split", "prediction", *_PROBABILITIES)
 
 
@@ -152,9 +157,10 @@ def gas_request_scoring(
         lambda: saved_gas_model(spark, data_dir, store, model_dir),
         lambda: materialize(requests.predict_requests(read_table(spark, data_dir, "service_requests")), "requests"),
     )
+    accepted, rows = requests.accepted(parsed), requests.gas_records(parsed)
     answers, _ = concurrently(
         spark,
-        lambda: _answer(model, requests.accepted(parsed), requests.gas_records(parsed), "request_id", "record_no", store),
+        lambda: _answer(model, accepted, rows, "request_id", "record_no", store),
         lambda: store.write_table("rejected", requests.rejected(parsed)),
     )
     return answers

@@ -2,10 +2,11 @@
 
 _GASES = ("h2", "ch4", "c2h6", "c2h4", "c2h2", "co", "co2")
 _RATIOS = (("c2h2", "c2h4"), ("ch4", "h2"), ("c2h4", "c2h6"))
+_LEVELS = "avg({0}) AS {0}_concentration, max({0}) AS {0}_max, stddev_samp({0}) AS {0}_variability"
 
 DATASET_FEATURES = f"""
 SELECT source_file, count(*) AS records,
-    {", ".join(f"avg({g}) AS {g}_concentration, max({g}) AS {g}_max, stddev_samp({g}) AS {g}_variability" for g in _GASES)},
+    {", ".join(_LEVELS.format(gas) for gas in _GASES)},
     {", ".join(f"avg({a} / nullif({b}, 0)) AS {a}_{b}_ratio" for a, b in _RATIOS)},
     {", ".join(f"count(*) FILTER ({a} IS NULL OR coalesce({b}, 0) = 0) AS {a}_{b}_skipped" for a, b in _RATIOS)},
     avg(list_sum([0, h2, ch4, c2h6, c2h4, c2h2])) AS tdcg

@@ -34,10 +34,11 @@ def telemetry_folder_ingest(
     Stores the `readings`, the `unread_files` with the reason, and the files, rows and time range of each `series`.
     """
     store, files = Store(spark, output), read_files(spark, data_dir, "telemetry_files")
+    unread = exports.export_status(files, series_prefix).where("status != 'read'")
     readings, _ = concurrently(
         spark,
         lambda: store.write_table("readings", exports.export_readings(files, series_prefix)),
-        lambda: store.write_table("unread_files", exports.export_status(files, series_prefix).where("status != 'read'")),
+        lambda: store.write_table("unread_files", unread),
     )
     series = aggregate(
         readings,

@@ -3,7 +3,8 @@
 from coilwatch.plans.captures_sql import WITH_CAPTURES
 
 _WITH_SAMPLES = f"""{WITH_CAPTURES},
-currents AS (SELECT file_path, place, fields[2] AS a, fields[3] AS b, fields[4] AS c FROM samples JOIN usable USING (file_path)),
+currents AS (
+    SELECT file_path, place, fields[2] AS a, fields[3] AS b, fields[4] AS c FROM samples JOIN usable USING (file_path)),
 phases AS (FROM currents UNPIVOT (x FOR phase IN (a, b, c)))
 """
 
@@ -41,5 +42,6 @@ SELECT file_path, pair, if(min(x) < max(x) AND min(y) < max(y), corr(x, y), 0) A
     if(sqrt(avg(y * y)) > 1e-10, sqrt(avg(x * x) / avg(y * y)), 0) AS rms_ratio,
     if(max(abs(y)) > 1e-10, max(abs(x)) / max(abs(y)), 0) AS max_ratio,
     sqrt(avg((x - y) ** 2)) AS diff_rms, max(abs(x - y)) AS diff_max, diff_rms AS fault_indicator
-FROM (SELECT file_path, unnest(['ab', 'ac', 'bc']) AS pair, unnest([a, a, b]) AS x, unnest([b, c, c]) AS y FROM currents)
+FROM (
+    SELECT file_path, unnest(['ab', 'ac', 'bc']) AS pair, unnest([a, a, b]) AS x, unnest([b, c, c]) AS y FROM currents)
 GROUP BY file_path, pair"""

@@ -45,9 +45,9 @@ def parse_captures(frame: DataFrame, column: str = "content") -> DataFrame:
         WHEN size(doubtful) = 0 THEN 'empty'
         WHEN exists(doubtful, line -> size(split(line, ',')) != {width}) THEN 'columns'
         ELSE 'missing' END"""
+    places = (f"sequence({place}, size(numbers) - {width - place}, {width})" for place in range(width))
     channels = {
-        name: f"IF(doubtful IS NULL, transform(sequence({place}, size(numbers) - {width - place}, {width}), i -> numbers[i]), NULL)"
-        for place, name in enumerate(CHANNELS)
+        name: f"IF(doubtful IS NULL, transform({own}, i -> numbers[i]), NULL)" for name, own in zip(CHANNELS, places)
     }
     samples = f"bigint(IF(doubtful IS NULL, size(numbers) DIV {width}, size(doubtful)))"
     return derive(frame, samples=samples, defect=defect, **channels).drop(column, "numbers", "doubtful")

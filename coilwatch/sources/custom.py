@@ -91,7 +91,8 @@ def _column_table() -> str:
     keys = "flatten(transform(map_values(body), m -> map_keys(m)))"
     numbers = f"sort_array(array_distinct(transform({keys}, k -> try_cast(k AS BIGINT))))"
     table = _table("array_distinct(map_keys(body))", bind("numbers", numbers, rows))
-    sound = f"forall(map_values(body), m -> {_is_flat('m')}) AND forall({keys}, k -> {text.matches('k', '[0-9]{1,18}')})"
+    is_row_number = text.matches("k", "[0-9]{1,18}")
+    sound = f"forall(map_values(body), m -> {_is_flat('m')}) AND forall({keys}, k -> {is_row_number})"
     return bind("body", text.json_value("content", "MAP<STRING, MAP<STRING, VARIANT>>"), f"IF({sound}, {table}, NULL)")
 
 

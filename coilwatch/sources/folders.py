@@ -21,7 +21,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         raise MissingInputError(f"{folder} does not exist")
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     files, root = _as_text(scan, folder), filesystem.absolute(spark, folder).rstrip("/")
-    listed = small_table(spark, [(unquote(urlsplit(uri).path)[len(root) + 1 :],) for uri in scan.inputFiles()], "file_path STRING")
+    paths = [(unquote(urlsplit(uri).path)[len(root) + 1 :],) for uri in scan.inputFiles()]
+    listed = small_table(spark, paths, "file_path STRING")
     empty = listed.join(files.select("file_path").hint("merge"), "file_path", "left_anti")
     return stack([files, derive(empty, modified_at=_EPOCH, content="''")])
 

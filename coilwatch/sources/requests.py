@@ -3,6 +3,10 @@
 Each reader returns one row per request. Those of JSON bodies give a `reason` that is null if it is accepted.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coilwatch.functions import text
@@ -96,7 +100,16 @@ def rejected(requests: DataFrame) -> DataFrame:
 
 
 def _each_once(requests: DataFrame, endpoint: str) -> DataFrame:
-    return requests.where(f"endpoint = '{endpoint}'").dropDuplicates(["request_id"])
+    addressed = requests.where(f"endpoint = '{endpoint}'")
+    if addressed.isStreaming:
+        # A stream drops repeats only after its shuffle, so a storm of retries would all land on one task.
+        addressed = addressed.mapInArrow(_without_nearby_repeats, addressed.schema)
+    return addressed.dropDuplicates(["request_id"])
+
+
+def _without_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
 
 
 def _with_payload(requests: DataFrame, endpoint: str) -> DataFrame:

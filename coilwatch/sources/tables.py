@@ -61,9 +61,10 @@ def spread(files: DataFrame) -> DataFrame:
     Text compresses so well that Spark may see one small split where there are minutes of parsing. And the splits of a
     lone Parquet file are not to be trusted, since all but one may be empty if it has a single row group.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    enough = 2 * cores if len(files.inputFiles()) == 1 else cores
-    return files if files.rdd.getNumPartitions() >= enough else files.repartition(cores, files.columns[0])
+    cores, partitions = files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()
+    if partitions >= 2 * cores or (partitions >= cores and len(files.inputFiles()) > 1):
+        return files
+    return files.repartition(cores, files.columns[0])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -64,6 +64,12 @@ class Store:
         text = json.dumps(document, indent=2, ensure_ascii=False, default=str)
         filesystem.write_text(self.spark, self.path(f"{name}.json"), text + "\n")
 
+    def write_summary(self, name: str, summary: DataFrame) -> dict:
+        """Write a one-row aggregate as a document, and return that."""
+        [row] = summary.collect()
+        self.write_document(name, row.asDict())
+        return row.asDict()
+
     def read_document(self, name: str) -> Any:
         if not self.has(f"{name}.json"):
             raise MissingInputError(f"{self.path(name)}.json does not exist")

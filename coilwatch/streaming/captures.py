@@ -15,7 +15,7 @@ DIAGNOSTIC_FEATURES = (
     *(f"{place}_fault_indicator" for place in ("ground", "ab", "ac", "bc")),
 )
 
-_SCHEMA = "file_path STRING, verdict STRING, samples BIGINT, " + ", ".join(f"{name} DOUBLE" for name in DIAGNOSTIC_FEATURES)
+_SCHEMA = "file_path STRING, verdict STRING, samples BIGINT" + "".join(f", {f} DOUBLE" for f in DIAGNOSTIC_FEATURES)
 
 
 def start_capture_diagnostics(files: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:

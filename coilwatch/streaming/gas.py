@@ -54,4 +54,5 @@ def _graded(files: DataFrame) -> DataFrame:
 
 def _predictions(arriving: DataFrame, model: GasModel) -> DataFrame:
     scored = model.score(requests.gas_records(requests.predict_requests(arriving)))
-    return scored.selectExpr("request_id", "record_no", "received_at", "prediction", "array_max(probabilities) AS confidence")
+    confidence = "array_max(probabilities) AS confidence"
+    return scored.selectExpr("request_id", "record_no", "received_at", "prediction", confidence)

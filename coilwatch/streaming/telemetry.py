@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from coilwatch.operators import telemetry
-from coilwatch.operators.frames import aggregate, derive, small_table, stack
+from coilwatch.operators.frames import aggregate, small_table, stack
 from coilwatch.operators.ordered import first_rows
 from coilwatch.operators.telemetry import FRAME_ROWS, SERIES, LoadThresholds
 from coilwatch.plans.telemetry import read_readings
@@ -59,7 +59,7 @@ def daily_alerts(readings: DataFrame, thresholds: LoadThresholds) -> DataFrame:
     dated = telemetry.clean_readings(readings).where("read_at IS NOT NULL")
     labelled = telemetry.with_maintenance_labels(telemetry.with_load_pattern(dated, thresholds))
     alerts = {name.lower(): f"count_if(urgency_name = '{name}')" for name in telemetry.URGENCY_NAMES[1:]}
-    return aggregate(derive(labelled, day="date(read_at)"), [*SERIES, "day"], readings="count(1)", **alerts, max_ot="max(ot)")
+    return aggregate(labelled, [*SERIES, "date(read_at) AS day"], readings="count(1)", **alerts, max_ot="max(ot)")
 
 
 def condition_table(store: Store) -> KeyedTable:
@@ -71,7 +71,7 @@ def alert_table(store: Store) -> KeyedTable:
 
 
 def start_series_condition(readings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep `condition_table` current. The table is the state, so a busy series is reduced in parallel like any batch."""
+    """Keep `condition_table` current. The table is the state, so a busy series is reduced in parallel as in a batch."""
     table = condition_table(store)
     return for_each_batch(
         readings, lambda batch, batch_id: table.upsert(series_condition(batch, table.read()), batch_id), store, interval

@@ -37,7 +37,8 @@ def csv_table(text: str, rename=lambda header: header) -> tuple[list[str], list[
     header, *body = (next(csv.reader([line])) for line in lines(text))
     header = rename(header)
     padded = [[*cells, *[""] * len(header)] for cells in body]
-    return list(dict.fromkeys(header)), [{name: cells[header.index(name)] or None for name in header} for cells in padded]
+    rows = [{name: cells[header.index(name)] or None for name in header} for cells in padded]
+    return list(dict.fromkeys(header)), rows
 
 
 def strict_json(text: str | None):
@@ -135,7 +136,8 @@ def capture_features(samples: np.ndarray, rate: float = 10_000) -> dict:
         x, y = (currents[phase] for phase in pair)
         together = ((x - x.mean()) * (y - y.mean())).mean() / (x.std() * y.std()) if np.ptp(x) and np.ptp(y) else 0.0
         measures = {"correlation": together, "rms_ratio": ratio(rms(x), rms(y)), "diff_max": abs(x - y).max()}
-        measures |= {"max_ratio": ratio(abs(x).max(), abs(y).max()), "diff_rms": rms(x - y), "fault_indicator": rms(x - y)}
+        measures |= {"max_ratio": ratio(abs(x).max(), abs(y).max())}
+        measures |= dict.fromkeys(("diff_rms", "fault_indicator"), rms(x - y))
         features |= {f"{pair}_{name}": value for name, value in measures.items()}
     a, b, c = currents.values()
     shared, apart = rms((a + b + c) / 3), math.sqrt((((a - b) ** 2 + (b - c) ** 2 + (a - c) ** 2) / 18).mean())
@@ -161,7 +163,8 @@ def dbscan(ids: np.ndarray, points: np.ndarray, radius: float, min_points: int)
             cluster |= dict.fromkeys(fresh, ids[seed])
             waiting += fresh
     adjacent = [[cluster[other] for other in found if is_core[other]] for found in near]
+    roles = np.select([is_core, [bool(clusters) for clusters in adjacent]], ["core", "border"], "noise")
     return [
-        {"id": key, "role": "core" if core else "border" if clusters else "noise", "cluster_id": min(clusters, default=-1)}
-        for key, core, clusters in zip(ids, is_core, adjacent)
+        {"id": key, "role": role, "cluster_id": min(clusters, default=-1)}
+        for key, role, clusters in zip(ids, roles, adjacent)
     ]

@@ -19,7 +19,8 @@ def assert_same(actual: DataFrame | list[dict], expected: list[dict], key: str =
     for row_key, row in wanted.items():
         assert found[row_key].keys() == row.keys(), f"columns on one side only: {found[row_key].keys() ^ row.keys()}"
         for name, value in row.items():
-            assert _close(found[row_key][name], value, tolerance), f"{row_key} {name}: {found[row_key][name]!r} != {value!r}"
+            other = found[row_key][name]
+            assert _close(other, value, tolerance), f"{row_key} {name}: {other!r} != {value!r}"
 
 
 def _close(actual, expected, tolerance: float) -> bool:

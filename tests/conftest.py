@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows up any accidental conversion of the zoneless times.
         "spark.sql.session.timeZone": "Europe/Berlin",
         # The tests are many short queries, for which the optimising compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC -Xmn700m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -39,7 +39,8 @@ def tables(request) -> dict[str, pa.Table]:
     tables = {}
     for name in SCHEMAS:
         usual = "sf0.001" if name in ("telemetry_readings", "failure_labels") else "sf0.01"
-        supplied = pq.read_table(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale") or usual, f"{name}.parquet"))
+        folder = Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale") or usual)
+        supplied = pq.read_table(folder / f"{name}.parquet")
         odd = [dict(zip(supplied.column_names, row, strict=True)) for row in ODD_ROWS.get(name, [])]
         tables[name] = pa.concat_tables([supplied, pa.Table.from_pylist(odd, supplied.schema)])
     return tables

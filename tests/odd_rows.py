@@ -1,4 +1,4 @@
-"""Rows that the tests add to the supplied tables. All of them are made up, and much of the text is broken on purpose."""
+"""Rows that the tests add to the supplied tables. All are made up, and much of the text is broken on purpose."""
 
 import json
 import math
@@ -48,8 +48,8 @@ def _requests() -> list[tuple]:
             json.dumps({"time_series": sines(64), "sampling_frequency": 400, "return_features": True}),
             json.dumps({"time_series": [[1, 0, -0.0, 2]] * 5, "sampling_frequency": None, "return_features": "maybe"}),
             *(json.dumps({"time_series": sines(8), "sampling_frequency": bad}) for bad in (0, -5, 2.5, "100", True)),
-            *(json.dumps({"time_series": [*sines(4), bad]}) for bad in (None, [1, 2, 3], [1, 2, 3, None], [1, 2, 3, "4"])),
-            json.dumps({"time_series": [*sines(4), [1, 2, 3, NAN]]}),
+            *(json.dumps({"time_series": [*sines(4), bad]}) for bad in (None, [1, 2, 3])),
+            *(json.dumps({"time_series": [*sines(4), [1, 2, 3, bad]]}) for bad in (None, "4", NAN)),
             f'{{"time_series": {four}}} and more',
             f'[{{"time_series": {four}}}]',
             f"{{'time_series': {four}}}",
@@ -110,7 +110,7 @@ ODD_ROWS = {
         *(
             (f"{POWER}/ww/bad {index}.txt", LATE, as_text(sines(4)) + line)
             for index, line in enumerate(
-                ["1,2,3,1e999", "1,2,3,1d", "1,2,3,0x1p1", "1,2,3,4\r", "1,2,3,٤", "1,2,3,\t4", "\t", "1,2,3,4,", "1,2,.,4"]
+                ["\t", *(f"1,2,3,{bad}" for bad in ("1e999", "1d", "0x1p1", "4\r", "٤", "\t4", "4,", "."))]
             )
         ),
     ],
@@ -152,7 +152,7 @@ ODD_ROWS = {
     ],
     "custom_files": [
         ("odd/1.Csv", "odd", 'a.b `c`,at,t,t\n1,2023-03-26 02:30:00,x,y\n"1,250",2023-02-30, \n 4 ,2024-02-29\n,7,1\n'),
-        ("odd/2.json", "odd", '{"a.b `c`": {"10": 1, "9": "2", "2": 5.5}, "t": {"9": true, "2": "", "2": null, "10": 1}}'),
+        ("odd/2.json", "odd", '{"a.b `c`": {"10": 1, "9": "2", "2": 5.5}, "t": {"9":true, "2":"", "2":null, "10":1}}'),
         ("odd/3.json", "odd", '\ufeff [{"a.b `c`": 1, "a.b `c`": 2e0}, {"a.b `c`": 12345678901234567890, "x": "y"}]'),
         ("odd/4.csv", "odd", "a.b `c`,at\n"),
         ("odd/5.csv", "odd", "a.b `c`,rare\n1,\n2,\n3,x\n"),

@@ -54,7 +54,9 @@ def read_json(content: str) -> tuple | None:
         return all(isinstance(o, dict) and not any(isinstance(v, list | dict) for v in o.values()) for o in objects)
 
     def typed(value):
-        return float(value) if brute_force.is_json_number(value) else json.dumps(value) if isinstance(value, bool) else value
+        if isinstance(value, bool):
+            return json.dumps(value)
+        return float(value) if brute_force.is_json_number(value) else value
 
     body = brute_force.strict_json(content)
     if isinstance(body, list) and flat(body):
@@ -68,7 +70,8 @@ def read_json(content: str) -> tuple | None:
 
 
 def cell(value) -> dict:
-    return {"number_value": value if isinstance(value, float) else None, "text_value": value if isinstance(value, str) else None}
+    is_text = isinstance(value, str)
+    return {"number_value": None if is_text else value, "text_value": value if is_text else None}
 
 
 @pytest.fixture(scope="module")
@@ -118,10 +121,14 @@ def test_statuses_and_delivered_targets(spark, data_dir, files, accepted, tmp_pa
 
 
 def test_column_validation(spark, data_dir, files):
+    def verdict(file: File, name: str) -> str:
+        if name not in file.columns:
+            return "absent"
+        return "too_sparse" if (file.missing_share(name) or 0) > 0.5 else "ok"
+
     expected = [
         {"file_path": file.path, "column_name": name, "declared": name in file.spec["feature_columns"]}
-        | {"missing_share": file.missing_share(name)}
-        | {"verdict": "absent" if name not in file.columns else "too_sparse" if (file.missing_share(name) or 0) > 0.5 else "ok"}
+        | {"missing_share": file.missing_share(name), "verdict": verdict(file, name)}
         for file in files
         if file.spec and not file.problem
         for name in {*file.columns, *file.spec["feature_columns"]}
@@ -145,7 +152,8 @@ def test_declared_statistics(spark, data_dir, accepted):
 
 def test_time_parts(spark, data_dir, accepted):
     expected = [
-        {"file_path": file.path, "row_no": at, "feature": name, "hour": time and time.hour, "day_of_week": time and time.weekday()}
+        {"file_path": file.path, "row_no": at, "feature": name}
+        | {"hour": time and time.hour, "day_of_week": time and time.weekday()}
         for file in accepted
         if file.spec["timestamp_column"] in file.columns
         for name in {spec["feature"] for spec in file.spec["feature_specs"] if spec["kind"] == "temporal"}
@@ -159,22 +167,24 @@ def test_default_rule(spark, data_dir, accepted):
     expected = []
     for file in accepted:
         steps = [abs(q - p) for p, q in pairwise(file.numbers(next(iter(file.spec["feature_columns"]), None)))]
-        expected.append({"file_path": file.path, "feature": "mean_abs_step", "value": statistics.fmean(steps) if steps else None})
+        value = statistics.fmean(steps) if steps else None
+        expected.append({"file_path": file.path, "feature": "mean_abs_step", "value": value})
     assert_same(custom.custom_function_feature(spark, data_dir), expected, "file_path")
 
 
 def test_a_callers_rule_sees_the_whole_table(spark, data_dir, accepted):
-    result = custom.custom_function_feature(spark, data_dir, lambda table, _: float(table.notna().to_numpy().sum()), "cells")
-    expected = [
-        {"file_path": file.path, "feature": "cells", "value": sum(v is not None for row in file.rows for v in row.values())}
-        for file in accepted
-    ]
+    def filled_cells(table, _) -> float:
+        return float(table.notna().to_numpy().sum())
+
+    result = custom.custom_function_feature(spark, data_dir, filled_cells)
+    counts = {file.path: sum(v is not None for row in file.rows for v in row.values()) for file in accepted}
+    expected = [{"file_path": path, "feature": "filled_cells", "value": count} for path, count in counts.items()]
     assert_same(result, expected, "file_path")
 
 
 def test_plugin_brings_its_own_format_features_and_targets(spark, data_dir, files):
     result = rows(custom.custom_processor_plugin(spark, data_dir))
-    tabbed = {row["kind"]: row["text_value"] or row["number_value"] for row in result if row["file_path"] == "odd/6.tsv"}
+    tabbed = {r["kind"]: r["text_value"] or r["number_value"] for r in result if r["file_path"] == "odd/6.tsv"}
     assert tabbed == {"status": "ok", "feature": pytest.approx(2), "target": 'last, "one"'}
     statuses = {row["file_path"]: row["text_value"] for row in result if row["kind"] == "status"}
     assert all(statuses[file.path] == file.status for file in files if not file.path.endswith(".tsv"))
@@ -194,5 +204,6 @@ def test_one_large_dataset_with_its_descriptor(spark, tmp_path):
     valid = descriptor.validate(frame.drop("rare"))
     summary = {"acid_mean": 2.5, "acid_std": 4.5**0.5, "acid_min": 1, "acid_max": 4, "n": 2}
     assert_same(descriptor.summary_features(valid), [summary])
-    assert [(r["taken_hour"], r["taken_day_of_week"]) for r in rows(descriptor.with_time_parts(valid))] == [(2, 6), (5, 0)]
+    timed = rows(descriptor.with_time_parts(valid))
+    assert [(row["taken_hour"], row["taken_day_of_week"]) for row in timed] == [(2, 6), (5, 0)]
     assert rows(descriptor.targets(valid)) == [{"grade": "A"}, {"grade": "B"}]

@@ -46,7 +46,7 @@ def test_estimated_medians_fill_only_the_gaps(spark, data_dir, readings, tmp_pat
 
 
 def test_compact_roc_points_are_exact(spark, data_dir, sql):
-    areas = {row["model_name"]: row["roc_auc"] for row in sql(evaluation_sql.BINARY_METRICS) if row["roc_auc"] is not None}
+    areas = {r["model_name"]: r["roc_auc"] for r in sql(evaluation_sql.BINARY_METRICS) if r["roc_auc"] is not None}
     exact = {(row["model_name"], row["threshold"]): row for row in sql(evaluation_sql.SCORE_CURVES)}
     points = rows(evaluation.approx_roc_curve(spark, data_dir))
     assert {row["model_name"] for row in points if row["recall"] == row["false_positive_rate"] == 1} == set(areas)
@@ -58,7 +58,9 @@ def test_compact_roc_points_are_exact(spark, data_dir, sql):
 
 def test_compact_roc_stays_small_and_keeps_a_large_tie(spark):
     cases = spark.range(30_000).selectExpr(
-        "'m' AS model", "int(id % 2) AS label", "IF(id % 3 = 0, 0.5D, pmod(hash(id), 100000) / 150000 + id % 2 / 3) AS probability"
+        "'m' AS model",
+        "int(id % 2) AS label",
+        "IF(id % 3 = 0, 0.5D, pmod(hash(id), 100000) / 150000 + id % 2 / 3) AS probability",
     )
     points = rows(metrics.compact_roc_curve(cases, ["model"]))
     table = cases.toPandas()
@@ -88,14 +90,15 @@ def test_balanced_sample(spark, data_dir, sql, per_class):
 
 def test_folds_are_even_in_every_class(spark, data_dir, sql):
     folds = captures.stratified_capture_folds(spark, data_dir).toPandas()
-    usable = sql(f"{captures_sql.WITH_CAPTURES} SELECT file_path, fault_class FROM registry JOIN usable USING (file_path)")
+    usable = sql(f"{captures_sql.WITH_CAPTURES} SELECT file_path, fault_class FROM registry NATURAL JOIN usable")
     assert_same(folds.drop(columns="fold").to_dict("records"), usable, "file_path")
     sizes = pd.crosstab(folds.fault_class, folds.fold)
     assert list(sizes.columns) == list(range(5)) and np.ptp(sizes.to_numpy(), axis=1).max() <= 1 >= np.ptp(sizes.sum())
 
 
 def test_label_rules_at_their_edges(spark):
-    cases = [(30.0, 0.0, "low"), (30.5, 0.0, "low"), (40.5, 0.0, "low"), (26.0, 0.0, "high"), (None, 0.96, "high"), (0.0, 0.92, "low")]
+    cases = [(30.0, 0.0, "low"), (30.5, 0.0, "low"), (40.5, 0.0, "low"), (26.0, 0.0, "high")]
+    cases += [(None, 0.96, "high"), (0.0, 0.92, "low")]
     readings = small_table(spark, cases, "ot DOUBLE, anomaly_score DOUBLE, load_pattern STRING")
     labelled = rows(operators.with_maintenance_labels(readings, temperature_threshold=30, anomaly_threshold=0.95))
     found = [(row["urgency_level"], row["maintenance_needed"], row["predicted_failure_days"]) for row in labelled]
@@ -104,7 +107,10 @@ def test_label_rules_at_their_edges(spark):
 
 def test_frame_length_is_a_setting(spark):
     readings = spark.range(1, 6).selectExpr(
-        "id AS reading_id", "'s' AS dataset_name", "CAST(NULL AS TIMESTAMP_NTZ) AS read_at", *(f"double(id) AS {m}" for m in MEASURES)
+        "id AS reading_id",
+        "'s' AS dataset_name",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS read_at",
+        *(f"double(id) AS {measure}" for measure in MEASURES),
     )
     rolling = sorted(rows(operators.with_rolling_features(readings, frame_rows=3)), key=lambda row: row["reading_id"])
     found = [(row["ot_mean_24h"], row["ot_std_24h"], row["ot_trend_24h"]) for row in rolling]

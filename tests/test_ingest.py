@@ -25,7 +25,8 @@ def write_files(folder: Path, files: dict[str, str]) -> str:
 
 
 def csv_rows(folder: Path) -> list[dict]:
-    return [row for part in folder.glob("*.csv") for row in csv.DictReader(part.read_text(encoding="utf-8").splitlines())]
+    parts = (part.read_text(encoding="utf-8").splitlines() for part in folder.glob("*.csv"))
+    return [row for lines in parts for row in csv.DictReader(lines)]
 
 
 def canonical_gas_rows(tables) -> list[dict]:
@@ -130,7 +131,8 @@ def test_raw_capture_tree(spark, tmp_path):
     store = Store(spark, str(output))
     samples = sorted(list(row.values()) for row in rows(store.read_table("samples")))
     assert samples == [[good, position, *sample] for position, sample in enumerate(sines(6), start=1)]
-    assert {row["file_path"]: row["verdict"] for row in rows(store.read_table("quarantine"))} == {bad: "columns", empty: "empty"}
+    quarantine = {row["file_path"]: row["verdict"] for row in rows(store.read_table("quarantine"))}
+    assert quarantine == {bad: "columns", empty: "empty"}
 
     first_two = captures.capture_registry_filter(spark, data_dir, None, None, limit=2)
     assert [row["file_path"] for row in rows(first_two)] == [good, empty]

@@ -31,7 +31,9 @@ def test_unused_rolling_features_and_their_columns_are_pruned(plan_of):
     assert "hufl" not in plan_of(telemetry.rolling_oil_temperature)
 
 
-@pytest.mark.parametrize("job", [telemetry.maintenance_labels, telemetry.stratified_reading_split, captures.capture_path_tags])
+@pytest.mark.parametrize(
+    "job", [telemetry.maintenance_labels, telemetry.stratified_reading_split, captures.capture_path_tags]
+)
 def test_labels_and_splits_shuffle_nothing(plan_of, job):
     plan = plan_of(job)
     assert shuffles(plan) == 0 and "content" not in plan

@@ -12,7 +12,8 @@ def is_capture(samples) -> bool:
     return (
         isinstance(samples, list)
         and len(samples) >= 4
-        and all(isinstance(row, list) and len(row) == 4 and all(map(brute_force.is_json_number, row)) for row in samples)
+        and all(isinstance(row, list) and len(row) == 4 for row in samples)
+        and all(brute_force.is_json_number(value) for row in samples for value in row)
     )
 
 
@@ -78,5 +79,6 @@ def test_upload_summary(spark, data_dir, tables, tmp_path):
             features.append({"request_id": request["request_id"]} | brute_force.capture_features(samples))
         expected.append({name: known.get(name) for name in result.columns})
     assert_same(result, expected, "request_id")
-    stored = [{"request_id": key} | answer["extracted_features"] for key, answer in json_lines(tmp_path / "results").items()]
+    answers = json_lines(tmp_path / "results")
+    stored = [{"request_id": key} | answer["extracted_features"] for key, answer in answers.items()]
     assert_same(stored, features, "request_id")

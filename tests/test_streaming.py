@@ -59,7 +59,8 @@ def test_capture_diagnostics(spark, tables, sql, tmp_path):
         row | {name: features[row["file_path"]].get(name) for name in captures.DIAGNOSTIC_FEATURES}
         for row in sql(f"SELECT file_path, verdict, samples FROM ({captures_sql.VERDICTS})")
     ]
-    assert_same(interrupted_run(captures.stream_capture_diagnostics, spark, "capture_files", files, tmp_path), expected, "file_path")
+    result = interrupted_run(captures.stream_capture_diagnostics, spark, "capture_files", files, tmp_path)
+    assert_same(result, expected, "file_path")
 
 
 def test_a_raw_folder_can_be_streamed(spark, tmp_path):
@@ -80,7 +81,8 @@ class TestGasModel:
         scored = trained[1]
         assert len(scored) == sum(label in FAULT_LABELS for label in tables["gas_records"]["fault_label"].to_pylist())
         assert (scored.prediction == scored.fault_label)[scored.split == "test"].mean() >= 0.8
-        assert list(scored.prediction) == [FAULT_LABELS[code] for code in scored[PROBABILITIES].to_numpy().argmax(axis=1)]
+        most_probable = scored[PROBABILITIES].to_numpy().argmax(axis=1)
+        assert list(scored.prediction) == [FAULT_LABELS[code] for code in most_probable]
 
     def test_files_are_scored_line_by_line(self, spark, data_dir, tables, trained, tmp_path):
         result = gas_jobs.gas_csv_scoring(spark, data_dir, str(tmp_path), model_dir=trained[0])
@@ -99,7 +101,8 @@ class TestGasModel:
             return isinstance(record, dict) and all(brute_force.is_json_number(record.get(n)) for n in MEASURE_HEADERS)
 
         inputs = [
-            {"request_id": request["request_id"], "record_no": at} | {n.lower(): max(record[n], 0) for n in MEASURE_HEADERS}
+            {"request_id": request["request_id"], "record_no": at}
+            | {name.lower(): max(record[name], 0) for name in MEASURE_HEADERS}
             for request in brute_force.requests_to(tables, "predict")
             if (records := brute_force.json_field(request["body"], "records")) and all(map(complete, records))
             for at, record in enumerate(records, start=1)
@@ -107,8 +110,8 @@ class TestGasModel:
         batch = gas_jobs.gas_request_scoring(spark, data_dir, model_dir=trained[0])
         assert_same(batch.select(*inputs[0]), inputs, "request_id record_no")
 
-        streamed = interrupted_run(
-            gas.stream_gas_request_scoring, spark, "service_requests", tables["service_requests"], tmp_path, model_dir=trained[0]
-        )
-        answers = batch.selectExpr("request_id", "record_no", "prediction", f"greatest({', '.join(PROBABILITIES)}) AS confidence")
+        job, requests = gas.stream_gas_request_scoring, tables["service_requests"]
+        streamed = interrupted_run(job, spark, "service_requests", requests, tmp_path, model_dir=trained[0])
+        confidence = f"greatest({', '.join(PROBABILITIES)}) AS confidence"
+        answers = batch.selectExpr("request_id", "record_no", "prediction", confidence)
         assert_same(streamed.drop("received_at"), rows(answers), "request_id record_no")
