@@ -1,80 +1,67 @@
 """The few array-to-array transforms that Spark has no expression for, as Arrow UDFs.
 
-Each is written for a matrix with one signal per row. The features made from their output are Spark aggregates.
+The features made from their output are Spark aggregates.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-_VALUES_PER_STEP = 1 << 15
-
 
 def magnitudes(signal: str) -> Column:
     """Unscaled Fourier magnitudes from bin 0 up to, but without, the bin at half the sampling rate."""
-    return _per_signal("magnitudes", _magnitudes, signal, shrink=2)
+    return _per_signal("magnitudes", _magnitudes, signal)
 
 
 def cumulative_power_share(signal: str) -> Column:
     """For each bin of `magnitudes`, the share of all power at or below it; 1 for a dead signal."""
 
-    def shares(signals: np.ndarray) -> np.ndarray:
-        running = np.cumsum(_magnitudes(signals) ** 2, axis=1)
-        return np.divide(running, running[:, -1:], out=np.ones_like(running), where=running[:, -1:] > 0)
+    def shares(x: np.ndarray) -> np.ndarray:
+        running = np.cumsum(_magnitudes(x) ** 2)
+        return running / running[-1] if running[-1] > 0 else np.ones_like(running)
 
-    return _per_signal("cumulative_power_share", shares, signal, shrink=2)
+    return _per_signal("cumulative_power_share", shares, signal)
 
 
 def envelope(signal: str) -> Column:
     """The magnitude of the analytic signal, whose imaginary part is the signal delayed by a quarter cycle."""
-
-    def magnitude(signals: np.ndarray) -> np.ndarray:
-        return np.hypot(signals, np.fft.irfft(-1j * np.fft.rfft(signals), signals.shape[1]))
-
-    return _per_signal("envelope", magnitude, signal)
+    return _per_signal("envelope", lambda x: np.hypot(x, np.fft.irfft(-1j * np.fft.rfft(x), len(x))), signal)
 
 
 def trailing_std(signal: str, length: int) -> Column:
-    """The sample standard deviation of each value with up to `length` - 1 before it; 0 for the first value.
+    """For each value but the first, the sample standard deviation of it and up to `length` - 1 values before it.
 
     A Spark window would have to shuffle and sort every sample. Deviations are taken from the frame's own last value,
     so a stuck stretch gives exactly 0.
     """
+    in_signal = np.tri(length)[:, ::-1]
 
-    def deviations(signals: np.ndarray) -> np.ndarray:
-        total, squares = np.zeros_like(signals), np.zeros_like(signals)
-        for lag in range(1, min(length, signals.shape[1])):
-            gap = signals[:, :-lag] - signals[:, lag:]
-            total[:, lag:] += gap
-            squares[:, lag:] += gap * gap
-        size = np.clip(np.arange(signals.shape[1]) + 1, 2, length)
+    def deviations(x: np.ndarray) -> np.ndarray:
+        gaps = sliding_window_view(np.append(np.zeros(length - 1), x), length) - x[:, None]
+        gaps[:length] *= in_signal[: len(x)]
+        total, squares = np.einsum("ij->i", gaps[1:]), np.einsum("ij,ij->i", gaps[1:], gaps[1:])
+        size = np.minimum(np.arange(2, len(x) + 1), length)
         return np.sqrt(np.maximum(squares - total * total / size, 0) / (size - 1))
 
     return _per_signal("trailing_std", deviations, signal)
 
 
-def _magnitudes(signals: np.ndarray) -> np.ndarray:
-    return np.abs(np.fft.rfft(signals)[:, : signals.shape[1] // 2])
+def _magnitudes(x: np.ndarray) -> np.ndarray:
+    return np.abs(np.fft.rfft(x)[: len(x) // 2])
 
 
-def _per_signal(name: str, transform: Callable[[np.ndarray], np.ndarray], signal: str, shrink: int = 1) -> Column:
-    """Apply `transform` to signals of equal length together. Its rows are 1/`shrink` as long as the signals."""
+def _per_signal(name: str, transform: Callable[[np.ndarray], np.ndarray], signal: str) -> Column:
+    """Signals are transformed one by one. In a batched FFT a signal's last digits depend on its neighbours."""
 
     def apply(signals: pa.Array) -> pa.Array:
-        values, lengths = signals.flatten().to_numpy(), signals.value_lengths().to_numpy()
-        starts = np.cumsum(lengths) - lengths
-        offsets = np.append(0, np.cumsum(lengths // shrink))
-        result = np.empty(offsets[-1])
-        for length in np.unique(lengths):
-            alike, step = np.flatnonzero(lengths == length), max(1, _VALUES_PER_STEP // length)
-            for rows in np.split(alike, range(step, len(alike), step)):
-                matrix = values[starts[rows, None] + np.arange(length)]
-                result[offsets[rows, None] + np.arange(length // shrink)] = transform(matrix)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), result)
+        ends = np.cumsum(signals.value_lengths().to_numpy())
+        results = [transform(x) for x in np.split(signals.flatten().to_numpy(), ends[:-1])]
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, results)], dtype=np.int32), np.concatenate(results))
 
     apply.__name__ = name
     return F.arrow_udf(apply, ArrayType(DoubleType()))(signal)

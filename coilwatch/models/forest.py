@@ -47,7 +47,7 @@ class Forest(Learner):
     min_leaf: int = 1
     feature_subset: str = "sqrt"
     balanced: bool = False
-    max_leaves: int = 8192
+    max_leaves: int = 4096
     bins: int = 32
     seed: int = SEED
 
@@ -149,11 +149,15 @@ def _export(spark: SparkSession, model: MllibModel) -> tuple[Trees, np.ndarray]:
         .sort_by([("treeID", "ascending"), ("id", "ascending")])
     )
     values = to_matrix(table["value"], max(classes, 1))
+    if classes:
+        # On very few rows a tree's bootstrap sample can be empty; such a tree favours no class.
+        values = np.where(values.any(axis=1, keepdims=True), values, 1.0)
+        values /= values.sum(axis=1, keepdims=True)
     trees = Trees(
         np.flatnonzero(table["id"].to_numpy() == 0),
         table["feature"].to_numpy(),
         table["threshold"].to_numpy(),
         np.arange(table.num_rows)[:, None] + to_matrix(table["steps"], 2),
-        values / np.maximum(values.sum(axis=1, keepdims=True), np.finfo(float).tiny) if classes else values,
+        values,
     )
     return trees, table["rawCount"].to_numpy()

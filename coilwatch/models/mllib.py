@@ -31,7 +31,7 @@ class MllibModel(Model):
         return scored.withColumn(name, F.slice(vector_to_array(name), 1, self.task.classes))
 
     def save(self, store: Store) -> None:
-        self.fitted.write().overwrite().save(store.path("mllib"))
+        self.fitted.write().overwrite().save(store.claim("mllib"))
         details = {"kind": type(self.fitted).__name__, "task": asdict(self.task), "squashed": self.squashed}
         store.write_document("model", details)
 

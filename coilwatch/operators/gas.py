@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from coilwatch.functions.numeric import finite, row_sum
+from coilwatch.functions.numeric import finite, is_finite, row_sum
 from coilwatch.operators.frames import aggregate, derive, finite_columns
 
 # The seven gases in ppm, then oil temperature and load, spelled as in lab files and requests.
@@ -61,8 +61,8 @@ def fault_profile(records: DataFrame) -> DataFrame:
 def model_inputs(records: DataFrame) -> DataFrame:
     """Make all nine measures usable by a model: absent, missing and negative values become 0."""
     present = set(map(str.lower, records.columns))
-    values = {name: finite(f"try_cast({name} AS DOUBLE)") if name in present else "0D" for name in MEASURES}
-    return derive(records, **{name: f"IF({value} > 0, {value}, 0D)" for name, value in values.items()})
+    values = {name: f"try_cast({name} AS DOUBLE)" if name in present else "0D" for name in MEASURES}
+    return derive(records, **{name: f"IF({x} > 0 AND {is_finite(x)}, {x}, 0D)" for name, x in values.items()})
 
 
 def _ratios(gases: Sequence[str]) -> dict[str, str]:

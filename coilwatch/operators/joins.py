@@ -34,6 +34,11 @@ def attach(
     return salted_rows.join(salted_groups.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
+def only_listed(rows: DataFrame, listed: DataFrame, limit: int = MAX_BROADCAST_GROUPS) -> DataFrame:
+    """The rows whose key is in a stored table of keys. Up to `limit` keys are broadcast, so wide rows stay put."""
+    return rows.join(F.broadcast(listed) if listed.count() <= limit else listed, listed.columns, "left_semi")
+
+
 def visit(
     hosts: DataFrame, guests: DataFrame, block: Sequence[str], receive: Reception, schema: str, tasks: int
 ) -> DataFrame:

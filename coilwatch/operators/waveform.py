@@ -127,7 +127,7 @@ def transient_indicators() -> dict[str, str]:
     return {
         "max_rate_change": "max(abs(next_x - x))",
         "mean_rate_change": "avg(abs(next_x - x))",
-        "std_variation": "stddev_pop(IF(place > 0, trailing_std, NULL))",
+        "std_variation": "stddev_pop(trailing_std)",
         "dc_component": "abs(sum(x) / count(1))",
         "second_harmonic_ratio": guarded_ratio(_harmonic_magnitude(2), _harmonic_magnitude(1)),
     }

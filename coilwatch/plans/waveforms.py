@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coilwatch.operators import selection, waveform
 from coilwatch.operators.encoding import decode
 from coilwatch.operators.frames import aggregate, by_position, derive, records
+from coilwatch.operators.joins import only_listed
 from coilwatch.operators.scaling import Scaler
 from coilwatch.operators.waveform import FeatureSettings
 from coilwatch.sources import registry
@@ -128,16 +129,18 @@ def refresh_feature_store(files: DataFrame, class_folders: DataFrame, store: Sto
     """
     table = KeyedTable(store, _KEY)
     seen = table.read()
-    files = files.where(registry.IS_REGISTERED)
-    pending = files.selectExpr("file_path", "modified_at")
+    registered = files.where(registry.IS_REGISTERED)
+    pending, files = registered.selectExpr("file_path", "modified_at"), spread(registered)
     if seen is not None:
         pending = materialize(pending.join(seen, pending.columns, "left_anti"), "pending-files")
-        if pending.isEmpty():
+        [(oldest,)] = aggregate(pending, [], oldest="string(min(modified_at))").collect()
+        if oldest is None:
             return table
-        files = files.join(pending, _KEY, "left_semi")
+        # The filter reaches the scan, which then skips the text of most old files.
+        files = only_listed(files.where(f"modified_at >= TIMESTAMP_NTZ '{oldest}'"), pending.select(_KEY))
 
     run_no = (table.latest_version() or 0) + 1
-    features = waveform.capture_features(usable_captures(spread(files)), _KEY).selectExpr("*", "true AS usable")
+    features = waveform.capture_features(usable_captures(files), _KEY).selectExpr("*", "true AS usable")
     rows = registry.with_labels(pending, class_folders).join(features, _KEY, "left")
     table.upsert(derive(rows, usable="usable IS NOT NULL", run_no=str(run_no)), run_no)
     return table

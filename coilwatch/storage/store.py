@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coilwatch.errors import MissingInputError
+from coilwatch.errors import InputError, MissingInputError
 from coilwatch.functions.literals import identifier
 from coilwatch.storage import filesystem
 from coilwatch.storage.scratch import scratch_path
@@ -18,7 +18,7 @@ _TABLE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommi
 class Store:
     """Named tables and JSON documents under one folder, or under a scratch folder if none is given.
 
-    Writing a name again replaces that entry, so a rerun leaves one copy. Nothing else in the folder is touched.
+    Writing a name again replaces that entry, so a rerun leaves one copy. What a store did not write it never replaces.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -34,9 +34,19 @@ class Store:
     def has(self, name: str) -> bool:
         return filesystem.exists(self.spark, self.path(name))
 
+    def claim(self, name: str) -> str:
+        """The path of an entry that is about to be written. A hidden mark beside it records that it is the store's."""
+        mark = f".{name}.coilwatch"
+        if not self.has(mark):
+            if self.has(name):
+                raise InputError(f"{self.path(name)} exists and was not written by coilwatch; choose another folder")
+            filesystem.write_text(self.spark, self.path(mark), "")
+        return self.path(name)
+
     def write_table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the frame as Parquet and return the stored table, so that later steps need not compute it again."""
-        frame.write.options(**_TABLE_OPTIONS).parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        writer = frame.write.options(**_TABLE_OPTIONS)
+        writer.parquet(self.claim(name), mode="overwrite", partitionBy=list(partition_by))
         stored = self.spark.read.schema(frame.schema).parquet(self.path(name))
         return stored.selectExpr(*map(identifier, frame.columns)) if partition_by else stored
 
@@ -48,7 +58,7 @@ class Store:
     def write_csv(self, name: str, frame: DataFrame) -> None:
         """Write CSV with a header and doubled quotes, keeping spaces around text."""
         frame.write.csv(
-            self.path(name),
+            self.claim(name),
             mode="overwrite",
             header=True,
             escape='"',
@@ -57,12 +67,12 @@ class Store:
         )
 
     def write_json_lines(self, name: str, frame: DataFrame) -> None:
-        frame.write.json(self.path(name), mode="overwrite", ignoreNullFields=False)
+        frame.write.json(self.claim(name), mode="overwrite", ignoreNullFields=False)
 
     def write_document(self, name: str, document: Any) -> None:
         """Write settings, fitted statistics or a report as `<name>.json`."""
         text = json.dumps(document, indent=2, ensure_ascii=False, default=str)
-        filesystem.write_text(self.spark, self.path(f"{name}.json"), text + "\n")
+        filesystem.write_text(self.spark, self.claim(f"{name}.json"), text + "\n")
 
     def write_summary(self, name: str, summary: DataFrame) -> dict:
         """Write a one-row aggregate as a document, and return that."""

@@ -26,7 +26,7 @@ def start_capture_diagnostics(files: DataFrame, store: Store, interval: str | No
         try:
             features = waveform.capture_features(judged.where(HAS_FEATURES), ["file_path"], DIAGNOSTIC_FEATURES)
             diagnoses = judged.select("file_path", "verdict", "samples").join(features, "file_path", "left")
-            store.write_table(f"diagnoses/batch={batch_id}", diagnoses)
+            store.child("diagnoses").write_table(f"batch={batch_id}", diagnoses)
         finally:
             judged.unpersist()
 

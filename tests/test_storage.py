@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from coilwatch.errors import InputError
 from coilwatch.operators.frames import small_table
 from coilwatch.plans import waveforms
 from coilwatch.sources.registry import read_class_folders
@@ -26,6 +27,16 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_store_replaces_only_what_it_wrote(spark, tmp_path):
+    (tmp_path / "features").mkdir()
+    (tmp_path / "features" / "precious.txt").write_text("someone else's")
+    store = Store(spark, str(tmp_path))
+    with pytest.raises(InputError, match="not written by coilwatch"):
+        store.write_table("features", spark.range(1))
+    assert (tmp_path / "features" / "precious.txt").exists()
+    assert [store.write_table("numbers", spark.range(size)).count() for size in (3, 2)] == [3, 2]
+
+
 def test_upserts_survive_repeats_stops_and_snapshots(spark, tmp_path):
     table = KeyedTable(Store(spark, str(tmp_path)), ["k"], versions_per_snapshot=2)
 

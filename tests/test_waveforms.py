@@ -14,6 +14,7 @@ from tests import brute_force
 from tests.compare import assert_same, rows
 
 NAMES = waveform.feature_names()
+CAPTURES = "id INT, a ARRAY<DOUBLE>, b ARRAY<DOUBLE>, c ARRAY<DOUBLE>"
 
 
 @pytest.fixture(scope="module")
@@ -76,9 +77,7 @@ def test_textbook_signals_and_family_switches(spark):
     angle = np.arange(200) * math.tau / 200
     balanced = [np.sin(angle - phase * math.tau / 3).tolist() for phase in range(3)]
     distorted = [(np.sin(angle) + 0.2 * np.sin(2 * angle)).tolist(), [0.0] * 200, [0.0] * 200]
-    captures = small_table(
-        spark, [(0, *balanced), (1, *distorted)], "id INT, a ARRAY<DOUBLE>, b ARRAY<DOUBLE>, c ARRAY<DOUBLE>"
-    )
+    captures = small_table(spark, [(0, *balanced), (1, *distorted)], CAPTURES)
     settings = waveform.FeatureSettings(statistical=False, bands=((0, 50), (50, 150)))
     first, second = sorted(rows(waveform.capture_features(captures, ["id"], settings=settings)), key=lambda r: r["id"])
     assert len(first) - 1 == 183 - 45 - 12
@@ -89,6 +88,12 @@ def test_textbook_signals_and_family_switches(spark):
     assert {name: second[name] for name in known} == pytest.approx(known)
 
 
+def test_copies_of_a_capture_agree_to_the_last_digit(spark):
+    phases = np.random.default_rng(0).normal(size=(3, 726)).tolist()
+    copies = small_table(spark, [(copy, *phases) for copy in range(3)], CAPTURES).coalesce(1)
+    assert waveform.capture_features(copies, ["id"]).drop("id").toPandas().nunique().max() == 1
+
+
 def test_class_signatures(spark, data_dir, expected_table):
     group = ["transformer_type", "fault_class"]
     values = pd.DataFrame(expected_table).melt(group, NAMES, "feature").astype({"value": float})
