@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from coilwatch.errors import InputError
 from coilwatch.functions.literals import strings
-from coilwatch.operators.frames import aggregate, derive
-from coilwatch.operators.ordered import running_totals
+from coilwatch.operators.frames import aggregate
+from coilwatch.operators.ordered import numbered
 
 MAX_CLASSES = 1000
 
@@ -15,8 +15,7 @@ MAX_CLASSES = 1000
 def label_codes(frame: DataFrame, targets: Sequence[str]) -> DataFrame:
     """The `code` and `size` of each distinct `value` of each `target` column."""
     values = aggregate(frame.unpivot([], list(targets), "target", "value"), ["target", "value"], size="count(1)")
-    numbered = running_totals(derive(values, one="1"), ["target"], ["value"], ["one"])
-    return numbered.selectExpr("target", "value", "int(running_one - 1) AS code", "size")
+    return numbered(values, ["target"], ["value"]).selectExpr("target", "value", "int(place - 1) AS code", "size")
 
 
 def class_names(frame: DataFrame, column: str) -> list[str]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from coilwatch.functions.literals import array, double, struct
 from coilwatch.operators.frames import aggregate, derive
 from coilwatch.operators.joins import attach
-from coilwatch.operators.ordered import running_totals
+from coilwatch.operators.ordered import numbered, running_totals
 
 # What a model must reach to go into service.
 FAULT_ACCURACY_TARGET = 0.95
@@ -77,11 +77,12 @@ def class_report(cases: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 
 def leaderboard(cases: DataFrame, target: float = FAULT_ACCURACY_TARGET) -> DataFrame:
     """`multiclass_metrics` of each `model_name`, ranked by accuracy and held against the target."""
-    return derive(
-        multiclass_metrics(cases, ["model_name"]),
-        rank="row_number() OVER (ORDER BY accuracy DESC, model_name)",
-        target_met=f"accuracy >= {double(target)}",
-        gap_to_target=f"greatest(0D, {double(target)} - accuracy)",
+    models = multiclass_metrics(cases, ["model_name"])
+    return numbered(models, [], ["-accuracy", "model_name"]).selectExpr(
+        *models.columns,
+        "int(place) AS rank",
+        f"accuracy >= {double(target)} AS target_met",
+        f"greatest(0D, {double(target)} - accuracy) AS gap_to_target",
     )
 
 
@@ -91,7 +92,7 @@ def score_curve(cases: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     Each point also has the `positives` and `negatives` at exactly its `threshold`.
     """
     steps = aggregate(cases, [*group, "probability AS threshold"], positives="sum(label)", negatives="sum(1 - label)")
-    totals = running_totals(derive(steps, curve="0"), [*group, "curve"], ["-threshold"], ["positives", "negatives"])
+    totals = running_totals(steps, group, ["-threshold"], ["positives", "negatives"])
     return totals.selectExpr(
         *group,
         "threshold",

@@ -65,6 +65,8 @@ def running_totals(
 
     Each block sums its own rows, and takes what the group's other blocks hold from a table of block sums.
     """
+    if not group:
+        return running_totals(derive(frame, _all="0"), ["_all"], order, counts, block_rows).drop("_all")
     frame = materialize(frame, "running-totals")
     sums = {}
     for name in counts:
@@ -85,6 +87,12 @@ def running_totals(
     return joined.selectExpr(*frame.columns, *(f"{name} + coalesce(_{name}, 0) AS {name}" for name in sums))
 
 
+def numbered(frame: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's `place` in its group, from 1, and the `group_size`."""
+    counted = running_totals(derive(frame, one="1"), group, order, ["one"])
+    return counted.drop("one").withColumnsRenamed({"running_one": "place", "total_one": "group_size"})
+
+
 def first_rows(frame: DataFrame, group: Sequence[str], order: Sequence[str], key: str, limit: int) -> DataFrame:
     """The first `limit` rows of each group, with their `position` from 1. Here `order` may say DESC.
 

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from coilwatch.operators.frames import aggregate, small_table
+from coilwatch.functions.literals import array, double, struct
+from coilwatch.operators.frames import aggregate
 from coilwatch.operators.ordered import running_totals
 
 BINS_PER_PASS = 4096
@@ -40,7 +40,6 @@ def order_statistics(
     `choose_ranks` gets the pools' sizes and returns the ranks wanted of each.
     """
     values = values.where("value IS NOT NULL")
-    value_type = values.schema["value"].dataType.simpleString()
 
     # Logarithmic bins need no knowledge of the range, and the range of a double limits their number.
     resolution = min(max(4 * BINS_PER_PASS // max(pools, 1), 8), 1024)
@@ -58,15 +57,9 @@ def order_statistics(
         spans = [span for span in narrowed if span.low < span.high]
         if not spans:
             return sizes, found
-        # At most one row per wanted rank.
-        table = small_table(
-            values.sparkSession,
-            [(index, span.pool, span.low, span.high, span.size <= BINS_PER_PASS) for index, span in enumerate(spans)],
-            f"span INT, position INT, low {value_type}, high {value_type}, small BOOLEAN",
-        )
-        inside = values.join(F.broadcast(table), "position").where("value BETWEEN low AND high")
+        inside = values.selectExpr("value", f"inline({_spans_by_pool(spans, pools)}[position])")
         bins = [f"floor((value - low) / (high - low) * {BINS_PER_PASS})", "IF(small, value, NULL)"]
-        histograms = _histograms(inside, "span", len(spans), bins)
+        histograms = _histograms(inside.where("value BETWEEN low AND high"), "span", len(spans), bins)
 
 
 def exact_quantiles(
@@ -107,6 +100,16 @@ def _histograms(values: DataFrame, owner: str, owners: int, bins: Sequence[str])
     return [{name: column[start:end] for name, column in columns.items()} for start, end in zip(edges, edges[1:])]
 
 
+def _spans_by_pool(spans: Sequence[_Span], pools: int) -> str:
+    """The spans as a literal array with one entry per pool. There is at most one span per wanted rank."""
+    entries: list[list[str]] = [[] for _ in range(pools)]
+    for index, span in enumerate(spans):
+        low, high = (f"{end}L" if isinstance(end, int) else double(end) for end in (span.low, span.high))
+        small = span.size <= BINS_PER_PASS
+        entries[span.pool].append(struct({"span": index, "low": low, "high": high, "small": small}))
+    return array(map(array, entries))
+
+
 def _narrow(span: _Span, histogram: dict[str, np.ndarray]) -> list[_Span]:
     """The bins of a span's histogram that hold its wanted ranks."""
     ends = span.values_below + np.cumsum(histogram["size"])

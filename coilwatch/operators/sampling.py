@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coilwatch.functions.literals import array, double
 from coilwatch.functions.numeric import seeded_hash, seeded_uniform
 from coilwatch.operators.frames import aggregate, derive
-from coilwatch.operators.ordered import running_totals
+from coilwatch.operators.ordered import numbered
 from coilwatch.operators.quantiles import order_statistics
 
 SEED = 42
@@ -67,16 +67,15 @@ def proportional_quotas(sizes: Sequence[int], share: Fraction) -> list[int]:
 
 def balanced_sample(frame: DataFrame, key: str, label: str, limit: int | None, seed: int = SEED) -> DataFrame:
     """Add `class_size`, and `drawn` for `limit` random rows of each class; for all rows if `limit` is None."""
-    numbered = running_totals(derive(frame, one="1"), [label], [seeded_hash(seed, "sample", key), key], ["one"])
-    drawn = "true" if limit is None else f"running_one <= {int(limit)}"
-    return numbered.selectExpr(*frame.columns, "total_one AS class_size", f"{drawn} AS drawn")
+    shuffled = numbered(frame, [label], [seeded_hash(seed, "sample", key), key])
+    drawn = "true" if limit is None else f"place <= {int(limit)}"
+    return shuffled.selectExpr(*frame.columns, "group_size AS class_size", f"{drawn} AS drawn")
 
 
 def stratified_folds(frame: DataFrame, key: str, label: str, folds: int, seed: int = SEED) -> DataFrame:
     """Add `fold`. Rows are dealt like one deck sorted by label, so fold sizes differ by at most 1, also per class."""
-    order = [label, seeded_hash(seed, "folds", key), key]
-    numbered = running_totals(derive(frame, deck="0", one="1"), ["deck"], order, ["one"])
-    return numbered.selectExpr(*frame.columns, f"int((running_one - 1) % {int(folds)}) AS fold")
+    deck = numbered(frame, [], [label, seeded_hash(seed, "folds", key), key])
+    return deck.selectExpr(*frame.columns, f"int((place - 1) % {int(folds)}) AS fold")
 
 
 def fitting_sample(frame: DataFrame, key: str, size: int, rows: int, seed: int = SEED) -> pa.Table:

@@ -152,6 +152,40 @@ def file_features(text: str) -> dict | None:
     return None if samples is None else capture_features(samples)
 
 
+def mutual_information(x: np.ndarray, labels: np.ndarray) -> float:
+    def psi(counts) -> float:
+        return (np.cumsum([0, *1 / np.arange(1, len(labels))])[np.subtract(counts, 1)] - np.euler_gamma).mean()
+
+    alike = labels[:, None] == labels
+    kept = alike.sum(axis=1) > 1
+    alike, gaps = alike[kept][:, kept], abs(x[kept, None] - x[kept])
+    ranks = np.minimum(3, alike.sum(axis=1) - 1)
+    nearer = [(gap < np.sort(gap[own])[rank]).sum() for gap, own, rank in zip(gaps, alike, ranks)]
+    return max(0, psi([kept.sum()]) + psi(ranks) - psi(alike.sum(axis=1)) - psi(nearer))
+
+
+def isolation_scores(training: np.ndarray, points: np.ndarray) -> np.ndarray:
+    random, size, lengths = np.random.default_rng(7), min(256, len(training)), np.zeros(len(points))
+
+    def expected_length(n: int) -> float:
+        return 2 * (math.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n if n > 2 else n - 1
+
+    def isolate(sample: np.ndarray, members: np.ndarray, depth: int) -> None:
+        varying = np.flatnonzero(np.ptp(sample, axis=0))
+        if depth == math.ceil(math.log2(size)) or not len(varying):
+            lengths[members] += depth + expected_length(len(sample))
+            return
+        feature = random.choice(varying)
+        cut = random.uniform(sample[:, feature].min(), sample[:, feature].max())
+        for side in (np.less_equal, np.greater):
+            if side(sample[:, feature], cut).any():
+                isolate(sample[side(sample[:, feature], cut)], members[side(points[members, feature], cut)], depth + 1)
+
+    for _ in range(100):
+        isolate(random.choice(training, size, replace=False), np.arange(len(points)), 0)
+    return 2 ** (-lengths / 100 / expected_length(size))
+
+
 def dbscan(ids: np.ndarray, points: np.ndarray, radius: float, min_points: int) -> list[dict]:
     near = [np.flatnonzero(((points - point) ** 2).sum(axis=1) <= radius * radius) for point in points]
     is_core = np.array([len(found) >= min_points for found in near])

@@ -4,12 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from coilwatch.operators import risk, selection, waveform
+from coilwatch.operators import waveform
 from coilwatch.operators.frames import small_table
-from coilwatch.operators.scaling import Scaler
-from coilwatch.plans import captures_sql, waveforms
-from coilwatch.plans.telemetry import read_readings
-from coilwatch.storage.scratch import materialize
+from coilwatch.plans import captures_sql, datasets, waveforms
+from coilwatch.storage.store import Store
 from tests import brute_force
 from tests.compare import assert_same, rows
 
@@ -29,18 +27,13 @@ def expected_table(expected, sql) -> list[dict]:
     return [row | expected[row["file_path"]] for row in labels if row["file_path"] in expected]
 
 
-@pytest.fixture(scope="module")
-def feature_table(spark, data_dir):
-    return materialize(waveforms.capture_feature_table(spark, data_dir), "features")
-
-
 def with_none(frame: pd.DataFrame) -> list[dict]:
     return frame.astype(object).where(frame.notna(), None).to_dict("records")
 
 
-def test_feature_table_has_all_183_features(feature_table, expected_table):
+def test_feature_table_has_all_183_features(spark, data_dir, expected_table):
     assert len(NAMES) == 183
-    assert_same(feature_table, expected_table, "file_path")
+    assert_same(waveforms.capture_feature_table(spark, data_dir), expected_table, "file_path")
 
 
 @pytest.mark.parametrize(
@@ -103,29 +96,40 @@ def test_class_signatures(spark, data_dir, expected_table):
     assert_same(waveforms.fault_class_signatures(spark, data_dir), wanted, "transformer_type fault_class feature")
 
 
-def test_variance_report(feature_table, expected_table):
+def test_variance_filter(spark, data_dir, expected_table):
     values = pd.DataFrame(expected_table)[NAMES].astype(float)
     variance = values.fillna(values.mean()).var(ddof=0)
     verdict = np.select([values.max() - values.min() < 1e-9, variance > 0.01], ["constant", "kept"], "low_variance")
     wanted = pd.DataFrame({"feature": NAMES, "missing": values.isna().sum(), "variance": variance, "verdict": verdict})
-    assert_same(selection.variance_report(feature_table, NAMES).drop("mean"), with_none(wanted), "feature")
+    assert_same(waveforms.feature_variance_filter(spark, data_dir), with_none(wanted), "feature")
 
 
-def test_anova_ranking(feature_table, expected_table):
+def test_anova_ranking(spark, data_dir, expected_table):
     table = pd.DataFrame(expected_table)
     values = table[NAMES].astype(float).pipe(lambda frame: frame.fillna(frame.median()))
     class_means, classes = values.groupby(table.fault_class).transform("mean"), table.fault_class.nunique()
     between, within = ((class_means - values.mean()) ** 2).sum(), ((values - class_means) ** 2).sum()
     wanted = (between / (classes - 1)) / (within / (len(values) - classes))
 
-    scores = selection.anova_scores(feature_table, Scaler.fit(feature_table, NAMES).medians, "fault_class")
-    ranking = selection.ranked(scores).toPandas().sort_values("rank")
-    np.testing.assert_allclose(ranking.score, wanted[ranking.feature], rtol=1e-8)
-    assert ranking.score.is_monotonic_decreasing and list(ranking.selected) == [True] * 50 + [False] * 133
+    ranking = waveforms.feature_anova_ranking(spark, data_dir).toPandas().sort_values("rank")
+    np.testing.assert_allclose(ranking.f_score, wanted[ranking.feature], rtol=1e-8)
+    assert ranking.f_score.is_monotonic_decreasing and list(ranking.selected) == [True] * 50 + [False] * 133
+
+
+def test_mutual_information_ranking(spark, data_dir, expected_table, tmp_path):
+    ranking = waveforms.feature_mutual_information(spark, data_dir, str(tmp_path)).toPandas().sort_values("rank")
+    table, random = pd.DataFrame(expected_table), np.random.default_rng(0)
+    values = table[NAMES].astype(float).pipe(lambda frame: frame.fillna(frame.mean()))
+    assert set(ranking.feature) == set(values.columns[values.var(ddof=0) > 0.01])
+    untied = values / values.std() + 1e-10 * random.normal(size=values.shape)
+    scores = [brute_force.mutual_information(untied[name].values, table.fault_class.values) for name in ranking.feature]
+    np.testing.assert_allclose(ranking.score, scores, atol=4 / math.sqrt(len(table)))
+    top_ten = Store(spark, str(tmp_path)).read_document("selection")["top_ten"]
+    assert [row["feature"] for row in top_ten] == list(ranking.feature[:10])
 
 
-def test_fleet_risk(spark, data_dir, feature_table, expected_table):
+def test_fleet_risk(spark, data_dir, expected_table):
     severity = pd.DataFrame(expected_table)[NAMES].astype(float).std(axis=1)
     wanted = {"severity_mean": severity.mean(), "severity_std": severity.std(), "stress_mean": 0, "stress_std": 1}
-    result = risk.fleet_risk(feature_table, NAMES, read_readings(spark, data_dir))
+    result = datasets.cross_dataset_risk(spark, data_dir)
     assert_same(result, [wanted | {"combined_risk": 0.6 * severity.mean()}])
