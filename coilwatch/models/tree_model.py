@@ -51,8 +51,15 @@ class TreeModel(Model):
         """One row of probabilities, or one value, per point of `Trees.leaf_values`."""
         if not self.boosted:
             return values.mean(axis=1)
-        margins = values.reshape(len(values), -1, boosted_outputs(self.task.classes)).sum(axis=1)
-        return from_margins(margins, self.task.classes)
+        classes = self.task.classes
+        margins = values.reshape(len(values), -1, len(boosted_outputs(classes))).sum(axis=1)
+        if not classes:
+            return margins
+        logs = log_chances(margins, classes)
+        if classes == 2:
+            return np.hstack([-np.expm1(logs), np.exp(logs)])
+        chances = np.exp(logs - logs.max(axis=1, keepdims=True))
+        return chances / chances.sum(axis=1, keepdims=True)
 
 
 # A model, and for some candidates of a search, by their number, how many of its leading trees they consist of.
@@ -86,17 +93,11 @@ def predict_held_out(candidates: Sequence[Prefixes], training: TrainingSet, fold
     return training.fold(fold).mapInArrow(predict, HELD_OUT_SCHEMA)
 
 
-def boosted_outputs(classes: int) -> int:
-    """A regression or a choice between two classes needs one margin; more classes need one each."""
-    return classes if classes > 2 else 1
+def boosted_outputs(classes: int) -> np.ndarray:
+    """The labels that have a margin of their own. Of two classes only the second needs one; a regression has one."""
+    return np.array([1]) if classes == 2 else np.arange(max(classes, 1))
 
 
-def from_margins(margins: np.ndarray, classes: int) -> np.ndarray:
-    """Class probabilities by softmax; for a regression, the margins themselves."""
-    if not classes:
-        return margins
-    if classes == 2:
-        second = (1 + np.tanh(margins / 2)) / 2
-        return np.hstack([1 - second, second])
-    odds = np.exp(margins - margins.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+def log_chances(margins: np.ndarray, classes: int) -> np.ndarray:
+    """The log probability of a class against all others. At a margin of 0, all classes are equally likely."""
+    return -np.logaddexp(0, np.log(max(classes - 1, 1)) - margins)

@@ -76,8 +76,9 @@ class Trees:
             yield self.value.take(self.descend(points[first : first + step]), axis=0)
 
     def to_table(self) -> pa.Table:
-        nodes = np.arange(len(self.feature))
-        columns = {"node": nodes, "is_root": np.isin(nodes, self.roots), "feature": self.feature}
+        root_of = np.full(len(self.feature), -1)
+        root_of[self.roots] = np.arange(len(self.roots))
+        columns = {"node": np.arange(len(root_of)), "root_of": root_of, "feature": self.feature}
         links = {"children": from_matrix(self.children), "value": from_matrix(self.value)}
         return pa.table(columns | {"threshold": self.threshold} | links)
 
@@ -85,7 +86,7 @@ class Trees:
     def from_table(cls, table: pa.Table) -> "Trees":
         table = table.sort_by("node")
         return cls(
-            np.flatnonzero(table["is_root"].to_numpy()),
+            table.filter(table["root_of"].to_numpy() >= 0).sort_by("root_of")["node"].to_numpy(),
             table["feature"].to_numpy(),
             table["threshold"].to_numpy(),
             to_matrix(table["children"], 2),
