@@ -21,7 +21,8 @@ SELECTED_FEATURES = 50
 VARIANCE_THRESHOLD = 0.01
 CONSTANT_RANGE = 1e-9
 NEIGHBOURS = 3
-TIE_NOISE = 1e-10
+# Ties are broken by noise of this share of a feature's size, or per row if so many rows could tie that doubles run out.
+TIE_NOISE, TIE_NOISE_PER_ROW = 1e-10, 1e-14
 
 
 def variance_report(frame: DataFrame, features: Sequence[str], threshold: float = VARIANCE_THRESHOLD) -> DataFrame:
@@ -85,7 +86,8 @@ def mutual_information(
     sizes = aggregate(frame, [label], class_size="count(1)").where("class_size > 1")
     rows = attach(frame, sizes, [label], key).selectExpr("*", f"xxhash64({key}) AS point")
     means = array(double(row["mean"]) for row in kept)
-    noise = array(double(TIE_NOISE * max(abs(row["mean"]), row["variance"] ** 0.5)) for row in kept)
+    share = max(TIE_NOISE, TIE_NOISE_PER_ROW * frame.count())
+    noise = array(double(share * max(abs(row["mean"]), row["variance"] ** 0.5)) for row in kept)
     jitter = f"{noise}[position] * (2 * {seeded_uniform(seed, 'ties', 'point', 'position')} - 1)"
     points = derive(
         by_position(rows, names, ["point", label, "class_size"]),

@@ -29,9 +29,12 @@ def labelled_features(
     return registry.with_labels(waveform.capture_features(captures, _KEY, settings=settings), class_folders)
 
 
-def capture_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_feature_table(
+    spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()
+) -> DataFrame:
     """One row per registered, usable capture, with its labels and all 183 features."""
-    return labelled_features(read_files(spark, data_dir, "capture_files"), registry.read_class_folders(spark, data_dir))
+    files = read_files(spark, data_dir, "capture_files")
+    return labelled_features(files, registry.read_class_folders(spark, data_dir), settings)
 
 
 def waveform_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A folder tree of raw text files as rows of (file_path, modified_at, content), with paths relative to its root."""
+"""A folder tree of raw text files as rows of (file_path, modified_at, file_size, content). Paths start below it."""
 
 from urllib.parse import unquote, urlsplit
 
@@ -24,7 +24,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     paths = [(unquote(urlsplit(uri).path)[len(root) + 1 :],) for uri in scan.inputFiles()]
     listed = small_table(spark, paths, "file_path STRING")
     empty = listed.join(files.select("file_path").hint("merge"), "file_path", "left_anti")
-    return stack([files, derive(empty, modified_at=_EPOCH, content="''")])
+    return stack([files, derive(empty, modified_at=_EPOCH, file_size="0L", content="''")])
 
 
 def stream_folder(spark: SparkSession, folder: str, options: dict) -> DataFrame:
@@ -38,5 +38,6 @@ def _as_text(files: DataFrame, folder: str) -> DataFrame:
     return files.selectExpr(
         f"substring(path, {len(root) + 2}) AS file_path",
         f"timestampadd(MILLISECOND, unix_millis(modificationTime), {_EPOCH}) AS modified_at",
+        "length AS file_size",
         "make_valid_utf8(string(content)) AS content",
     )

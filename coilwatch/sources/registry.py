@@ -69,8 +69,9 @@ def with_labels(frame: DataFrame, class_folders: DataFrame) -> DataFrame:
 
 
 def file_registry(files: DataFrame, class_folders: DataFrame) -> DataFrame:
-    """The labels and size in bytes of every file in the layout, valid or not."""
-    return with_labels(files.selectExpr("file_path", "bigint(octet_length(content)) AS file_size"), class_folders)
+    """The labels and size in bytes of every file in the layout, valid or not. A raw tree's files are not opened."""
+    size = "file_size" if "file_size" in files.columns else "bigint(octet_length(content)) AS file_size"
+    return with_labels(files.selectExpr("file_path", size), class_folders)
 
 
 def select_files(registry: DataFrame, limit: int | None = None, **labels: str | None) -> DataFrame:

@@ -32,7 +32,7 @@ SCHEMAS = {
 
 # The columns of each table of whole files, taken from a raw folder. A custom file's dataset is its top folder.
 FROM_FOLDER = {
-    "capture_files": ["file_path", "modified_at", "content"],
+    "capture_files": ["file_path", "modified_at", "content", "file_size"],
     "custom_files": ["file_path", "nullif(regexp_extract(file_path, '^([^/]*)/', 1), '') AS dataset", "content"],
     "gas_files": ["file_path AS file_name", "content"],
     "telemetry_files": ["file_path", "content"],

@@ -135,7 +135,8 @@ def test_raw_capture_tree(spark, tmp_path):
     assert quarantine == {bad: "columns", empty: "empty"}
 
     first_two = captures.capture_registry_filter(spark, data_dir, None, None, limit=2)
-    assert [row["file_path"] for row in rows(first_two)] == [good, empty]
+    sizes = [(row["file_path"], row["file_size"]) for row in rows(first_two)]
+    assert sizes == [(good, len(as_text(sines(6)))), (empty, 0)]
 
 
 def test_inventory_names_absent_sources(spark, tmp_path, caplog):

@@ -9,6 +9,8 @@ import pytest
 from coilwatch.operators.gas import FAULT_LABELS, MEASURE_HEADERS
 from coilwatch.plans import captures_sql
 from coilwatch.plans import gas as gas_jobs
+from coilwatch.sources.tables import stream_table
+from coilwatch.storage.store import Store
 from coilwatch.streaming import captures, gas, telemetry, telemetry_sql
 from tests import brute_force
 from tests.compare import assert_same, rows
@@ -65,10 +67,24 @@ def test_capture_diagnostics(spark, tables, sql, tmp_path):
 
 def test_a_raw_folder_can_be_streamed(spark, tmp_path):
     write_files(tmp_path / "capture_files", {"bay 1/a.txt": as_text(sines(8)), "b.txt": "junk"})
-    found = rows(captures.stream_capture_diagnostics(spark, str(tmp_path)))
+    found = rows(captures.stream_capture_diagnostics(spark, str(tmp_path), files_per_batch=1))
     assert {row["file_path"]: row["verdict"] for row in found} == {"bay 1/a.txt": "ok", "b.txt": "columns"}
 
 
+def test_a_stream_with_an_interval_keeps_taking_files(spark, tmp_path):
+    write_files(tmp_path / "gas_files", {"a.csv": "hydrogen\n1"})
+    store = Store(spark, str(tmp_path / "out"))
+    query = gas.start_gas_ingest(stream_table(spark, str(tmp_path), "gas_files"), store, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_files(tmp_path, {"b.csv": "label,H2\nPD,2"})
+        (tmp_path / "b.csv").rename(tmp_path / "gas_files" / "b.csv")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(row["h2"] for row in rows(spark.read.parquet(store.path("gas_records")))) == [1, 2]
+
+
 @pytest.fixture(scope="module")
 def trained(spark, data_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("gas-model"))
