@@ -56,6 +56,9 @@ class Scaler:
                 mixed_variance = present * variance + present * (1 - present) * (mean - median) * (mean - median)
                 mixed_mean = present * mean + (1 - present) * median
                 columns[features[position]] = ColumnScale(median, mixed_mean, math.sqrt(mixed_variance))
+                if not math.isfinite(mixed_mean + mixed_variance):
+                    # One absurd value can overflow the moments. The column then scales to 0, and not to NaN.
+                    columns[features[position]] = ColumnScale(median, 0.0, math.inf)
         return cls(columns)
 
     @classmethod
