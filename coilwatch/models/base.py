@@ -32,6 +32,10 @@ class Task:
     def over(cls, columns: Sequence[str], classes: int = 0) -> "Task":
         return cls(vector(columns), len(columns), classes)
 
+    def in_single_precision(self) -> "Task":
+        """For scaled inputs, whose last digits vary with the order of summing. Training would amplify that."""
+        return replace(self, inputs=f"CAST(CAST({self.inputs} AS ARRAY<FLOAT>) AS ARRAY<DOUBLE>)")
+
 
 @dataclass(frozen=True)
 class TrainingSet:

@@ -63,8 +63,11 @@ class Dataset:
     def part(self, split: str) -> DataFrame:
         return self.rows.where(f"split = '{split}'")
 
+    def task(self, classes: int = 0) -> Task:
+        return Task.over(self.features, classes).in_single_precision()
+
     def training_set(self, label: str, classes: int = 0) -> TrainingSet:
-        return TrainingSet.of(self.part("train"), self.key, label, Task.over(self.features, classes))
+        return TrainingSet.of(self.part("train"), self.key, label, self.task(classes))
 
     def sizes(self) -> dict[str, int]:
         counts = {f"{split}_rows": f"count_if(split = '{split}')" for split in SPLITS}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coilwatch.functions.literals import double, struct
 from coilwatch.functions.numeric import seeded_uniform
-from coilwatch.operators.frames import aggregate, derive, heavy_tasks
+from coilwatch.operators.frames import aggregate, derive, derive_once, heavy_tasks
 from coilwatch.storage.scratch import materialize
 
 MIN_BLOCK_ROWS = 32_768
@@ -142,7 +142,8 @@ def _cut_into_blocks(
         .selectExpr(*group, f"transform({places}, i -> {cut}) AS _cuts")
     )
     # The sample is capped at MAX_SAMPLED_KEYS whatever the table's size, and one key in `stride` becomes a cut.
-    blocks = keyed.join(F.broadcast(cuts), list(group), "left").selectExpr("*", "0 AS _home")
+    found = keyed.join(F.broadcast(cuts), list(group), "left").selectExpr("*", "0 AS _at")
     for step in (2**power for power in reversed(range(search_steps))):
-        blocks = derive(blocks, _home=f"IF(_key >= get(_cuts, _home + {step - 1}).first_key, _home + {step}, _home)")
-    return blocks
+        found = derive(found, _at=f"IF(_key >= get(_cuts, _at + {step - 1}).first_key, _at + {step}, _at)")
+    # Copied into a later filter, the steps of this binary search would unfold to an expression of exponential size.
+    return derive_once(found, _home="_at").drop("_at")
