@@ -99,7 +99,8 @@ class Learner(ABC):
     """The settings of one kind of model. Subclasses are frozen dataclasses, so a grid is a list of instances."""
 
     @abstractmethod
-    def fit(self, training: TrainingSet) -> Model: ...
+    def fit(self, training: TrainingSet) -> Model:
+        """Fit on all rows of the training set. Equal rows and settings give an equal model."""
 
     @classmethod
     def held_out_predictions(cls, candidates: Sequence[Self], training: TrainingSet) -> DataFrame:

@@ -25,6 +25,16 @@ class ColumnScale:
     mean: float = 0.0
     std: float = 0.0
 
+    @classmethod
+    def after_filling(cls, median: float, present_share: float, mean: float, variance: float) -> "ColumnScale":
+        """From the moments of the present values. The filled column mixes those with copies of the median."""
+        gap = mean - median
+        filled_variance = present_share * (variance + (1 - present_share) * gap * gap)
+        if not math.isfinite(filled_variance):
+            # One absurd value can overflow the moments. The column then scales to 0, and not to NaN.
+            return cls(median, 0.0, math.inf)
+        return cls(median, present_share * mean + (1 - present_share) * median, math.sqrt(filled_variance))
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -52,13 +62,7 @@ class Scaler:
             if constant:
                 columns[features[position]] = ColumnScale(median, median, 0.0)
             elif present:
-                # The filled column is a mixture of the present values and copies of the median.
-                mixed_variance = present * variance + present * (1 - present) * (mean - median) * (mean - median)
-                mixed_mean = present * mean + (1 - present) * median
-                columns[features[position]] = ColumnScale(median, mixed_mean, math.sqrt(mixed_variance))
-                if not math.isfinite(mixed_mean + mixed_variance):
-                    # One absurd value can overflow the moments. The column then scales to 0, and not to NaN.
-                    columns[features[position]] = ColumnScale(median, 0.0, math.inf)
+                columns[features[position]] = ColumnScale.after_filling(median, present, mean, variance)
         return cls(columns)
 
     @classmethod

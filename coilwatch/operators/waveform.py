@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from coilwatch.functions import signal
 from coilwatch.functions.literals import array, bind, double, named, string, strings, struct
 from coilwatch.functions.numeric import correlation, finite, guarded_ratio
-from coilwatch.operators.frames import aggregate, derive, vector
+from coilwatch.operators.frames import aggregate, derive, derive_once, vector
 
 SAMPLING_FREQUENCY = 10_000
 PHASES = ("a", "b", "c")
@@ -142,23 +142,8 @@ def phase_features(
     captures: DataFrame, keys: Sequence[str], features: dict[str, str], settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:
     """One row per capture and `phase`, with features from the families above. Only the lanes they use are built."""
-    used = set(re.findall(r"\w+", " ".join(features.values())))
-    lanes = _lanes(settings)
-    phases = _phase_rows(captures, keys, settings)
-    # The magnitudes come first because another lane is derived from them; Catalyst drops them if nothing is.
-    phases = phases.withColumn("magnitude", signal.magnitudes("x"))
-    phases = phases.withColumns({name: make() for name, make in lanes.items() if name in used})
-    bins = {
-        f"bin_{order}": f"floor({double(order * settings.fundamental_frequency)} / df)"
-        for order in (1, *HARMONICS)
-        if f"bin_{order}" in used
-    }
-    zipped = ", ".join(name for name in ("x", "y", "z", "magnitude", *lanes) if name in used | {"x"})
-    places = derive(phases, **bins).selectExpr(
-        *keys, "phase", "n", "df", *bins, f"posexplode(arrays_zip({zipped})) AS (place, lanes)"
-    )
-    result = aggregate(places.selectExpr("*", "lanes.*"), [*keys, "phase"], **features)
-    return derive(result, phase=f"{strings(PHASES)}[phase]")
+    lanes = _lane_table(_phase_rows(captures, keys, settings), keys, " ".join(features.values()), settings)
+    return derive(aggregate(lanes, [*keys, "phase"], **features), phase=f"{strings(PHASES)}[phase]")
 
 
 def capture_features(
@@ -205,8 +190,8 @@ def spectrum(captures: DataFrame, keys: Sequence[str], settings: FeatureSettings
 def _phase_rows(captures: DataFrame, keys: Sequence[str], settings: FeatureSettings) -> DataFrame:
     """One row per phase: its signal `x`, the next two phases `y` and `z`, its length `n` and its bin width `df`."""
     rate = "sampling_frequency" if "sampling_frequency" in captures.columns else double(settings.sampling_frequency)
-    packed = captures.selectExpr(*keys, f"{rate} AS rate", "explode(array(array(a, b, c))) AS signals")
-    phases = packed.selectExpr("*", "explode(array(0, 1, 2)) AS phase")
+    packed = derive_once(captures, signals="array(a, b, c)")
+    phases = packed.selectExpr(*keys, f"{rate} AS rate", "signals", "explode(array(0, 1, 2)) AS phase")
     return phases.selectExpr(
         *keys,
         "phase",
@@ -217,6 +202,22 @@ def _phase_rows(captures: DataFrame, keys: Sequence[str], settings: FeatureSetti
     )
 
 
+def _lane_table(phases: DataFrame, keys: Sequence[str], aggregates: str, settings: FeatureSettings) -> DataFrame:
+    """One row per phase and `place`, with those lanes and harmonics' bin numbers that the aggregates name."""
+    used, derived = {"x", *re.findall(r"\w+", aggregates)}, _lanes(settings)
+    # The magnitudes come first because another lane is derived from them; Catalyst drops them if nothing needs them.
+    phases = phases.withColumn("magnitude", signal.magnitudes("x"))
+    phases = phases.withColumns({name: make() for name, make in derived.items() if name in used})
+    bins = {
+        f"bin_{order}": f"floor({double(order * settings.fundamental_frequency)} / df)"
+        for order in (1, *HARMONICS)
+        if f"bin_{order}" in used
+    }
+    zipped = ", ".join(name for name in ("x", "y", "z", "magnitude", *derived) if name in used)
+    places = f"posexplode(arrays_zip({zipped})) AS (place, lanes)"
+    return derive(phases, **bins).selectExpr(*keys, "phase", "n", "df", *bins, places).selectExpr("*", "lanes.*")
+
+
 def _lanes(settings: FeatureSettings) -> dict[str, Callable[[], Column]]:
     """The arrays that can be laid beside a signal. One that is shorter reads as null beyond its end."""
     levels = "filter(x, (v, i) -> NOT abs(v) <=> abs(get(x, i - 1)))"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coilwatch.functions.literals import string
 from coilwatch.operators import custom
 from coilwatch.operators.frames import derive, stack
-from coilwatch.operators.plugins import DatasetProcessor, DriftProcessor
+from coilwatch.operators.plugins import DatasetProcessor, DriftProcessor, Processed
 from coilwatch.session import concurrently
 from coilwatch.sources.custom import cell_rows, parse_tables
 from coilwatch.sources.tables import read_files, read_table
@@ -80,7 +80,7 @@ def custom_processor_plugin(
     return stack([statuses, derive(done.features, kind="'feature'"), derive(done.targets, kind="'target'")])
 
 
-def _process(spark: SparkSession, data_dir: str, processor: DatasetProcessor):
+def _process(spark: SparkSession, data_dir: str, processor: DatasetProcessor) -> Processed:
     return processor.process(read_files(spark, data_dir, "custom_files"), read_table(spark, data_dir, "custom_specs"))
 
 

@@ -45,15 +45,7 @@ def analyze_requests(requests: DataFrame) -> DataFrame:
 
 def feature_requests(requests: DataFrame) -> DataFrame:
     """Requests for the features of named `captures`. A name that comes twice keeps its last value."""
-    # A value that is no capture does no harm if a later one replaces it, so such a body is read name by name.
-    texts = text.json_value("body", "STRUCT<file_data: MAP<STRING, STRING>>")
-    one_by_one = f"""transform(map_entries({texts}.file_data),
-        entry -> struct(entry.key AS key, {text.json_value("entry.value", _SAMPLES)} AS value))"""
-    kinds = text.json_value("body", "STRUCT<file_data: MAP<STRING, VARIANT>>")
-    are_lists = f"transform(map_values({kinds}.file_data), v -> startswith(schema_of_variant(v), 'ARRAY'))"
-    salvaged = f"zip_with({one_by_one}, {are_lists}, (e, ok) -> struct(e.key AS key, IF(ok, e.value, NULL) AS value))"
-    entries = f"coalesce(map_entries(payload.file_data), {salvaged})"
-
+    entries = f"coalesce(map_entries(payload.file_data), {_captures_read_one_by_one('body')})"
     parsed = derive_once(_with_payload(requests, "features"), captures=text.last_by_key(entries))
     problems = f"array_compact(transform(captures, c -> concat(c.key, ': ', {_capture_problem('c.value')})))"
     judged = derive_once(parsed, reason=f"IF(captures IS NULL, 'malformed body', get({problems}, 0))")
@@ -116,6 +108,17 @@ def _with_payload(requests: DataFrame, endpoint: str) -> DataFrame:
     return derive_once(_each_once(requests, endpoint), payload=text.json_value("body", BODY_SCHEMAS[endpoint]))
 
 
+def _captures_read_one_by_one(body: str) -> str:
+    """The entries of a body that did not parse as a whole, with null for each value that is not a list of samples.
+
+    Such a value does no harm if a later one of the same name replaces it.
+    """
+    texts = f"map_entries({text.json_value(body, 'STRUCT<file_data: MAP<STRING, STRING>>')}.file_data)"
+    values = f"map_values({text.json_value(body, 'STRUCT<file_data: MAP<STRING, VARIANT>>')}.file_data)"
+    samples = f"IF(startswith(schema_of_variant(typed), 'ARRAY'), {text.json_value('entry.value', _SAMPLES)}, NULL)"
+    return f"zip_with({texts}, {values}, (entry, typed) -> struct(entry.key AS key, {samples} AS value))"
+
+
 def _capture_problem(rows: str) -> str:
     return f"""CASE WHEN {rows} IS NULL THEN 'no list of samples'
         WHEN size({rows}) < {MIN_FEATURE_SAMPLES} THEN 'fewer than {MIN_FEATURE_SAMPLES} samples'
