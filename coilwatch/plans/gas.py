@@ -171,8 +171,12 @@ def gas_csv_scoring(
 ) -> DataFrame:
     """A label and class probabilities for every line of every gas file. Stores one JSON response per file."""
     store, files = Store(spark, output), read_files(spark, data_dir, "gas_files")
-    model = saved_gas_model(spark, data_dir, store, model_dir)
-    return _answer(model, files, lab_files.exact_measures(files), "file_name", "row_no", store)
+    model, rows = concurrently(
+        spark,
+        lambda: saved_gas_model(spark, data_dir, store, model_dir),
+        lambda: materialize(lab_files.exact_measures(files), "gas-lines"),
+    )
+    return _answer(model, files, rows, "file_name", "row_no", store)
 
 
 def _answer(model: GasModel, asked: DataFrame, rows: DataFrame, key: str, order: str, store: Store) -> DataFrame:

@@ -129,6 +129,7 @@ ODD_ROWS = {
         ("tie.csv", "label,HYDROGEN,h2,Oil_Temp\nPD,5,6,7\n"),
         ("formulas win.csv", 'Timestamp,label,hydrogen,"C2H2",C2H2\n" a, ""b"" ", PD ,1,35,101\n,\n"",,,100\n'),
         ("leftmost.csv", "\r\nH2,hydrogen,methane,CH4\r\n1,2,-3,4,5\r\n<1\r\n"),
+        ("too large.csv", "H2,CO\n1e999,-1e999\n"),
         ("nothing known.csv", "x\n1\n1\n"),
     ],
     "gas_records": [
