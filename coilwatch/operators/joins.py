@@ -21,17 +21,28 @@ Reception = Callable[[pa.Table], Callable[[pa.RecordBatch], pa.RecordBatch]]
 def attach(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], salt_by: str, limit: int = MAX_BROADCAST_GROUPS
 ) -> DataFrame:
-    """Join rows to a narrow table with one row per group.
+    """Join rows to a narrow table with one row per group, which is computed once."""
+    return attach_stored(rows, materialize(groups, "groups"), keys, salt_by, limit)
+
+
+def attach_stored(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    salt_by: str,
+    limit: int = MAX_BROADCAST_GROUPS,
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to a stored, narrow table about their groups.
 
     Up to `limit` groups are broadcast. More are repeated once per salt, and the rows of a large group spread over the
     salts by the `salt_by` expression.
     """
-    groups = materialize(groups, "groups")
     if groups.count() <= limit:
-        return rows.join(F.broadcast(groups), list(keys))
+        return rows.join(F.broadcast(groups), list(keys), how)
     salted_rows = derive(rows, _salt=f"int(pmod(xxhash64({salt_by}), {SALTS}))")
     salted_groups = groups.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return salted_rows.join(salted_groups.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    return salted_rows.join(salted_groups.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def only_listed(rows: DataFrame, listed: DataFrame, limit: int = MAX_BROADCAST_GROUPS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coilwatch.storage.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[str, str] = {}
 
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
 
@@ -53,6 +54,42 @@ class WorkingTable:
             self._folder.remove()
 
 
-def _written(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+class Workspace:
+    """Scratch tables that are needed only inside a `with` block, and are removed when it ends.
+
+    Inside the block Spark also drops an action's shuffle files as soon as it is over, so a job of many steps needs
+    the disk of its largest step and not of all. What must outlive the block goes through `materialize`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables: list[tuple[DataFrame, TemporaryFolder]] = []
+
+    def __enter__(self) -> "Workspace":
+        self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._cleanup_before != "true":
+            self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
+        self.release(*(table for table, _ in self._tables))
+
+    def table(self, frame: DataFrame, purpose: str) -> DataFrame:
+        folder = TemporaryFolder(self._spark, shared_folder(self._spark), f"coilwatch-{purpose}")
+        stored = _written(frame, f"{folder.path}/rows", compression="zstd")
+        self._tables.append((stored, folder))
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables early. Frames that are not tables of this workspace are left alone."""
+        used_up = set(map(id, tables))
+        for table, folder in self._tables:
+            if id(table) in used_up:
+                folder.remove()
+        self._tables = [entry for entry in self._tables if id(entry[0]) not in used_up]
+
+
+def _written(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
