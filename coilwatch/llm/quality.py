@@ -28,6 +28,7 @@ STATISTICS = {
     "non_letters": ("sqrt(n_non_letters / (word_chars + 250))", 0.04),
     "dup_lines": ("sqrt(n_dup_lines / (n_lines + 5))", 0.15),
     "repeat_words": ("sqrt(n_repeat_words / (n_words + 50))", 0.15),
+    "stutters": ("sqrt(n_stutters / (n_words + 50))", 0.05),
 }
 
 # A document's groups from the narrowest to the widest, as keys that tell nulls from any name.
@@ -124,6 +125,7 @@ def _counts(documents: DataFrame) -> DataFrame:
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": _repeat_words(REPEAT_WINDOW_WORDS),
         "n_lines": "size(lines)",
+        "n_stutters": "size(filter(words, (word, i) -> word = get(words, i - 1)))",
         "n_capitals": characters_besides(r"\P{Lu}"),
         "n_non_letters": characters_besides(r"[\p{L}\p{M}]"),
     }
