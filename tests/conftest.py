@@ -34,15 +34,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tables(request) -> dict[str, pa.Table]:
+def supplied() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def tables(request, supplied) -> dict[str, pa.Table]:
     """The supplied tables, each with the odd rows added. The readings are small and the file tables larger."""
     tables = {}
     for name in SCHEMAS:
         usual = "sf0.001" if name in ("telemetry_readings", "failure_labels") else "sf0.01"
-        folder = Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale") or usual)
-        supplied = pq.read_table(folder / f"{name}.parquet")
-        odd = [dict(zip(supplied.column_names, row, strict=True)) for row in ODD_ROWS.get(name, [])]
-        tables[name] = pa.concat_tables([supplied, pa.Table.from_pylist(odd, supplied.schema)])
+        table = pq.read_table(supplied / (request.config.getoption("--scale") or usual) / f"{name}.parquet")
+        odd = [dict(zip(table.column_names, row, strict=True)) for row in ODD_ROWS.get(name, [])]
+        tables[name] = pa.concat_tables([table, pa.Table.from_pylist(odd, table.schema)])
     return tables
 
 
