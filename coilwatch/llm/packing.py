@@ -93,16 +93,17 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def sum_of_squares_bins(lengths: np.ndarray, context: int) -> np.ndarray:
     """The bin of each piece, placed in the given order. Ties go to the tightest gap, and last to a new bin."""
-    counts = np.zeros(context, np.int32)
+    counts = np.zeros(context + 1, np.int32)
     open_bins: list[list[int]] = [[] for _ in range(context)]
     bins, opened, never = np.empty(len(lengths), np.int64), 0, np.iinfo(np.int32).max
     for index, length in enumerate(lengths.tolist()):
         # Taking a bin from n with its gap changes the sum by 1 - 2n, adding it to m by 2m + 1; full bins don't count.
         before = counts[length:]
-        changes = np.where(before > 0, 2 * (counts[: context - length] - before + 1), never)
+        changes = np.where(before > 0, 2 * (counts[: len(before)] - before + 1), never)
+        changes[-1] = 2 * counts[context - length] + 1
         changes[0] -= 1
         gap = int(changes.argmin())
-        if changes[gap] <= 2 * counts[context - length] + 1:
+        if gap + length < context:
             counts[gap + length] -= 1
             bins[index] = open_bins[gap + length].pop()
         else:
