@@ -21,6 +21,7 @@ from coilwatch.llm.secret_scan import KINDS, scan_secrets
 from coilwatch.llm.tokens import Vocabulary
 from coilwatch.llm.toxicity import Training, fit_severity_model
 from coilwatch.operators.frames import derive
+from coilwatch.operators.joins import only_listed
 
 # The counts of abusive terms at which a toxic document is of grade 2 (repeated) and 3 (pervasive).
 SEVERITY_HITS = (5, 12)
@@ -37,8 +38,7 @@ def target_likeness(spark: SparkSession, data_dir: str, tokenizer: str | None =
     """Score every document by how much better a model of the well-rated documents predicts it than one of all."""
     documents = _documents(spark, data_dir)
     well_rated = read_corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    target = documents.join(well_rated, "doc_id", "left_semi")
-    return cross_entropy_difference(documents, target, Vocabulary(spark, tokenizer))
+    return cross_entropy_difference(documents, only_listed(documents, well_rated), Vocabulary(spark, tokenizer))
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
