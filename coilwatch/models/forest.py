@@ -1,9 +1,4 @@
-"""Random forests, grown by MLlib.
-
-MLlib passes every row through every tree at every level, though a tree of bounded size stops gaining from more rows. So
-a large training set is dealt into parts, each of which grows its share of the trees (Genuer et al., 2017). Every row is
-still used, at a fraction of the cost.
-"""
+"""Random forests, grown by MLlib. Every tree draws from all training rows, however many there are."""
 
 import math
 from collections import defaultdict
@@ -12,33 +7,33 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark import ml
 from pyspark.sql import DataFrame, SparkSession
 
+from coilwatch.functions.literals import double
 from coilwatch.functions.matrices import to_matrix
-from coilwatch.functions.numeric import seeded_hash
 from coilwatch.models.base import Learner, Model, TrainingSet
 from coilwatch.models.mllib import MllibModel, fit_mllib
-from coilwatch.models.mllib_forests import RandomForestClassifier, RandomForestRegressor, merge_forests
+from coilwatch.models.mllib_forests import RandomForestClassifier, RandomForestRegressor
 from coilwatch.models.tree_model import TreeModel, predict_held_out
 from coilwatch.models.trees import Trees
 from coilwatch.operators.frames import stack
 from coilwatch.operators.sampling import SEED
 from coilwatch.session import concurrently
-from coilwatch.storage.scratch import scratch_path
+from coilwatch.storage.filesystem import TemporaryFolder
+from coilwatch.storage.scratch import shared_folder
 
 MLLIB_MAX_DEPTH = 30
-MIN_PART_ROWS = 8192
-MIN_PART_TREES = 12
+PARTITION_ROWS = 50_000
+# MLlib looks for split points in 10,000 random rows. A class with this share of the rows is sure to be among them.
+VISIBLE_SHARE = 0.002
 
 
 @dataclass(frozen=True)
 class Forest(Learner):
     """A random forest classifier or regressor.
 
-    A `depth` of None means as deep as MLlib goes. A node needs `min_split` rows to be split, and a leaf `min_leaf` rows
-    and 1/`max_leaves` of the total weight, which bounds the model's size however many rows there are.
-    `feature_subset` is an MLlib strategy such as 'sqrt' or 'log2'.
+    A `depth` of None means as deep as MLlib goes. A node needs `min_split` rows to be split, and a leaf `min_leaf`
+    rows; only these and the depth limit a tree's size. `feature_subset` is an MLlib strategy such as 'sqrt' or 'log2'.
     """
 
     trees: int = 200
@@ -47,7 +42,6 @@ class Forest(Learner):
     min_leaf: int = 1
     feature_subset: str = "sqrt"
     balanced: bool = False
-    max_leaves: int = 4096
     bins: int = 32
     seed: int = SEED
 
@@ -82,27 +76,27 @@ class Forest(Learner):
         return MLLIB_MAX_DEPTH if self.depth is None else self.depth
 
     def _grow(self, training: TrainingSet) -> MllibModel:
-        rows, weight = training.size_and_weight(self.balanced)
-        parts = max(1, min(rows // MIN_PART_ROWS, self.trees // MIN_PART_TREES))
-        partitions = math.ceil(max(min(rows / 512, 8), rows / 100_000) / parts)
-
-        def grow_part(part: int) -> ml.Model:
-            estimator = (RandomForestClassifier if training.task.classes else RandomForestRegressor)(
-                numTrees=len(range(part, self.trees, parts)),
-                maxDepth=self.depth_limit,
-                minInstancesPerNode=self.min_leaf,
-                minWeightFractionPerNode=1 / self.max_leaves,
-                featureSubsetStrategy=self.feature_subset,
-                maxBins=self.bins,
-                weightCol="weight",
-                seed=self.seed + part,
-            )
-            own = training.where(f"pmod({seeded_hash(self.seed, 'part', 'row_key')}, {parts}) = {part}")
-            return fit_mllib(own, estimator, partitions, weight)
-
-        spark = training.rows.sparkSession
-        forests = concurrently(spark, *(partial(grow_part, part) for part in range(parts)))
-        return MllibModel(training.task, merge_forests(spark, forests))
+        balanced = self.balanced and training.task.classes > 0
+        rows, weight = training.size_and_weight(balanced)
+        if balanced:
+            # The rows of a rarer class are repeated at a lower weight; by a power of two, which keeps sums exact.
+            shortfall = f"greatest({weight} * {double(VISIBLE_SHARE * training.task.classes)}, 1)"
+            copies = f"int(pow(2, ceil(log2({shortfall}))))"
+            training = replace(training, rows=training.rows.selectExpr("*", f"explode(array_repeat(0, {copies}))"))
+            weight = f"{weight} / {copies}"
+        estimator = (RandomForestClassifier if training.task.classes else RandomForestRegressor)(
+            numTrees=self.trees,
+            maxDepth=self.depth_limit,
+            minInstancesPerNode=self.min_leaf,
+            featureSubsetStrategy=self.feature_subset,
+            maxBins=self.bins,
+            weightCol="weight",
+            seed=self.seed,
+            # Rows remember their nodes, so a level neither ships the trees nor walks down them again.
+            cacheNodeIds=True,
+        )
+        partitions = math.ceil(max(min(rows / 512, 8), rows / PARTITION_ROWS))
+        return MllibModel(training.task, fit_mllib(training, estimator, partitions, weight))
 
 
 def importances(model: MllibModel, features: Sequence[str]) -> list[tuple[str, float]]:
@@ -130,11 +124,11 @@ def _predict_family(family: dict[int, Forest], training: TrainingSet, fold: int)
 
 def _export(spark: SparkSession, model: MllibModel) -> tuple[Trees, np.ndarray]:
     """A forest's nodes, read from its saved form, each with its prediction; and the training rows in each."""
-    path = scratch_path(spark, "forest")
-    model.fitted.save(path)
+    folder = TemporaryFolder(spark, shared_folder(spark), "coilwatch-forest")
+    model.fitted.save(f"{folder.path}/model")
     classes = model.task.classes
     table = (
-        spark.read.parquet(f"{path}/data")
+        spark.read.parquet(f"{folder.path}/model/data")
         .selectExpr("treeID", "nodeData.*")
         .selectExpr(
             "treeID",
@@ -148,6 +142,7 @@ def _export(spark: SparkSession, model: MllibModel) -> tuple[Trees, np.ndarray]:
         .toArrow()
         .sort_by([("treeID", "ascending"), ("id", "ascending")])
     )
+    folder.remove()
     values = to_matrix(table["value"], max(classes, 1))
     if classes:
         # On very few rows a tree's bootstrap sample can be empty; such a tree favours no class.

@@ -10,6 +10,8 @@ from coilwatch.models.mllib import MllibModel, fit_mllib, squash
 from coilwatch.operators.frames import derive
 from coilwatch.operators.sampling import SEED
 
+PARTITION_ROWS = 32_768
+
 
 @dataclass(frozen=True)
 class Network(Learner):
@@ -23,10 +25,8 @@ class Network(Learner):
         layers = [training.task.width, *self.hidden, max(training.task.classes, 2)]
         estimator = MultilayerPerceptronClassifier(layers=layers, maxIter=self.iterations, seed=self.seed)
         rows, _ = training.size_and_weight()
-        # Two partial gradients add up alike in either order, so up to that size a fit repeats to the last digit.
-        partitions = 1 if rows < 512 else max(2, math.ceil(rows / 32_768))
         squashed = replace(training, rows=derive(training.rows, features=squash("features")))
-        return MllibModel(training.task, fit_mllib(squashed, estimator, partitions), squashed=True)
+        return MllibModel(training.task, fit_mllib(squashed, estimator, _partitions(rows)), squashed=True)
 
 
 @dataclass(frozen=True)
@@ -41,4 +41,9 @@ class Logistic(Learner):
         rows, weight = training.size_and_weight(self.balanced)
         penalty = 1 / (self.inverse_regularisation * rows)
         estimator = LogisticRegression(regParam=penalty, maxIter=self.iterations, tol=1e-4, weightCol="weight")
-        return MllibModel(training.task, fit_mllib(training, estimator, math.ceil(rows / 500_000), weight))
+        return MllibModel(training.task, fit_mllib(training, estimator, _partitions(rows), weight))
+
+
+def _partitions(rows: int) -> int:
+    """MLlib adds the partitions' gradients as they arrive, so with more than two a fit's last digits can vary."""
+    return max(2, math.ceil(rows / PARTITION_ROWS))

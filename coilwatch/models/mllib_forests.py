@@ -1,23 +1,18 @@
-"""MLlib's forests, with what their Python wrappers lack: a cheap start, and a way to merge them.
+"""MLlib's forests, returned without a long start.
 
 PySpark looks for a model's parameters in all its attributes that are not plain properties. That wraps every tree of a
-forest, at some ninety calls into the JVM each, whenever one is fitted or loaded. Here `trees` is a plain property.
+forest, at some ninety calls into the JVM each, whenever one is fitted. Here `trees` is a plain property.
 """
 
-from collections.abc import Sequence
-from itertools import zip_longest
-
-from pyspark import ml
 from pyspark.ml import classification, regression
-from pyspark.sql import SparkSession
 
 
 class RandomForestClassificationModel(classification.RandomForestClassificationModel):
-    trees = property(lambda self: [classification.DecisionTreeClassificationModel(t) for t in self._call_java("trees")])
+    trees = property(lambda self: super().trees)
 
 
 class RandomForestRegressionModel(regression.RandomForestRegressionModel):
-    trees = property(lambda self: [regression.DecisionTreeRegressionModel(t) for t in self._call_java("trees")])
+    trees = property(lambda self: super().trees)
 
 
 class RandomForestClassifier(classification.RandomForestClassifier):
@@ -28,26 +23,3 @@ class RandomForestClassifier(classification.RandomForestClassifier):
 class RandomForestRegressor(regression.RandomForestRegressor):
     def _create_model(self, java_model) -> RandomForestRegressionModel:
         return RandomForestRegressionModel(java_model)
-
-
-FOREST_MODELS = {kind.__name__: kind for kind in (RandomForestClassificationModel, RandomForestRegressionModel)}
-
-
-def merge_forests(spark: SparkSession, forests: Sequence[ml.Model]) -> ml.Model:
-    """One ordinary MLlib forest that takes the trees of several in turn, so that any prefix of it draws on all."""
-    first = forests[0]
-    if len(forests) == 1:
-        return first
-    turns = zip_longest(*(forest._java_obj.trees() for forest in forests))
-    trees = [tree for turn in turns for tree in turn if tree is not None]
-    tree_array = first._new_java_array(trees, getattr(spark._jvm, trees[0].getClass().getName()))
-    shape = [first.numFeatures, *([first.numClasses] if isinstance(first, RandomForestClassificationModel) else [])]
-    merged = getattr(spark._jvm, first._java_obj.getClass().getName())(first.uid, tree_array, *shape)
-    merged.set(merged.numTrees(), len(trees))
-    return first._copyValues(type(first)(merged), {first.numTrees: len(trees)})
-
-
-def load_forest(kind: str, path: str) -> ml.Model:
-    """Load a saved forest by the name of its class."""
-    forest = FOREST_MODELS[kind]
-    return forest(forest.__base__.read()._jread.load(path))

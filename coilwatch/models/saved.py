@@ -1,10 +1,9 @@
 """Loading a saved model of any kind."""
 
-from pyspark.ml import classification
+from pyspark.ml import classification, regression
 
 from coilwatch.models.base import Model, Task
 from coilwatch.models.mllib import MllibModel
-from coilwatch.models.mllib_forests import FOREST_MODELS, load_forest
 from coilwatch.models.tree_model import TreeModel
 from coilwatch.models.trees import Trees
 from coilwatch.storage.store import Store
@@ -15,5 +14,5 @@ def load_model(store: Store) -> Model:
     kind, task, path = details["kind"], Task(**details["task"]), store.path("mllib")
     if kind == "Trees":
         return TreeModel(task, Trees.from_table(store.read_table("nodes").toArrow()), details["boosted"])
-    fitted = load_forest(kind, path) if kind in FOREST_MODELS else getattr(classification, kind).load(path)
+    fitted = getattr(classification if task.classes else regression, kind).load(path)
     return MllibModel(task, fitted, details["squashed"])

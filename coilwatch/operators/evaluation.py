@@ -8,10 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from coilwatch.functions.literals import array, double, struct
-from coilwatch.operators.frames import aggregate, derive
+from coilwatch.functions.literals import array, double, strings, struct
+from coilwatch.operators.frames import aggregate, derive, small_table, stack
 from coilwatch.operators.joins import attach
-from coilwatch.operators.ordered import numbered, running_totals
+from coilwatch.operators.ordered import running_totals
 
 # What a model must reach to go into service.
 FAULT_ACCURACY_TARGET = 0.95
@@ -75,12 +75,25 @@ def class_report(cases: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     return aggregate(class_metrics(cases, group), group, lines=lines).selectExpr(*group, "inline(lines)")
 
 
+def named_class_report(cases: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One model's `class_report` over codes into `names`, absent classes included, with its confusion counts.
+
+    `predicted_<code>` divides a row's support by what was predicted; the two means sum these counts.
+    """
+    counts = {f"predicted_{code}": f"count_if(prediction = {code})" for code in range(len(names))}
+    in_words = derive(cases, **{side: f"{strings(names)}[{side}]" for side in ("label", "prediction")})
+    lines = cases.selectExpr("prediction", f"explode(array({strings(names)}[label], 'macro', 'weighted')) AS label")
+    every = small_table(cases.sparkSession, [(name,) for name in (*names, "macro", "weighted")], "label STRING")
+    parts = stack([every, class_report(in_words), aggregate(lines, ["label"], **counts)])
+    return aggregate(parts, ["label"], **{name: f"coalesce(max({name}), 0)" for name in parts.columns[1:]})
+
+
 def leaderboard(cases: DataFrame, target: float = FAULT_ACCURACY_TARGET) -> DataFrame:
     """`multiclass_metrics` of each `model_name`, ranked by accuracy and held against the target."""
-    models = multiclass_metrics(cases, ["model_name"])
-    return numbered(models, [], ["-accuracy", "model_name"]).selectExpr(
-        *models.columns,
-        "int(place) AS rank",
+    # There is one row per model, so one window can hold them all.
+    return multiclass_metrics(cases, ["model_name"]).selectExpr(
+        "*",
+        "row_number() OVER (ORDER BY -accuracy, model_name) AS rank",
         f"accuracy >= {double(target)} AS target_met",
         f"greatest(0D, {double(target)} - accuracy) AS gap_to_target",
     )
