@@ -1,6 +1,6 @@
 """Models that are kept as `Trees`: boosted trees, isolation forests and pruned random forests."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -66,29 +66,22 @@ class TreeModel(Model):
 Prefixes = tuple[TreeModel, dict[int, int]]
 
 
-def held_out_batches(
-    candidates: Iterable[Prefixes], fold: int, points: np.ndarray, labels: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Inside a task: what each candidate predicts of some held-out points, as rows of `HELD_OUT_SCHEMA`."""
-    for model, sizes in candidates:
-        predictions = model.prefix_predictions(points, list(sizes.values()))
-        columns = {
-            "candidate": np.tile(list(sizes), len(labels)),
-            "fold": np.full(predictions.size, fold, dtype=np.int32),
-            "label": np.repeat(labels, len(sizes)),
-            "prediction": predictions.ravel(),
-        }
-        yield pa.record_batch(columns)
-
-
 def predict_held_out(candidates: Sequence[Prefixes], training: TrainingSet, fold: int) -> DataFrame:
-    """`held_out_batches` of all rows of a fold."""
+    """What each candidate predicts of the rows of a fold, as rows of `HELD_OUT_SCHEMA`."""
     width = training.task.width
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points, labels = to_matrix(batch["features"], width), batch["label"].to_numpy()
-            yield from held_out_batches(candidates, fold, points, labels)
+            for model, sizes in candidates:
+                predictions = model.prefix_predictions(points, list(sizes.values()))
+                columns = {
+                    "candidate": np.tile(list(sizes), len(labels)),
+                    "fold": np.full(predictions.size, fold, dtype=np.int32),
+                    "label": np.repeat(labels, len(sizes)),
+                    "prediction": predictions.ravel(),
+                }
+                yield pa.record_batch(columns)
 
     return training.fold(fold).mapInArrow(predict, HELD_OUT_SCHEMA)
 
