@@ -82,12 +82,12 @@ def exact_quantiles(
 
 
 def grouped_medians(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The exact interpolated `median` of `value` in each of any number of groups of any size."""
+    """The exact interpolated `median` of `value`, and its `size` without nulls, in any number of groups of any size."""
     distinct = aggregate(values.where("value IS NOT NULL"), [*group, "value"], copies="count(1)")
     middle = running_totals(distinct, group, ["value"], ["copies"]).where(
         "2 * running_copies >= total_copies AND 2 * (running_copies - copies) <= total_copies"
     )
-    return aggregate(middle, group, median="min(value) / 2 + max(value) / 2")
+    return aggregate(middle, group, median="min(value) / 2 + max(value) / 2", size="max(total_copies)")
 
 
 def _histograms(values: DataFrame, owner: str, owners: int, bins: Sequence[str]) -> list[dict[str, np.ndarray]]:
