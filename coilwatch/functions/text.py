@@ -58,11 +58,14 @@ def json_value(text: str, schema: str) -> str:
     """The text as one JSON value of the given type; null if it is malformed or any part has another type.
 
     `from_json` alone keeps the parts it could read and ignores whatever follows the first value. Inside an envelope,
-    the former shows as a corrupt record and the latter hides the closing field.
+    the former shows as a corrupt record, and the value can only be followed by a comma or a closing brace. Neither may
+    follow the one element of a list, so text that passes as both has nothing after its value.
     """
-    envelope = f"""concat('{{"value":', {without_byte_order_mark(text)}, ',"closed":true}}')"""
-    parsed = f"from_json({envelope}, {string(f'value {schema}, closed BOOLEAN, bad STRING')}, {_STRICT_JSON})"
-    return bind("envelope", parsed, "IF(envelope.closed AND envelope.bad IS NULL, envelope.value, NULL)")
+    body = without_byte_order_mark(text)
+    envelope = f"""concat('{{"value":', {body}, '}}')"""
+    parsed = f"from_json({envelope}, {string(f'value {schema}, bad STRING')}, {_STRICT_JSON})"
+    is_alone = f"json_array_length(concat('[', {body}, ']')) = 1"
+    return bind("envelope", parsed, f"IF(envelope.bad IS NULL AND {is_alone}, envelope.value, NULL)")
 
 
 def last_by_key(entries: str) -> str:

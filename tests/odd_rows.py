@@ -41,6 +41,10 @@ def _readings() -> list[tuple]:
     return [(-1000 + index, *row) for index, row in enumerate(rows)]
 
 
+# What makes sound JSON malformed, and would pass if the text were only pasted into a larger document.
+JSON_TAILS = (', "x": 1', ',"closed":true} junk', "}", "]", '],"x":[1')
+
+
 def _requests() -> list[tuple]:
     four = json.dumps(sines(4))
     bodies = {
@@ -79,6 +83,8 @@ def _requests() -> list[tuple]:
             as_text(sines(100)) + "1,2\n",
         ],
     }
+    for endpoint in ("analyze", "features", "predict"):
+        bodies[endpoint] += [bodies[endpoint][0] + junk for junk in JSON_TAILS]
     requests = [(endpoint, body) for endpoint, texts in bodies.items() for body in (*texts, None, " \r\n")]
     return 2 * [(-1 - index, START, endpoint, None, body) for index, (endpoint, body) in enumerate(requests)]
 
@@ -165,6 +171,7 @@ ODD_ROWS = {
             for index, content in enumerate(
                 ["[]", "{}", "[{}]", '{"a": {}}', "", "7", "null", "[1]", "[null]", '[{"a": [1]}]', '{"a": [1]}']
                 + ['{"a": null}', '{"a": {"x": 1}}', '{"a": {"0": {}}}', "[] []", '[{"a": NaN}]']
+                + ['{"a":{"0":1}}, "b":{"0":2}', *('[{"a": 1}]' + junk for junk in JSON_TAILS)]
             )
         ),
     ],

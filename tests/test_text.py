@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import random
 from itertools import pairwise
 
@@ -51,6 +52,18 @@ def test_title_case(spark):
     assert evaluated(spark, texts, text.title_case("content")) == [content.title() for content in texts]
 
 
+def test_json_is_exactly_one_value(spark):
+    def parsed(content: str) -> list | None:
+        try:
+            value = json.loads(content)
+        except ValueError:
+            return None
+        return value if isinstance(value, list) and all(isinstance(item, int) for item in value) else None
+
+    texts = [start + tail for start in ("", "[1]", "[") for tail in jumbles([*"[]{}, 1", '"x":', '"value":'], 1500, 5)]
+    assert evaluated(spark, texts, text.json_value("content", "ARRAY<INT>")) == list(map(parsed, texts))
+
+
 def test_times(spark):
     days = ["2024-02-29", "2023-02-29", "2023-13-01", "2023-00-10", "23-01-01", "2023-1-1", "1582-10-10", "+2023-01-01"]
     clocks = ["", " ", " 23:59:59", " 23:59:60", " 24:00:00", " 1:02:03", "T01:02:03", " 01:02:03.5", " 01:02:03Z"]
