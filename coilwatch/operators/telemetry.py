@@ -201,7 +201,7 @@ def with_maintenance_labels(
         WHEN {suspect} THEN 1 ELSE 0 END"""
     return derive(
         readings,
-        maintenance_needed=f"IF({hot} OR {suspect}, 1, 0)",
+        maintenance_needed=f"int({urgency} > 0)",
         urgency_level=urgency,
         urgency_name=f"{strings(URGENCY_NAMES)}[{urgency}]",
         predicted_failure_days=failure_horizon(temperature_threshold),

@@ -102,7 +102,7 @@ def test_label_rules_at_their_edges(spark):
     readings = small_table(spark, cases, "ot DOUBLE, anomaly_score DOUBLE, load_pattern STRING")
     labelled = rows(operators.with_maintenance_labels(readings, temperature_threshold=30, anomaly_threshold=0.95))
     found = [(row["urgency_level"], row["maintenance_needed"], row["predicted_failure_days"]) for row in labelled]
-    assert found == [(0, 0, 999), (2, 1, 69), (3, 1, 59), (1, 1, 999), (2, 1, 999), (2, 0, 999)]
+    assert found == [(0, 0, 999), (2, 1, 69), (3, 1, 59), (1, 1, 999), (2, 1, 999), (2, 1, 999)]
 
 
 def test_frame_length_is_a_setting(spark):
