@@ -1,43 +1,122 @@
-"""A folder tree of raw text files as rows of (file_path, modified_at, file_size, content). Paths start below it."""
+"""A folder tree of raw text files as rows of (file_path, modified_at, file_size, content). Paths start below it.
 
-from urllib.parse import unquote, urlsplit
+Spark's own file scans gather their listing in one place, and pass over empty files and names that start with '_' or
+'.'. So tasks list and read the tree themselves, through Arrow's file systems, and the listing stays a table.
+"""
 
+import math
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coilwatch.errors import MissingInputError
-from coilwatch.operators.frames import derive, small_table, stack
+from coilwatch.functions.literals import string
+from coilwatch.operators.frames import MAX_TASKS, derive, small_table, stack
 from coilwatch.storage import filesystem
+from coilwatch.storage.scratch import materialize
+from coilwatch.storage.store import Store
+
+TASK_FOLDERS = 64
+TASK_FILES = 2048
+TASK_BYTES = 32 << 20
 
+_LISTING_SCHEMA = "file_path STRING, millis BIGINT, file_size BIGINT, is_folder BOOLEAN"
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+_PASSED_OVER = f"file_size = 0 OR file_path RLIKE {string('(^|/)[_.]')}"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below the folder, except those that Spark hides because their name starts with '_' or '.'.
+    """Every file below the folder. A file is opened only if its `content` is used."""
+    return _with_content(_listing(spark, folder), folder)
+
 
-    A scan passes over files of no bytes, so those are taken from the scan's own listing; their time is not known.
+def stream_folder(spark: SparkSession, folder: str, options: dict, store: Store) -> DataFrame:
+    """The files below the folder as they arrive.
+
+    Those that a file stream passes over are looked for whenever the stream is started, and reach it through the table
+    `passed_over_files` in the store, which has each of them once.
     """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    root = filesystem.qualified(spark, folder).rstrip("/")
+    arriving = derive(
+        reader.options(recursiveFileLookup=True, **options).load(folder),
+        file_path=f"substring(path, {len(root) + 2})",
+        millis="unix_millis(modificationTime)",
+        file_size="length",
+    )
+    arriving = _as_text(arriving).where(f"NOT ({_PASSED_OVER})")
+
+    unseen, path = _listing(spark, folder).where(_PASSED_OVER), store.claim("passed_over_files")
+    if store.has("passed_over_files"):
+        unseen = unseen.join(spark.read.schema(arriving.schema).parquet(path), "file_path", "left_anti")
+    _with_content(unseen, folder).write.parquet(path, mode="append")
+    return arriving.union(spark.readStream.schema(arriving.schema).options(**options).parquet(path))
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of the tree, listed one level of folders at a time."""
     if not filesystem.exists(spark, folder):
         raise MissingInputError(f"{folder} does not exist")
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files, root = _as_text(scan, folder), filesystem.absolute(spark, folder).rstrip("/")
-    paths = [(unquote(urlsplit(uri).path)[len(root) + 1 :],) for uri in scan.inputFiles()]
-    listed = small_table(spark, paths, "file_path STRING")
-    empty = listed.join(files.select("file_path").hint("merge"), "file_path", "left_anti")
-    return stack([files, derive(empty, modified_at=_EPOCH, file_size="0L", content="''")])
+    uri = filesystem.uri(spark, folder)
 
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = _file_system(uri)
+        for parent in (parent for batch in batches for parent in batch["file_path"].to_pylist()):
+            found = system.get_file_info(fs.FileSelector(root + parent))
+            found = [info for info in found if info.type in (fs.FileType.File, fs.FileType.Directory)]
+            columns = {
+                "file_path": pa.array([info.path[len(root) :] for info in found], pa.string()),
+                "millis": pa.array([(info.mtime_ns or 0) // 10**6 for info in found], pa.int64()),
+                "file_size": pa.array([info.size for info in found], pa.int64()),
+                "is_folder": pa.array([not info.is_file for info in found], pa.bool_()),
+            }
+            yield pa.record_batch(columns)
 
-def stream_folder(spark: SparkSession, folder: str, options: dict) -> DataFrame:
-    """The files below the folder as they arrive."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_text(reader.options(recursiveFileLookup=True, **options).load(folder), folder)
+    levels, folders, count = [], small_table(spark, [("",)], "file_path STRING"), 1
+    while count:
+        dealt = folders.select("file_path").repartition(_tasks(spark, count, count / TASK_FOLDERS), "file_path")
+        levels.append(materialize(dealt.mapInArrow(entries, _LISTING_SCHEMA), "listing"))
+        folders = levels[-1].where("is_folder")
+        count = folders.count()
+    return stack(levels).where("NOT is_folder")
+
+
+def _with_content(files: DataFrame, folder: str) -> DataFrame:
+    spark = files.sparkSession
+    uri = filesystem.uri(spark, folder)
+
+    @F.arrow_udf("BINARY")
+    def read_file(paths: pa.Array) -> pa.Array:
+        system, root = _file_system(uri)
+        contents = []
+        for path in paths.to_pylist():
+            with system.open_input_file(root + path) as file:
+                contents.append(file.readall())
+        return pa.array(contents, pa.binary())
+
+    count, size = files.selectExpr("count(1)", "coalesce(sum(file_size), 0)").first()
+    dealt = files.repartition(_tasks(spark, count, max(count / TASK_FILES, size / TASK_BYTES)), "file_path")
+    return _as_text(dealt.withColumn("content", read_file("file_path")))
+
+
+def _tasks(spark: SparkSession, entries: int, needed: float) -> int:
+    return max(1, min(entries, spark.sparkContext.defaultParallelism), min(math.ceil(needed), MAX_TASKS))
+
+
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Inside a task: the file system of a folder, and its path there with a closing slash."""
+    system, root = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+    return system, root.rstrip("/") + "/"
 
 
-def _as_text(files: DataFrame, folder: str) -> DataFrame:
-    root = filesystem.qualified(files.sparkSession, folder).rstrip("/")
+def _as_text(files: DataFrame) -> DataFrame:
     return files.selectExpr(
-        f"substring(path, {len(root) + 2}) AS file_path",
-        f"timestampadd(MILLISECOND, unix_millis(modificationTime), {_EPOCH}) AS modified_at",
-        "length AS file_size",
+        "file_path",
+        "timestampadd(MILLISECOND, millis, TIMESTAMP_NTZ '1970-01-01') AS modified_at",
+        "file_size",
         "make_valid_utf8(string(content)) AS content",
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coilwatch.errors import MissingInputError
 from coilwatch.sources.folders import read_folder, stream_folder
 from coilwatch.storage import filesystem
+from coilwatch.storage.store import Store
 
 SCHEMAS = {
     "capture_files": "file_path STRING, modified_at TIMESTAMP_NTZ, content STRING",
@@ -67,12 +68,13 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(cores, files.columns[0])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table as a stream of the files that arrive in it, however old their modification time."""
+def stream_table(data_dir: str, name: str, store: Store, files_per_batch: int | None = None) -> DataFrame:
+    """The table as a stream of the files that arrive in it, however old. `store` is the stream's output folder."""
+    spark = store.spark
     path = _existing(spark, data_dir, name)
     options = {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
     if not path.endswith(".parquet"):
-        return stream_folder(spark, path, options).selectExpr(*FROM_FOLDER[name])
+        return stream_folder(spark, path, options, store).selectExpr(*FROM_FOLDER[name])
     # A file stream takes a folder or a pattern; as a pattern, the path may also be a single file.
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -22,10 +22,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme or host."""
+def uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, and with all special characters escaped."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).toUri().getPath()
+    return system.makeQualified(location).toUri().toASCIIString()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -38,7 +38,7 @@ def stream_capture_diagnostics(
 ) -> DataFrame:
     """Validate and diagnose the capture files that have arrived. A bad file gets a verdict and stops nothing."""
     store = Store(spark, output)
-    start_capture_diagnostics(stream_table(spark, data_dir, "capture_files", files_per_batch), store).awaitTermination()
+    start_capture_diagnostics(stream_table(data_dir, "capture_files", store, files_per_batch), store).awaitTermination()
     if not store.has("diagnoses"):
         return small_table(spark, [], _SCHEMA)
     return spark.read.schema(_SCHEMA).parquet(store.path("diagnoses")).drop("batch")

@@ -29,7 +29,8 @@ def stream_gas_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Bring the lab files that have arrived into the canonical gas table, and grade their discharge severity."""
-    store, files = Store(spark, output), stream_table(spark, data_dir, "gas_files", files_per_batch)
+    store = Store(spark, output)
+    files = stream_table(data_dir, "gas_files", store, files_per_batch)
     start_gas_ingest(files, store).awaitTermination()
     return spark.read.schema(_graded(files).schema).parquet(store.path("gas_records"))
 
@@ -42,7 +43,8 @@ def stream_gas_request_scoring(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Score the gas requests that have arrived with the saved model, answering each request once."""
-    store, arriving = Store(spark, output), stream_table(spark, data_dir, "service_requests", files_per_batch)
+    store = Store(spark, output)
+    arriving = stream_table(data_dir, "service_requests", store, files_per_batch)
     model = saved_gas_model(spark, data_dir, store, model_dir)
     start_gas_request_scoring(arriving, model, store).awaitTermination()
     return spark.read.schema(_predictions(arriving, model).schema).parquet(store.path("predictions"))

@@ -96,7 +96,8 @@ def stream_series_condition(
     spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Every series' latest oil temperature and its rolling statistics, despite late readings."""
-    store, readings = Store(spark, output), stream_table(spark, data_dir, "telemetry_readings", files_per_batch)
+    store = Store(spark, output)
+    readings = stream_table(data_dir, "telemetry_readings", store, files_per_batch)
     start_series_condition(readings, store).awaitTermination()
     return (condition_table(store).read() or series_condition(_no_readings(spark))).drop("recent")
 
@@ -108,7 +109,8 @@ def stream_daily_maintenance_alerts(
 
     The load `thresholds` are fixed from all readings at the first start and stored, so that a restart counts alike.
     """
-    store, readings = Store(spark, output), stream_table(spark, data_dir, "telemetry_readings", files_per_batch)
+    store = Store(spark, output)
+    readings = stream_table(data_dir, "telemetry_readings", store, files_per_batch)
     if not store.has("thresholds.json"):
         store.write_document("thresholds", asdict(telemetry.fit_load_thresholds(read_readings(spark, data_dir))))
     thresholds = LoadThresholds(**store.read_document("thresholds"))

@@ -1,6 +1,9 @@
 """Reading telemetry exports, lab files and capture trees, from tables and from raw folders."""
 
 import csv
+import os
+import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -10,6 +13,7 @@ from coilwatch.operators.frames import small_table
 from coilwatch.operators.gas import MEASURE_HEADERS
 from coilwatch.operators.telemetry import MEASURES
 from coilwatch.plans import captures, gas, telemetry
+from coilwatch.sources.folders import read_folder
 from coilwatch.sources.gas import FORMULA_ALIASES, WORD_ALIASES, canonical_records
 from coilwatch.storage.store import Store
 from tests import brute_force
@@ -116,7 +120,7 @@ def test_raw_lab_folder(spark, tmp_path):
 
 
 def test_raw_capture_tree(spark, tmp_path):
-    good, bad, empty = f"{POWER}/Class4/Süd 50%.txt", f"{TRANSIENTS}/ferroresonance/b.txt", f"{POWER}/tt/e m 1%+.txt"
+    good, bad, empty = f"{POWER}/Class4/Süd 5%.txt", f"{TRANSIENTS}/ferroresonance/_b.txt", f"{POWER}/tt/e m 1%+.txt"
     write_files(tmp_path / "capture_files", {good: as_text(sines(6)), bad: "1,2\n", empty: ""})
     data_dir, output = str(tmp_path), tmp_path / "out"
     write_files(output, {"keep.me": "not the job's"})
@@ -139,6 +143,19 @@ def test_raw_capture_tree(spark, tmp_path):
     assert sizes == [(good, len(as_text(sines(6)))), (empty, 0)]
 
 
+def test_a_raw_tree_is_listed_whole_and_opened_only_for_its_content(spark, tmp_path, capsys):
+    files = {"a.txt": "a", "_b.txt": "bb", ".hidden/_deep/c": "ü", "empty.txt": ""}
+    folder = write_files(tmp_path / "raw ü 5%", files)
+    (tmp_path / "raw ü 5%" / "no files").mkdir()
+    os.utime(tmp_path / "raw ü 5%" / "empty.txt", (0, 86_400))
+    listed = read_folder(spark, folder)
+    found = {row["file_path"]: row for row in rows(listed)}
+    assert {path: row["content"] for path, row in found.items()} == files
+    assert found[".hidden/_deep/c"]["file_size"] == 2 and found["empty.txt"]["modified_at"] == datetime(1970, 1, 2)
+    listed.drop("content").explain()
+    assert not re.search("read_file|LocalTableScan", capsys.readouterr().out)
+
+
 def test_inventory_names_absent_sources(spark, tmp_path, caplog):
     assert set(rows(captures.source_inventory(spark, str(tmp_path)))[0].values()) == {0}
     assert "capture_files is absent" in caplog.text and "telemetry_readings is absent" in caplog.text

@@ -66,15 +66,21 @@ def test_capture_diagnostics(spark, tables, sql, tmp_path):
 
 
 def test_a_raw_folder_can_be_streamed(spark, tmp_path):
-    write_files(tmp_path / "capture_files", {"bay 1/a.txt": as_text(sines(8)), "b.txt": "junk"})
-    found = rows(captures.stream_capture_diagnostics(spark, str(tmp_path), files_per_batch=1))
-    assert {row["file_path"]: row["verdict"] for row in found} == {"bay 1/a.txt": "ok", "b.txt": "columns"}
+    def verdicts() -> list[tuple[str, str]]:
+        found = rows(captures.stream_capture_diagnostics(spark, str(tmp_path), str(tmp_path / "out")))
+        return sorted((row["file_path"], row["verdict"]) for row in found)
+
+    write_files(tmp_path / "capture_files", {"bay 1/a.txt": as_text(sines(8)), "_b.txt": "junk", "empty.txt": ""})
+    first = [("_b.txt", "columns"), ("bay 1/a.txt", "ok"), ("empty.txt", "empty")]
+    assert verdicts() == first
+    write_files(tmp_path / "capture_files", {".bay/c.txt": as_text(sines(8)), "_a=1/d.txt": "junk"})
+    assert verdicts() == [(".bay/c.txt", "ok"), ("_a=1/d.txt", "columns"), *first]
 
 
 def test_a_stream_with_an_interval_keeps_taking_files(spark, tmp_path):
     write_files(tmp_path / "gas_files", {"a.csv": "hydrogen\n1"})
     store = Store(spark, str(tmp_path / "out"))
-    query = gas.start_gas_ingest(stream_table(spark, str(tmp_path), "gas_files"), store, interval="100 milliseconds")
+    query = gas.start_gas_ingest(stream_table(str(tmp_path), "gas_files", store), store, interval="100 milliseconds")
     try:
         query.processAllAvailable()
         write_files(tmp_path, {"b.csv": "label,H2\nPD,2"})
