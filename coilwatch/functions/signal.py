@@ -3,34 +3,33 @@
 The features made from their output are Spark aggregates.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
+# What `fourier` can make of a signal and its Fourier transform.
+FOURIER_PARTS = {
+    # Unscaled magnitudes from bin 0 up to, but without, the bin at half the sampling rate.
+    "magnitude": lambda x, spectrum: np.abs(spectrum[: len(x) // 2]),
+    # For each of those bins, the share of all power at or below it; 1 for a dead signal.
+    "power_share": lambda x, spectrum: _cumulative_shares(np.abs(spectrum[: len(x) // 2]) ** 2),
+    # The magnitude of the analytic signal, whose imaginary part is the signal delayed by a quarter cycle.
+    "envelope": lambda x, spectrum: np.hypot(x, np.fft.irfft(-1j * spectrum, len(x))),
+}
 
-def magnitudes(signal: str) -> Column:
-    """Unscaled Fourier magnitudes from bin 0 up to, but without, the bin at half the sampling rate."""
-    return _per_signal("magnitudes", _magnitudes, signal)
 
+def fourier(signal: str, parts: Sequence[str]) -> Column:
+    """A struct of some of the FOURIER_PARTS, all from one transform."""
 
-def cumulative_power_share(signal: str) -> Column:
-    """For each bin of `magnitudes`, the share of all power at or below it; 1 for a dead signal."""
+    def derived(x: np.ndarray) -> list[np.ndarray]:
+        spectrum = np.fft.rfft(x)
+        return [FOURIER_PARTS[name](x, spectrum) for name in parts]
 
-    def shares(x: np.ndarray) -> np.ndarray:
-        running = np.cumsum(_magnitudes(x) ** 2)
-        return running / running[-1] if running[-1] > 0 else np.ones_like(running)
-
-    return _per_signal("cumulative_power_share", shares, signal)
-
-
-def envelope(signal: str) -> Column:
-    """The magnitude of the analytic signal, whose imaginary part is the signal delayed by a quarter cycle."""
-    return _per_signal("envelope", lambda x: np.hypot(x, np.fft.irfft(-1j * np.fft.rfft(x), len(x))), signal)
+    return _per_signal("fourier", derived, signal, parts)
 
 
 def trailing_std(signal: str, length: int) -> Column:
@@ -48,20 +47,27 @@ def trailing_std(signal: str, length: int) -> Column:
         size = np.minimum(np.arange(2, len(x) + 1), length)
         return np.sqrt(np.maximum(squares - total * total / size, 0) / (size - 1))
 
-    return _per_signal("trailing_std", deviations, signal)
+    return _per_signal("trailing_std", lambda x: [deviations(x)], signal, ["std"])["std"]
 
 
-def _magnitudes(x: np.ndarray) -> np.ndarray:
-    return np.abs(np.fft.rfft(x)[: len(x) // 2])
+def _cumulative_shares(values: np.ndarray) -> np.ndarray:
+    running = np.cumsum(values)
+    return running / running[-1] if running[-1] > 0 else np.ones_like(running)
 
 
-def _per_signal(name: str, transform: Callable[[np.ndarray], np.ndarray], signal: str) -> Column:
+def _per_signal(
+    name: str, transform: Callable[[np.ndarray], list[np.ndarray]], signal: str, fields: Sequence[str]
+) -> Column:
     """Signals are transformed one by one. In a batched FFT a signal's last digits depend on its neighbours."""
 
     def apply(signals: pa.Array) -> pa.Array:
         ends = np.cumsum(signals.value_lengths().to_numpy())
         results = [transform(x) for x in np.split(signals.flatten().to_numpy(), ends[:-1])]
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, results)], dtype=np.int32), np.concatenate(results))
+        lists = [
+            pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)], dtype=np.int32), np.concatenate(arrays))
+            for arrays in zip(*results)
+        ]
+        return pa.StructArray.from_arrays(lists, fields)
 
     apply.__name__ = name
-    return F.arrow_udf(apply, ArrayType(DoubleType()))(signal)
+    return F.arrow_udf(apply, ", ".join(f"{field} ARRAY<DOUBLE>" for field in fields))(signal)
