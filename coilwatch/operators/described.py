@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coilwatch.errors import InputError
-from coilwatch.functions.literals import identifier
+from coilwatch.functions.literals import identifier, named
 from coilwatch.functions.numeric import finite
 from coilwatch.operators.custom import MAX_MISSING_SHARE
-from coilwatch.operators.frames import aggregate, derive, finite_columns, numeric_columns, records
+from coilwatch.operators.frames import aggregate, derive, finite_columns, records
 
 _STATISTICS = {"mean": "avg", "std": "stddev_samp", "min": "min", "max": "max"}
 
@@ -23,6 +23,7 @@ class Descriptor:
     """What a dataset must hold and what to make of it.
 
     `statistical` maps a feature's name to its source column, and `custom` to any aggregate, a pandas UDF included.
+    `key_columns` are passed on beside the features, so that a row can be traced.
     """
 
     feature_columns: Sequence[str]
@@ -31,17 +32,38 @@ class Descriptor:
     statistical: Mapping[str, str] = field(default_factory=dict)
     temporal: Sequence[str] = ()
     custom: Mapping[str, Column] = field(default_factory=dict)
+    key_columns: Sequence[str] = ()
 
-    def validate(self, frame: DataFrame) -> DataFrame:
-        """Return the frame, or raise if it lacks a feature column or any of its columns is mostly missing."""
-        if absent := [name for name in self.feature_columns if name not in frame.columns]:
-            raise InputError(f"These feature columns are absent: {absent}")
+    def faults(self, frame: DataFrame) -> dict[str, list[str]]:
+        """The declared feature columns that are `absent`, and those of all columns that are `mostly_missing`."""
         gaps = {name: f"avg(int({identifier(name)} IS NULL))" for name in frame.columns}
-        [shares] = records(aggregate(finite_columns(frame, numeric_columns(frame)), [], **gaps))
-        if sparse := [name for name, share in shares.items() if (share or 0) > MAX_MISSING_SHARE]:
-            raise InputError(f"These columns are mostly missing: {sparse}")
+        [shares] = records(aggregate(_missing_as_null(frame), [], **gaps)) if gaps else [{}]
+        return {
+            "absent": [name for name in self.feature_columns if name not in frame.columns],
+            "mostly_missing": [name for name, share in shares.items() if (share or 0) > MAX_MISSING_SHARE],
+        }
+
+    def validate(self, frame: DataFrame) -> DataFrame:
+        """Return the frame, or raise if it has `faults`."""
+        found = {fault.replace("_", " "): names for fault, names in self.faults(frame).items() if names}
+        if found:
+            raise InputError("; ".join(f"These columns are {fault}: {names}" for fault, names in found.items()))
         return frame
 
+    def features_and_targets(self, frame: DataFrame) -> DataFrame:
+        """For each row: its key columns, the whole dataset's summary features, its time parts and its targets."""
+        frame = _missing_as_null(frame)
+        constants = []
+        if self.statistical or self.custom:
+            summary = self.summary_features(frame)
+            values = summary.first()
+            constants = [F.lit(values[one.name]).cast(one.dataType).alias(one.name) for one in summary.schema]
+        keys, targets = (
+            [identifier(name) for name in names if name in frame.columns]
+            for names in (self.key_columns, self.target_columns)
+        )
+        return frame.select(*keys, *constants, *map(F.expr, named(self._time_parts(frame))), *targets)
+
     def summary_features(self, frame: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """The statistical and custom features of the whole dataset, or of each group of `keys`. Words are skipped."""
         statistics = {
@@ -54,13 +76,20 @@ class Descriptor:
 
     def with_time_parts(self, frame: DataFrame) -> DataFrame:
         """Add each temporal feature's hour and weekday, if the frame has the timestamp column."""
-        if self.timestamp_column not in frame.columns:
-            return frame
-        time = f"try_cast({identifier(self.timestamp_column)} AS TIMESTAMP_NTZ)"
-        parts = {"hour": f"hour({time})", "day_of_week": f"weekday({time})"}
-        return derive(frame, **{f"{name}_{part}": sql for name in self.temporal for part, sql in parts.items()})
+        return derive(frame, **self._time_parts(frame))
 
     def targets(self, frame: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """The key columns and those declared targets that the frame has."""
         present = (name for name in self.target_columns if name in frame.columns)
         return frame.selectExpr(*map(identifier, (*keys, *present)))
+
+    def _time_parts(self, frame: DataFrame) -> dict[str, str]:
+        if self.timestamp_column not in frame.columns:
+            return {}
+        time = f"try_cast({identifier(self.timestamp_column)} AS TIMESTAMP_NTZ)"
+        parts = {"hour": f"hour({time})", "day_of_week": f"weekday({time})"}
+        return {f"{name}_{part}": sql for name in self.temporal for part, sql in parts.items()}
+
+
+def _missing_as_null(frame: DataFrame) -> DataFrame:
+    return finite_columns(frame, [name for name, kind in frame.dtypes if kind in ("float", "double")])

@@ -1,18 +1,33 @@
 """Jobs over users' own datasets and their descriptors."""
 
+import logging
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from coilwatch.functions.literals import string
 from coilwatch.operators import custom
+from coilwatch.operators.described import Descriptor
 from coilwatch.operators.frames import derive, stack
 from coilwatch.operators.plugins import DatasetProcessor, DriftProcessor, Processed
+from coilwatch.operators.telemetry import USEFUL_LOADS
 from coilwatch.session import concurrently
-from coilwatch.sources.custom import cell_rows, parse_tables
+from coilwatch.sources.custom import cell_rows, parse_tables, read_dataset
 from coilwatch.sources.tables import read_files, read_table
 from coilwatch.storage.scratch import materialize
 from coilwatch.storage.store import Store
 
+log = logging.getLogger(__name__)
+
+READINGS_DESCRIPTOR = Descriptor(
+    feature_columns=USEFUL_LOADS,
+    target_columns=["ot"],
+    timestamp_column="read_at",
+    statistical={name: name for name in USEFUL_LOADS},
+    temporal=["taken"],
+    key_columns=["reading_id"],
+)
+
 
 def mean_abs_step(table: pd.DataFrame, feature_columns: list[str]) -> float | None:
     """A rule for `custom_function_feature`: how far consecutive numbers of the first declared column lie apart."""
@@ -80,6 +95,28 @@ def custom_processor_plugin(
     return stack([statuses, derive(done.features, kind="'feature'"), derive(done.targets, kind="'target'")])
 
 
+def process_dataset(spark: SparkSession, path: str, descriptor: Descriptor, output: str | None = None) -> DataFrame:
+    """Validate one CSV, JSON or Parquet dataset of any size, and return its declared features and targets by row.
+
+    Stores the `validation` with the columns at fault. A rejected dataset gives no rows.
+    """
+    dataset = read_dataset(spark, path)
+    faults = descriptor.faults(dataset)
+    accepted = not any(faults.values())
+    Store(spark, output).write_document("validation", {"accepted": accepted, **faults})
+    if not accepted:
+        log.warning("%s is rejected: %s", path, faults)
+        dataset = derive(dataset.limit(0), **dict.fromkeys(faults["absent"], "double(NULL)"))
+    return descriptor.features_and_targets(dataset)
+
+
+def large_custom_dataset_process(
+    spark: SparkSession, data_dir: str, output: str | None = None, descriptor: Descriptor = READINGS_DESCRIPTOR
+) -> DataFrame:
+    """Take all readings as one dataset of a user's own, through validation, declared features and targets."""
+    return process_dataset(spark, f"{data_dir}/telemetry_readings.parquet", descriptor, output)
+
+
 def _process(spark: SparkSession, data_dir: str, processor: DatasetProcessor) -> Processed:
     return processor.process(read_files(spark, data_dir, "custom_files"), read_table(spark, data_dir, "custom_specs"))
 

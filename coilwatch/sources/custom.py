@@ -6,27 +6,35 @@ a struct of `number` and `text`, of which at most one is set; a missing cell has
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coilwatch.errors import InputError
+from coilwatch.errors import InputError, MissingInputError
 from coilwatch.functions import text
 from coilwatch.functions.literals import bind
 from coilwatch.functions.numeric import finite
 from coilwatch.operators.frames import derive, derive_once
+from coilwatch.storage import filesystem
 
 _MISSING_CELL = "CAST(NULL AS STRUCT<number: DOUBLE, text: STRING>)"
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """One CSV file, or JSON list of records, as an ordinary DataFrame with inferred types.
+    """A file or folder of one dataset as an ordinary DataFrame, with inferred types unless it is Parquet.
 
-    A CSV file is split across tasks, so this is the way in for a dataset that is too large to be one row.
+    This is the way in for a dataset that is too large to be one row. CSV, Parquet and JSON with a record per line are
+    split across tasks. A JSON list of records cannot be split, so a large one should come as a folder of such files.
     """
     # Times stay text, because inference would place them in the session's zone.
     reader = spark.read.options(inferSchema=True, timestampFormat="'never'")
-    if path.lower().endswith(".csv"):
+    suffix = path.rstrip("/").lower().rpartition(".")[2]
+    if suffix not in ("csv", "json", "jsonl", "parquet"):
+        raise InputError(f"{path} is neither .csv, .json, .jsonl nor .parquet")
+    if not filesystem.exists(spark, path):
+        raise MissingInputError(f"{path} does not exist")
+    if suffix == "parquet":
+        return spark.read.parquet(path)
+    if suffix == "csv":
         return reader.csv(path, header=True, escape='"')
-    if path.lower().endswith(".json"):
-        return reader.json(path, multiLine=True, mode="FAILFAST")
-    raise InputError(f"{path} is neither a .csv nor a .json file")
+    opening = spark.read.text(path).where("trim(value) != ''").selectExpr(_is_list("value")).first()
+    return reader.json(path, multiLine=bool(opening and opening[0]), mode="FAILFAST")
 
 
 def parse_tables(files: DataFrame) -> DataFrame:
@@ -35,9 +43,8 @@ def parse_tables(files: DataFrame) -> DataFrame:
     JSON is a list of flat records, or an object of columns that each map row numbers to values.
     """
     is_csv, is_json = "endswith(lower(file_path), '.csv')", "endswith(lower(file_path), '.json')"
-    is_list = r"content RLIKE '\\A\\uFEFF?\\s*+\\['"
     table = f"""CASE WHEN {is_csv} THEN {_csv_table()}
-        WHEN {is_json} AND {is_list} THEN {_record_table()}
+        WHEN {is_json} AND {_is_list("content")} THEN {_record_table()}
         WHEN {is_json} THEN {_column_table()} END"""
     return derive(
         derive_once(files, parsed=table),
@@ -62,6 +69,10 @@ def cell_rows(tables: DataFrame) -> DataFrame:
     )
 
 
+def _is_list(json: str) -> str:
+    return rf"{json} RLIKE '\\A\\uFEFF?\\s*+\\['"
+
+
 def _csv_table() -> str:
     typed = bind("amount", text.number("cell"), "struct(amount AS number, IF(amount IS NULL, cell, NULL) AS text)")
     cells = f"transform(transform(places, p -> IF(get(fields, p) != '', get(fields, p), NULL)), cell -> {typed})"

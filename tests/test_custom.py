@@ -3,6 +3,8 @@ import statistics
 from dataclasses import dataclass
 from itertools import pairwise
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,3 +209,28 @@ def test_one_large_dataset_with_its_descriptor(spark, tmp_path):
     timed = rows(descriptor.with_time_parts(valid))
     assert [(row["taken_hour"], row["taken_day_of_week"]) for row in timed] == [(2, 6), (5, 0)]
     assert rows(descriptor.targets(valid)) == [{"grade": "A"}, {"grade": "B"}]
+
+
+def test_all_readings_as_one_dataset(spark, data_dir, tables):
+    readings = tables["telemetry_readings"].to_pandas().replace([np.inf, -np.inf], np.nan).sort_values("reading_id")
+    summary = readings[["hufl", "mufl", "lufl"]].agg(["mean", "std", "min", "max"]).unstack()
+    expected = readings[["reading_id"]].assign(
+        **{"_".join(name): value for name, value in summary.items()},
+        taken_hour=readings.read_at.dt.hour,
+        taken_day_of_week=readings.read_at.dt.weekday,
+        ot=readings.ot,
+    )
+    result = custom.large_custom_dataset_process(spark, data_dir).toPandas().sort_values("reading_id")
+    assert list(result) == list(expected)
+    np.testing.assert_allclose(result.to_numpy(float), expected.to_numpy(float), rtol=1e-9)
+
+
+@pytest.mark.parametrize("content", ['[\n{"a": 1, "t": "x"},\n{"a": 3}]', '{"a": 1, "t": "x"}\n{"a": 3}\n'])
+def test_a_json_dataset_is_processed_or_rejected_with_its_faults(spark, tmp_path, content):
+    (tmp_path / "set.json").write_text(content)
+    path, output = str(tmp_path / "set.json"), str(tmp_path / "out")
+    result = custom.process_dataset(spark, path, Descriptor(["a"], ["t"], statistical={"m": "a"}))
+    assert [(row["m_mean"], row["t"]) for row in rows(result)] == [(2, "x"), (2, None)]
+    assert not rows(custom.process_dataset(spark, path, Descriptor(["b"], ["t"], statistical={"m": "b"}), output))
+    report = Store(spark, output).read_document("validation")
+    assert report == {"accepted": False, "absent": ["b"], "mostly_missing": []}
