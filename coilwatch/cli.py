@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from coilwatch import plans, streaming
 from coilwatch.errors import InputError
 from coilwatch.models.datasets import DatasetSettings
-from coilwatch.plans import captures, datasets, fault_models, gas, maintenance_models
+from coilwatch.operators.described import Descriptor
+from coilwatch.plans import captures, custom, datasets, fault_models, gas, maintenance_models
 from coilwatch.session import build_session
-from coilwatch.sources.tables import require_sources
+from coilwatch.sources.tables import read_files, require_sources
+from coilwatch.storage import filesystem
 from coilwatch.storage.store import Store
 
 
@@ -92,6 +94,29 @@ def _train_maintenance(spark: SparkSession, options: argparse.Namespace) -> None
     _print_document(spark, options, "summary")
 
 
+def _check_fault(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check whether a stored fault dataset is ready for training, and fail if it is not."""
+    report = fault_models.check_fault_dataset(spark, options.dataset_dir, options.output)
+    report.show()
+    if not report.first().ready:
+        raise InputError(f"{options.dataset_dir} is not ready for training")
+
+
+def _score_telemetry(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the raw telemetry exports of a data folder risk scores, from saved maintenance models."""
+    files = read_files(spark, options.data_dir, "telemetry_files")
+    maintenance_models.score_telemetry_exports(files, options.models_dir, options.output)
+    Store(spark, options.output).read_table("risk_distribution").show()
+
+
+def _process_dataset(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Validate one dataset against a JSON descriptor, and store its declared features and targets as `result`."""
+    descriptor = Descriptor(**json.loads(filesystem.read_text(spark, options.descriptor)))
+    result = custom.process_dataset(spark, options.path, descriptor, options.output)
+    Store(spark, options.output).write_table("result", result)
+    _print_document(spark, options, "validation")
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run any job by name. Its result is stored as the table `result` in the output folder."""
     job, settings = find_jobs()[options.job], dict(options.set)
@@ -145,6 +170,10 @@ def _parser() -> argparse.ArgumentParser:
     for name, action in (("train-fault", _train_fault), ("train-maintenance", _train_maintenance)):
         command(name, action, "dataset_dir").add_argument("--tune", action="store_true", help="search settings first")
 
+    command("check-fault", _check_fault, "dataset_dir")
+    command("score-telemetry", _score_telemetry, "data_dir", "models_dir")
+    command("process-dataset", _process_dataset, "path", "descriptor")
+
     run = command("run", _run)
     run.add_argument("job", choices=find_jobs(), metavar="job")
     run.add_argument("data_dir")

@@ -13,6 +13,7 @@ from tests.odd_rows import ODD_ROWS
 
 def pytest_addoption(parser):
     parser.addoption("--scale", help="take all tables from this folder of TEST_DATA_DIR")
+    parser.addoption("--full-size", action="store_true", help="also train the default models on sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,10 @@
 """Every job that SQL can state, against that statement."""
 
+import duckdb
+import pyarrow as pa
 import pytest
 
+from coilwatch.operators.ordered import MIN_BLOCK_ROWS
 from coilwatch.plans import (
     anomalies,
     anomalies_sql,
@@ -66,3 +69,14 @@ def test_job_agrees_with_its_statement(spark, data_dir, sql, job, statement, key
     expected, result = sql(statement), job(spark, data_dir)
     assert result.columns == list(expected[0])
     assert_same(result, expected, key)
+
+
+def test_rolling_features_of_a_series_that_is_cut_into_blocks(spark, supplied, tmp_path):
+    path = f"{tmp_path}/telemetry_readings.parquet"
+    with duckdb.connect() as connection:
+        readings = connection.read_parquet(f"{supplied}/sf0.01/telemetry_readings.parquet")
+        readings.select("* REPLACE ('TXm1' AS dataset_name)").write_parquet(path)
+        connection.read_parquet(path).create_view("telemetry_readings")
+        expected = pa.table(connection.sql(telemetry_sql.ROLLING_OIL_TEMPERATURE)).to_pylist()
+    assert len(expected) > 1.5 * MIN_BLOCK_ROWS
+    assert_same(telemetry.rolling_oil_temperature(spark, str(tmp_path)), expected, "reading_id")

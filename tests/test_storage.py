@@ -1,4 +1,5 @@
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -73,3 +74,16 @@ def test_feature_store_follows_new_changed_and_broken_files(spark, tmp_path):
         table = waveforms.refresh_feature_store(later, classes, store)
     assert table.latest_version() == 3
     assert runs(table.read().where("usable")) == {"a": (1, short_rms), "b": (3, long_rms)}
+
+
+def test_a_workspace_frees_its_tables_and_restores_the_session(spark):
+    def stored(table) -> bool:
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
+    with pytest.raises(ZeroDivisionError), scratch.Workspace(spark) as work:
+        first, second = (work.table(spark.range(3), "numbers") for _ in range(2))
+        kept = scratch.materialize(first, "numbers")
+        work.release(first, kept)
+        assert not stored(first) and stored(second)
+        raise ZeroDivisionError
+    assert stored(kept) and not stored(second) and spark.conf.get(scratch.SHUFFLE_CLEANUP_SETTING) == "false"
