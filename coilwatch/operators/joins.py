@@ -47,7 +47,12 @@ def attach_stored(
 
 def only_listed(rows: DataFrame, listed: DataFrame, limit: int = MAX_BROADCAST_GROUPS) -> DataFrame:
     """The rows whose key is in a stored table of keys. Up to `limit` keys are broadcast, so wide rows stay put."""
-    return rows.join(F.broadcast(listed) if listed.count() <= limit else listed, listed.columns, "left_semi")
+    return rows.join(_broadcast_if_few(listed, limit), listed.columns, "left_semi")
+
+
+def without_listed(rows: DataFrame, listed: DataFrame, limit: int = MAX_BROADCAST_GROUPS) -> DataFrame:
+    """The rows that `only_listed` leaves out."""
+    return rows.join(_broadcast_if_few(listed, limit), listed.columns, "left_anti")
 
 
 def visit(
@@ -73,6 +78,10 @@ def visit(
     return everyone.repartition(tasks, *block).sortWithinPartitions(*block, "_is_guest").mapInArrow(serve, schema)
 
 
+def _broadcast_if_few(keys: DataFrame, limit: int) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= limit else keys
+
+
 def _runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Sorted batches cut wherever a key changes, each piece with its key values."""
     for batch in batches:
