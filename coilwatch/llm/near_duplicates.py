@@ -22,6 +22,7 @@ from coilwatch.llm.components import smallest_reachable
 from coilwatch.llm.corpus import look_up, one_per_id, restore, set_aside
 from coilwatch.llm.minhash import SKETCH, Resemblance, link_tile, sketch
 from coilwatch.operators.frames import aggregate, derive
+from coilwatch.operators.joins import only_listed
 from coilwatch.storage.scratch import Workspace, materialize
 
 BLOCK_SHINGLES = 400_000
@@ -64,7 +65,7 @@ def _groups(documents: DataFrame, rule: Resemblance, block_shingles: int) -> Dat
         originals = work.table(originals, "originals")
 
         prefixes = work.table(_prefixes(originals, rule.min_collisions, work), "prefixes")
-        sets = map_chunks(texts.join(prefixes.select("doc_id"), "doc_id"), partial(sketch, rule), SKETCH)
+        sets = map_chunks(only_listed(texts, prefixes.select("doc_id")), partial(sketch, rule), SKETCH)
         members = work.table(sets.drop("digest").join(prefixes, "doc_id"), "members")
         links = _Search(members, rule, block_shingles, work).links()
 

@@ -79,10 +79,10 @@ def _repeated_passages(documents: DataFrame, lengths: list[int]) -> DataFrame:
         seeds = work.table(seeds.where("size(postings) > 0"), "seeds")
 
         # A later copy of a whole text loses all its words and is never the first to hold a window.
-        originals = aggregate(seeds, ["digest"], doc_id="min(doc_id)", copies="count(1)", postings="any_value(postings)")
+        originals = aggregate(seeds, ["digest"], doc_id="min(doc_id)", rows="count(1)", postings="any_value(postings)")
         whole = f"element_at(postings, -1).first + element_at(postings, -1).size + {window - 1}"
         copies = seeds.selectExpr("digest", "doc_id", f"array(named_struct('start', 0, 'end', {whole})) AS removed")
-        copied = originals.where("copies > 1").selectExpr("digest", "doc_id AS original")
+        copied = originals.where("rows > 1").selectExpr("digest", "doc_id AS original")
         passages = look_up(copies, copied, ["digest"], work).where("doc_id > original").select("doc_id", "removed")
         passages = work.table(passages, "copies")
         postings = work.table(originals.selectExpr("doc_id", "inline(postings)"), "postings")
