@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +14,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[str, str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that every executor can reach. It lasts until the application ends."""
+    """An unused path that every executor can reach. It lasts until the application, or a `tidy` step, ends."""
     shared = shared_folder(spark)
     if shared not in _run_folders:
         _run_folders[shared] = TemporaryFolder(spark, shared, "coilwatch").path
-    return f"{_run_folders[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_step_folder.get() or _run_folders[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +40,23 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return _written(frame, scratch_path(frame.sparkSession, purpose))
 
 
+def tidy(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a step from frame to frame that materializes much on its way: keep its result, and remove the rest."""
+
+    @wraps(step)
+    def run(frame: DataFrame, *arguments, **settings) -> DataFrame:
+        spark = frame.sparkSession
+        kept, folder = scratch_path(spark, step.__name__), TemporaryFolder(spark, shared_folder(spark), "coilwatch")
+        before = _step_folder.set(folder.path)
+        try:
+            return _written(step(frame, *arguments, **settings), kept)
+        finally:
+            _step_folder.reset(before)
+            folder.remove()
+
+    return run
+
+
 class WorkingTable:
     """A scratch table for loops and streams. Writing a new version cuts its lineage and frees the one before."""
 
