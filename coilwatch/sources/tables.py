@@ -7,6 +7,7 @@ the files themselves, in the folder tree `<data_dir>/<name>/`.
 from pyspark.sql import DataFrame, SparkSession
 
 from coilwatch.errors import MissingInputError
+from coilwatch.functions.literals import identifier
 from coilwatch.sources.folders import read_folder, stream_folder
 from coilwatch.storage import filesystem
 from coilwatch.storage.store import Store
@@ -65,7 +66,7 @@ def spread(files: DataFrame) -> DataFrame:
     cores, partitions = files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()
     if partitions >= 2 * cores or (partitions >= cores and len(files.inputFiles()) > 1):
         return files
-    return files.repartition(cores, files.columns[0])
+    return files.repartition(cores, identifier(files.columns[0]))
 
 
 def stream_table(data_dir: str, name: str, store: Store, files_per_batch: int | None = None) -> DataFrame:
