@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coilwatch.functions.literals import double, named, strings, struct
 from coilwatch.operators import waveform
-from coilwatch.operators.frames import by_name, derive, vector
+from coilwatch.operators.frames import by_name, derive, stack, vector
 from coilwatch.operators.waveform import PHASES, FeatureSettings
 from coilwatch.session import concurrently
 from coilwatch.sources import requests
@@ -19,6 +19,7 @@ _LEVELS = [f"{phase}_{name}" for name in ("rms", "freq_thd") for phase in PHASES
 _TRANSIENTS = [f"{phase}_max_rate_change" for phase in PHASES]
 _IMBALANCES = ["ab_fault_indicator", "ac_fault_indicator", "bc_fault_indicator"]
 _SEQUENCES = ["positive_seq_rms", "negative_seq_rms", "zero_seq_rms", "negative_seq_ratio", "zero_seq_ratio"]
+_REPORTED = [*_LEVELS, *_TRANSIENTS, "ground_fault_indicator", *_IMBALANCES, *_SEQUENCES]
 
 
 def request_feature_extraction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,7 +49,9 @@ def request_diagnostic_report(spark: SparkSession, data_dir: str, output: str |
         fundamental_frequency=f"IF(reason IS NULL, {double(FeatureSettings.fundamental_frequency)}, NULL)",
         **quality,
     )
-    answers = _with_features(summaries, requests.accepted(parsed))
+    full = waveform.capture_features(requests.accepted(parsed).where("return_features"), _KEY)
+    brief = waveform.capture_features(requests.accepted(parsed).where("NOT return_features"), _KEY, _REPORTED)
+    answers = _with_features(summaries, stack([full, brief]))
 
     def section(*names: str) -> dict[str, str]:
         return {name: name for name in names}
@@ -67,10 +70,7 @@ def request_diagnostic_report(spark: SparkSession, data_dir: str, output: str |
         lambda: store.write_json_lines("reports", reports),
         lambda: store.write_table("rejected", requests.rejected(answers)),
     )
-    return answers.selectExpr(
-        *("request_id", "status", *quality, "fundamental_frequency"),
-        *(*_LEVELS, *_TRANSIENTS, "ground_fault_indicator", *_IMBALANCES, *_SEQUENCES),
-    )
+    return answers.selectExpr("request_id", "status", *quality, "fundamental_frequency", *_REPORTED)
 
 
 def upload_capture_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -84,17 +84,16 @@ def upload_capture_summary(spark: SparkSession, data_dir: str, output: str | Non
         f"{channel}_{end}": f"array_{end}(`{channel}`)" for channel in ("time", *PHASES) for end in ("min", "max")
     }
     summaries = derive(uploads, **{name: f"IF({completed}, {sql}, NULL)" for name, sql in summary.items()})
-    answers = _with_features(summaries, uploads.where(completed))
+    names = [name for name in waveform.feature_names() if name not in summary]
+    answers = _with_features(summaries, waveform.capture_features(uploads.where(completed), _KEY, names))
     result = {"data_summary": struct({name: name for name in summary}), "extracted_features": _feature_map()}
     results = answers.where(completed).selectExpr("request_id", "received_at", "file_name", "status", *named(result))
     Store(spark, output).write_json_lines("results", results)
     return answers.selectExpr("request_id", "file_name", "status", *summary)
 
 
-def _with_features(summaries: DataFrame, captures: DataFrame) -> DataFrame:
+def _with_features(summaries: DataFrame, features: DataFrame) -> DataFrame:
     """Every request's summary beside its capture's features, which are null for a rejected request."""
-    names = [name for name in waveform.feature_names() if name not in summaries.columns]
-    features = waveform.capture_features(captures, _KEY, names)
     return materialize(summaries.drop("time", *PHASES).join(features, _KEY, "left"), "answers")
 
 
