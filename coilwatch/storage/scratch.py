@@ -3,8 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Callable
-from contextvars import ContextVar
 from functools import wraps
+from threading import get_ident
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[str, str] = {}
-_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+# By thread, the folders of the `tidy` steps that are under way.
+_step_folders: dict[int, list[str]] = {}
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -22,7 +23,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     shared = shared_folder(spark)
     if shared not in _run_folders:
         _run_folders[shared] = TemporaryFolder(spark, shared, "coilwatch").path
-    return f"{_step_folder.get() or _run_folders[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    folders = _step_folders.get(get_ident()) or [_run_folders[shared]]
+    return f"{folders[-1]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,11 +49,11 @@ def tidy(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def run(frame: DataFrame, *arguments, **settings) -> DataFrame:
         spark = frame.sparkSession
         kept, folder = scratch_path(spark, step.__name__), TemporaryFolder(spark, shared_folder(spark), "coilwatch")
-        before = _step_folder.set(folder.path)
+        _step_folders.setdefault(get_ident(), []).append(folder.path)
         try:
             return _written(step(frame, *arguments, **settings), kept)
         finally:
-            _step_folder.reset(before)
+            _step_folders[get_ident()].pop()
             folder.remove()
 
     return run
