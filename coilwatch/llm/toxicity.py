@@ -1,8 +1,9 @@
 """Grading how toxic documents are, by ordinal regression on the terms in them.
 
-Terms are lower-cased runs of letters and digits. Spark counts in how many examples of each side every term occurs, and
-keeps those that clearly go with toxicity. The model is fitted to a bounded sample's few entries for these terms, and
-then scores any number of documents in one pass without a shuffle.
+Terms are lower-cased runs of letters and digits, and their stems, so that an unseen form of a known insult counts.
+Spark counts in how many examples of each side every term occurs, and keeps those that clearly go with toxicity. The
+model is fitted to a bounded sample's few entries for these terms, and then scores any number of documents in one pass
+without a shuffle.
 """
 
 from collections.abc import Sequence
@@ -23,8 +24,9 @@ from coilwatch.operators.frames import aggregate, derive
 from coilwatch.storage.scratch import Workspace
 from coilwatch.storage.store import Store
 
-# A term's feature is the square root of its count per this many terms, in a text that is taken as that much longer.
-SCALE_TERMS = 500
+STEM_LETTERS = 4
+# A term's feature is the square root of its count per this many words, in a text that is taken as that much longer.
+SCALE_WORDS = 500
 # A term is abusive if at least this share of the examples with it are toxic.
 ABUSIVE_SHARE = 0.9
 
@@ -33,13 +35,14 @@ ABUSIVE_SHARE = 0.9
 class Training:
     """The model is fitted on at most `max_examples` labelled documents, drawn by a hash of their doc_id.
 
-    It has at most `max_terms` terms, each with a log-likelihood ratio (G statistic) of `min_evidence` or more. Where
-    labels only say toxic or not, `grade_by_hits` makes grades of them: a toxic example rises by one grade for each of
-    these numbers that its count of abusive terms reaches.
+    It has at most `max_terms` terms, each of which raises the odds of toxicity `min_odds_ratio` times or more, with a
+    log-likelihood ratio (G statistic) of at least `min_evidence`. Where labels only say toxic or not, `grade_by_hits`
+    makes grades of them: a toxic example rises by one for each of these numbers that its abusive words reach.
     """
 
     max_examples: int = 50_000
     max_terms: int = 4096
+    min_odds_ratio: float = 2.0
     min_evidence: float = 6.0
     l1: float = 0.2
     l2: float = 0.1
@@ -66,7 +69,7 @@ class SeverityModel:
         weights, grades, cuts = map(np.array, (self.weights, self.grades, self.cuts))
 
         def grade(batch: pa.RecordBatch) -> dict:
-            above = chances_above(_features(batch["text"], terms)[0].times(weights), cuts)
+            above = chances_above(_features(*_columns(batch["text"], terms), len(terms)).times(weights), cuts)
             chances = np.abs(np.diff(above, axis=1, prepend=1.0, append=0.0))
             severity = grades[(above > 0.5).sum(axis=1)].astype(np.int32)
             return {
@@ -133,15 +136,17 @@ def _telling_terms(examples: DataFrame, training: Training) -> DataFrame:
     terms = aggregate(tallies, ["term"], examples="sum(examples)", toxic_share="sum(toxic) / sum(examples)")
     evidence = f"""2 * examples * (toxic_share * ln(try_divide(toxic_share, {double(usual)}))
         + coalesce((1 - toxic_share) * ln(try_divide(1 - toxic_share, {double(1 - usual)})), 0))"""
-    telling = derive(terms.where(f"toxic_share > {double(usual)}"), evidence=evidence)
+    least_share = training.min_odds_ratio * usual / (training.min_odds_ratio * usual + 1 - usual)
+    telling = derive(terms.where(f"toxic_share >= {double(least_share)}"), evidence=evidence)
     telling = telling.where(f"evidence > 0 AND evidence >= {double(training.min_evidence)}")
     return telling.orderBy(F.desc("evidence"), "term").limit(training.max_terms)
 
 
 def _vectors(examples: DataFrame, terms: pd.Index, abusive: np.ndarray, grade_by_hits: Sequence[int]) -> DataFrame:
     def vectorise(batch: pa.RecordBatch) -> dict:
-        features, counts = _features(batch["text"], terms)
-        hits = np.bincount(features.rows, counts * abusive[features.columns], features.size)
+        columns, owners, sizes = _columns(batch["text"], terms)
+        features = _features(columns, owners, sizes, len(terms))
+        hits = np.bincount(owners, np.append(abusive, False)[columns].any(axis=0), features.size)
         grades = batch["grade"].to_numpy()
         grades = grades + (grades > 0) * np.searchsorted(sorted(grade_by_hits), hits, side="right")
         entries = pa.record_batch({"term": features.columns.astype(np.int32), "value": features.values})
@@ -153,23 +158,31 @@ def _vectors(examples: DataFrame, terms: pd.Index, abusive: np.ndarray, grade_by
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct terms' hashes; for each occurrence, which term it is and in which text; the texts' sizes."""
+    """The distinct terms' hashes; which of them each word and its stem are, in two rows; its text; the texts' sizes."""
     words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
+    stems = pc.utf8_slice_codeunits(words.distinct.cast(pa.string()), 0, STEM_LETTERS).dictionary_encode()
+    # Inverted, so that a stem differs from the short word that spells the same.
+    hashes = np.concatenate([hash_each(words.distinct), ~hash_each(stems.dictionary.cast(pa.binary()))])
+    codes = np.stack([words.codes, len(words.distinct) + stems.indices.to_numpy()[words.codes]])
     sizes = np.diff(words.offsets)
-    return hash_each(words.distinct).view(np.int64), words.codes, np.repeat(np.arange(len(sizes)), sizes), sizes
+    return hashes.view(np.int64), codes, np.repeat(np.arange(len(sizes)), sizes), sizes
+
+
+def _columns(texts: pa.Array, terms: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`_terms` with each word's and stem's place among the model's terms, or -1."""
+    hashes, codes, owners, sizes = _terms(texts)
+    return terms.get_indexer(hashes)[codes], owners, sizes
 
 
 def _distinct_pairs(rows: np.ndarray, columns: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct (row, column) pairs in order, and how often each occurs."""
-    cells = np.sort(rows * width + columns)
+    cells = np.sort(rows * width + columns, axis=None)
     starts = run_starts(cells)
     return *np.divmod(cells[starts], max(width, 1)), np.diff(starts, append=len(cells))
 
 
-def _features(texts: pa.Array, terms: pd.Index) -> tuple[SparseRows, np.ndarray]:
-    """The texts' features for the given terms, and the count behind each entry."""
-    hashes, codes, owners, sizes = _terms(texts)
-    columns = terms.get_indexer(hashes)[codes]
-    rows, columns, counts = _distinct_pairs(owners[columns >= 0], columns[columns >= 0], len(terms))
-    values = np.sqrt(counts * SCALE_TERMS / (sizes[rows] + SCALE_TERMS)).astype(np.float32)
-    return SparseRows(len(sizes), rows, columns, values), counts
+def _features(columns: np.ndarray, owners: np.ndarray, sizes: np.ndarray, width: int) -> SparseRows:
+    kinds, places = np.nonzero(columns >= 0)
+    rows, columns, counts = _distinct_pairs(owners[places], columns[kinds, places], width)
+    values = np.sqrt(counts * SCALE_WORDS / (sizes[rows] + SCALE_WORDS)).astype(np.float32)
+    return SparseRows(len(sizes), rows, columns, values)

@@ -75,6 +75,7 @@ def test_four_grades_are_told_apart_also_after_reloading(spark, tmp_path):
     grades = {index: draw.choice([0, 0, 0, 1, 2, 5]) for index in range(600)}
     made_up = [(i, f"{prose(i, 30)} {insults[grade]} {prose(-i, 20)} {insults[grade]}") for i, grade in grades.items()]
     frame = documents(spark, [*made_up, made_up[0], (None, None), (700, ""), (701, prose(1, 30_000))])
+    inflected = documents(spark, [(0, f"{prose(0, 40)} villains, villainous villainy")])
     labels = [*list(grades.items())[:450], (3, None), (None, 1), (999, 2), (4, -1), (5, 0)]
     labels = small_table(spark, labels, "doc_id BIGINT, grade INT")
 
@@ -86,6 +87,7 @@ def test_four_grades_are_told_apart_also_after_reloading(spark, tmp_path):
     truth = held_out.doc_id.map(grades)
     assert (held_out.severity == truth).mean() > 0.95 and (held_out.expected_severity - truth).abs().mean() < 0.2
     assert len(scored) == 604 and not scored.toxic[~scored.doc_id.between(0, 599)].any()
+    assert model.score(inflected).first().toxic
 
 
 def test_toxic_documents_are_caught_without_their_labels(spark, supplied, tmp_path):
