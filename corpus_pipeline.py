@@ -7,11 +7,12 @@ operator in `coilwatch.llm` makes of them, and an empty table goes through all f
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coilwatch.functions.literals import string
 from coilwatch.llm.mixing import mix
 from coilwatch.llm.near_duplicates import drop_near_duplicates
 from coilwatch.llm.packing import cut_pieces, pack_pieces
 from coilwatch.llm.quality import keep_good_documents
-from coilwatch.llm.secret_scan import redact_secrets
+from coilwatch.llm.secret_scan import MASK, redact_secrets
 from coilwatch.llm.tokens import Vocabulary
 from coilwatch.operators.frames import derive
 from coilwatch.sources.tables import spread
@@ -29,10 +30,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all credentials but widely copied examples. `n_chars`, where there is one, is counted anew."""
-    masked = redact_secrets(spread(docs))
-    types = dict(docs.dtypes)
-    return derive(masked, n_chars=f"CAST(length(text) AS {types['n_chars']})") if "n_chars" in types else masked
+    """Mask all credentials but widely copied examples. A masked text's `n_chars`, if it has one, is counted anew."""
+    masked, size_type = redact_secrets(spread(docs)), dict(docs.dtypes).get("n_chars")
+    size = f"IF(contains(text, {string(MASK)}), CAST(length(text) AS {size_type}), n_chars)"
+    return derive(masked, n_chars=size) if size_type else masked
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

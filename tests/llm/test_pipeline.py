@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from coilwatch.llm import jobs
 from tests.compare import rows
-from tests.llm.made_up import words_of
+from tests.llm.made_up import documents, prose, words_of
 from tests.llm.test_deduplication import components_of
 from tests.llm.test_packing import filled_sequences
 from tests.llm.test_secret_scan import base_spans
@@ -46,6 +46,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, corpus,
     assert filled_sequences(packed, 4096) < 1.01 * sum(row["length"] for row in packed) / 4096 + 1
 
 
+def test_rows_with_null_and_repeated_ids_go_through_every_stage(spark, tmp_path):
+    made_up = [*2 * [(1, prose(1, 30))], (1, None), *2 * [(None, prose(2, 30))], (None, None), (3, prose(1, 30))]
+    documents(spark, made_up).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = rows(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path)))
+    stages = [Counter(pq.read_table(tmp_path / name)["doc_id"].to_pylist()) for name, _ in corpus_pipeline.STAGES]
+    assert stages[:3] == [{1: 2, None: 2, 3: 1}, {1: 1, None: 2}, {1: 1, None: 2}]
+    assert stages[2] < stages[3] == stages[4] and filled_sequences(packed, 4096) == 1
+
+
 def test_an_empty_corpus_goes_through_every_stage(spark, empty_dir):
     packed = corpus_pipeline.run(spark, empty_dir)
     assert packed.count() == 0 and {"doc_id", "sequence_id", "offset", "ids"} <= set(packed.columns)
