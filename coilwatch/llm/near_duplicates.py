@@ -22,7 +22,7 @@ from coilwatch.llm.components import smallest_reachable
 from coilwatch.llm.corpus import look_up, one_per_id, restore, set_aside
 from coilwatch.llm.minhash import SKETCH, Resemblance, link_tile, sketch
 from coilwatch.operators.frames import aggregate, derive
-from coilwatch.operators.joins import only_listed
+from coilwatch.operators.joins import only_listed, without_listed
 from coilwatch.storage.scratch import Workspace, materialize
 
 BLOCK_SHINGLES = 400_000
@@ -50,7 +50,7 @@ def drop_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()
     """The rows that `near_duplicate_groups` keeps, one of each group, with all their columns."""
     documents = one_per_id(documents)
     dropped = _groups(documents, rule, BLOCK_SHINGLES).where("NOT kept").select("doc_id")
-    return restore(set_aside(documents, doc_id="doc_id").join(dropped, "doc_id", "left_anti"))
+    return restore(without_listed(set_aside(documents, doc_id="doc_id"), dropped))
 
 
 def _groups(documents: DataFrame, rule: Resemblance, block_shingles: int) -> DataFrame:

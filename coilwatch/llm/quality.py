@@ -12,7 +12,7 @@ from coilwatch.functions.literals import array, bind, double, string
 from coilwatch.llm.corpus import WORD, look_up, restore, set_aside, words
 from coilwatch.llm.robust_covariance import chi_square_quantile, fit_groups, with_distance
 from coilwatch.operators.frames import aggregate, derive, derive_once
-from coilwatch.operators.joins import attach_stored
+from coilwatch.operators.joins import attach_stored, without_listed
 from coilwatch.storage.scratch import Workspace, materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -70,7 +70,7 @@ def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules
     """The rows that `judge_documents` keeps, with all their columns."""
     rejected = _verdicts(documents, rules).where("NOT kept").selectExpr("coalesce(doc_id, 0) AS id", "fingerprint")
     rows = set_aside(documents, id="coalesce(doc_id, 0)", fingerprint=_FINGERPRINT)
-    return restore(rows.join(rejected, ["id", "fingerprint"], "left_anti"))
+    return restore(without_listed(rows, rejected))
 
 
 def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
