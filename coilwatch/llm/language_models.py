@@ -55,11 +55,9 @@ def cross_entropy_difference(
     ngrams = partial(_ngrams, settings.order, vocabulary.size)
 
     with Workspace(documents.sparkSession) as work:
-        texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-        wanted = _encode(target.selectExpr("bigint(NULL) AS doc_id", "string(text) AS text"), vocabulary)
-        in_target = work.table(_count(wanted, ngrams, "target"), "counts")
-        encoded = work.table(_encode(texts, vocabulary), "ids")
-        sides = stack([in_target, _count(encoded, ngrams, "background")])
+        wanted = work.table(_encode(derive(target, doc_id="NULL"), vocabulary), "ids")
+        encoded = work.table(_encode(documents, vocabulary), "ids")
+        sides = stack(_count(ids, ngrams, name) for name, ids in zip(MODELS, (wanted, encoded)))
         counts = aggregate(sides, ["ngram"], **{name: f"coalesce(sum({name}), 0)" for name in MODELS})
         losses = work.table(_losses(work.table(counts, "counts"), vocabulary.size, settings), "losses")
 
@@ -70,7 +68,7 @@ def cross_entropy_difference(
         partly = map_chunks(encoded, partial(_score_common, ngrams, shared), schema, "ids", ID_CHUNK_BYTES)
         partly = work.table(derive(partly, key="monotonically_increasing_id()"), "scores")
         shared.destroy()
-        work.release(encoded)
+        work.release(wanted, encoded)
 
         rare = partly.selectExpr("key", "explode(rare) AS ngram").join(losses.where(f"NOT {is_common}"), "ngram")
         totals = aggregate(
@@ -83,10 +81,11 @@ def cross_entropy_difference(
         return materialize(derive(totals.drop("key"), score="target_loss - background_loss"), "scores")
 
 
-def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batch: pa.RecordBatch) -> dict:
         return {"doc_id": batch["doc_id"], "ids": ids_to_binary(*vocabulary.encode(batch["text"]))}
 
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     return map_chunks(texts, encode, "doc_id BIGINT, ids BINARY")
 
 
