@@ -1,5 +1,6 @@
 """Starting a Spark session and sharing it between independent actions."""
 
+import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -16,12 +17,22 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams drop no late row, so their state only grows. This keeps it on disk and checkpoints only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Over TCP every Python task waits some 40 ms longer, which adds up in iterative fits. This is not for clusters, where a
+# container's temporary folder can be too long for a socket's name.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with defaults that suit the jobs. No job's result depends on these defaults."""
-    builder = SparkSession.builder.appName("coilwatch").config(map=SESSION_DEFAULTS | (settings or {}))
+    defaults = SESSION_DEFAULTS | (LOCAL_DEFAULTS if master and master.partition("[")[0] == "local" else {})
+    builder = SparkSession.builder.appName("coilwatch").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
