@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from coilwatch.errors import MissingInputError
 from coilwatch.functions.literals import double, identifier, named, string
 from coilwatch.functions.numeric import seeded_uniform
 from coilwatch.operators.frames import aggregate
@@ -16,7 +18,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, in enough partitions for every core."""
-    return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    try:
+        return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingInputError(f"{name} is absent from {data_dir}") from error
 
 
 def matches(text: str, pattern: str, group: int = 0) -> str:
