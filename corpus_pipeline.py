@@ -7,6 +7,7 @@ operator in `coilwatch.llm` makes of them, and an empty table goes through all f
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coilwatch.errors import InputError
 from coilwatch.functions.literals import string
 from coilwatch.llm.mixing import mix
 from coilwatch.llm.near_duplicates import drop_near_duplicates
@@ -57,9 +58,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to `<sf_dir>/documents.parquet`. Each is stored under its name in `output`, and read back."""
-    store, docs = Store(spark, output), spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, first_stage: str | None = None) -> DataFrame:
+    """Apply the stages to `<sf_dir>/documents.parquet`. Each is stored under its name in `output`, and read back.
+
+    To take up a run that stopped, name the `first_stage` to do. It reads what the stage before it stored in `output`.
+    """
+    store, names = Store(spark, output), [name for name, _ in STAGES]
+    if first_stage not in (None, *names):
+        raise InputError(f"{first_stage} is none of the stages {', '.join(names)}")
+    done = names.index(first_stage) if first_stage else 0
+    docs = store.read_table(names[done - 1]) if done else spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES[done:]:
         docs = store.write_table(name, stage(spark, docs, sf_dir))
     return docs

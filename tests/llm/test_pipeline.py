@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from coilwatch.errors import InputError
 from coilwatch.llm import jobs
+from coilwatch.storage.store import Store
 from tests.compare import rows
 from tests.llm.made_up import documents, prose, words_of
 from tests.llm.test_deduplication import components_of
@@ -55,6 +57,16 @@ def test_rows_with_null_and_repeated_ids_go_through_every_stage(spark, tmp_path)
     assert stages[2] < stages[3] == stages[4] and filled_sequences(packed, 4096) == 1
 
 
+def test_a_run_is_taken_up_from_a_stored_stage(spark, tmp_path):
+    output = str(tmp_path / "out")
+    Store(spark, output).write_table("source_mix", documents(spark, [(1, prose(1, 30)), (2, prose(2, 30))]))
+    packed = rows(corpus_pipeline.run(spark, str(tmp_path), output, first_stage="packing"))
+    assert sorted(row["doc_id"] for row in packed) == [1, 2]
+    for stage, message in (("near_dedup", "quality_rules does not exist"), ("sorting", "none of the stages")):
+        with pytest.raises(InputError, match=message):
+            corpus_pipeline.run(spark, str(tmp_path), output, first_stage=stage)
+
+
 def test_an_empty_corpus_goes_through_every_stage(spark, empty_dir):
     packed = corpus_pipeline.run(spark, empty_dir)
     assert packed.count() == 0 and {"doc_id", "sequence_id", "offset", "ids"} <= set(packed.columns)
