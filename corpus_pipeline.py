@@ -31,9 +31,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all credentials but widely copied examples. A masked text's `n_chars`, if it has one, is counted anew."""
+    """Mask all credentials but widely copied examples. Any `n_chars` is counted anew if null or of a masked text."""
     masked, size_type = redact_secrets(spread(docs)), dict(docs.dtypes).get("n_chars")
-    size = f"IF(contains(text, {string(MASK)}), CAST(length(text) AS {size_type}), n_chars)"
+    size = f"IF(n_chars IS NULL OR contains(text, {string(MASK)}), CAST(length(text) AS {size_type}), n_chars)"
     return derive(masked, n_chars=size) if size_type else masked
 
 
