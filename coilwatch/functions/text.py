@@ -68,6 +68,16 @@ def json_value(text: str, schema: str) -> str:
     return bind("envelope", parsed, f"IF(envelope.bad IS NULL AND {is_alone}, envelope.value, NULL)")
 
 
+def is_json_list(text: str) -> str:
+    return rf"{text} RLIKE '\\A\\uFEFF?\\s*+\\['"
+
+
+def is_flat_json(json_object: str) -> str:
+    """Whether a map of variants holds neither a list nor an object."""
+    nested = "substring_index(schema_of_variant(v), '<', 1) IN ('ARRAY', 'OBJECT')"
+    return f"({json_object} IS NOT NULL AND NOT exists(map_values({json_object}), v -> {nested}))"
+
+
 def last_by_key(entries: str) -> str:
     """From an array of (key, value) structs, the last entry of each key, in key order."""
     ordered = f"sort_array(transform({entries}, (e, i) -> struct(e.key AS key, i AS place, e.value AS value)))"

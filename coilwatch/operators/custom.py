@@ -19,15 +19,17 @@ TableRule = Callable[[pd.DataFrame, list[str]], float | None]
 
 
 def validate(tables: DataFrame, specs: DataFrame) -> DataFrame:
-    """Add each file's descriptor, its `absent_columns` and `sparse_columns`, and a `status` that is 'ok' if it passes.
+    """Add each file's descriptor, the `missing_shares` of its columns, and what `with_status` makes of them."""
+    missing = "size(filter(`rows`, r -> r[i].number IS NULL AND r[i].text IS NULL))"
+    shares = f"transform(columns, (name, i) -> try_divide({missing}, size(`rows`)))"
+    return with_status(derive_once(tables.join(specs, "dataset", "left"), missing_shares=shares))
+
+
+def with_status(described: DataFrame) -> DataFrame:
+    """Add each file's `absent_columns` and `sparse_columns`, and a `status` that is 'ok' if it passes.
 
     A file fails if it lacks a declared feature column, or if any of its columns is mostly missing.
     """
-    missing = "size(filter(`rows`, r -> r[i].number IS NULL AND r[i].text IS NULL))"
-    described = derive_once(
-        tables.join(specs, "dataset", "left"),
-        missing_shares=f"transform(columns, (name, i) -> try_divide({missing}, size(`rows`)))",
-    )
     checked = derive(
         described,
         absent_columns="array_except(feature_columns, columns)",

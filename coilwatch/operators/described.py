@@ -34,6 +34,19 @@ class Descriptor:
     custom: Mapping[str, Column] = field(default_factory=dict)
     key_columns: Sequence[str] = ()
 
+    @classmethod
+    def from_spec(cls, spec: Mapping) -> "Descriptor":
+        """From a row of the table `custom_specs`. A feature without a name, or a statistic without a source, is none."""
+        features = [one for one in spec["feature_specs"] if one and one["feature"] is not None]
+        statistics = [one for one in features if one["kind"] == "statistical" and one["source_column"] is not None]
+        return cls(
+            spec["feature_columns"],
+            spec["target_columns"],
+            spec["timestamp_column"],
+            {one["feature"]: one["source_column"] for one in statistics},
+            [one["feature"] for one in features if one["kind"] == "temporal"],
+        )
+
     def faults(self, frame: DataFrame) -> dict[str, list[str]]:
         """The declared feature columns that are `absent`, and those of all columns that are `mostly_missing`."""
         gaps = {name: f"avg(int({identifier(name)} IS NULL))" for name in frame.columns}
@@ -83,12 +96,15 @@ class Descriptor:
         present = (name for name in self.target_columns if name in frame.columns)
         return frame.selectExpr(*map(identifier, (*keys, *present)))
 
+    def time_parts(self, time: str | None) -> dict[str, str]:
+        """The expressions of the temporal features, from that of the time; none without it."""
+        parts = {"hour": f"hour({time})", "day_of_week": f"weekday({time})"} if time else {}
+        return {f"{name}_{part}": sql for name in self.temporal for part, sql in parts.items()}
+
     def _time_parts(self, frame: DataFrame) -> dict[str, str]:
         if self.timestamp_column not in frame.columns:
             return {}
-        time = f"try_cast({identifier(self.timestamp_column)} AS TIMESTAMP_NTZ)"
-        parts = {"hour": f"hour({time})", "day_of_week": f"weekday({time})"}
-        return {f"{name}_{part}": sql for name in self.temporal for part, sql in parts.items()}
+        return self.time_parts(f"try_cast({identifier(self.timestamp_column)} AS TIMESTAMP_NTZ)")
 
 
 def _missing_as_null(frame: DataFrame) -> DataFrame:

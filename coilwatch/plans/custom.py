@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coilwatch.functions.literals import string
 from coilwatch.operators import custom
+from coilwatch.operators.assembly import assemble_datasets
 from coilwatch.operators.described import Descriptor
-from coilwatch.operators.frames import derive, stack
+from coilwatch.operators.frames import derive, records, stack
 from coilwatch.operators.plugins import DatasetProcessor, DriftProcessor, Processed
 from coilwatch.operators.telemetry import USEFUL_LOADS
 from coilwatch.session import concurrently
 from coilwatch.sources.custom import cell_rows, parse_tables, read_dataset
+from coilwatch.sources.exports import Exports
+from coilwatch.sources.pieces import PIECE_BYTES, read_pieces
 from coilwatch.sources.tables import read_files, read_table
 from coilwatch.storage.scratch import materialize
 from coilwatch.storage.store import Store
@@ -117,6 +120,28 @@ def large_custom_dataset_process(
     return process_dataset(spark, f"{data_dir}/telemetry_readings.parquet", descriptor, output)
 
 
+def assemble_folder(
+    spark: SparkSession, folder: str, descriptor: Descriptor, output: str | None = None, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Assemble one dataset, named after its folder, from exports of any size and name. See `assemble_datasets`."""
+    name = folder.rstrip("/").rpartition("/")[2]
+    exports = Exports.parse(derive(read_pieces(spark, folder, piece_bytes), dataset=string(name)))
+    return assemble_datasets(exports, {name: descriptor}, Store(spark, output))
+
+
+def custom_dataset_assembly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Assemble each user's dataset from its many CSV and JSON exports into one validated, scaled and stored table.
+
+    Columns match by name. Files that fail validation are stored as `left_out`, and each dataset gets a folder with its
+    `table`, its medians and `scales` and its declared `statistics`.
+    """
+    suffix = r"nullif(regexp_extract(lower(file_path), '\\.(csv|json)\\z', 1), '')"
+    exports = Exports.parse(derive(read_files(spark, data_dir, "custom_files"), format=suffix, piece="0L"))
+    specs = records(read_table(spark, data_dir, "custom_specs"))
+    descriptors = {spec["dataset"]: Descriptor.from_spec(spec) for spec in specs}
+    return assemble_datasets(exports, descriptors, Store(spark, output))
+
+
 def _process(spark: SparkSession, data_dir: str, processor: DatasetProcessor) -> Processed:
     return processor.process(read_files(spark, data_dir, "custom_files"), read_table(spark, data_dir, "custom_specs"))
 

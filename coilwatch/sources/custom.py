@@ -8,33 +8,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coilwatch.errors import InputError, MissingInputError
 from coilwatch.functions import text
-from coilwatch.functions.literals import bind
+from coilwatch.functions.literals import bind, named
 from coilwatch.functions.numeric import finite
 from coilwatch.operators.frames import derive, derive_once
+from coilwatch.session import concurrently
+from coilwatch.sources.exports import Exports, distinct_names, typed_columns
+from coilwatch.sources.pieces import FORMATS, PIECE_BYTES, read_pieces
 from coilwatch.storage import filesystem
 
+_NAMED_IN_ERRORS = 10
 _MISSING_CELL = "CAST(NULL AS STRUCT<number: DOUBLE, text: STRING>)"
 
 
-def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """A file or folder of one dataset as an ordinary DataFrame, with inferred types unless it is Parquet.
+def read_dataset(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """A file or folder of one dataset of any size as an ordinary DataFrame, with inferred types unless it is Parquet.
 
-    This is the way in for a dataset that is too large to be one row. CSV, Parquet and JSON with a record per line are
-    split across tasks. A JSON list of records cannot be split, so a large one should come as a folder of such files.
+    Every file is split across tasks, and columns match by name, so how the rows are divided into files changes nothing.
+    A folder may mix CSV and JSON of records, of columns and of lines. Times stay text. Empty files and the markers of
+    Spark's writers are passed over; any other file that cannot be read is an error, so no row is lost without a word.
     """
-    # Times stay text, because inference would place them in the session's zone.
-    reader = spark.read.options(inferSchema=True, timestampFormat="'never'")
     suffix = path.rstrip("/").lower().rpartition(".")[2]
-    if suffix not in ("csv", "json", "jsonl", "parquet"):
-        raise InputError(f"{path} is neither .csv, .json, .jsonl nor .parquet")
+    is_folder = filesystem.exists(spark, path) and filesystem.file_size(spark, path) is None
+    if suffix not in (*FORMATS, "parquet") and not is_folder:
+        raise InputError(f"{path} is neither .csv, .json, .jsonl, .parquet nor a folder")
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"{path} does not exist")
     if suffix == "parquet":
-        return spark.read.parquet(path)
-    if suffix == "csv":
-        return reader.csv(path, header=True, escape='"')
-    opening = spark.read.text(path).where("trim(value) != ''").selectExpr(_is_list("value")).first()
-    return reader.json(path, multiLine=bool(opening and opening[0]), mode="FAILFAST")
+        return _read_parquet(spark, path)
+
+    exports = Exports.parse(derive(read_pieces(spark, path, piece_bytes, skip_empty=True), dataset="''"))
+    unread = exports.files.where("problem IS NOT NULL").orderBy("file_path").limit(_NAMED_IN_ERRORS)
+    faults, values = concurrently(spark, unread.collect, lambda: typed_columns(exports.columns))
+    if faults:
+        raise InputError(f"In {path}, " + ", ".join(f"{file.file_path} is {file.problem}" for file in faults))
+    return exports.records.selectExpr(*named(dict(zip(distinct_names(values), values.values()))))
 
 
 def parse_tables(files: DataFrame) -> DataFrame:
@@ -44,7 +51,7 @@ def parse_tables(files: DataFrame) -> DataFrame:
     """
     is_csv, is_json = "endswith(lower(file_path), '.csv')", "endswith(lower(file_path), '.json')"
     table = f"""CASE WHEN {is_csv} THEN {_csv_table()}
-        WHEN {is_json} AND {_is_list("content")} THEN {_record_table()}
+        WHEN {is_json} AND {text.is_json_list("content")} THEN {_record_table()}
         WHEN {is_json} THEN {_column_table()} END"""
     return derive(
         derive_once(files, parsed=table),
@@ -69,8 +76,10 @@ def cell_rows(tables: DataFrame) -> DataFrame:
     )
 
 
-def _is_list(json: str) -> str:
-    return rf"{json} RLIKE '\\A\\uFEFF?\\s*+\\['"
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    if hidden := filesystem.matching(spark, f"{path}/[_.]*.parquet"):
+        raise InputError(f"Spark reads no Parquet file whose name starts with '_' or '.': {hidden[:_NAMED_IN_ERRORS]}")
+    return spark.read.parquet(path, mergeSchema=True)
 
 
 def _csv_table() -> str:
@@ -87,7 +96,7 @@ def _record_table() -> str:
     names = "array_distinct(flatten(transform(records, record -> map_keys(record))))"
     table = bind("names", names, _table("names", f"transform(records, record -> {cells})"))
     parsed = text.json_value("content", "ARRAY<MAP<STRING, VARIANT>>")
-    return bind("records", parsed, f"IF(forall(records, record -> {_is_flat('record')}), {table}, NULL)")
+    return bind("records", parsed, f"IF(forall(records, record -> {text.is_flat_json('record')}), {table}, NULL)")
 
 
 def _column_table() -> str:
@@ -103,7 +112,7 @@ def _column_table() -> str:
     numbers = f"sort_array(array_distinct(transform({keys}, k -> try_cast(k AS BIGINT))))"
     table = _table("array_distinct(map_keys(body))", bind("numbers", numbers, rows))
     is_row_number = text.matches("k", "[0-9]{1,18}")
-    sound = f"forall(map_values(body), m -> {_is_flat('m')}) AND forall({keys}, k -> {is_row_number})"
+    sound = f"forall(map_values(body), m -> {text.is_flat_json('m')}) AND forall({keys}, k -> {is_row_number})"
     return bind("body", text.json_value("content", "MAP<STRING, MAP<STRING, VARIANT>>"), f"IF({sound}, {table}, NULL)")
 
 
@@ -111,11 +120,6 @@ def _table(columns: str, rows: str) -> str:
     return f"named_struct('columns', {columns}, 'rows', {rows})"
 
 
-def _is_flat(json_object: str) -> str:
-    nested = "substring_index(schema_of_variant(v), '<', 1) IN ('ARRAY', 'OBJECT')"
-    return f"({json_object} IS NOT NULL AND NOT exists(map_values({json_object}), v -> {nested}))"
-
-
 def _aligned(json_object: str, slots: str, slot_of_entry: str) -> str:
     """The values of a JSON object as one cell per slot, in slot order; a slot without an entry is missing."""
     is_text = "schema_of_variant(entry.value) IN ('STRING', 'BOOLEAN')"

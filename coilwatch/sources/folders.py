@@ -5,8 +5,7 @@ Spark's own file scans gather their listing in one place, and pass over empty fi
 """
 
 import math
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
@@ -31,7 +30,7 @@ _PASSED_OVER = f"file_size = 0 OR file_path RLIKE {string('(^|/)[_.]')}"
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below the folder. A file is opened only if its `content` is used."""
-    return _with_content(_listing(spark, folder), folder)
+    return _with_content(list_files(spark, folder), folder)
 
 
 def stream_folder(spark: SparkSession, folder: str, options: dict, store: Store) -> DataFrame:
@@ -50,21 +49,21 @@ def stream_folder(spark: SparkSession, folder: str, options: dict, store: Store)
     )
     arriving = _as_text(arriving).where(f"NOT ({_PASSED_OVER})")
 
-    unseen, path = _listing(spark, folder).where(_PASSED_OVER), store.claim("passed_over_files")
+    unseen, path = list_files(spark, folder).where(_PASSED_OVER), store.claim("passed_over_files")
     if store.has("passed_over_files"):
         unseen = unseen.join(spark.read.schema(arriving.schema).parquet(path), "file_path", "left_anti")
     _with_content(unseen, folder).write.parquet(path, mode="append")
     return arriving.union(spark.readStream.schema(arriving.schema).options(**options).parquet(path))
 
 
-def _listing(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of the tree, listed one level of folders at a time."""
     if not filesystem.exists(spark, folder):
         raise MissingInputError(f"{folder} does not exist")
     uri = filesystem.uri(spark, folder)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _file_system(uri)
+        system, root = filesystem.in_task(uri)
         for parent in (parent for batch in batches for parent in batch["file_path"].to_pylist()):
             found = system.get_file_info(fs.FileSelector(root + parent))
             found = [info for info in found if info.type in (fs.FileType.File, fs.FileType.Directory)]
@@ -85,34 +84,32 @@ def _listing(spark: SparkSession, folder: str) -> DataFrame:
     return stack(levels).where("NOT is_folder")
 
 
+def dealt_by_size(files: DataFrame, part_bytes: float = math.inf) -> Callable[..., DataFrame]:
+    """What repartitions a frame by some keys into enough tasks to read the listed files, whole or in parts."""
+    count, size = files.selectExpr("count(1)", "coalesce(sum(file_size), 0)").first()
+    tasks = _tasks(files.sparkSession, count + int(size / part_bytes), max(count / TASK_FILES, size / TASK_BYTES))
+    return lambda frame, *keys: frame.repartition(tasks, *keys)
+
+
 def _with_content(files: DataFrame, folder: str) -> DataFrame:
-    spark = files.sparkSession
-    uri = filesystem.uri(spark, folder)
+    uri = filesystem.uri(files.sparkSession, folder)
 
     @F.arrow_udf("BINARY")
     def read_file(paths: pa.Array) -> pa.Array:
-        system, root = _file_system(uri)
+        system, root = filesystem.in_task(uri)
         contents = []
         for path in paths.to_pylist():
             with system.open_input_file(root + path) as file:
                 contents.append(file.readall())
         return pa.array(contents, pa.binary())
 
-    count, size = files.selectExpr("count(1)", "coalesce(sum(file_size), 0)").first()
-    dealt = files.repartition(_tasks(spark, count, max(count / TASK_FILES, size / TASK_BYTES)), "file_path")
-    return _as_text(dealt.withColumn("content", read_file("file_path")))
+    return _as_text(dealt_by_size(files)(files, "file_path").withColumn("content", read_file("file_path")))
 
 
 def _tasks(spark: SparkSession, entries: int, needed: float) -> int:
     return max(1, min(entries, spark.sparkContext.defaultParallelism), min(math.ceil(needed), MAX_TASKS))
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Inside a task: the file system of a folder, and its path there with a closing slash."""
-    system, root = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
-    return system, root.rstrip("/") + "/"
-
-
 def _as_text(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         "file_path",

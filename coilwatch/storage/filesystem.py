@@ -1,7 +1,9 @@
 """Small files and listings on any file system that Spark can reach."""
 
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes of a file; None for a folder, and where there is nothing."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen() if system.isFile(location) else None
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = _resolve(spark, pattern)
@@ -28,6 +36,12 @@ def uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def in_task(folder_uri: str) -> tuple[fs.FileSystem, str]:
+    """Inside a task, which has no session: Arrow's file system for a folder's `uri`, and its path with a closing slash."""
+    system, root = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folder_uri))
+    return system, root.rstrip("/") + "/"
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _resolve(spark, path)
     stream = system.create(location)

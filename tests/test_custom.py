@@ -4,16 +4,19 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from coilwatch.errors import InputError
+from coilwatch.operators.assembly import dataset_store
 from coilwatch.operators.described import Descriptor
 from coilwatch.plans import custom
 from coilwatch.sources.custom import read_dataset
 from coilwatch.storage.store import Store
 from tests import brute_force
 from tests.compare import assert_same, rows
+from tests.test_datasets import standardised
 
 
 @dataclass
@@ -191,6 +194,34 @@ def test_plugin_brings_its_own_format_features_and_targets(spark, data_dir, file
     assert all(statuses[file.path] == file.status for file in files if not file.path.endswith(".tsv"))
 
 
+def test_datasets_are_assembled_from_the_accepted_files(spark, data_dir, files, accepted, tmp_path):
+    expected = [
+        {
+            "dataset": file.dataset,
+            "file_path": file.path,
+            "row_no": at,
+            "taken_at": brute_force.moment(row.get(file.spec["timestamp_column"]), "%Y-%m-%d %H:%M:%S", "%Y-%m-%d"),
+            "features": [cell(row.get(name))["number_value"] for name in file.spec["feature_columns"]],
+            "target_numbers": [cell(row.get(name))["number_value"] for name in file.spec["target_columns"]],
+            "target_texts": [cell(row.get(name))["text_value"] for name in file.spec["target_columns"]],
+        }
+        for file in accepted
+        for at, row in enumerate(file.rows, start=1)
+    ]
+    for dataset in {row["dataset"] for row in expected}:
+        own = [row for row in expected if row["dataset"] == dataset]
+        for row, scaled in zip(own, standardised(pd.DataFrame([row["features"] for row in own], dtype=float)).values):
+            row["scaled"] = list(scaled)
+    assert_same(custom.custom_dataset_assembly(spark, data_dir, str(tmp_path)), expected, "file_path row_no")
+
+    store = Store(spark, str(tmp_path))
+    left_out = [{"file_path": file.path, "status": file.status} for file in files if file.status != "ok"]
+    assert_same(store.read_table("left_out").select("file_path", "status"), left_out, "file_path")
+    table = dataset_store(store, "oil_quality").read_table("table")
+    assert table.columns[:6] == ["drawn", "water_ppm", "breakdown kV", "acid.no", "grade", "resample"]
+    assert table.count() == sum(row["dataset"] == "oil_quality" for row in expected)
+
+
 def test_one_large_dataset_with_its_descriptor(spark, tmp_path):
     (tmp_path / "tank.CSV").write_text("at,acid.no,grade,rare\n2023-03-26 02:30:00,1,A,\n2023-03-27 05:00:00,4,B,\n")
     frame = read_dataset(spark, str(tmp_path / "tank.CSV"))
