@@ -15,7 +15,7 @@ from coilwatch import plans, streaming
 from coilwatch.errors import InputError
 from coilwatch.models.datasets import DatasetSettings
 from coilwatch.operators.described import Descriptor
-from coilwatch.plans import captures, custom, datasets, fault_models, gas, maintenance_models
+from coilwatch.plans import captures, custom, datasets, fault_models, gas, maintenance_models, telemetry
 from coilwatch.session import build_session
 from coilwatch.sources.tables import read_files, require_sources
 from coilwatch.storage import filesystem
@@ -109,14 +109,24 @@ def _score_telemetry(spark: SparkSession, options: argparse.Namespace) -> None:
     Store(spark, options.output).read_table("risk_distribution").show()
 
 
+def _merge_telemetry(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge one delivery of readings into a store of operational features, correcting what late readings change."""
+    print(f"{telemetry.merge_delivery(spark, options.data_dir, options.output)} new readings")
+
+
 def _process_dataset(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate one dataset against a JSON descriptor, and store its declared features and targets as `result`."""
-    descriptor = Descriptor(**json.loads(filesystem.read_text(spark, options.descriptor)))
-    result = custom.process_dataset(spark, options.path, descriptor, options.output)
+    result = custom.process_dataset(spark, options.path, _descriptor(spark, options), options.output)
     Store(spark, options.output).write_table("result", result)
     _print_document(spark, options, "validation")
 
 
+def _assemble_dataset(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Assemble a folder of one dataset's exports into a validated and scaled table, as a JSON descriptor says."""
+    custom.assemble_folder(spark, options.folder, _descriptor(spark, options), options.output)
+    Store(spark, options.output).read_table("files").groupBy("status").count().show()
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run any job by name. Its result is stored as the table `result` in the output folder."""
     job, settings = find_jobs()[options.job], dict(options.set)
@@ -128,6 +138,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     Store(spark, options.output).write_table("result", job(spark, options.data_dir, **settings)).show()
 
 
+def _descriptor(spark: SparkSession, options: argparse.Namespace) -> Descriptor:
+    return Descriptor(**json.loads(filesystem.read_text(spark, options.descriptor)))
+
+
 def _print_document(spark: SparkSession, options: argparse.Namespace, name: str) -> None:
     print(json.dumps(Store(spark, options.output).read_document(name), indent=2))
 
@@ -172,7 +186,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("check-fault", _check_fault, "dataset_dir")
     command("score-telemetry", _score_telemetry, "data_dir", "models_dir")
+    command("merge-telemetry", _merge_telemetry, "data_dir")
     command("process-dataset", _process_dataset, "path", "descriptor")
+    command("assemble-dataset", _assemble_dataset, "folder", "descriptor")
 
     run = command("run", _run)
     run.add_argument("job", choices=find_jobs(), metavar="job")

@@ -1,10 +1,14 @@
 """Jobs over load and oil-temperature series."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coilwatch.functions.numeric import row_count
 from coilwatch.operators import sampling, scaling, telemetry
+from coilwatch.operators.feature_store import FeatureStore
 from coilwatch.operators.frames import aggregate, small_table
+from coilwatch.operators.quantiles import order_statistics
 from coilwatch.operators.telemetry import MEASURES
 from coilwatch.session import concurrently
 from coilwatch.sources import telemetry as exports
@@ -124,6 +128,32 @@ def operational_feature_table(spark: SparkSession, data_dir: str, frame_rows: in
     )
 
 
+def merge_delivery(spark: SparkSession, delivery_dir: str, output: str) -> int:
+    """Merge the `telemetry_readings` of a folder into the feature store in `output`, and count the new readings."""
+    return FeatureStore(Store(spark, output)).merge(read_table(spark, delivery_dir, "telemetry_readings"))
+
+
+def late_telemetry_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 4
+) -> DataFrame:
+    """Load all readings into a feature store in their order of arrival, correcting what late readings change.
+
+    The readings come in equal `deliveries`, one to a run. Returns the stored features with the run that brought each
+    reading and the last one that computed it. Run again on the same `output`, it goes on where it stopped.
+    """
+    readings, store = read_table(spark, data_dir, "telemetry_readings"), FeatureStore(Store(spark, output))
+
+    def starts(size: int) -> list[int]:
+        return [-(-run * size // deliveries) for run in range(deliveries + 1)]
+
+    ids = readings.selectExpr("0 AS position", "reading_id AS value")
+    [size], [id_at] = order_statistics(ids, 1, lambda sizes: [set(starts(*sizes)) - set(sizes)])
+    reached = [f"reading_id >= {id_at[start]}L" if start < size else "false" for start in starts(size)]
+    for run, (begun, over) in enumerate(pairwise(reached), start=1):
+        store.merge(readings.where(f"{begun} AND NOT {over}"), run)
+    return store.read()
+
+
 def series_first_readings(spark: SparkSession, data_dir: str, limit: int = telemetry.QUICK_READINGS) -> DataFrame:
     """The first readings of every series, for a quick run. Load classes still come from all readings."""
     first = telemetry.first_readings(read_labelled_readings(spark, data_dir), limit)

@@ -81,6 +81,15 @@ ROLLING_CORRELATION = f"{WITH_READINGS} SELECT reading_id, dataset_name, temp_lo
 OPERATIONAL_FEATURES = f"""{WITH_READINGS}
 SELECT reading_id, dataset_name, station_id, read_at, load_pattern, {FEATURE_COLUMNS} FROM features"""
 
+MERGED_FEATURES = f"""{WITH_READINGS},
+delivered AS (
+    SELECT reading_id, dataset_name, read_at, {FEATURE_COLUMNS},
+        (4 * (row_number() OVER (ORDER BY reading_id) - 1) // count(*) OVER () + 1)::INT AS arrival_run
+    FROM features)
+SELECT * EXCLUDE (anomaly_score, anomaly_score_mean_24h, anomaly_count_24h), max(arrival_run) OVER (
+    PARTITION BY dataset_name ORDER BY read_at NULLS LAST, reading_id ROWS 24 PRECEDING) AS computed_run
+FROM delivered"""
+
 FIRST_READINGS = f"""{WITH_READINGS}
 SELECT reading_id, dataset_name,
     row_number() OVER (PARTITION BY dataset_name ORDER BY read_at NULLS LAST, reading_id)::INT AS position,

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 from threading import get_ident
 
@@ -14,12 +15,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[str, str] = {}
-# By thread, the folders of the `tidy` steps that are under way.
+# By thread, the folders of the scopes that are open.
 _step_folders: dict[int, list[str]] = {}
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that every executor can reach. It lasts until the application, or a `tidy` step, ends."""
+    """An unused path that every executor can reach. It lasts until the application, or a `scratch_scope`, ends."""
     shared = shared_folder(spark)
     if shared not in _run_folders:
         _run_folders[shared] = TemporaryFolder(spark, shared, "coilwatch").path
@@ -42,19 +43,26 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return _written(frame, scratch_path(frame.sparkSession, purpose))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """What this thread materializes inside the block is removed when the block ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark), "coilwatch")
+    _step_folders.setdefault(get_ident(), []).append(folder.path)
+    try:
+        yield
+    finally:
+        _step_folders[get_ident()].pop()
+        folder.remove()
+
+
 def tidy(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """For a step from frame to frame that materializes much on its way: keep its result, and remove the rest."""
 
     @wraps(step)
     def run(frame: DataFrame, *arguments, **settings) -> DataFrame:
-        spark = frame.sparkSession
-        kept, folder = scratch_path(spark, step.__name__), TemporaryFolder(spark, shared_folder(spark), "coilwatch")
-        _step_folders.setdefault(get_ident(), []).append(folder.path)
-        try:
+        kept = scratch_path(frame.sparkSession, step.__name__)
+        with scratch_scope(frame.sparkSession):
             return _written(step(frame, *arguments, **settings), kept)
-        finally:
-            _step_folders[get_ident()].pop()
-            folder.remove()
 
     return run
 

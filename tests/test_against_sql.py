@@ -30,6 +30,7 @@ CASES = [
     (telemetry.rolling_load_statistics, telemetry_sql.ROLLING_LOAD, "reading_id"),
     (telemetry.rolling_temperature_load_correlation, telemetry_sql.ROLLING_CORRELATION, "reading_id"),
     (telemetry.operational_feature_table, telemetry_sql.OPERATIONAL_FEATURES, "reading_id"),
+    (telemetry.late_telemetry_merge, telemetry_sql.MERGED_FEATURES, "reading_id"),
     (telemetry.series_first_readings, telemetry_sql.FIRST_READINGS, "reading_id"),
     (telemetry.reading_sequences, telemetry_sql.READING_SEQUENCES, "reading_id"),
     (telemetry.maintenance_labels, telemetry_sql.MAINTENANCE_LABELS, "reading_id"),
