@@ -47,12 +47,12 @@ def attach_stored(
 
 def only_listed(rows: DataFrame, listed: DataFrame, limit: int = MAX_BROADCAST_GROUPS) -> DataFrame:
     """The rows whose key is in a stored table of keys. Up to `limit` keys are broadcast, so wide rows stay put."""
-    return rows.join(_broadcast_if_few(listed, limit), listed.columns, "left_semi")
+    return rows.join(broadcast_if_few(listed, limit), listed.columns, "left_semi")
 
 
 def without_listed(rows: DataFrame, listed: DataFrame, limit: int = MAX_BROADCAST_GROUPS) -> DataFrame:
     """The rows that `only_listed` leaves out."""
-    return rows.join(_broadcast_if_few(listed, limit), listed.columns, "left_anti")
+    return rows.join(broadcast_if_few(listed, limit), listed.columns, "left_anti")
 
 
 def visit(
@@ -78,7 +78,8 @@ def visit(
     return everyone.repartition(tasks, *block).sortWithinPartitions(*block, "_is_guest").mapInArrow(serve, schema)
 
 
-def _broadcast_if_few(keys: DataFrame, limit: int) -> DataFrame:
+def broadcast_if_few(keys: DataFrame, limit: int = MAX_BROADCAST_GROUPS) -> DataFrame:
+    """A stored, narrow table without a hot key, to be broadcast in a join if it has no more than `limit` rows."""
     return F.broadcast(keys) if keys.count() <= limit else keys
 
 

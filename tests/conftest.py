@@ -47,7 +47,7 @@ def tables(request, supplied) -> dict[str, pa.Table]:
     tables = {}
     for name in SCHEMAS:
         usual = "sf0.001" if name in ("telemetry_readings", "failure_labels") else "sf0.01"
-        table = pq.read_table(supplied / (request.config.getoption("--scale") or usual) / f"{name}.parquet")
+        table = pq.read_table(supplied / (request.config.getoption("--scale", None) or usual) / f"{name}.parquet")
         odd = [dict(zip(table.column_names, row, strict=True)) for row in ODD_ROWS.get(name, [])]
         tables[name] = pa.concat_tables([table, pa.Table.from_pylist(odd, table.schema)])
     return tables
