@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from coilwatch.errors import InputError
 from coilwatch.functions.literals import array, double
 from coilwatch.functions.numeric import argmax
+from coilwatch.models.split_points import SplitPoints
 from coilwatch.operators.frames import aggregate, stack, vector
 from coilwatch.operators.sampling import stratified_folds
 from coilwatch.session import concurrently
@@ -39,11 +40,15 @@ class Task:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of (row_key, features, label), and a `fold` below `folds` once they have been dealt."""
+    """Rows of (row_key, features, label), and a `fold` below `folds` once they have been dealt.
+
+    Sets that are cut from one another share their `points`, which depend on no label.
+    """
 
     rows: DataFrame
     task: Task
     folds: int = 0
+    points: SplitPoints | None = None
 
     @classmethod
     def of(cls, frame: DataFrame, key: str, label: str, task: Task) -> "TrainingSet":
@@ -51,11 +56,18 @@ class TrainingSet:
         return cls(frame.selectExpr(*columns).where("label IS NOT NULL"), task)
 
     def in_folds(self, folds: int) -> "TrainingSet":
-        dealt = stratified_folds(self.rows, "row_key", "label", folds)
-        return TrainingSet(materialize(dealt, "folds"), self.task, folds)
+        dealt, points = concurrently(
+            self.rows.sparkSession,
+            lambda: materialize(stratified_folds(self.rows, "row_key", "label", folds), "folds"),
+            self.split_points,
+        )
+        return TrainingSet(dealt, self.task, folds, points)
+
+    def split_points(self) -> SplitPoints:
+        return self.points or SplitPoints.fit(self.rows, self.task.width)
 
     def where(self, condition: str) -> "TrainingSet":
-        return TrainingSet(self.rows.where(condition), self.task)
+        return TrainingSet(self.rows.where(condition), self.task, points=self.points)
 
     def without_fold(self, fold: int) -> "TrainingSet":
         return self.where(f"fold != {fold}")
@@ -102,15 +114,25 @@ class Learner(ABC):
     def fit(self, training: TrainingSet) -> Model:
         """Fit on all rows of the training set. Equal rows and settings give an equal model."""
 
+    def fit_with_validation(self, training: TrainingSet, validation: TrainingSet) -> Model:
+        """Like `fit`, but a learner that improves step by step may stop once the validation rows gain no more."""
+        return self.fit(training)
+
+    @classmethod
+    def fit_without_folds(cls, runs: Sequence[tuple[Self, int]], training: TrainingSet) -> list[Model]:
+        """For each pair of settings and a fold, the model of all other folds."""
+        fits = (partial(learner.fit, training.without_fold(fold)) for learner, fold in runs)
+        return concurrently(training.rows.sparkSession, *fits)
+
     @classmethod
     def held_out_predictions(cls, candidates: Sequence[Self], training: TrainingSet) -> DataFrame:
         """Rows of (candidate, fold, label, prediction): each fold as predicted by each candidate fitted on the rest."""
-
-        def predict_fold(index: int, fold: int) -> DataFrame:
-            model = candidates[index].fit(training.without_fold(fold)).reading("features")
-            prediction = argmax("scores") if training.task.classes else "scores"
-            scored = model.predict(training.fold(fold), "scores")
-            return scored.selectExpr(f"{index} AS candidate", "fold", "label", f"double({prediction}) AS prediction")
-
-        fits = (partial(predict_fold, *run) for run in product(range(len(candidates)), range(training.folds)))
-        return stack(concurrently(training.rows.sparkSession, *fits))
+        runs = list(product(range(len(candidates)), range(training.folds)))
+        models = cls.fit_without_folds([(candidates[index], fold) for index, fold in runs], training)
+        prediction = f"double({argmax('scores') if training.task.classes else 'scores'}) AS prediction"
+        return stack(
+            model.reading("features")
+            .predict(training.fold(fold), "scores")
+            .selectExpr(f"{index} AS candidate", "fold", "label", prediction)
+            for (index, fold), model in zip(runs, models)
+        )

@@ -1,4 +1,8 @@
-"""Random forests, grown by MLlib. Every tree draws from all training rows, however many there are."""
+"""Random forests, grown by MLlib. Every tree draws from all training rows, however many there are.
+
+Left to itself MLlib takes its split points from 10,000 rows, and loses the rare cases among more. So it is given each
+value's code between the `SplitPoints` of all rows, and room for so many bins that it looks at all rows to list them.
+"""
 
 import math
 from collections import defaultdict
@@ -6,26 +10,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from coilwatch.functions.literals import double
-from coilwatch.functions.matrices import to_matrix
+from coilwatch.functions.literals import array
+from coilwatch.functions.numeric import argmax
 from coilwatch.models.base import Learner, Model, TrainingSet
 from coilwatch.models.mllib import MllibModel, fit_mllib
 from coilwatch.models.mllib_forests import RandomForestClassifier, RandomForestRegressor
-from coilwatch.models.tree_model import TreeModel, predict_held_out
-from coilwatch.models.trees import Trees
+from coilwatch.models.sharded_forest import Part, ShardedForest
 from coilwatch.operators.frames import stack
 from coilwatch.operators.sampling import SEED
 from coilwatch.session import concurrently
-from coilwatch.storage.filesystem import TemporaryFolder
-from coilwatch.storage.scratch import shared_folder
+from coilwatch.storage.scratch import tidy
 
 MLLIB_MAX_DEPTH = 30
+# MLlib looks at the square of this number of rows, which has to be an int.
+MLLIB_MAX_BINS = 46_340
 PARTITION_ROWS = 50_000
-# MLlib looks for split points in 10,000 random rows. A class with this share of the rows is sure to be among them.
-VISIBLE_SHARE = 0.002
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,6 @@ class Forest(Learner):
     min_leaf: int = 1
     feature_subset: str = "sqrt"
     balanced: bool = False
-    bins: int = 32
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> Model:
@@ -50,14 +50,13 @@ class Forest(Learner):
         if self.min_split <= 2 * self.min_leaf:
             return model
         # MLlib has no such setting, but not splitting a small node is the same as pruning it afterwards.
-        trees, node_rows = _export(training.rows.sparkSession, model)
-        return TreeModel(training.task, trees.pruned(node_rows < self.min_split))
+        return ShardedForest.from_mllib(training.rows.sparkSession, model).pruned(self.min_split)
 
     @classmethod
     def held_out_predictions(cls, candidates: Sequence["Forest"], training: TrainingSet) -> DataFrame:
         """Candidates that differ only in `trees`, `depth` and `min_split` are all parts of one large forest.
 
-        So that forest is grown once per fold, and each candidate is scored as a pruned prefix of it.
+        So that forest is grown once per fold and stored as a table, and each candidate is scored as a pruned prefix of it.
         """
         if len(candidates) == 1:
             return super().held_out_predictions(candidates, training)
@@ -65,7 +64,7 @@ class Forest(Learner):
         for index, candidate in enumerate(candidates):
             families[replace(candidate, trees=0, depth=0, min_split=0)][index] = candidate
         fits = (
-            partial(_predict_family, family, training, fold)
+            partial(_predict_family, training.fold(fold), family, training.without_fold(fold))
             for family in families.values()
             for fold in range(training.folds)
         )
@@ -76,27 +75,22 @@ class Forest(Learner):
         return MLLIB_MAX_DEPTH if self.depth is None else self.depth
 
     def _grow(self, training: TrainingSet) -> MllibModel:
-        balanced = self.balanced and training.task.classes > 0
-        rows, weight = training.size_and_weight(balanced)
-        if balanced:
-            # The rows of a rarer class are repeated at a lower weight; by a power of two, which keeps sums exact.
-            shortfall = f"greatest({weight} * {double(VISIBLE_SHARE * training.task.classes)}, 1)"
-            copies = f"int(pow(2, ceil(log2({shortfall}))))"
-            training = replace(training, rows=training.rows.selectExpr("*", f"explode(array_repeat(0, {copies}))"))
-            weight = f"{weight} / {copies}"
+        rows, weight = training.size_and_weight(self.balanced and training.task.classes > 0)
+        points = training.split_points()
+        coded = replace(training, rows=training.rows.withColumn("features", points.encoded("features")))
         estimator = (RandomForestClassifier if training.task.classes else RandomForestRegressor)(
             numTrees=self.trees,
             maxDepth=self.depth_limit,
             minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy=self.feature_subset,
-            maxBins=self.bins,
+            maxBins=MLLIB_MAX_BINS,
             weightCol="weight",
             seed=self.seed,
             # Rows remember their nodes, so a level neither ships the trees nor walks down them again.
             cacheNodeIds=True,
         )
         partitions = math.ceil(max(min(rows / 512, 8), rows / PARTITION_ROWS))
-        return MllibModel(training.task, fit_mllib(training, estimator, partitions, weight))
+        return MllibModel(training.task, fit_mllib(coded, estimator, partitions, weight), points)
 
 
 def importances(model: MllibModel, features: Sequence[str]) -> list[tuple[str, float]]:
@@ -105,54 +99,15 @@ def importances(model: MllibModel, features: Sequence[str]) -> list[tuple[str, f
     return sorted(shares, key=lambda share: (-share[1], share[0]))
 
 
-def _predict_family(family: dict[int, Forest], training: TrainingSet, fold: int) -> DataFrame:
-    members, task = list(family.values()), training.task
-    largest = replace(
-        members[0], trees=max(member.trees for member in members), depth=max(member.depth_limit for member in members)
-    )
-    trees, node_rows = _export(training.rows.sparkSession, largest._grow(training.without_fold(fold)))
-    prunings: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
-    for index, member in family.items():
-        prunings[member.depth_limit, max(member.min_split, 2 * member.min_leaf)][index] = member.trees
-    depths = trees.depths()
-    candidates = [
-        (TreeModel(task, trees.pruned((depths >= depth) | (node_rows < min_split))), sizes)
-        for (depth, min_split), sizes in prunings.items()
-    ]
-    return predict_held_out(candidates, training, fold)
-
-
-def _export(spark: SparkSession, model: MllibModel) -> tuple[Trees, np.ndarray]:
-    """A forest's nodes, read from its saved form, each with its prediction; and the training rows in each."""
-    folder = TemporaryFolder(spark, shared_folder(spark), "coilwatch-forest")
-    model.fitted.save(f"{folder.path}/model")
-    classes = model.task.classes
-    table = (
-        spark.read.parquet(f"{folder.path}/model/data")
-        .selectExpr("treeID", "nodeData.*")
-        .selectExpr(
-            "treeID",
-            "id",
-            "rawCount",
-            "greatest(split.featureIndex, 0L) AS feature",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-            "IF(leftChild < 0, array(0, 0), array(leftChild - id, rightChild - id)) AS steps",
-            f"slice(impurityStats, 1, {classes}) AS value" if classes else "array(prediction) AS value",
-        )
-        .toArrow()
-        .sort_by([("treeID", "ascending"), ("id", "ascending")])
-    )
-    folder.remove()
-    values = to_matrix(table["value"], max(classes, 1))
-    if classes:
-        # On very few rows a tree's bootstrap sample can be empty; such a tree favours no class.
-        values = np.where(values.any(axis=1, keepdims=True), values, 1.0)
-        values /= values.sum(axis=1, keepdims=True)
-    trees = Trees(
-        np.flatnonzero(table["id"].to_numpy() == 0),
-        table["feature"].to_numpy(),
-        table["threshold"].to_numpy(),
-        np.arange(table.num_rows)[:, None] + to_matrix(table["steps"], 2),
-        values,
+@tidy
+def _predict_family(held_out: DataFrame, family: dict[int, Forest], training: TrainingSet) -> DataFrame:
+    parts = [Part(max(one.min_split, 2 * one.min_leaf), one.depth_limit, one.trees) for one in family.values()]
+    _, depth, trees = map(max, zip(*parts))
+    grown = replace(next(iter(family.values())), trees=trees, depth=depth)._grow(training)
+    scored = ShardedForest.from_mllib(held_out.sparkSession, grown).scores(held_out, parts)
+    return scored.selectExpr("fold", "label", "posexplode(scores) AS (part, score)").selectExpr(
+        f"{array(map(str, family))}[part] AS candidate",
+        "fold",
+        "label",
+        f"double({argmax('score') if training.task.classes else 'score'}) AS prediction",
     )
-    return trees, table["rawCount"].to_numpy()

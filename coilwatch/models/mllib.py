@@ -8,32 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coilwatch.models.base import Model, TrainingSet
+from coilwatch.models.split_points import SplitPoints
 from coilwatch.storage.store import Store
 
 
 @dataclass(frozen=True)
 class MllibModel(Model):
-    """A fitted MLlib model. If `squashed`, the inputs first pass through asinh."""
+    """A fitted MLlib model. With a `coding`, it reads the codes of its inputs."""
 
     fitted: ml.Model
-    squashed: bool = False
+    coding: SplitPoints | None = None
 
     def predict(self, frame: DataFrame, name: str) -> DataFrame:
-        inputs = squash(self.task.inputs) if self.squashed else self.task.inputs
+        inputs = self.coding.encoded(self.task.inputs) if self.coding else F.expr(self.task.inputs)
         model = self.fitted.copy().setFeaturesCol("_inputs")
         if self.task.classes:
             model.setProbabilityCol(name).setPredictionCol("").setRawPredictionCol("")
         else:
             model.setPredictionCol(name)
-        scored = model.transform(frame.withColumn("_inputs", array_to_vector(F.expr(inputs)))).drop("_inputs")
+        scored = model.transform(frame.withColumn("_inputs", array_to_vector(inputs))).drop("_inputs")
         if not self.task.classes:
             return scored
         return scored.withColumn(name, F.slice(vector_to_array(name), 1, self.task.classes))
 
     def save(self, store: Store) -> None:
         self.fitted.write().overwrite().save(store.claim("mllib"))
-        details = {"kind": type(self.fitted).__name__, "task": asdict(self.task), "squashed": self.squashed}
-        store.write_document("model", details)
+        points = {"split_points": self.coding.to_lists()} if self.coding else {}
+        store.write_document("model", {"kind": type(self.fitted).__name__, "task": asdict(self.task), **points})
 
 
 def fit_mllib(training: TrainingSet, estimator: ml.Estimator, partitions: int, weight: str = "1D") -> ml.Model:
@@ -52,7 +53,3 @@ def fit_mllib(training: TrainingSet, estimator: ml.Estimator, partitions: int, w
         return estimator.fit(prepared)
     finally:
         prepared.unpersist()
-
-
-def squash(inputs: str) -> str:
-    return f"transform({inputs}, v -> asinh(v))"

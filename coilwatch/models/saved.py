@@ -1,9 +1,13 @@
 """Loading a saved model of any kind."""
 
+import numpy as np
 from pyspark.ml import classification, regression
 
 from coilwatch.models.base import Model, Task
 from coilwatch.models.mllib import MllibModel
+from coilwatch.models.network import NetworkModel
+from coilwatch.models.sharded_forest import ShardedForest
+from coilwatch.models.split_points import SplitPoints
 from coilwatch.models.tree_model import TreeModel
 from coilwatch.models.trees import Trees
 from coilwatch.storage.store import Store
@@ -14,5 +18,10 @@ def load_model(store: Store) -> Model:
     kind, task, path = details["kind"], Task(**details["task"]), store.path("mllib")
     if kind == "Trees":
         return TreeModel(task, Trees.from_table(store.read_table("nodes").toArrow()), details["boosted"])
+    if kind == "ShardedForest":
+        return ShardedForest(task, store.read_table("nodes"), details["trees"])
+    if kind == "Network":
+        return NetworkModel(task, details["sizes"], np.array(details["weights"]))
+    coding = SplitPoints.from_lists(details["split_points"]) if "split_points" in details else None
     fitted = getattr(classification if task.classes else regression, kind).load(path)
-    return MllibModel(task, fitted, details["squashed"])
+    return MllibModel(task, fitted, coding)

@@ -1,6 +1,5 @@
-"""Models that are kept as `Trees`: boosted trees, isolation forests and pruned random forests."""
+"""Models whose settings bound their size, so that every task can have them: boosted trees and isolation forests."""
 
-from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -10,13 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from coilwatch.functions.matrices import from_matrix, to_matrix
-from coilwatch.models.base import Model, TrainingSet
+from coilwatch.models.base import Model
 from coilwatch.models.trees import Trees
 from coilwatch.operators.frames import derive
 from coilwatch.storage.store import Store
 
-HELD_OUT_SCHEMA = "candidate BIGINT, fold INT, label DOUBLE, prediction DOUBLE"
-
 
 @dataclass(frozen=True)
 class TreeModel(Model):
@@ -37,16 +34,6 @@ class TreeModel(Model):
         store.write_table("nodes", store.spark.createDataFrame(self.trees.to_table()))
         store.write_document("model", {"kind": "Trees", "task": asdict(self.task), "boosted": self.boosted})
 
-    def prefix_predictions(self, points: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
-        """Inside a task: each point's class or value, in one column for each number of leading trees."""
-
-        def decide(values: np.ndarray) -> np.ndarray:
-            scores = self._combine(values)
-            return scores.argmax(axis=1).astype(float) if self.task.classes else scores[:, 0]
-
-        parts = [np.stack([decide(part[:, :size]) for size in sizes], 1) for part in self.trees.leaf_values(points)]
-        return np.concatenate(parts) if parts else np.empty((0, len(sizes)))
-
     def _combine(self, values: np.ndarray) -> np.ndarray:
         """One row of probabilities, or one value, per point of `Trees.leaf_values`."""
         if not self.boosted:
@@ -62,30 +49,6 @@ class TreeModel(Model):
         return chances / chances.sum(axis=1, keepdims=True)
 
 
-# A model, and for some candidates of a search, by their number, how many of its leading trees they consist of.
-Prefixes = tuple[TreeModel, dict[int, int]]
-
-
-def predict_held_out(candidates: Sequence[Prefixes], training: TrainingSet, fold: int) -> DataFrame:
-    """What each candidate predicts of the rows of a fold, as rows of `HELD_OUT_SCHEMA`."""
-    width = training.task.width
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points, labels = to_matrix(batch["features"], width), batch["label"].to_numpy()
-            for model, sizes in candidates:
-                predictions = model.prefix_predictions(points, list(sizes.values()))
-                columns = {
-                    "candidate": np.tile(list(sizes), len(labels)),
-                    "fold": np.full(predictions.size, fold, dtype=np.int32),
-                    "label": np.repeat(labels, len(sizes)),
-                    "prediction": predictions.ravel(),
-                }
-                yield pa.record_batch(columns)
-
-    return training.fold(fold).mapInArrow(predict, HELD_OUT_SCHEMA)
-
-
 def boosted_outputs(classes: int) -> np.ndarray:
     """The labels that have a margin of their own. Of two classes only the second needs one; a regression has one."""
     return np.array([1]) if classes == 2 else np.arange(max(classes, 1))
