@@ -42,4 +42,6 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="the folder to write into")
         if "tokenizer" in inspect.signature(job).parameters:
             command.add_argument("--tokenizer", help="a vocabulary file; by default the one in TOKENIZER_DIR")
+        if "archive_dir" in inspect.signature(job).parameters:
+            command.add_argument("--archive-dir", help="where to keep the archives; by default they are not kept")
     return parser

@@ -1,12 +1,15 @@
 """Each operator with its production settings, over the whole tables of a corpus folder.
 
-The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic; both 0 or 1) and
-`embeddings` (vec_id, embedding).
+The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic; both 0 or 1),
+`embeddings` (vec_id, embedding), `pages` (page_id, url, html) and `conversations` (conv_id, turn, role, text).
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coilwatch.errors import InputError
 from coilwatch.functions.literals import string, strings, struct
+from coilwatch.llm.archive_reader import with_originals
+from coilwatch.llm.archive_writer import write_archives
 from coilwatch.llm.corpus import read_corpus_table, words
 from coilwatch.llm.language_models import cross_entropy_difference
 from coilwatch.llm.lengths import length_histogram
@@ -16,12 +19,15 @@ from coilwatch.llm.near_duplicates import near_duplicate_groups
 from coilwatch.llm.neighbours import CodeIndex
 from coilwatch.llm.packing import cut_pieces, pack_pieces
 from coilwatch.llm.passages import remove_repeated_passages
+from coilwatch.llm.prefix_trie import build_trie
 from coilwatch.llm.quality import judge_documents
 from coilwatch.llm.secret_scan import KINDS, scan_secrets
 from coilwatch.llm.tokens import Vocabulary
 from coilwatch.llm.toxicity import Training, fit_severity_model
+from coilwatch.llm.whitening import RowBlocks, Whitening
 from coilwatch.operators.frames import derive
 from coilwatch.operators.joins import only_listed
+from coilwatch.storage.store import Store
 
 # The counts of abusive terms at which a toxic document is of grade 2 (repeated) and 3 (pervasive).
 SEVERITY_HITS = (5, 12)
@@ -108,5 +114,25 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, data_dir), Resemblance(shingle_words=4))
 
 
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive all pages as ZIP-packaged WARC files, storing a repeated payload once, and list the records read back."""
+    archives = write_archives(read_corpus_table(spark, data_dir, "pages"), Store(spark, archive_dir))
+    records = with_originals(archives.records(payloads=False))
+    if problem := records.selectExpr("max(concat(archive, ': ', problem))").first()[0]:
+        raise InputError(f"An archive does not read back. {problem}")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with who shares it and how many characters sharing saves."""
+    return build_trie(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centre, rotate and scale all embeddings so that their covariance is the identity."""
+    blocks = RowBlocks(read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return Whitening.fit(blocks).transform(blocks).select("vec_id", "whitened")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")

@@ -9,7 +9,7 @@ from coilwatch.llm.cli import find_jobs, main
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit, match="0"):
         main(["--help"])
-    assert len(find_jobs()) == 10 and set(find_jobs()) <= set(capsys.readouterr().out.split())
+    assert len(find_jobs()) == 13 and set(find_jobs()) <= set(capsys.readouterr().out.split())
 
 
 def test_a_job_is_stored_under_its_name(spark, corpus_dir, token_ids, tmp_path):
