@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from coilwatch.functions.literals import array, bind, double, string
-from coilwatch.llm.corpus import WORD, look_up, restore, set_aside, words
-from coilwatch.llm.robust_covariance import chi_square_quantile, fit_groups, with_distance
-from coilwatch.operators.frames import aggregate, derive, derive_once
+from coilwatch.llm.corpus import WORD, restore, set_aside, words
+from coilwatch.llm.robust_covariance import MAX_BROADCAST_FITS, blend, chi_square_quantile, fit_groups, with_distance
+from coilwatch.operators.frames import derive, derive_once
 from coilwatch.operators.joins import attach_stored, without_listed
 from coilwatch.storage.scratch import Workspace, materialize
 
@@ -42,15 +42,15 @@ class QualityRules:
     """A document fails with under `min_words` words, or with over `max_repeat_percent` of them in repeated windows.
 
     The others are held against a fit to the closest `support` share of their language and source, and are rejected at
-    a distance that normal data would pass with a probability of `tail`. A group of under `min_group` documents is held
-    against its whole language, and failing that against the corpus; in a corpus that small only the two rules apply.
+    a distance that normal data would pass with a probability of `tail`. Every group's fit is shrunk towards its
+    language's, and that towards the corpus's: a fit to n documents weighs n^3 against `half_trust`^3 for the wider one.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     support: float = 0.6
     tail: float = 1e-5
-    min_group: int = 50
+    half_trust: int = 15
 
 
 def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -59,9 +59,10 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules())
     `word_chars` are the code points in words, `n_symbols` those of SYMBOLS, `n_dup_lines` the lines with a word that
     equal an earlier line, and `n_repeat_words` the words in 8-word windows that the text has more than once.
 
-    A null or empty text has counts of 0 and fails. The distance is null for those that fail or have no fit. A null
-    language or source forms a group of its own. Every row gets a verdict, whatever its doc_id, but documents of a group
-    with equal statistics count once in its fit, so that a flood of copies cannot become the norm.
+    A null or empty text has counts of 0 and fails. The distance is null for those that fail. A null language or source
+    forms a group of its own. Every row gets a verdict, whatever its doc_id, but documents of a group with equal
+    statistics count once in its fit, so that a flood of copies cannot become the norm. Texts are measured whole, other
+    columns are not read, and an empty table gives no rows.
     """
     return _verdicts(documents, rules).drop("fingerprint")
 
@@ -79,30 +80,30 @@ def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
     limit = double(chi_square_quantile(1 - rules.tail, len(STATISTICS)))
     with Workspace(documents.sparkSession) as work:
         counts = work.table(derive(_counts(documents), base_failed=failed), "counts")
-        points = derive(counts.where("NOT base_failed"), own=_GROUPS[0], groups=array(_GROUPS), **scaled)
+        points = derive(counts.where("NOT base_failed"), group=_GROUPS[0], groups=array(_GROUPS), **scaled)
         distinct = work.table(points.select("groups", *scaled).distinct(), "points")
         fits = fit_groups(distinct.selectExpr("explode(groups) AS group", *scaled), list(scaled), rules.support, work)
 
-        choices = work.table(_choose_groups(distinct, rules.min_group, work), "groups")
-        grouped = attach_stored(points, choices, ["own"], "doc_id, fingerprint", how="left")
-        measured = with_distance(grouped, fits, list(scaled)).select(*counts.columns, "squared_distance")
+        shrunk = work.table(blend(_shares(distinct, fits, rules.half_trust), len(scaled)), "fits")
+        measured = with_distance(points, shrunk, list(scaled)).select(*counts.columns, "squared_distance")
         verdicts = measured.unionByName(counts.where("base_failed"), allowMissingColumns=True).selectExpr(
             "doc_id",
             *COUNTS,
             "base_failed",
-            f"NOT base_failed AND coalesce(squared_distance <= {limit}, true) AS kept",
+            f"NOT base_failed AND squared_distance <= {limit} AS kept",
             "round(sqrt(squared_distance), 6) AS distance",
             "fingerprint",
         )
         return materialize(verdicts, "verdicts")
 
 
-def _choose_groups(points: DataFrame, min_group: int, work: Workspace) -> DataFrame:
-    """For each `own` group of language and source, the narrowest `group` around it that has enough points."""
-    sizes = aggregate(points, ["groups"], size="count(1)")
-    around = sizes.selectExpr("groups[0] AS own", "size", "posexplode(groups) AS (width, group)")
-    large = aggregate(around, ["group"], total="sum(size)").where(f"total >= {min_group}")
-    return aggregate(look_up(around, large, ["group"], work), ["own"], group="min_by(group, width)")
+def _shares(points: DataFrame, fits: DataFrame, half_trust: int) -> DataFrame:
+    """For each `group` of language and source, its own fit, its language's and the corpus's, each with its `share`."""
+    around = points.select("groups").distinct().selectExpr("groups[0] AS own", "posexplode(groups) AS (width, group)")
+    trust = f"IF(width = {len(_GROUPS) - 1}, 1D, 1 / (1 + pow({half_trust} / size, 3)))"
+    trusted = derive(attach_stored(around, fits, ["group"], "own", MAX_BROADCAST_FITS), trust=trust)
+    left = (f"(1 - lag(trust, {back}, 0D) OVER (PARTITION BY own ORDER BY width))" for back in range(1, len(_GROUPS)))
+    return derive(trusted, share=" * ".join(["trust", *left]), group="own")
 
 
 def _counts(documents: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ A step is one aggregation: moments are summed per group and bin of distance, and
 Points are never sorted or gathered, and fits stay in a table.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
@@ -16,12 +17,14 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 
 from coilwatch.functions.literals import double
-from coilwatch.operators.frames import aggregate, derive
+from coilwatch.operators.frames import aggregate, derive, stack
 from coilwatch.operators.joins import attach_stored
 from coilwatch.storage.scratch import Workspace
 
+log = logging.getLogger(__name__)
+
 MAX_STEPS = 30
-# A step that lowers no group's log determinant by more than this is the last.
+# A step that lowers a group's log determinant by no more than this is that group's last.
 TOLERANCE = 0.02
 BINS_PER_LOG_UNIT = 32
 MAX_BROADCAST_FITS = 50_000
@@ -31,16 +34,30 @@ def fit_groups(points: DataFrame, columns: Sequence[str], support: float, work:
     """One fit for each `group` of the points, to the `support` share of them.
 
     The `columns` are finite, of limited range, and scaled so that a difference of 1 does not matter. A fit has the
-    centre `m_<i>` and the Cholesky factor `l_<i>_<j>` of the covariance, made consistent for normal data.
+    group's `size`, the centre `m_<i>`, the covariance `c_<i>_<j>`, made consistent for normal data, and its Cholesky
+    factor `l_<i>_<j>`. A group that has not `converged` after MAX_STEPS keeps its last fit, and a warning counts those.
     """
     consistency = support / chi_square_share(chi_square_quantile(support, len(columns)), len(columns) + 2)
-    fits = work.table(_first_fits(points, columns), "fits")
+    moving, settled = work.table(_first_fits(points, columns), "fits"), []
     for _ in range(MAX_STEPS):
-        measured = with_distance(points, fits, columns, how="inner")
+        measured = with_distance(points, moving, columns, how="inner")
         fits = work.table(_concentrate(measured, columns, support, consistency), "fits")
-        if fits.where(f"log_determinant_before - log_determinant > {double(TOLERANCE)}").count() == 0:
-            break
-    return fits.drop("log_determinant_before")
+        settled.append(fits.where("converged"))
+        moving = fits.where("NOT converged")
+        if not (unsettled := moving.count()):
+            return stack(settled)
+    log.warning("The robust fits of %d groups have not converged after %d steps", unsettled, MAX_STEPS)
+    return stack([*settled, moving])
+
+
+def blend(fits: DataFrame, width: int) -> DataFrame:
+    """For each `group`, the centre and covariance of the mixture of its fits, whose `share`s add up to 1."""
+    centre = {f"m_{i}": f"sum(share * m_{i})" for i in range(width)}
+    spread = {
+        f"c_{i}_{j}": f"sum(share * (c_{i}_{j} + m_{i} * m_{j})) - {centre[f'm_{i}']} * {centre[f'm_{j}']}"
+        for j, i in combinations_with_replacement(range(width), 2)
+    }
+    return _with_factor(aggregate(fits, ["group"], **centre, **spread), width)
 
 
 def with_distance(points: DataFrame, fits: DataFrame, columns: Sequence[str], how: str = "left") -> DataFrame:
@@ -90,14 +107,23 @@ def _concentrate(measured: DataFrame, columns: Sequence[str], support: float, co
     fits = aggregate(
         derive(bins, weight=f"greatest(0D, least(1D, ({room}) / n))"),
         ["group"],
-        log_determinant_before="max(log_determinant)",
+        size="sum(n)",
+        before="max(log_determinant)",
         **{name: f"sum(weight * {name}) / sum(weight * n)" for name in terms},
     )
+    covariance = {
+        f"c_{i}_{j}": f"{double(consistency)} * (m_{i}_{j} - m_{i} * m_{j}) + {int(i == j)}"
+        for j, i in combinations_with_replacement(indexes, 2)
+    }
+    fits = _with_factor(derive(fits, **covariance).drop(*products), len(columns))
+    return derive(fits, converged=f"before - log_determinant <= {double(TOLERANCE)}").drop("before")
+
 
+def _with_factor(fits: DataFrame, width: int) -> DataFrame:
     def remainder(i: int, j: int) -> str:
-        covariance = f"{double(consistency)} * (m_{i}_{j} - m_{i} * m_{j}) + {int(i == j)}"
-        return covariance + "".join(f" - l_{i}_{k} * l_{j}_{k}" for k in range(j))
+        return f"c_{i}_{j}" + "".join(f" - l_{i}_{k} * l_{j}_{k}" for k in range(j))
 
-    for j in indexes:
-        fits = derive(fits, **{f"l_{i}_{j}": f"({remainder(i, j)}) / sqrt({remainder(j, j)})" for i in indexes[j:]})
-    return derive(fits, log_determinant=" + ".join(f"2 * ln(l_{i}_{i})" for i in indexes)).drop(*products)
+    for j in range(width):
+        column = {f"l_{i}_{j}": f"({remainder(i, j)}) / sqrt({remainder(j, j)})" for i in range(j, width)}
+        fits = derive(fits, **column)
+    return derive(fits, log_determinant=" + ".join(f"2 * ln(l_{i}_{i})" for i in range(width)))

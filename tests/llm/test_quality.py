@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from coilwatch.llm import jobs
-from coilwatch.llm.quality import keep_good_documents
-from coilwatch.llm.robust_covariance import chi_square_quantile, fit_groups, with_distance
+from coilwatch.llm import jobs, robust_covariance
+from coilwatch.llm.quality import judge_documents, keep_good_documents
+from coilwatch.llm.robust_covariance import blend, chi_square_quantile, chi_square_share, fit_groups, with_distance
 from coilwatch.storage.scratch import Workspace
 from tests.compare import assert_same, rows
 from tests.llm.made_up import documents, prose, words_of
@@ -55,6 +55,38 @@ def test_each_group_has_its_own_norm_and_copies_do_not_set_it(spark):
     assert kept.columns == frame.columns and Counter(tuple(row.values())[:4] for row in rows(kept)) == Counter(usual)
 
 
+@pytest.mark.parametrize("good", [8, 45])
+def test_junk_is_rejected_however_few_stand_beside_it(spark, good):
+    junk = prose(0, 90).upper().replace(" ", " ## ")
+    frame = documents(spark, [(index, prose(index, 80 + index)) for index in range(good)] + [(-1, junk)])
+    assert [row["doc_id"] for row in rows(judge_documents(frame)) if not row["kept"]] == [-1]
+
+
+def test_fits_and_their_blend_equal_concentration_steps_by_sorting(spark, monkeypatch, caplog):
+    monkeypatch.setattr(robust_covariance, "BINS_PER_LOG_UNIT", 10**9)
+    monkeypatch.setattr(robust_covariance, "MAX_STEPS", 3)
+    monkeypatch.setattr(robust_covariance, "TOLERANCE", -9)
+    sets, expected = np.random.default_rng(1).standard_t(3, (2, 50, 2)) * [5, 9] + [[[0, 0]], [[20, 7]]], []
+    for points in sets:
+        low, centre, high = np.quantile(np.rint(points * 8) / 8, [0.25, 0.5, 0.75], axis=0)
+        covariance = np.diag(((high - low) / 1.349) ** 2 + 1)
+        for _ in range(3):
+            nearest = points[np.argsort(((points - centre) @ np.linalg.inv(covariance) * (points - centre)).sum(1))[:30]]
+            consistency = 0.6 / chi_square_share(chi_square_quantile(0.6, 2), 4)
+            centre, covariance = nearest.mean(axis=0), consistency * np.cov(nearest.T, ddof=0) + np.eye(2)
+        expected.append((centre, covariance))
+
+    table = pa.table({"group": np.arange(100) // 50, **dict(zip("ab", np.vstack(sets).T.copy()))})
+    with Workspace(spark) as work:
+        fits = fit_groups(spark.createDataFrame(table), list("ab"), 0.6, work)
+        [found] = rows(blend(fits.selectExpr("* EXCEPT (group)", "0 AS group", "0.25D + group / 2 AS share"), 2))
+    (first, narrow), (second, wide) = expected
+    factor = np.array([[found["l_0_0"], 0], [found["l_1_0"], found["l_1_1"]]])
+    np.testing.assert_allclose([found["m_0"], found["m_1"]], (first + 3 * second) / 4)
+    np.testing.assert_allclose(factor @ factor.T, (narrow + 3 * wide) / 4 + np.outer(*2 * [first - second]) * 3 / 16)
+    assert "2 groups have not converged after 3 steps" in caplog.text
+
+
 def test_the_fit_ignores_a_cluster_of_outliers(spark):
     random, covariance = np.random.default_rng(0), np.array([[400.0, 270, 0], [270, 225, 0], [0, 0, 100]])
     points = random.multivariate_normal([10, -20, 5], covariance, 6000)
