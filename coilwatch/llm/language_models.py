@@ -5,6 +5,9 @@ vocabulary, so that neither knows a token which the other lacks, the same order,
 towards the order below, with the corpus's counts scaled to the target's size. What is left of the difference between
 their losses is how much a document resembles the target.
 
+A model flatters the text that it was counted on. So texts are dealt into folds by their hash, and each fold is scored
+by a pair of models of the other folds. In the tables an n-gram is one number, with the fold that it serves on top.
+
 The models are tables that hold every n-gram, however many. The commonest ones, which would be the hot keys of a join,
 are broadcast up to a fixed number; each of the others has a tiny share of the corpus, and is joined.
 """
@@ -19,8 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from coilwatch.errors import InputError
-from coilwatch.functions.literals import double
-from coilwatch.llm.batches import as_lists, map_chunks, offsets_of, run_starts
+from coilwatch.functions.literals import array, double
+from coilwatch.llm.batches import as_lists, hash_each, map_chunks, offsets_of, run_starts
 from coilwatch.llm.tokens import Vocabulary, ids_from_binary, ids_to_binary
 from coilwatch.operators.frames import aggregate, derive, stack
 from coilwatch.storage.scratch import Workspace, materialize
@@ -31,11 +34,12 @@ ID_CHUNK_BYTES = 6 << 20
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """`prior` is how many tokens of evidence the order below is worth after any context."""
+    """`prior` is how many tokens of evidence the order below is worth after any context. There are two `folds` or more."""
 
     order: int = 2
     prior: float = 200.0
     max_broadcast_ngrams: int = 500_000
+    folds: int = 2
 
 
 def cross_entropy_difference(
@@ -44,24 +48,26 @@ def cross_entropy_difference(
     """For each row: doc_id, `n_tokens`, its `target_loss` and `background_loss`, and the `score`, their difference.
 
     Losses are in bits per token, so the lower the score, the more a document is like the `text` of `target`. The
-    background model is counted on all of `documents`.
+    background models are counted on `documents`. No model has seen the text that it scores, or a copy of that.
 
     A null text or one without tokens has null losses and score. Every row is counted and scored, repeated or not, and
-    its doc_id is only passed on. A target without tokens leaves both models at their prior, and all scores 0.
+    its doc_id is only passed on. Where the other folds have no target token, both models stay at their prior and the
+    score is 0. Texts count whole, other columns are not read, and an empty table gives no rows.
     """
     bits = vocabulary.size.bit_length()
-    if not 1 <= settings.order <= 63 // bits or settings.prior <= 0:
+    longest = (63 - settings.folds.bit_length()) // bits
+    if not 1 <= settings.order <= longest or settings.prior <= 0 or settings.folds < 2:
         raise InputError(f"{settings} is out of range for a vocabulary of {vocabulary.size} tokens")
-    ngrams = partial(_ngrams, settings.order, vocabulary.size)
+    ngrams = partial(_ngrams, settings, vocabulary.size)
 
     with Workspace(documents.sparkSession) as work:
         wanted = work.table(_encode(derive(target, doc_id="NULL"), vocabulary), "ids")
         encoded = work.table(_encode(documents, vocabulary), "ids")
         sides = stack(_count(ids, ngrams, name) for name, ids in zip(MODELS, (wanted, encoded)))
-        counts = aggregate(sides, ["ngram"], **{name: f"coalesce(sum({name}), 0)" for name in MODELS})
+        counts = _from_other_folds(sides, settings.order * bits, settings.folds)
         losses = work.table(_losses(work.table(counts, "counts"), vocabulary.size, settings), "losses")
 
-        is_common = f"background >= {_least_common_count(losses, settings.max_broadcast_ngrams)}"
+        is_common = f"uses >= {_least_common_count(losses, settings.max_broadcast_ngrams)}"
         common = losses.where(is_common).select("ngram", "target_loss", "background_loss").toArrow().to_pandas()
         shared = documents.sparkSession.sparkContext.broadcast(common.set_index("ngram"))
         schema = "doc_id BIGINT, n_tokens BIGINT, target_loss DOUBLE, background_loss DOUBLE, rare ARRAY<BIGINT>"
@@ -89,11 +95,12 @@ def _encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_chunks(texts, encode, "doc_id BIGINT, ids BINARY")
 
 
-def _ngrams(order: int, vocabulary_size: int, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _ngrams(settings: NgramSettings, vocabulary_size: int, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Each token with those before it as one number, the token in the lowest bits. An unused id pads a text's start."""
     ids, offsets = ids_from_binary(batch["ids"])
-    ngrams, earlier = ids.astype(np.int64), ids
-    for back in range(1, order):
+    folds = (hash_each(batch["ids"]) % settings.folds).astype(np.int64)
+    ngrams, earlier = folds.repeat(np.diff(offsets)) << settings.order * vocabulary_size.bit_length() | ids, ids
+    for back in range(1, settings.order):
         earlier = np.roll(earlier, 1)
         earlier[offsets[offsets < len(ids)]] = vocabulary_size
         ngrams |= earlier.astype(np.int64) << back * vocabulary_size.bit_length()
@@ -110,14 +117,27 @@ def _count(encoded: DataFrame, ngrams: partial, name: str) -> DataFrame:
     return aggregate(tallies, ["ngram"], **{name: "sum(times)"})
 
 
+def _from_other_folds(sides: DataFrame, fold_bit: int, folds: int) -> DataFrame:
+    """For each fold and n-gram: its counts in all other folds, and how many `uses` the fold's own documents have."""
+    is_own = f"shiftright(ngram, {fold_bit}) = fold"
+    return aggregate(
+        sides.fillna(0).selectExpr("*", f"explode(sequence(0L, {folds - 1})) AS fold"),
+        [f"shiftleft(fold, {fold_bit}) | (ngram & {2**fold_bit - 1}L) AS ngram"],
+        **{name: f"sum(IF({is_own}, 0, {name}))" for name in MODELS},
+        uses=f"sum(IF({is_own}, background, 0))",
+    )
+
+
 def _losses(counts: DataFrame, vocabulary_size: int, settings: NgramSettings) -> DataFrame:
     """The loss of every n-gram of the background under both models.
 
     A context has at most one n-gram per token of the vocabulary, and so has an ending, which bounds every group here.
     """
     bits, prior = vocabulary_size.bit_length(), double(settings.prior)
-    target_tokens, background_tokens = counts.selectExpr(*(f"coalesce(sum({name}), 0)" for name in MODELS)).first()
-    scales = {"target": "1D", "background": double(target_tokens / max(background_tokens, 1))}
+    fold, fold_mask = f"int(shiftright(ngram, {settings.order * bits}))", -1 << settings.order * bits
+    ratios = dict(aggregate(counts, [fold], ratio="sum(target) / greatest(sum(background), 1)").collect())
+    ratios = array(double(ratios.get(index, 0)) for index in range(settings.folds))
+    scales = {"target": "1D", "background": f"{ratios}[{fold}]"}
     chances = {
         f"{name}_chance": f"""({scale} * {name} + {prior} * {name}_chance)
             / ({scale} * sum({name}) OVER (PARTITION BY shiftright(ngram, {bits})) + {prior})"""
@@ -125,22 +145,22 @@ def _losses(counts: DataFrame, vocabulary_size: int, settings: NgramSettings) ->
     }
     model = None
     for order in range(1, settings.order + 1):
-        endings = derive(counts, ngram=f"ngram & {2 ** (order * bits) - 1}L")
+        endings = derive(counts, ngram=f"ngram & {fold_mask | 2 ** (order * bits) - 1}L")
         if order < settings.order:
             endings = aggregate(endings, ["ngram"], **{name: f"sum({name})" for name in MODELS})
         if model is None:
             endings = derive(endings, **dict.fromkeys(chances, double(1 / vocabulary_size)))
         else:
-            endings = derive(endings, ending=f"ngram & {2 ** ((order - 1) * bits) - 1}L")
+            endings = derive(endings, ending=f"ngram & {fold_mask | 2 ** ((order - 1) * bits) - 1}L")
             endings = endings.join(model.selectExpr("ngram AS ending", *chances), "ending")
         model = derive(endings, **chances)
     losses = (f"-log2({name}_chance) AS {name}_loss" for name in MODELS)
-    return model.where("background > 0").selectExpr("ngram", "background", *losses)
+    return model.where("uses > 0").selectExpr("ngram", "uses", *losses)
 
 
 def _least_common_count(losses: DataFrame, limit: int) -> int:
     """A count that no more than `limit` n-grams reach. It is read from a histogram of at most 504 logarithmic bins."""
-    bins = aggregate(losses, ["floor(8 * log2(background))"], highest="max(background)", ngrams="count(1)")
+    bins = aggregate(losses, ["floor(8 * log2(uses))"], highest="max(uses)", ngrams="count(1)")
     for highest, ngrams in sorted(bins.select("highest", "ngrams").collect(), reverse=True):
         limit -= ngrams
         if limit < 0:

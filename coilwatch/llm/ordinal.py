@@ -4,11 +4,14 @@ All grades share one weight per feature. A row with score s has a grade above k
 and the cuts rise with k, so the grades' probabilities can never contradict their order.
 """
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
 
-MAX_ITERATIONS = 500
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 2000
 TOLERANCE = 1e-4
 
 
@@ -36,7 +39,7 @@ def fit_ordinal(
 
     `l1` and `l2` hold each feature's penalties. The search follows the gradient's signs with a step size for each
     parameter (Riedmiller and Braun 1993), so rare and common features need no scaling. Cuts after the first are kept
-    in order by searching the logarithms of their gaps.
+    in order by searching the logarithms of their gaps. If it has not settled after MAX_ITERATIONS, a warning says so.
     """
     width, top = len(l1), int(grades.max(initial=0))
     if top == 0:
@@ -57,6 +60,8 @@ def fit_ordinal(
         before = np.where(turned, 0, signs)
         parameters = parameters - before * steps
         parameters[:width] = np.maximum(parameters[:width], 0)
+    else:
+        log.warning("The ordinal fit has not converged after %d iterations", MAX_ITERATIONS)
     return weights, np.cumsum(gaps)
 
 

@@ -35,13 +35,12 @@ ABUSIVE_SHARE = 0.9
 class Training:
     """The model is fitted on at most `max_examples` labelled documents, drawn by a hash of their doc_id.
 
-    It has at most `max_terms` terms, each of which raises the odds of toxicity `min_odds_ratio` times or more, with a
+    It takes every term of these that raises the odds of toxicity `min_odds_ratio` times or more, with a
     log-likelihood ratio (G statistic) of at least `min_evidence`. Where labels only say toxic or not, `grade_by_hits`
     makes grades of them: a toxic example rises by one for each of these numbers that its abusive words reach.
     """
 
     max_examples: int = 50_000
-    max_terms: int = 4096
     min_odds_ratio: float = 2.0
     min_evidence: float = 6.0
     l1: float = 0.2
@@ -63,7 +62,8 @@ class SeverityModel:
         """For each row: doc_id, `expected_severity`, the median grade `severity`, `toxic_probability` and `toxic`.
 
         Toxic means a grade above 0. A null or empty text is scored like any other without a telling term. Rows are
-        scored one by one, so repeated rows agree, and doc_id is only passed on.
+        scored one by one, so repeated rows agree, and doc_id is only passed on. Where the median lies between two
+        grades, it is the lower. Texts count whole, other columns are not read, and an empty table gives no rows.
         """
         terms = pd.Index(self.terms, np.int64)
         weights, grades, cuts = map(np.array, (self.weights, self.grades, self.cuts))
@@ -105,7 +105,7 @@ def fit_severity_model(documents: DataFrame, labels: DataFrame, training: Traini
         examples = aggregate(texts, ["md5(text)"], text="any_value(text)", grade="max(grade)")
         examples = work.table(examples.select("text", "grade"), "examples")
 
-        telling = _telling_terms(examples, training).toArrow()
+        telling = _telling_terms(examples, training).toArrow().sort_by("term")
         terms, evidence = pd.Index(telling["term"].to_numpy()), telling["evidence"].to_numpy()
         abusive = telling["toxic_share"].to_numpy() >= ABUSIVE_SHARE
         table = _vectors(examples, terms, abusive, training.grade_by_hits).toArrow().sort_by("order")
@@ -138,8 +138,7 @@ def _telling_terms(examples: DataFrame, training: Training) -> DataFrame:
         + coalesce((1 - toxic_share) * ln(try_divide(1 - toxic_share, {double(1 - usual)})), 0))"""
     least_share = training.min_odds_ratio * usual / (training.min_odds_ratio * usual + 1 - usual)
     telling = derive(terms.where(f"toxic_share >= {double(least_share)}"), evidence=evidence)
-    telling = telling.where(f"evidence > 0 AND evidence >= {double(training.min_evidence)}")
-    return telling.orderBy(F.desc("evidence"), "term").limit(training.max_terms)
+    return telling.where(f"evidence > 0 AND evidence >= {double(training.min_evidence)}")
 
 
 def _vectors(examples: DataFrame, terms: pd.Index, abusive: np.ndarray, grade_by_hits: Sequence[int]) -> DataFrame:

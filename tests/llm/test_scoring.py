@@ -6,8 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
-from coilwatch.llm import jobs
+from coilwatch.llm import jobs, ordinal
 from coilwatch.llm.language_models import NgramSettings, cross_entropy_difference
 from coilwatch.llm.ordinal import SparseRows, fit_ordinal
 from coilwatch.llm.toxicity import SeverityModel, Training, fit_severity_model
@@ -17,6 +18,10 @@ from tests.compare import rows
 from tests.llm.made_up import documents, prose
 
 
+def fold_of(ids: list[int], settings: NgramSettings) -> int:
+    return xxhash.xxh3_64_intdigest(np.array(ids, "<u4").tobytes()) % settings.folds
+
+
 def ngram_loss(corpus: list[list[int]], scale: float, settings: NgramSettings, vocabulary_size: int):
     """The function that gives a text's bits per token under a model of the corpus."""
 
@@ -34,7 +39,7 @@ def ngram_loss(corpus: list[list[int]], scale: float, settings: NgramSettings, v
     return lambda ids: -sum(math.log2(chance(ngram)) for ngram in ngrams(ids)) / len(ids) if ids else None
 
 
-@pytest.mark.parametrize("settings", [NgramSettings(3, 5.0, max_broadcast_ngrams=60), NgramSettings(1, 50.0, 0)])
+@pytest.mark.parametrize("settings", [NgramSettings(3, 5.0, 60, folds=3), NgramSettings(1, 50.0, 0), NgramSettings()])
 def test_losses_equal_brute_force_whether_broadcast_or_joined(spark, vocabulary, encode, settings):
     made_up = [(index, prose(index % 30, index)) for index in range(40)]
     made_up += [(41, None), (None, "the cat sat"), (7, prose(7, 7)), (42, "the dog sat on the mat " * 50)]
@@ -43,12 +48,15 @@ def test_losses_equal_brute_force_whether_broadcast_or_joined(spark, vocabulary,
     result = rows(cross_entropy_difference(documents(spark, made_up), target, vocabulary, settings))
 
     sides = [[encode(text) for text in texts] for texts in (wanted, [text for _, text in made_up])]
-    scales = [1, sum(map(len, sides[0])) / sum(map(len, sides[1]))]
-    models = [ngram_loss(side, scale, settings, vocabulary.size) for side, scale in zip(sides, scales)]
+    models = []
+    for fold in range(settings.folds):
+        others = [[ids for ids in side if fold_of(ids, settings) != fold] for side in sides]
+        scales = [1, sum(map(len, others[0])) / sum(map(len, others[1]))]
+        models.append([ngram_loss(side, scale, settings, vocabulary.size) for side, scale in zip(others, scales)])
     assert Counter(row["doc_id"] for row in result) == Counter(doc_id for doc_id, _ in made_up)
     for row in result:
         ids = encode(dict(made_up)[row["doc_id"]])
-        losses = [model(ids) for model in models]
+        losses = [model(ids) for model in models[fold_of(ids, settings)]]
         expected = [len(ids), *losses, losses[0] - losses[1] if ids else None]
         assert list(row.values())[1:] == pytest.approx(expected)
 
@@ -60,6 +68,54 @@ def test_badly_rated_documents_look_least_like_the_target(spark, corpus_dir, cor
     assert labelled.score[labelled.quality == 0].median() > labelled.score[labelled.quality.isna()].quantile(0.75)
 
 
+def test_being_part_of_the_target_earns_a_good_document_nothing(spark, supplied, vocabulary):
+    frame = spark.read.parquet(f"{supplied}/sf0.1/documents.parquet").repartition(4)
+    good = spark.read.parquet(f"{supplied}/sf0.1/labels.parquet").where("quality = 1")
+    good = good.selectExpr("doc_id", "xxhash64(doc_id) > 0 AS seen")
+    scored = cross_entropy_difference(frame, frame.join(good.where("seen"), "doc_id"), vocabulary)
+    scored = scored.join(good, "doc_id").toPandas()
+    assert 0.45 < np.less.outer(*(scored.score[side].to_numpy() for side in (scored.seen, ~scored.seen))).mean() < 0.55
+
+
+def test_without_a_target_every_score_is_zero(spark, vocabulary):
+    frame = documents(spark, [(1, "a b c"), (2, prose(2, 30))])
+    assert [row["score"] for row in rows(cross_entropy_difference(frame, frame.limit(0), vocabulary))] == [0, 0]
+
+
+def test_no_small_move_improves_the_plain_likelihood_of_an_ordinal_fit(monkeypatch, caplog):
+    draw = np.random.default_rng(1)
+    matrix, l1, l2 = draw.random((400, 5)) * (draw.random((400, 5)) < 0.4), draw.random(5), draw.random(5)
+    grades = np.searchsorted([0.5, 1.5, 3], matrix @ [3, -2, 1, 0, 2] + draw.logistic(size=400))
+
+    def loss(point: np.ndarray) -> float:
+        weights, cuts = point[:5], np.array([-np.inf, *point[5:], np.inf])
+        at_most, below = (1 / (1 + np.exp(matrix @ weights - cuts[grades + shift])) for shift in (1, 0))
+        return -np.log(at_most - below).sum() + l1 @ weights + l2 @ weights**2 / 2
+
+    features = SparseRows(len(matrix), *matrix.nonzero(), matrix[matrix.nonzero()])
+    best = np.concatenate(fit_ordinal(features, grades, l1, l2))
+    moved = [best + sign * step for step in 0.01 * np.eye(8) for sign in (1, -1)]
+    assert all(loss(point) > loss(best) for point in moved if point[:5].min() >= 0) and not caplog.text
+    monkeypatch.setattr(ordinal, "MAX_ITERATIONS", 3)
+    fit_ordinal(features, grades, l1, l2)
+    assert "not converged after 3" in caplog.text
+
+
+def test_no_telling_term_is_cut_however_many_there_are(spark):
+    # Made-up insults, so many that they are numbered.
+    insults = " ".join(f"{number:04x}" for number in range(5000))
+    frame = documents(spark, [(index, f"{prose(index, 30)} {insults * (index < 5)}") for index in range(40)])
+    model = fit_severity_model(frame, frame.selectExpr("doc_id", "int(doc_id < 5) AS grade"))
+    assert len(model.terms) >= 5000
+
+
+@pytest.mark.parametrize(("grade", "expected"), [("NULL", 0), ("2", 2)])
+def test_without_labels_or_with_one_grade_all_get_the_same(spark, grade, expected):
+    frame = documents(spark, [(index, prose(index, 30)) for index in range(3)])
+    model = fit_severity_model(frame, frame.selectExpr("doc_id", f"{grade} AS grade"))
+    assert {(row["severity"], row["expected_severity"]) for row in rows(model.score(frame))} == {(expected, expected)}
+
+
 def test_ordinal_regression_recovers_its_own_parameters():
     draw, weights, cuts = np.random.default_rng(0), np.array([2.0, 0.0, 1.0, 3.5]), np.array([1.0, 2.5, 3.0])
     matrix = draw.random((20_000, 4)) * (draw.random((20_000, 4)) < 0.5)
