@@ -74,7 +74,8 @@ def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     so findings of different kinds may overlap.
 
     A null or empty text has no findings. A null owner or repository counts as one. Every row is returned, but
-    repeating a row adds no repository and no owner.
+    repeating a row adds no repository and no owner. Texts are searched whole, a column named `findings` gives way, and
+    an empty table gives no rows.
     """
     return restore(_scanned(documents, ownership), findings="findings")
 
@@ -109,8 +110,9 @@ def _scanned(documents: DataFrame, ownership: Ownership) -> DataFrame:
         suspects = derive(rows.where(is_suspect), key="monotonically_increasing_id()", candidates=candidates)
         suspects = work.table(suspects, "suspects")
         found = suspects.selectExpr("key", "repository", "owner", "inline(candidates)")
-        by_owner = aggregate(found, ["hash", "owner"], repositories="count(DISTINCT struct(repository))")
-        spread = aggregate(by_owner, ["hash"], repositories="sum(repositories)", owners="count(1)")
+        spread = aggregate(
+            found, ["hash"], repositories="count(DISTINCT struct(repository))", owners="count(DISTINCT struct(owner))"
+        )
         judged = derive(look_up(found, spread, ["hash"], work), verdict=verdict).where("certain OR verdict = 'live'")
         findings = aggregate(judged, ["key"], findings=f"sort_array(collect_list({finding})).finding")
         scanned = materialize(suspects.join(findings, "key", "left").select("row", "findings"), "findings")

@@ -66,6 +66,17 @@ def test_ownership_tells_examples_from_live_values(spark):
     assert found[22] == found[23] == [] and found[24] == 3000 * [("abcdef", 1, 1, "unclear")]
 
 
+def test_one_repository_counts_once_however_many_owners_it_has(spark):
+    frame = documents(spark, [(1, f"token={COPIED}", "en", f"owner {index}") for index in range(5)])
+    found = {tuple(row["findings"][0].values())[-3:] for row in rows(scan_secrets(frame))}
+    assert found == {(1, 5, "unclear")}
+
+
+def test_a_secret_at_the_end_of_megabytes_is_masked(spark):
+    filler = "é word " * 400_000
+    assert rows(redact_secrets(documents(spark, [(1, f"{filler}token={OWN}")]), mask="?"))[0]["text"] == f"{filler}token=?"
+
+
 def test_redaction_spares_examples_and_other_columns(spark):
     masked = rows(redact_secrets(documents(spark, MADE_UP), Ownership(owner="upper(source)"), mask="?"))
     assert Counter(row["text"] for row in masked) == {
