@@ -4,8 +4,8 @@ Of all places that a piece fits, the rule takes the one that leaves the smallest
 squared number of open sequences with that gap. That keeps some sequence ready for a piece of any length, so most are
 filled exactly. It needs only the count of sequences per gap, whatever their number.
 
-The pieces are dealt at random into shards of bounded size, which each have the corpus's mix of lengths and are packed
-on their own. Only lengths go to the packer; token ids stay in their table.
+The pieces are dealt by their hash into shards of bounded size, which each have the corpus's mix of lengths and are
+packed on their own. Only lengths go to the packer; the other columns move once, in the join with their places.
 """
 
 import math
@@ -18,20 +18,23 @@ from coilwatch.errors import InputError
 from coilwatch.llm.batches import map_chunks, offsets_of, ranges
 from coilwatch.llm.corpus import restore, set_aside
 from coilwatch.llm.tokens import Vocabulary, ids_to_binary
-from coilwatch.operators.frames import aggregate
+from coilwatch.operators.frames import aggregate, derive
+from coilwatch.operators.ordered import numbered
 from coilwatch.storage.scratch import materialize
 
 CONTEXT = 4096
 END_ID = 1
 SHARD_PIECES = 65_536
 
+_PLACES = "key BIGINT, copy BIGINT, sequence_id BIGINT, offset BIGINT"
+
 
 def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, context: int = CONTEXT, end_id: int = END_ID) -> DataFrame:
     """Encode each document, append `end_id`, and cut only what is longer than `context` into pieces of that length.
 
     Returns doc_id, piece (from 0), start (the document's ids before it), length and ids (binary, little-endian unsigned
     32-bit). A null or empty text is one piece that holds `end_id`. Every row is a document of its own, so a repeated
-    row gives its pieces again, and a null doc_id stays null.
+    row gives its pieces again, and a null doc_id stays null. Other columns are not read.
     """
 
     def cut(batch: pa.RecordBatch) -> dict:
@@ -56,28 +59,27 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, context: int = CONT
 def pack_pieces(pieces: DataFrame, context: int = CONTEXT, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """Give each row a `sequence_id` and its `offset` there, so that no sequence's `length`s add up to over `context`.
 
-    Offsets leave no gaps, and sequence ids are distinct but not consecutive. Rows of equal length, repeated rows among
-    them, are each placed in turn. A length that is null, below 1 or above `context` is an error.
+    Offsets leave no gaps, and sequence ids are distinct but not consecutive. Equal rows are each placed, and `copy`
+    numbers them from 0, so (doc_id, copy, piece) traces a piece of a repeated document. The result depends neither on
+    row order nor on partitioning. Columns with these three names give way, an empty table gives no rows, and a length
+    that is null, below 1 or above `context` is an error.
     """
-    stored = materialize(set_aside(pieces, key="monotonically_increasing_id()", length="bigint(length)"), "pieces")
-    short, misfits = stored.selectExpr(
-        f"count_if(length < {context})", f"count_if(length IS NULL OR length NOT BETWEEN 1 AND {context})"
-    ).first()
+    rows = set_aside(pieces, key="monotonically_increasing_id()", length="bigint(length)")
+    stored = materialize(derive(rows, hash="xxhash64(row)", check="xxhash64('check', row)"), "pieces")
+    count, misfits = stored.selectExpr("count(1)", f"count_if((length BETWEEN 1 AND {context}) IS NOT TRUE)").first()
     if misfits:
         raise InputError(f"{misfits} pieces have no length from 1 to {context}")
 
-    shards = max(1, math.ceil(short / shard_pieces))
-    dealt = stored.where(f"length < {context}").selectExpr(
-        "key", "length", f"pmod(xxhash64(key), {shards}) AS shard", "xxhash64('turn', key) AS turn"
-    )
+    shards = max(1, math.ceil(count / shard_pieces))
+    copies = numbered(stored.drop("row"), ["hash", "check"], ["key"])
+    dealt = copies.selectExpr("key", "length", "place - 1 AS copy", "xxhash64(hash, check, place) AS turn")
     packed = (
-        dealt.repartition(2 * shards, "shard")
+        derive(dealt, shard=f"pmod(turn, {shards})")
+        .repartition(2 * shards, "shard")
         .groupBy("shard")
-        .applyInArrow(lambda shard: _pack_shard(shard, context), "key BIGINT, sequence_id BIGINT, offset BIGINT")
+        .applyInArrow(lambda shard: _pack_shard(shard, context), _PLACES)
     )
-    whole = stored.where(f"length = {context}").selectExpr("row", "key AS sequence_id", "0L AS offset")
-    placed = stored.where(f"length < {context}").join(packed, "key").select(*whole.columns)
-    return restore(placed.union(whole), sequence_id="sequence_id", offset="offset")
+    return restore(stored.join(packed, "key"), sequence_id="sequence_id", offset="offset", copy="copy")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -118,10 +120,10 @@ def _pack_shard(pieces: pa.Table, context: int) -> pa.Table:
     """Pack in random order, and then again longest first: all pieces, and twice those of the bins left loose.
 
     The rule keeps gaps open for pieces yet to come, and the later passes close those that nothing came for. A pass
-    counts only if it needs no more bins. A sequence takes the key of its first piece as its id.
+    counts only if it needs no more bins. A sequence's id has its shard in the upper half.
     """
     pieces = pieces.sort_by("turn")
-    keys, lengths = pieces["key"].to_numpy(), pieces["length"].to_numpy()
+    lengths = pieces["length"].to_numpy()
     bins = sum_of_squares_bins(lengths, context)
     for slack in (0, context // 256, context // 32):
         loose = np.flatnonzero(context - np.bincount(bins, lengths)[bins] >= slack)
@@ -131,5 +133,6 @@ def _pack_shard(pieces: pa.Table, context: int) -> pa.Table:
             bins[loose] = bins.max() + 1 + again
 
     order = np.argsort(bins, kind="stable")
-    keys, starts, firsts = keys[order], offsets_of(lengths[order])[:-1], np.searchsorted(bins[order], bins[order])
-    return pa.table({"key": keys, "sequence_id": keys[firsts], "offset": starts - starts[firsts]})
+    starts, firsts = offsets_of(lengths[order])[:-1], np.searchsorted(bins[order], bins[order])
+    places = {"sequence_id": pieces["shard"].to_numpy() << 32 | firsts, "offset": starts - starts[firsts]}
+    return pa.table({name: pieces[name].take(order) for name in ("key", "copy")} | places)

@@ -34,7 +34,7 @@ def test_all_documents_are_packed_into_nearly_the_fewest_sequences(spark, corpus
         for piece, start in enumerate(range(0, len(ids) + 1, 4096)):
             part = np.array([*ids, 1][start : start + 4096], "<u4")
             expected.append((doc_id, piece, start, len(part), zlib.crc32(part)))
-    assert list(packed[0]) == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert list(packed[0]) == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "copy"]
     assert sorted(tuple(row.values())[:5] for row in packed) == sorted(expected)
     assert filled_sequences(packed, 4096) <= math.ceil(sum(row["length"] for row in packed) / 4096) + 2
 
@@ -63,6 +63,16 @@ def test_sequences_give_back_every_row_across_shards(spark, vocabulary, encode):
     assert filled_sequences(rows(packed), 32) < 1.1 * sum(len(ids) for _, ids in whole) / 32
 
 
+def test_copies_are_numbered_and_the_row_order_changes_nothing(spark, vocabulary):
+    made_up = [(index % 40, prose(index % 40, index % 40)) for index in range(100)]
+    first, second = (
+        pack_pieces(cut_pieces(frame, vocabulary, context=32), context=32, shard_pieces=60)
+        for frame in (documents(spark, made_up), documents(spark, made_up[::-1]).repartition(5))
+    )
+    assert_same(first, rows(second), "doc_id copy piece")
+    assert {row["copy"] for row in rows(first)} == {0, 1, 2}
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(InputError, match="2 pieces"):
         pack_pieces(spark.range(10).toDF("length"), context=8)
