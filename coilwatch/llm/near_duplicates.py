@@ -9,7 +9,8 @@ of bounded size, and tasks count collisions and confirm links on the full sets w
 
 1. Each block meets the most central document of each list that it is in. That connects a tight group in linear time.
 2. Where a list still spans several groups, the blocks of its strays meet all its other blocks, so no link is lost.
-   This costs strays times members, and is quadratic only among documents that are all alike and yet not similar.
+   This costs strays times members, so an exact bound goes first: two documents that each have many shingles which no
+   other has cannot be similar, and their blocks need not meet. That keeps pages made from one template linear.
 """
 
 from collections.abc import Sequence
@@ -41,7 +42,8 @@ def near_duplicate_groups(
     always linked. A null text or one without words has an empty set and is linked with nothing.
 
     Of rows that share a doc_id only the one with the greatest text is taken. Rows without a doc_id are linked with
-    nothing; each is kept, with a null component_id.
+    nothing; each is kept, with a null component_id. Texts count whole, other columns are not read, and an empty table
+    gives no rows.
     """
     return _groups(one_per_id(documents.select("doc_id", "text")), rule, block_shingles)
 
@@ -144,13 +146,32 @@ class _Search:
         )
 
     def _seats_for_strays(self, unsettled: DataFrame) -> DataFrame:
-        blocks = self._deal(unsettled, ["home", "is_stray"])
-        listed = aggregate(blocks.selectExpr("block", "inline(lists)"), ["entry", "block"], strays="bool_or(strays)")
-        meetings = listed.where("strays").selectExpr("entry", "block AS guest").join(listed, "entry")
+        blocks = self._deal(self._with_distinctness(unsettled), ["home", "is_stray", "is_distinct"])
+        postings = blocks.selectExpr("block", "is_distinct", "inline(lists)")
+        listed = aggregate(postings, ["entry", "block", "is_distinct"], strays="bool_or(strays)")
+        listed = self.work.table(listed, "lists")
+
+        def meet(guests: str, hosts: str) -> DataFrame:
+            return listed.where(guests).selectExpr("entry", "block AS guest").join(listed.where(hosts), "entry")
+
+        meetings = meet("strays AND NOT is_distinct", "is_distinct").union(meet("strays", "NOT is_distinct"))
         tiles = meetings.selectExpr("least(guest, block) AS low", "greatest(guest, block) AS high").distinct()
         places = tiles.selectExpr("xxhash64(low, high) AS tile", "explode(array_distinct(array(low, high))) AS block")
         return places.join(blocks, "block").select("tile", "doc_id", "component")
 
+    def _with_distinctness(self, documents: DataFrame) -> DataFrame:
+        """Add `is_distinct`, which no two similar documents among these both have.
+
+        Two documents have at most the shared shingles of either in common, and their union also holds those that each
+        has `alone`. For them to be similar, one of them must take up no more than half of what the limit allows for that.
+        """
+        percent, sets = self.rule.percent, only_listed(self.members, documents.select("doc_id"))
+        shingles = sets.selectExpr("doc_id", "explode(shingles) AS shingle")
+        holders = aggregate(shingles, ["shingle"], doc_id="min(doc_id)", holders="count(1)")
+        counts = aggregate(holders.where("holders = 1"), ["doc_id"], alone="count(1)")
+        is_distinct = f"({2 * percent} * alone > {100 - percent} * (n_shingles - alone)) IS TRUE"
+        return self.work.table(derive(documents.join(counts, "doc_id", "left"), is_distinct=is_distinct), "distinct")
+
     def _deal(self, documents: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add a `block` that documents with equal keys share, as far as it has room for their sets."""
         weight = f"sum(n_shingles + {OVERHEAD_SHINGLES})"

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from coilwatch.errors import InputError
-from coilwatch.llm import jobs, jobs_sql
+from coilwatch.llm import jobs, jobs_sql, near_duplicates
 from coilwatch.llm.components import smallest_reachable
 from coilwatch.llm.minhash import Resemblance
 from coilwatch.llm.near_duplicates import near_duplicate_groups
@@ -96,6 +96,23 @@ def test_no_link_is_lost_in_crowds_that_span_many_blocks(spark):
     assert found == sorted(components_of(texts, 5).items())
 
 
+def test_work_on_pages_from_one_template_grows_with_their_number(spark, monkeypatch):
+    link, seated = near_duplicates._Search._link, []
+
+    def counted(search, seats):
+        seated[-1] += seats.count()
+        return link(search, seats)
+
+    monkeypatch.setattr(near_duplicates._Search, "_link", counted)
+    for pages in (300, 1200):
+        made_up = [(index, f"{prose(-1, 125)} {prose(index + 2, 25)}") for index in range(pages)]
+        made_up.append((pages, edited(made_up[7][1], 0, 2)))
+        seated.append(0)
+        result = near_duplicate_groups(documents(spark, made_up), block_shingles=5000).where("NOT kept")
+        assert [(row["doc_id"], row["component_id"]) for row in rows(result)] == [(pages, 7)]
+    assert seated[1] < 6 * seated[0]
+
+
 def test_the_match_threshold_follows_from_the_miss_rate():
     chances, threshold = [math.comb(64, k) * 0.8**k * 0.2 ** (64 - k) for k in range(65)], Resemblance().min_collisions
     assert sum(chances[:threshold]) <= 1e-6 < sum(chances[: threshold + 1])
