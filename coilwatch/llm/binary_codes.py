@@ -1,12 +1,9 @@
-"""Inside tasks: learned binary codes of vectors, and an index that finds all codes within a Hamming radius."""
+"""Inside tasks: learned binary codes of vectors."""
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from coilwatch.llm.batches import offsets_of, ranges
-
-SUBSTRING_BITS = 16
 ROTATION_STEPS = 20
 
 
@@ -41,46 +38,6 @@ class Quantiser:
         return np.packbits((unit_vectors(vectors) - self.centre) @ self.projection > 0, axis=1).view(np.int64)
 
 
-class MultiIndex:
-    """Multi-index hashing (Norouzi, Punjani and Fleet 2012): one table for each 16-bit substring of the codes.
-
-    Codes of m substrings that differ in fewer than m * (r + 1) bits have a substring that differs in at most r. So
-    probing every table up to r bits away from a code's substrings finds all codes within that radius.
-    """
-
-    def __init__(self, codes: np.ndarray):
-        self.codes = np.ascontiguousarray(codes).view(np.uint64)
-        self.tables = self.codes.view(np.uint16).shape[1]
-        buckets = self._buckets(self.codes).ravel()
-        self.rows = (np.argsort(buckets, kind="stable") // self.tables).astype(np.int32)
-        self.sizes = np.bincount(buckets, minlength=self.tables << SUBSTRING_BITS).astype(np.int32)
-        self.starts, self.filled = offsets_of(self.sizes), self.sizes > 0
-        flips = np.arange(1 << SUBSTRING_BITS)
-        self.flips = [flips[np.bitwise_count(flips) == count] for count in range(SUBSTRING_BITS + 1)]
-
-    def around(self, code: np.ndarray, count: int, margin: int) -> np.ndarray:
-        """The rows of all codes that are at most `margin` bits farther from `code` than the `count`-th nearest."""
-        code = code.view(np.uint64)
-        seen, rows, distances = np.zeros(len(self.codes), bool), np.empty(0, np.int64), np.empty(0, np.int64)
-        radius = self.tables * SUBSTRING_BITS
-        for reach, flips in enumerate(self.flips):
-            probed = (self._buckets(code)[:, None] ^ flips).ravel()
-            probed = probed[self.filled[probed]]
-            before = seen.copy()
-            seen[self.rows[ranges(self.starts[probed], self.sizes[probed])]] = True
-            new = np.flatnonzero(seen & ~before)
-            rows = np.append(rows, new)
-            distances = np.append(distances, np.bitwise_count(self.codes[new] ^ code).sum(axis=1, dtype=np.int64))
-            if len(rows) >= count:
-                radius = np.partition(distances, count - 1)[count - 1] + margin
-            if radius < self.tables * (reach + 1) or len(rows) == len(self.codes):
-                break
-        return rows[distances <= radius]
-
-    def _buckets(self, codes: np.ndarray) -> np.ndarray:
-        return codes.view(np.uint16) + (np.arange(self.tables) << SUBSTRING_BITS)
-
-
 def in_range(vectors: np.ndarray) -> np.ndarray:
     """Doubles scaled by a power of two, which changes no cosine, so that their squares neither overflow nor vanish."""
     vectors = vectors.astype(np.float64)

@@ -1,98 +1,128 @@
 """Nearest neighbours by cosine, through multi-index hashing of learned binary codes.
 
-The coded vectors are dealt into shards of bounded size by their id, so that no crowd of equal vectors lands in one
-task, and queries meet the shards in blocks. A task probes its shard's substring tables for all codes within a query's
-Hamming radius, ranks those by their true cosine, and passes on only the best few.
-
-The radius is set for each query and shard, a fixed margin beyond its nearest codes. It is small where a query has close
-neighbours. Among evenly spread vectors it nears half the code, and probing then costs as much as reading all codes.
+The index gives each query all codes up to a fixed margin beyond its nearest ones. Only these candidates' vectors are
+fetched, and ranked by their true cosine. Equal queries are asked once, and of a crowd of equal vectors only as many
+take part as a query can return, so copies cost no more than their number.
 """
 
+import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coilwatch.errors import InputError
 from coilwatch.functions.matrices import from_matrix, to_matrix
 from coilwatch.functions.numeric import is_finite
-from coilwatch.llm.binary_codes import MultiIndex, Quantiser, in_range
-from coilwatch.llm.corpus import bounded_sample, one_per_id
-from coilwatch.operators.frames import MAX_TASKS, aggregate, derive
-from coilwatch.storage.scratch import materialize
+from coilwatch.llm.binary_codes import Quantiser, in_range
+from coilwatch.llm.corpus import bounded_sample, look_up, one_per_id
+from coilwatch.llm.multi_index import PAGE_ROWS, MultiIndex
+from coilwatch.operators.frames import aggregate, derive, heavy_tasks
+from coilwatch.operators.joins import visit
+from coilwatch.operators.ordered import first_rows
+from coilwatch.storage.scratch import Workspace, materialize
+
+log = logging.getLogger(__name__)
 
-MAX_SHARD_VALUES = 4_000_000
+# A block of queries has about so many numbers, and a task ranks about so many candidates.
+BLOCK_VALUES = 1 << 20
+TASK_CANDIDATES = 1 << 17
 
-_FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
+_VECTOR = ["code", "digest"]
+_VALUES_PER_STEP = 1 << 17
 
 
 @dataclass(frozen=True)
 class Hashing:
     """Codes have `bits` bits, a multiple of 64, and are learned from at most `sample_rows` vectors.
 
-    A search takes all codes up to `margin_bits` beyond the k-th nearest; more raise the recall. A task holds about
-    `shard_rows` vectors and as many queries, or fewer if they are long.
+    A search takes all codes up to `margin_bits` beyond the k-th nearest; more raise the recall. A page of the index
+    holds about `page_rows` codes.
     """
 
     bits: int = 256
     sample_rows: int = 10_000
     margin_bits: int = 20
-    shard_rows: int = 16_384
+    page_rows: int = PAGE_ROWS
     seed: int = 42
 
     def __post_init__(self):
-        if self.bits < 64 or self.bits % 64 or min(self.sample_rows, self.shard_rows) < 1 or self.margin_bits < 0:
+        if self.bits < 64 or self.bits % 64 or min(self.sample_rows, self.page_rows) < 1 or self.margin_bits < 0:
             raise InputError(f"{self} is out of range")
 
 
 class CodeIndex:
-    """The codes of all usable rows of a table with `vec_id` and `embedding`.
+    """The codes of all usable rows of a table with `vec_id` and `embedding`; other columns are not read.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, take no part, and neither do rows
-    without a vec_id or vectors of another length than the commonest. Of usable rows that share a vec_id, the greatest
-    vector is taken. The same holds for queries.
+    without a vec_id. Of usable rows that share a vec_id, the greatest vector is taken. A vector of another length than
+    the commonest has no cosine with these: a warning counts such rows, and `misfits` lists them. The same holds for
+    queries. An empty table finds nothing.
     """
 
     def __init__(self, embeddings: DataFrame, hashing: Hashing = Hashing()):
         vectors = _usable(embeddings)
         lengths = aggregate(derive(vectors, length="size(embedding)"), ["length"], rows="count(1)")
-        self.hashing = hashing
+        self.hashing, self.examined = hashing, 0
         self.length, self.rows = lengths.orderBy(F.desc("rows"), "length").first() or (1, 0)
-        vectors = vectors.where(f"size(embedding) = {self.length}")
+        vectors = self._fitting(vectors, "vectors")
         sample = bounded_sample(vectors, self.rows, "vec_id", hashing.sample_rows, hashing.seed).toArrow()
         points = to_matrix(sample.sort_by("vec_id")["embedding"], self.length)
         self.quantiser = Quantiser.fit(points if len(points) else np.eye(self.length), hashing.bits, hashing.seed)
         self.coded = materialize(self._with_codes(vectors), "codes")
 
+    def misfits(self, embeddings: DataFrame) -> DataFrame:
+        """The usable rows of a table that are left out for their length."""
+        return _usable(embeddings).where(f"size(embedding) != {self.length}")
+
     def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
         """Each query's `k` nearest found: query_id, `rank` from 1, vec_id and `score`, their exact cosine.
 
         A query never finds the row with its own vec_id, ties go to the smaller vec_id, and with fewer than `k`
-        candidates it gets them all.
+        candidates it gets them all. Afterwards `examined` is the number of codes that the probes met.
         """
-        queries = materialize(self._with_codes(_usable(queries).where(f"size(embedding) = {self.length}")), "queries")
-        room = max(1, min(self.hashing.shard_rows, MAX_SHARD_VALUES // self.length))
-        shards, asked = max(1, math.ceil(self.rows / room)), queries.count()
-        cores_per_shard = queries.sparkSession.sparkContext.defaultParallelism // shards
-        blocks = max(1, math.ceil(asked / room), min(cores_per_shard, asked // 32))
-
-        def cells(frame: DataFrame, own: str, owns: int, other: str, others: int) -> GroupedData:
-            dealt = frame.selectExpr(
-                "*", f"int(pmod(xxhash64(vec_id), {owns})) AS {own}", f"explode(sequence(0, {others - 1})) AS {other}"
-            )
-            return dealt.repartition(min(2 * shards * blocks, MAX_TASKS), "shard", "block").groupBy("shard", "block")
-
-        found = (
-            cells(self.coded, "shard", shards, "block", blocks)
-            .cogroup(cells(queries, "block", blocks, "shard", shards))
-            .applyInArrow(partial(_search_cell, self.length, self.hashing, k), _FOUND)
-        )
-        ranked = derive(found, rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
-        return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
+
+        def best(scored: DataFrame, query: str, count: int) -> DataFrame:
+            rank = f"row_number() OVER (PARTITION BY {query} ORDER BY score DESC, vec_id)"
+            return derive(scored, rank=rank).where(f"rank <= {count}")
+
+        with Workspace(queries.sparkSession) as work:
+            queries = work.table(self._with_codes(self._fitting(_usable(queries), "queries")), "queries")
+            firsts = aggregate(queries, _VECTOR, vec_id="min(vec_id)").select("vec_id")
+            distinct = work.table(queries.join(firsts, "vec_id").withColumnRenamed("vec_id", "query"), "queries")
+
+            # One more than asked for, since a query may find itself.
+            contenders = first_rows(self.coded.drop("embedding"), _VECTOR, ["vec_id"], "vec_id", k + 1)
+            codes = work.table(contenders.selectExpr("vec_id AS id", "code"), "codes")
+            index = MultiIndex(codes, self.hashing.bits, work, self.hashing.page_rows)
+            pairs = work.table(index.around(distinct.select("query", "code"), k + 1, self.hashing.margin_bits), "pairs")
+            self.examined = index.examined.value
+
+            nearest = best(self._scores(pairs, distinct, k + 1), "query", k + 1)
+            answers = nearest.join(distinct.drop("embedding"), "query")
+            found = look_up(queries.selectExpr("vec_id AS query_id", *_VECTOR), answers, _VECTOR, work)
+            found = best(found.where("vec_id != query_id"), "query_id", k)
+            return materialize(found.select("query_id", "rank", "vec_id", "score"), "neighbours")
+
+    def _scores(self, pairs: DataFrame, queries: DataFrame, count: int) -> DataFrame:
+        """A candidate's vector goes once to each block of queries that wants it, with the list of these queries."""
+        blocks, candidates = max(1, math.ceil(queries.count() * self.length / BLOCK_VALUES)), pairs.count()
+        block, lanes = f"pmod(xxhash64(query), {blocks}) AS block", candidates // (blocks * TASK_CANDIDATES) + 1
+        hosts = queries.selectExpr("query", "embedding", block, f"explode(sequence(0, {lanes - 1})) AS lane")
+        wanted = aggregate(pairs, ["id AS vec_id", block], queries="collect_list(query)")
+        guests = derive(wanted.join(self.coded.drop(*_VECTOR), "vec_id"), lane=f"pmod(xxhash64(vec_id), {lanes})")
+        receive, schema = partial(_receive, self.length, count), "query BIGINT, vec_id BIGINT, score DOUBLE"
+        return visit(hosts, guests, ["block", "lane"], receive, schema, heavy_tasks(pairs, candidates))
+
+    def _fitting(self, vectors: DataFrame, name: str) -> DataFrame:
+        if misfits := vectors.where(f"size(embedding) != {self.length}").count():
+            log.warning("%d %s are left out, as they do not have %d components", misfits, name, self.length)
+        return vectors.where(f"size(embedding) = {self.length}")
 
     def _with_codes(self, vectors: DataFrame) -> DataFrame:
         quantiser, length = self.quantiser, self.length
@@ -101,7 +131,7 @@ class CodeIndex:
         def code(embeddings: pa.Array) -> pa.Array:
             return from_matrix(quantiser.encode(to_matrix(embeddings, length)))
 
-        return vectors.withColumn("code", code("embedding"))
+        return derive(vectors.withColumn("code", code("embedding")), digest="xxhash64(embedding)")
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -111,21 +141,24 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return one_per_id(vectors, "vec_id", "embedding")
 
 
-def _search_cell(length: int, hashing: Hashing, k: int, shard: pa.Table, queries: pa.Table) -> pa.Table:
-    def columns(table: pa.Table) -> tuple[np.ndarray, ...]:
-        vectors = in_range(to_matrix(table["embedding"], length))
-        norms = np.sqrt((vectors * vectors).sum(axis=1))
-        return table["vec_id"].to_numpy(), to_matrix(table["code"], hashing.bits // 64), vectors, norms
-
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if shard.num_rows and queries.num_rows:
-        ids, codes, vectors, norms = columns(shard)
-        index = MultiIndex(codes)
-        for query_id, code, vector, norm in zip(*columns(queries)):
-            rows = index.around(code, k + 1, hashing.margin_bits)
-            rows = rows[ids[rows] != query_id]
-            # Summed row by row, so that equal vectors get equal scores wherever they stand.
-            scores = (vectors[rows] * vector).sum(axis=1) / (norms[rows] * norm)
-            best = np.lexsort((ids[rows], -scores))[:k]
-            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
+def _receive(length: int, count: int, block: pa.Table) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    def vectors_and_norms(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        vectors = in_range(to_matrix(rows["embedding"], length))
+        return vectors, np.sqrt((vectors * vectors).sum(axis=1))
+
+    block = block.sort_by("query")
+    query_ids, (queries, query_norms) = block["query"].to_numpy(), vectors_and_norms(block)
+
+    def answer(candidates: pa.RecordBatch) -> pa.RecordBatch:
+        vectors, norms = vectors_and_norms(candidates)
+        query = query_ids.searchsorted(candidates["queries"].flatten().to_numpy())
+        row = np.arange(len(vectors)).repeat(candidates["queries"].value_lengths().to_numpy())
+        # Summed row by row, so that equal vectors get equal scores wherever they stand.
+        steps = np.array_split(np.arange(len(row)), len(row) * length // _VALUES_PER_STEP + 1)
+        products = np.concatenate([(vectors[row[some]] * queries[query[some]]).sum(axis=1) for some in steps])
+        scores, ids = products / (norms[row] * query_norms[query]), candidates["vec_id"].to_numpy()[row]
+        order = np.lexsort((ids, -scores, query))
+        best = order[np.arange(len(order)) - query[order].searchsorted(query[order]) < count]
+        return pa.record_batch({"query": query_ids[query[best]], "vec_id": ids[best], "score": scores[best]})
+
+    return answer

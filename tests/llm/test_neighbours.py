@@ -4,9 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from coilwatch.llm import jobs
-from coilwatch.llm.binary_codes import MultiIndex, Quantiser, unit_vectors
+from coilwatch.functions.matrices import from_matrix
+from coilwatch.llm import jobs, neighbours
+from coilwatch.llm.binary_codes import Quantiser, unit_vectors
+from coilwatch.llm.multi_index import MultiIndex
 from coilwatch.llm.neighbours import CodeIndex, Hashing
+from coilwatch.storage.scratch import Workspace
 from tests.compare import rows
 
 
@@ -40,16 +43,32 @@ def test_recall_on_the_supplied_and_odd_vectors(spark, corpus_dir, corpus):
     assert sorted(row["vec_id"] for row in result if row["query_id"] == -300) == [-600, -550, -500, -450, -400]
 
 
-def test_recall_across_shards_and_blocks_with_a_crowd_of_copies(spark):
+def test_recall_across_pages_and_blocks_with_a_crowd_of_copies(spark, monkeypatch, caplog):
+    monkeypatch.setattr(neighbours, "BLOCK_VALUES", 1000)
+    monkeypatch.setattr(neighbours, "TASK_CANDIDATES", 1000)
     draw = np.random.default_rng(0)
     matrix = draw.normal(size=(3000, 24)) * draw.uniform(0.1, 50, (3000, 1)) + 0.5
     matrix[2000:] = matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
-    made_up = [*vectors.items(), (None, vectors[0]), (10, vectors[10]), (4000, [1.0, 2.0]), (4010, [])]
+    made_up = [*vectors.items(), (None, vectors[0]), (10, vectors[10]), (20, [-1e9] * 24)]
+    made_up += [(4000, [1.0, 2.0]), (4010, [])]
     frame = spark.createDataFrame(pa.table(list(map(list, zip(*made_up))), names=["vec_id", "embedding"]))
-    index = CodeIndex(frame, Hashing(bits=128, sample_rows=500, margin_bits=12, shard_rows=250))
+    index = CodeIndex(frame, Hashing(bits=128, sample_rows=500, margin_bits=12, page_rows=250))
     result = rows(index.search(frame.where("vec_id % 10 = 0"), k=3))
     assert recall(result, nearest(vectors, list(range(0, 3000, 10)), 3)) >= 0.95
+    assert [row["vec_id"] for row in rows(index.misfits(frame))] == [4000]
+    assert "1 vectors are left out" in caplog.text and "1 queries are left out" in caplog.text
+
+
+def test_a_query_among_clustered_vectors_meets_few_codes(spark):
+    draw = np.random.default_rng(3)
+    matrix = np.tile(draw.normal(size=(2000, 64)), (100, 1)) + draw.normal(0, 0.25, (200_000, 64))
+    frame = spark.createDataFrame(pa.table({"vec_id": np.arange(len(matrix)), "embedding": from_matrix(matrix)}))
+    index, asked, units = CodeIndex(frame), np.arange(0, len(matrix), 997), unit_vectors(matrix)
+    found = {(row["query_id"], row["vec_id"]) for row in rows(index.search(frame.where("vec_id % 997 = 0")))}
+    expected = {(query, row) for query in asked for row in np.argpartition(units @ -units[query], 6)[:6] if row != query}
+    share = index.examined / (len(asked) * len(matrix))
+    assert len(found & expected) >= 0.95 * len(expected) and 0 < share < 0.05
 
 
 def test_fewer_candidates_than_asked_for_at_extreme_magnitudes(spark):
@@ -59,15 +78,18 @@ def test_fewer_candidates_than_asked_for_at_extreme_magnitudes(spark):
 
 
 @pytest.mark.parametrize(("count", "margin"), [(1, 0), (1, 11), (4, 3), (30, 8), (5000, 0)])
-def test_probing_finds_every_code_within_the_radius(count, margin):
+def test_probing_finds_every_code_within_the_radius_once(spark, count, margin):
     draw = np.random.default_rng(1)
     bits = draw.random((2000, 128)) < draw.uniform(0, 0.6, (2000, 1))
-    codes = np.packbits(bits, axis=1).view(np.int64)
-    index = MultiIndex(codes)
+    table = pa.table({"id": np.arange(2000), "code": from_matrix(np.packbits(bits, axis=1).view(np.int64))})
+    with Workspace(spark) as work:
+        codes = work.table(spark.createDataFrame(table).coalesce(1), "codes")
+        queries = codes.where("id < 10").withColumnRenamed("id", "query")
+        found = MultiIndex(codes, 128, work, page_rows=150).around(queries, count, margin).toPandas()
     for query in range(10):
         distances = (bits != bits[query]).sum(axis=1)
         radius = np.sort(distances)[:count].max() + margin
-        assert sorted(index.around(codes[query], count, margin)) == list(np.flatnonzero(distances <= radius))
+        assert sorted(found.id[found["query"] == query]) == list(np.flatnonzero(distances <= radius))
 
 
 def test_the_learned_rotation_loses_less_than_a_random_one():
