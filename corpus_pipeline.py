@@ -43,10 +43,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of at most 4,096 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of at most 4,096 tokens.
+
+    `copy` tells apart the pieces of a document that the mix took twice.
+    """
     pieces = cut_pieces(spread(docs), Vocabulary(spark))
     packed = pack_pieces(derive(pieces, ids_crc32="crc32(ids)"))
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+    return packed.select("doc_id", "copy", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 STAGES = [
