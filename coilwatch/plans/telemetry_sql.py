@@ -83,12 +83,14 @@ SELECT reading_id, dataset_name, station_id, read_at, load_pattern, {FEATURE_COL
 
 MERGED_FEATURES = f"""{WITH_READINGS},
 delivered AS (
-    SELECT reading_id, dataset_name, read_at, {FEATURE_COLUMNS},
-        (4 * (row_number() OVER (ORDER BY reading_id) - 1) // count(*) OVER () + 1)::INT AS arrival_run
-    FROM features)
-SELECT * EXCLUDE (anomaly_score, anomaly_score_mean_24h, anomaly_count_24h), max(arrival_run) OVER (
-    PARTITION BY dataset_name ORDER BY read_at NULLS LAST, reading_id ROWS 24 PRECEDING) AS computed_run
-FROM delivered"""
+    SELECT *, (4 * (row_number() OVER (ORDER BY reading_id) - 1) // count(*) OVER () + 1)::INT AS arrival_run
+    FROM features),
+computed AS (
+    SELECT reading_id, dataset_name, read_at, arrival_run, max(arrival_run) OVER frame AS computed_run,
+        {FEATURE_COLUMNS}
+    FROM delivered
+    WINDOW frame AS (PARTITION BY dataset_name ORDER BY read_at NULLS LAST, reading_id ROWS 24 PRECEDING))
+SELECT * EXCLUDE (anomaly_score, anomaly_score_mean_24h, anomaly_count_24h) FROM computed"""
 
 FIRST_READINGS = f"""{WITH_READINGS}
 SELECT reading_id, dataset_name,
