@@ -34,7 +34,7 @@ ID_CHUNK_BYTES = 6 << 20
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """`prior` is how many tokens of evidence the order below is worth after any context. There are two `folds` or more."""
+    """`prior` is how many tokens of evidence the order below is worth after any context. `folds` is 2 or more."""
 
     order: int = 2
     prior: float = 200.0

@@ -77,7 +77,8 @@ class MultiIndex:
     def _substrings(self, codes: DataFrame) -> DataFrame:
         """One row for each substring, with the number of its table in the bits above it."""
         size, places = 1 << SUBSTRING_BITS, (divmod(start, 64) for start in range(0, self.bits, SUBSTRING_BITS))
-        each = (f"{table * size} + pmod(shiftright(code[{word}], {bit}), {size})" for table, (word, bit) in enumerate(places))
+        values = (f"pmod(shiftright(code[{word}], {bit}), {size})" for word, bit in places)
+        each = (f"{table * size} + {value}" for table, value in enumerate(values))
         return codes.selectExpr("*", f"explode({array(each)}) AS substring")
 
     def _with_parts(self, rows: DataFrame, key: str) -> DataFrame:
@@ -111,7 +112,8 @@ def _receive(words: int, low_bits: int, examined: Accumulator, page: pa.Table) -
         columns = {name: probes[name].to_numpy() for name in ("query", "substring", "fewest", "most", "radius")}
         columns["code"] = to_matrix(probes["code"], words).view(np.uint64)
         step = max(1, _CODES_PER_STEP // max(len(ids), flip_starts[columns["most"].max() + 1]))
-        found = [meet(**{name: own[at : at + step] for name, own in columns.items()}) for at in range(0, len(probes), step)]
+        steps = (slice(start, start + step) for start in range(0, len(probes), step))
+        found = [meet(**{name: own[some] for name, own in columns.items()}) for some in steps]
         return pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query", "id", "distance"])
 
     return answer

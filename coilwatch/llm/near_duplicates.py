@@ -163,7 +163,7 @@ class _Search:
         """Add `is_distinct`, which no two similar documents among these both have.
 
         Two documents have at most the shared shingles of either in common, and their union also holds those that each
-        has `alone`. For them to be similar, one of them must take up no more than half of what the limit allows for that.
+        has `alone`. For them to be similar, one of them must take up at most half of what the limit allows for that.
         """
         percent, sets = self.rule.percent, only_listed(self.members, documents.select("doc_id"))
         shingles = sets.selectExpr("doc_id", "explode(shingles) AS shingle")

@@ -66,7 +66,8 @@ def test_a_query_among_clustered_vectors_meets_few_codes(spark):
     frame = spark.createDataFrame(pa.table({"vec_id": np.arange(len(matrix)), "embedding": from_matrix(matrix)}))
     index, asked, units = CodeIndex(frame), np.arange(0, len(matrix), 997), unit_vectors(matrix)
     found = {(row["query_id"], row["vec_id"]) for row in rows(index.search(frame.where("vec_id % 997 = 0")))}
-    expected = {(query, row) for query in asked for row in np.argpartition(units @ -units[query], 6)[:6] if row != query}
+    closest = {query: np.argpartition(units @ -units[query], 6)[:6] for query in asked}
+    expected = {(query, row) for query in asked for row in closest[query] if row != query}
     share = index.examined / (len(asked) * len(matrix))
     assert len(found & expected) >= 0.95 * len(expected) and 0 < share < 0.05
 

@@ -75,6 +75,9 @@ def test_an_empty_corpus_goes_through_every_stage(spark, empty_dir):
 @pytest.mark.parametrize(
     "job",
     [
+        jobs.packed_pieces,
+        jobs.quality_verdicts,
+        jobs.near_duplicate_components,
         jobs.target_likeness,
         jobs.toxicity_severity,
         jobs.repeated_passage_removal,

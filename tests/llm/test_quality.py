@@ -71,7 +71,8 @@ def test_fits_and_their_blend_equal_concentration_steps_by_sorting(spark, monkey
         low, centre, high = np.quantile(np.rint(points * 8) / 8, [0.25, 0.5, 0.75], axis=0)
         covariance = np.diag(((high - low) / 1.349) ** 2 + 1)
         for _ in range(3):
-            nearest = points[np.argsort(((points - centre) @ np.linalg.inv(covariance) * (points - centre)).sum(1))[:30]]
+            distances = ((points - centre) @ np.linalg.inv(covariance) * (points - centre)).sum(axis=1)
+            nearest = points[np.argsort(distances)[:30]]
             consistency = 0.6 / chi_square_share(chi_square_quantile(0.6, 2), 4)
             centre, covariance = nearest.mean(axis=0), consistency * np.cov(nearest.T, ddof=0) + np.eye(2)
         expected.append((centre, covariance))

@@ -74,7 +74,8 @@ def test_one_repository_counts_once_however_many_owners_it_has(spark):
 
 def test_a_secret_at_the_end_of_megabytes_is_masked(spark):
     filler = "é word " * 400_000
-    assert rows(redact_secrets(documents(spark, [(1, f"{filler}token={OWN}")]), mask="?"))[0]["text"] == f"{filler}token=?"
+    [masked] = rows(redact_secrets(documents(spark, [(1, f"{filler}token={OWN}")]), mask="?"))
+    assert masked["text"] == f"{filler}token=?"
 
 
 def test_redaction_spares_examples_and_other_columns(spark):

@@ -15,7 +15,7 @@ from tests.llm.made_up import with_clashing_columns
 
 
 def vectors_frame(spark, vectors: list):
-    columns = {"vec_id": pa.array(range(len(vectors)), pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float64()))}
+    columns = {"vec_id": np.arange(len(vectors)), "embedding": pa.array(vectors, pa.list_(pa.float64()))}
     return spark.createDataFrame(with_clashing_columns(pa.table(columns | {"Whitened": columns["vec_id"]})))
 
 
@@ -33,7 +33,8 @@ def test_many_panels_far_from_the_origin_equal_numpy_also_after_reloading(spark,
     variances, axes = np.linalg.eigh(np.cov(matrix.T, ddof=0))
     axes *= np.sign(axes[np.abs(axes).argmax(axis=0), range(6)])
     expected = (matrix - matrix.mean(axis=0)) @ axes / np.sqrt(variances)
-    assert list(found.vec_id) == list(range(900)) and list(found) == [*frame.columns[:2], "whitened", *frame.columns[3:]]
+    assert list(found.vec_id) == list(range(900))
+    assert list(found) == [*frame.columns[:2], "whitened", *frame.columns[3:]]
     np.testing.assert_allclose(np.stack(found.whitened), expected[:, :1:-1], atol=1e-6)
     np.testing.assert_allclose([*whitening.variances, whitening.total_variance], [*variances[:1:-1], variances.sum()])
 
