@@ -56,7 +56,7 @@ class Forest(Learner):
     def held_out_predictions(cls, candidates: Sequence["Forest"], training: TrainingSet) -> DataFrame:
         """Candidates that differ only in `trees`, `depth` and `min_split` are all parts of one large forest.
 
-        So that forest is grown once per fold and stored as a table, and each candidate is scored as a pruned prefix of it.
+        So that forest is grown once per fold and stored as a table, and each candidate is scored as a pruned prefix.
         """
         if len(candidates) == 1:
             return super().held_out_predictions(candidates, training)

@@ -32,7 +32,7 @@ _MIN_PROGRESS = 1e-7
 
 @dataclass(frozen=True)
 class NetworkModel(Model):
-    """Layers of the given `sizes`, with tanh between them. `weights` has each layer's matrix, its biases as last row."""
+    """Layers of the given `sizes`, with tanh between them. `weights` has each layer's matrix, then its biases."""
 
     sizes: Sequence[int]
     weights: np.ndarray
@@ -76,7 +76,9 @@ class Network(Learner):
             _Goal([task.width, *one.hidden, task.classes], fold, max(1, rows - in_fold.get(fold, 0)), one.penalty)
             for one, fold in runs
         ]
-        searches = [_minimise(_first_weights(goal.sizes, one.seed), one.iterations) for goal, (one, _) in zip(goals, runs)]
+        searches = [
+            _minimise(_first_weights(goal.sizes, one.seed), one.iterations) for goal, (one, _) in zip(goals, runs)
+        ]
         trials, found = dict(enumerate(map(next, searches))), {}
         blocks = packed_blocks(training, rows, partial(_squashed, task.width), float).persist()
         try:

@@ -85,7 +85,7 @@ class ShardedForest(Model):
         return derive(scored, **{name: "_score"}).drop("_score")
 
     def scores(self, points: DataFrame, parts: Sequence[Part]) -> DataFrame:
-        """Replace `features` by `scores`: each part's probabilities or value. The other columns must tell rows apart."""
+        """Replace `features` by `scores`: each part's probabilities or value. The other columns identify a row."""
         keys, outputs = points.drop("features").schema, max(self.task.classes, 1)
         [largest] = aggregate(self.nodes, ["tree"], size="count(1)").selectExpr("max(size)").first()
         shard_trees = max(1, SHARD_BYTES // (largest * (_NODE_BYTES + 8 * outputs)))
@@ -94,7 +94,8 @@ class ShardedForest(Model):
 
         node = "struct(node, feature, threshold, children, rows, value)"
         whole_trees = aggregate(self.nodes, ["tree"], nodes=f"collect_list({node})")
-        hosts = whole_trees.selectExpr("*", f"tree DIV {shard_trees} AS shard", f"explode(sequence(1, {lanes})) AS lane")
+        each_lane = f"explode(sequence(1, {lanes})) AS lane"
+        hosts = whole_trees.selectExpr("*", f"tree DIV {shard_trees} AS shard", each_lane)
         lane = f"pmod(xxhash64({', '.join(keys.names)}), {lanes}) + 1 AS lane"
         guests = points.selectExpr("*", lane, f"explode(sequence(0, {shards - 1})) AS shard")
         schema = f"{keys.toNullable().toDDL()}, shard BIGINT, votes ARRAY<DOUBLE>"

@@ -53,7 +53,8 @@ class _Bins(NamedTuple):
         """Halfway between two bins. A value so common that it covers a rank gets a point on both sides."""
         below, above = self.high[:-1], self.low[1:]
         nearest, common = self.locate()
-        widest = np.argsort(below / 2 - above / 2, kind="stable")[: QUANTILES if len(below) < QUANTILES else WIDEST_GAPS]
+        wanted_gaps = QUANTILES if len(below) < QUANTILES else WIDEST_GAPS
+        widest = np.argsort(below / 2 - above / 2, kind="stable")[:wanted_gaps]
         chosen = np.isin(np.arange(len(below)), np.concatenate([nearest, common, common - 1, widest]))
         middle = below / 2 + above / 2
         return np.where(middle < above, middle, below)[chosen]

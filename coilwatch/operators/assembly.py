@@ -61,7 +61,7 @@ def dataset_store(store: Store, name: str) -> Store:
 def _assemble(records: DataFrame, columns: DataFrame, descriptor: Descriptor, store: Store) -> DataFrame:
     inputs = {f"scaled_{index}": f"{cell(name)}.number" for index, name in enumerate(descriptor.feature_columns)}
     records = derive(records, **inputs)
-    scaler, values = concurrently(store.spark, partial(Scaler.fit, records, list(inputs)), partial(typed_columns, columns))
+    scaler, values = Scaler.fit(records, list(inputs)), typed_columns(columns)
     store.write_document("scales", Scaler(dict(zip(descriptor.feature_columns, scaler.columns.values()))).to_document())
 
     scaled = scaler.transform(records)
@@ -81,12 +81,13 @@ def _as_table(rows: DataFrame, values: dict[str, str], descriptor: Descriptor, s
     own |= {name: f"{cell(name)}.number" for name in numeric if name is not None}
     own |= {name: values[name] for name in (*descriptor.target_columns, *values) if name in values.keys() - own.keys()}
     added = {f"{name}_scaled": column for name, column in zip(descriptor.feature_columns, scaled)}
-    added |= {"file_path": "file_path", "row_no": "row_no"} | descriptor.time_parts(own.get(descriptor.timestamp_column))
+    added |= {"file_path": "file_path", "row_no": "row_no"}
+    added |= descriptor.time_parts(own.get(descriptor.timestamp_column))
     return rows.selectExpr(*named(dict(zip(distinct_names([*own, *added]), [*own.values(), *added.values()]))))
 
 
 def _as_arrays(rows: DataFrame, descriptor: Descriptor, scaled: list[str]) -> DataFrame:
-    features, targets = ([cell(name) for name in names] for names in (descriptor.feature_columns, descriptor.target_columns))
+    features, targets = list(map(cell, descriptor.feature_columns)), list(map(cell, descriptor.target_columns))
     words = (f"IF({target}.number IS NULL, {target}.text, NULL)" for target in targets)
     return rows.selectExpr(
         "dataset",

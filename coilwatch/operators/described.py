@@ -36,7 +36,7 @@ class Descriptor:
 
     @classmethod
     def from_spec(cls, spec: Mapping) -> "Descriptor":
-        """From a row of the table `custom_specs`. A feature without a name, or a statistic without a source, is none."""
+        """From a row of the table `custom_specs`. A feature needs a name, and a statistic also a source."""
         features = [one for one in spec["feature_specs"] if one and one["feature"] is not None]
         statistics = [one for one in features if one["kind"] == "statistical" and one["source_column"] is not None]
         return cls(

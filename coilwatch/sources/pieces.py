@@ -62,7 +62,7 @@ def read_pieces(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES,
     """The file at the path, or all files below it, as rows of (file_path, format, piece, content).
 
     `piece` rises through a file. `format` is 'csv' or 'json', and null for a file with another suffix than FORMATS; a
-    name without any takes the folder's. CSV has a record per line. JSON with a record per line becomes lists of records.
+    name without any takes the folder's. CSV has a record per line. JSON with a record per line becomes lists.
     `content` is null where a file is found to be broken.
     """
     folder, files = _files(spark, path)
@@ -70,7 +70,8 @@ def read_pieces(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES,
     files = derive(files, format=f"coalesce(nullif({suffix.format('file_path')}, ''), {suffix.format(string(path))})")
     files = derive(files.where(f"file_size >= {int(skip_empty)}"), format=f"IF(format IN {FORMATS}, format, NULL)")
     starts = f"explode(sequence(0L, IF(format IS NULL, 0, greatest(file_size - 1, 0)), {piece_bytes}L)) AS start"
-    ranges = files.selectExpr("file_path", "format", f"format <=> 'json' AND file_size > {piece_bytes} AS nested", starts)
+    nested = f"format <=> 'json' AND file_size > {piece_bytes} AS nested"
+    ranges = files.selectExpr("file_path", "format", nested, starts)
 
     deal = dealt_by_size(files, piece_bytes)
     located = _with_states(deal(ranges.where("nested"), "file_path", "start"), folder, piece_bytes)

@@ -37,7 +37,7 @@ def uri(spark: SparkSession, path: str) -> str:
 
 
 def in_task(folder_uri: str) -> tuple[fs.FileSystem, str]:
-    """Inside a task, which has no session: Arrow's file system for a folder's `uri`, and its path with a closing slash."""
+    """Inside a task: Arrow's file system for a folder's `uri`, and its path there with a closing slash."""
     system, root = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folder_uri))
     return system, root.rstrip("/") + "/"
 

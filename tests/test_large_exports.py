@@ -41,7 +41,8 @@ def as_csv(records: list[dict], columns: list[str]) -> str:
 def as_columns(records: list[dict], **style) -> str:
     """The last row comes first, and a gap has no entry."""
     numbered = list(enumerate(records))[::-1]
-    return json.dumps({name: {at: row[name] for at, row in numbered if row[name] is not None} for name in COLUMNS}, **style)
+    columns = {name: {at: row[name] for at, row in numbered if row[name] is not None} for name in COLUMNS}
+    return json.dumps(columns, **style)
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +80,8 @@ def test_no_piece_is_much_larger_than_asked_for(spark, exports):
 def test_reordered_and_absent_headers_match_by_name(spark, tmp_path):
     folder = tmp_path / "set.csv"
     folder.mkdir()
-    for name, content in {"1.csv": "a,b\n1,100\n2,200\n", "_2.csv": "b,a\n300,3\n", "part-3": "a\n2", "4.csv": ""}.items():
+    contents = {"1.csv": "a,b\n1,100\n2,200\n", "_2.csv": "b,a\n300,3\n", "part-3": "a\n2", "4.csv": ""}
+    for name, content in contents.items():
         (folder / name).write_text(content)
     result = rows(custom.process_dataset(spark, str(folder), Descriptor(["a"], ["b"], statistical={"a": "a"})))
     assert {(row["a_mean"], row["b"]) for row in result} == {(2, 100), (2, 200), (2, 300), (2, None)}

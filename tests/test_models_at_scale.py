@@ -31,7 +31,8 @@ def noisy(spark):
 def rare_cases(spark, first: int, rows: int):
     """Oil between 20 and 60 degrees and 30 days to go, but for 30 rows just above that, which have 7."""
     oil = f"IF(id < {first + 30}, 60.5D + id % 3, 20 + pmod(xxhash64(id), 40000) / 1000D) AS x0"
-    return spark.range(first, first + rows).selectExpr("id", oil, "id % 2 AS x1", f"IF(id < {first + 30}, 7, 30) AS days")
+    days = f"IF(id < {first + 30}, 7, 30) AS days"
+    return spark.range(first, first + rows).selectExpr("id", oil, "id % 2 AS x1", days)
 
 
 def test_split_points_follow_the_ranks_into_the_tails_under_any_partitioning(spark):
