@@ -4,9 +4,10 @@ Codes of m substrings that differ in fewer than m * (r + 1) bits have a substrin
 up to r bits away from each of a query's substrings finds all codes within that radius.
 
 Postings are grouped into pages by the leading bits of their substring, and a probe is joined to the one page that holds
-its buckets. Each query has one radius for the whole index. Its probes go further out round by round, and it retires as
-soon as they cover that radius, which is early if it has close neighbours. Among evenly spread codes the radius nears
-half their length, and then no index can spare much.
+its buckets. Each query has one radius for the whole index. To find it, its probes go further out round by round, and it
+retires as soon as they cover its nearest codes, which is early if it has close neighbours. One more round then
+retrieves all codes within the radius. Among evenly spread codes the radius nears half their length, and then no index
+can spare much.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from coilwatch.functions.literals import array
 from coilwatch.functions.matrices import to_matrix
-from coilwatch.llm.batches import offsets_of, ranges
+from coilwatch.llm.batches import as_lists, offsets_of, ranges, run_starts
 from coilwatch.operators.frames import aggregate, derive, heavy_tasks, stack
 from coilwatch.operators.joins import attach_stored, only_listed, visit
 from coilwatch.storage.scratch import Workspace
@@ -46,21 +47,28 @@ class MultiIndex:
         self.crowded = work.table(crowded, "pages")
         self.postings = derive(self._with_parts(postings, "id"), part="pmod(xxhash64(id), parts)").drop("parts")
 
-    def around(self, queries: DataFrame, count: int, margin: int) -> DataFrame:
-        """For each stored (query, code), the `id` of all codes at most `margin` bits beyond the `count`-th nearest."""
+    def with_radii(self, queries: DataFrame, count: int) -> DataFrame:
+        """Add to each stored (query, code) the `radius` at which its `count`-th nearest code lies; all bits if none."""
         found, reach, active = [], range(1), derive(queries, radius=str(self.bits))
         while not found or active.count():
-            found.append(self.work.table(self._probe(active, reach), "codes"))
-            counts = aggregate(stack(found), ["query", "distance"], codes="count(1)")
-            enough = derive(counts, codes="sum(codes) OVER (PARTITION BY query ORDER BY distance)")
-            radii = aggregate(enough.where(f"codes >= {count}"), ["query"], radius=f"min(distance) + {margin}")
-            radii = derive(queries.join(radii, "query", "left"), radius=f"least(radius, {self.bits})")
+            nearest = self._probe(active, reach, partial(_nearest, count), "query BIGINT, distance BIGINT")
+            found.append(self.work.table(aggregate(nearest, ["query", "distance"], codes="count(1)"), "distances"))
+            enough = derive(stack(found), codes="sum(codes) OVER (PARTITION BY query ORDER BY distance)")
+            radii = aggregate(enough.where(f"codes >= {count}"), ["query"], radius="min(distance)")
+            radii = derive(queries.join(radii, "query", "left"), radius=f"coalesce(radius, {self.bits})")
             radii, reach = self.work.table(radii, "radii"), range(reach.stop, 2 * reach.stop + 1)
             active = radii.where(f"radius >= {self.tables * reach.start}")
-        return stack(found).join(radii.drop("code"), "query").where("distance <= radius").select("query", "id")
+        return radii
 
-    def _probe(self, queries: DataFrame, reach: range) -> DataFrame:
-        """The codes within a query's radius whose nearest substring is `reach` bits from the query's."""
+    def within(self, queries: DataFrame) -> DataFrame:
+        """Each `id` that lies within the `radius` of a query, with the list of such `queries` from each `block`."""
+        [widest] = queries.selectExpr("coalesce(max(radius), 0)").first()
+        schema = "id BIGINT, block BIGINT, queries ARRAY<BIGINT>"
+        by_table = self._probe(queries, range(widest // self.tables + 1), _by_code, schema)
+        return aggregate(by_table, ["id", "block"], queries="flatten(collect_list(queries))")
+
+    def _probe(self, queries: DataFrame, reach: range, summarise: Callable, schema: str) -> DataFrame:
+        """Summarise the codes within a query's radius whose nearest substring is `reach` bits from the query's."""
         flips = np.arange(1 << SUBSTRING_BITS - self.low_bits)
         flips = array(map(str, flips[np.bitwise_count(flips) < reach.stop]))
         probes = derive(
@@ -71,8 +79,8 @@ class MultiIndex:
         ).where("fewest <= most")
         hosts = only_listed(self.postings, self.work.table(probes.select("page").distinct(), "pages"))
         guests = self._with_parts(probes, "query").selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
-        receive = partial(_receive, self.bits // 64, self.low_bits, self.examined)
-        return visit(hosts, guests, ["page", "part"], receive, "query BIGINT, id BIGINT, distance BIGINT", self.tasks)
+        receive = partial(_receive, self.bits // 64, self.low_bits, self.examined, summarise)
+        return visit(hosts, guests, ["page", "part"], receive, schema, self.tasks)
 
     def _substrings(self, codes: DataFrame) -> DataFrame:
         """One row for each substring, with the number of its table in the bits above it."""
@@ -85,7 +93,7 @@ class MultiIndex:
         return derive(attach_stored(rows, self.crowded, ["page"], key, how="left"), parts="coalesce(parts, 1)")
 
 
-def _receive(words: int, low_bits: int, examined: Accumulator, page: pa.Table) -> Callable:
+def _receive(words: int, low_bits: int, examined: Accumulator, summarise: Callable, page: pa.Table) -> Callable:
     """A probe opens the page's buckets that are from `fewest` to `most` bits away from its own."""
     size = 1 << low_bits
     page = page.sort_by("substring")
@@ -94,10 +102,10 @@ def _receive(words: int, low_bits: int, examined: Accumulator, page: pa.Table) -
     starts, flips = offsets_of(sizes), np.argsort(np.bitwise_count(np.arange(size)), kind="stable")
     flip_starts = offsets_of(np.bincount(np.bitwise_count(flips)))
 
-    def meet(query, code, substring, fewest, most, radius) -> tuple[np.ndarray, ...]:
+    def meet(number, code, substring, fewest, most, radius) -> tuple[np.ndarray, ...]:
         tries = flip_starts[most + 1] - flip_starts[fewest]
         buckets = (substring % size).repeat(tries) ^ flips[ranges(flip_starts[fewest], tries)]
-        probe = np.arange(len(query)).repeat(tries).repeat(sizes[buckets])
+        probe = np.arange(len(number)).repeat(tries).repeat(sizes[buckets])
         row = ranges(starts[buckets], sizes[buckets])
         examined.add(len(row))
         differences = codes.take(row, axis=0) ^ code.take(probe, axis=0)
@@ -106,14 +114,28 @@ def _receive(words: int, low_bits: int, examined: Accumulator, page: pa.Table) -
         # A code is met in several tables, and is reported by the first of those in which it is nearest.
         nearest_table = np.bitwise_count(differences[near].view(np.uint16)).argmin(axis=1)
         near = near[nearest_table == substring[0] >> SUBSTRING_BITS]
-        return query[probe[near]], ids[row[near]], distances[near]
+        return number[probe[near]], ids[row[near]], distances[near]
 
     def answer(probes: pa.RecordBatch) -> pa.RecordBatch:
-        columns = {name: probes[name].to_numpy() for name in ("query", "substring", "fewest", "most", "radius")}
-        columns["code"] = to_matrix(probes["code"], words).view(np.uint64)
+        columns = {name: probes[name].to_numpy() for name in ("substring", "fewest", "most", "radius")}
+        columns |= {"number": np.arange(len(probes)), "code": to_matrix(probes["code"], words).view(np.uint64)}
         step = max(1, _CODES_PER_STEP // max(len(ids), flip_starts[columns["most"].max() + 1]))
         steps = (slice(start, start + step) for start in range(0, len(probes), step))
         found = [meet(**{name: own[some] for name, own in columns.items()}) for some in steps]
-        return pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query", "id", "distance"])
+        return pa.record_batch(summarise(probes, *map(np.concatenate, zip(*found))))
 
     return answer
+
+
+def _nearest(count: int, probes: pa.RecordBatch, probe: np.ndarray, _: np.ndarray, distances: np.ndarray) -> dict:
+    order = np.lexsort((distances, probe))
+    best = order[np.arange(len(order)) - probe[order].searchsorted(probe[order]) < count]
+    return {"query": probes["query"].take(probe[best]), "distance": distances[best]}
+
+
+def _by_code(probes: pa.RecordBatch, probe: np.ndarray, ids: np.ndarray, _: np.ndarray) -> dict:
+    blocks = probes["block"].to_numpy()[probe]
+    order = np.lexsort((blocks, ids))
+    starts = run_starts(ids[order], blocks[order])
+    queries = as_lists(probes["query"].take(probe[order]), np.append(starts, len(order)))
+    return {"id": ids[order[starts]], "block": blocks[order[starts]], "queries": queries}

@@ -94,30 +94,33 @@ class CodeIndex:
         with Workspace(queries.sparkSession) as work:
             queries = work.table(self._with_codes(self._fitting(_usable(queries), "queries")), "queries")
             firsts = aggregate(queries, _VECTOR, vec_id="min(vec_id)").select("vec_id")
-            distinct = work.table(queries.join(firsts, "vec_id").withColumnRenamed("vec_id", "query"), "queries")
+            blocks = max(1, math.ceil(queries.count() * self.length / BLOCK_VALUES))
+            distinct = derive(queries.join(firsts, "vec_id"), block=f"pmod(xxhash64(vec_id), {blocks})")
+            distinct = work.table(distinct.withColumnRenamed("vec_id", "query"), "queries")
 
             # One more than asked for, since a query may find itself.
             contenders = first_rows(self.coded.drop("embedding"), _VECTOR, ["vec_id"], "vec_id", k + 1)
             codes = work.table(contenders.selectExpr("vec_id AS id", "code"), "codes")
             index = MultiIndex(codes, self.hashing.bits, work, self.hashing.page_rows)
-            pairs = work.table(index.around(distinct.select("query", "code"), k + 1, self.hashing.margin_bits), "pairs")
+            radii = index.with_radii(distinct.select("query", "code", "block"), k + 1)
+            wanted = work.table(index.within(derive(radii, radius=f"radius + {self.hashing.margin_bits}")), "wanted")
             self.examined = index.examined.value
 
-            nearest = best(self._scores(pairs, distinct, k + 1), "query", k + 1)
+            nearest = best(self._scores(wanted, distinct, blocks, k + 1), "query", k + 1)
             answers = nearest.join(distinct.drop("embedding"), "query")
             found = look_up(queries.selectExpr("vec_id AS query_id", *_VECTOR), answers, _VECTOR, work)
             found = best(found.where("vec_id != query_id"), "query_id", k)
             return materialize(found.select("query_id", "rank", "vec_id", "score"), "neighbours")
 
-    def _scores(self, pairs: DataFrame, queries: DataFrame, count: int) -> DataFrame:
+    def _scores(self, wanted: DataFrame, queries: DataFrame, blocks: int, count: int) -> DataFrame:
         """A candidate's vector goes once to each block of queries that wants it, with the list of these queries."""
-        blocks, candidates = max(1, math.ceil(queries.count() * self.length / BLOCK_VALUES)), pairs.count()
-        block, lanes = f"pmod(xxhash64(query), {blocks}) AS block", candidates // (blocks * TASK_CANDIDATES) + 1
-        hosts = queries.selectExpr("query", "embedding", block, f"explode(sequence(0, {lanes - 1})) AS lane")
-        wanted = aggregate(pairs, ["id AS vec_id", block], queries="collect_list(query)")
-        guests = derive(wanted.join(self.coded.drop(*_VECTOR), "vec_id"), lane=f"pmod(xxhash64(vec_id), {lanes})")
+        [candidates] = wanted.selectExpr("coalesce(sum(size(queries)), 0)").first()
+        lanes = candidates // (blocks * TASK_CANDIDATES) + 1
+        hosts = queries.selectExpr("query", "embedding", "block", f"explode(sequence(0, {lanes - 1})) AS lane")
+        guests = wanted.withColumnRenamed("id", "vec_id").join(self.coded.drop(*_VECTOR), "vec_id")
+        guests = derive(guests, lane=f"pmod(xxhash64(vec_id), {lanes})")
         receive, schema = partial(_receive, self.length, count), "query BIGINT, vec_id BIGINT, score DOUBLE"
-        return visit(hosts, guests, ["block", "lane"], receive, schema, heavy_tasks(pairs, candidates))
+        return visit(hosts, guests, ["block", "lane"], receive, schema, heavy_tasks(wanted, candidates))
 
     def _fitting(self, vectors: DataFrame, name: str) -> DataFrame:
         if misfits := vectors.where(f"size(embedding) != {self.length}").count():

@@ -60,7 +60,7 @@ def test_recall_across_pages_and_blocks_with_a_crowd_of_copies(spark, monkeypatc
     assert "1 vectors are left out" in caplog.text and "1 queries are left out" in caplog.text
 
 
-def test_a_query_among_clustered_vectors_meets_few_codes(spark):
+def test_a_query_among_clustered_vectors_meets_few_codes(spark, record_property):
     draw = np.random.default_rng(3)
     matrix = np.tile(draw.normal(size=(2000, 64)), (100, 1)) + draw.normal(0, 0.25, (200_000, 64))
     frame = spark.createDataFrame(pa.table({"vec_id": np.arange(len(matrix)), "embedding": from_matrix(matrix)}))
@@ -69,6 +69,7 @@ def test_a_query_among_clustered_vectors_meets_few_codes(spark):
     closest = {query: np.argpartition(units @ -units[query], 6)[:6] for query in asked}
     expected = {(query, row) for query in asked for row in closest[query] if row != query}
     share = index.examined / (len(asked) * len(matrix))
+    record_property("share_examined", share)
     assert len(found & expected) >= 0.95 * len(expected) and 0 < share < 0.05
 
 
@@ -85,8 +86,10 @@ def test_probing_finds_every_code_within_the_radius_once(spark, count, margin):
     table = pa.table({"id": np.arange(2000), "code": from_matrix(np.packbits(bits, axis=1).view(np.int64))})
     with Workspace(spark) as work:
         codes = work.table(spark.createDataFrame(table).coalesce(1), "codes")
-        queries = codes.where("id < 10").withColumnRenamed("id", "query")
-        found = MultiIndex(codes, 128, work, page_rows=150).around(queries, count, margin).toPandas()
+        index = MultiIndex(codes, 128, work, page_rows=150)
+        queries = index.with_radii(codes.where("id < 10").selectExpr("id AS query", "code", "id % 2 AS block"), count)
+        found = index.within(queries.withColumn("radius", queries.radius + margin))
+        found = found.selectExpr("id", "explode(queries) AS query").toPandas()
     for query in range(10):
         distances = (bits != bits[query]).sum(axis=1)
         radius = np.sort(distances)[:count].max() + margin
