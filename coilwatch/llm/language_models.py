@@ -64,10 +64,11 @@ def cross_entropy_difference(
         wanted = work.table(_encode(derive(target, doc_id="NULL"), vocabulary), "ids")
         encoded = work.table(_encode(documents, vocabulary), "ids")
         sides = stack(_count(ids, ngrams, name) for name, ids in zip(MODELS, (wanted, encoded)))
-        counts = _from_other_folds(sides, settings.order * bits, settings.folds)
-        losses = work.table(_losses(work.table(counts, "counts"), vocabulary.size, settings), "losses")
+        counts = work.table(_from_other_folds(sides, settings.order * bits, settings.folds), "counts")
+        losses = work.table(_losses(counts, vocabulary.size, settings), "losses")
 
-        is_common = f"uses >= {_least_common_count(losses, settings.max_broadcast_ngrams)}"
+        each_once = counts.where(f"ngram < {2 ** (settings.order * bits)}L AND uses > 0")
+        is_common = f"uses >= {_least_common_count(each_once, settings.max_broadcast_ngrams)}"
         common = losses.where(is_common).select("ngram", "target_loss", "background_loss").toArrow().to_pandas()
         shared = documents.sparkSession.sparkContext.broadcast(common.set_index("ngram"))
         schema = "doc_id BIGINT, n_tokens BIGINT, target_loss DOUBLE, background_loss DOUBLE, rare ARRAY<BIGINT>"
@@ -118,13 +119,14 @@ def _count(encoded: DataFrame, ngrams: partial, name: str) -> DataFrame:
 
 
 def _from_other_folds(sides: DataFrame, fold_bit: int, folds: int) -> DataFrame:
-    """For each fold and n-gram: its counts in all other folds, and how many `uses` the fold's own documents have."""
+    """For each fold and n-gram: its counts in the other folds, its `uses` in all, and if the fold `needs` it."""
     is_own = f"shiftright(ngram, {fold_bit}) = fold"
     return aggregate(
         sides.fillna(0).selectExpr("*", f"explode(sequence(0L, {folds - 1})) AS fold"),
         [f"shiftleft(fold, {fold_bit}) | (ngram & {2**fold_bit - 1}L) AS ngram"],
         **{name: f"sum(IF({is_own}, 0, {name}))" for name in MODELS},
-        uses=f"sum(IF({is_own}, background, 0))",
+        uses="sum(background)",
+        needs=f"bool_or({is_own} AND background > 0)",
     )
 
 
@@ -155,12 +157,12 @@ def _losses(counts: DataFrame, vocabulary_size: int, settings: NgramSettings) ->
             endings = endings.join(model.selectExpr("ngram AS ending", *chances), "ending")
         model = derive(endings, **chances)
     losses = (f"-log2({name}_chance) AS {name}_loss" for name in MODELS)
-    return model.where("uses > 0").selectExpr("ngram", "uses", *losses)
+    return model.where("needs").selectExpr("ngram", "uses", *losses)
 
 
-def _least_common_count(losses: DataFrame, limit: int) -> int:
+def _least_common_count(counts: DataFrame, limit: int) -> int:
     """A count that no more than `limit` n-grams reach. It is read from a histogram of at most 504 logarithmic bins."""
-    bins = aggregate(losses, ["floor(8 * log2(uses))"], highest="max(uses)", ngrams="count(1)")
+    bins = aggregate(counts, ["floor(8 * log2(uses))"], highest="max(uses)", ngrams="count(1)")
     for highest, ngrams in sorted(bins.select("highest", "ngrams").collect(), reverse=True):
         limit -= ngrams
         if limit < 0:
