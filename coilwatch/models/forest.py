@@ -89,7 +89,8 @@ class Forest(Learner):
             # Rows remember their nodes, so a level neither ships the trees nor walks down them again.
             cacheNodeIds=True,
         )
-        partitions = math.ceil(max(min(rows / 512, 8), rows / PARTITION_ROWS))
+        # Every partition sends a histogram for every open node, so on few rows more partitions only add work.
+        partitions = math.ceil(max(min(rows / 512, 2), min(rows / 4096, 8), rows / PARTITION_ROWS))
         return MllibModel(training.task, fit_mllib(coded, estimator, partitions, weight), points)
 
 
