@@ -72,9 +72,14 @@ def is_json_list(text: str) -> str:
     return rf"{text} RLIKE '\\A\\uFEFF?\\s*+\\['"
 
 
+def json_type(variant: str) -> str:
+    """The type of a variant without its parts, such as 'STRING', 'ARRAY' or 'OBJECT'."""
+    return f"substring_index(schema_of_variant({variant}), '<', 1)"
+
+
 def is_flat_json(json_object: str) -> str:
     """Whether a map of variants holds neither a list nor an object."""
-    nested = "substring_index(schema_of_variant(v), '<', 1) IN ('ARRAY', 'OBJECT')"
+    nested = f"{json_type('v')} IN ('ARRAY', 'OBJECT')"
     return f"({json_object} IS NOT NULL AND NOT exists(map_values({json_object}), v -> {nested}))"
 
 

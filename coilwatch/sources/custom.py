@@ -4,6 +4,8 @@ A file becomes one row with its `columns` and its `rows`, each an array of cells
 a struct of `number` and `text`, of which at most one is set; a missing cell has neither.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coilwatch.errors import InputError, MissingInputError
@@ -12,6 +14,7 @@ from coilwatch.functions.literals import bind, named
 from coilwatch.functions.numeric import finite
 from coilwatch.operators.frames import derive, derive_once
 from coilwatch.session import concurrently
+from coilwatch.sources.compressed import COMPRESSED_SUFFIX
 from coilwatch.sources.exports import Exports, distinct_names, typed_columns
 from coilwatch.sources.pieces import FORMATS, PIECE_BYTES, read_pieces
 from coilwatch.storage import filesystem
@@ -24,10 +27,11 @@ def read_dataset(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES)
     """A file or folder of one dataset of any size as an ordinary DataFrame, with inferred types unless it is Parquet.
 
     Every file is split across tasks, and columns match by name, so how the rows are divided into files changes nothing.
-    A folder may mix CSV and JSON of records, of columns and of lines. Times stay text. Empty files and the markers of
-    Spark's writers are passed over; any other file that cannot be read is an error, so no row is lost without a word.
+    A folder may mix CSV and JSON of records, of columns and of lines, plain or compressed. Times stay text, and so do
+    lists and objects in a JSON cell. Empty files and the markers of Spark's writers are passed over; any other file
+    that cannot be read is an error, so no row is lost without a word.
     """
-    suffix = path.rstrip("/").lower().rpartition(".")[2]
+    suffix = re.sub(COMPRESSED_SUFFIX, "", path.rstrip("/")).lower().rpartition(".")[2]
     is_folder = filesystem.exists(spark, path) and filesystem.file_size(spark, path) is None
     if suffix not in (*FORMATS, "parquet") and not is_folder:
         raise InputError(f"{path} is neither .csv, .json, .jsonl, .parquet nor a folder")
@@ -36,7 +40,8 @@ def read_dataset(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES)
     if suffix == "parquet":
         return _read_parquet(spark, path)
 
-    exports = Exports.parse(derive(read_pieces(spark, path, piece_bytes, skip_empty=True), dataset="''"))
+    pieces = read_pieces(spark, path, piece_bytes, skip_empty=True)
+    exports = Exports.parse(derive(pieces, dataset="''"), allow_nested=True)
     unread = exports.files.where("problem IS NOT NULL").orderBy("file_path").limit(_NAMED_IN_ERRORS)
     faults, values = concurrently(spark, unread.collect, lambda: typed_columns(exports.columns))
     if faults:

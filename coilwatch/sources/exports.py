@@ -37,15 +37,17 @@ class Exports:
     records: DataFrame
 
     @classmethod
-    def parse(cls, pieces: DataFrame) -> "Exports":
+    def parse(cls, pieces: DataFrame, allow_nested: bool = False) -> "Exports":
         """From the rows of `pieces.read_pieces` and a `dataset`. A file that is one row already is its own piece.
 
-        JSON is a list of flat records, or an object of columns that each map row numbers to values. Where it gives a
-        cell twice the last counts, and of CSV columns with one name the first.
+        JSON is a list of records, or an object of columns that each map row numbers to values. Where it gives a cell
+        twice the last counts, and of CSV columns with one name the first. A list or an object in a cell makes its file
+        unreadable, or with `allow_nested` is kept as compact JSON text.
         """
+        is_cells = "object IS NOT NULL" if allow_nested else text.is_flat_json("object")
         table = f"""CASE WHEN format = 'csv' THEN {_csv_table()}
-            WHEN format = 'json' AND {text.is_json_list("content")} THEN {_record_table()}
-            WHEN format = 'json' THEN {_column_table()} END"""
+            WHEN format = 'json' AND {text.is_json_list("content")} THEN {_record_table(is_cells)}
+            WHEN format = 'json' THEN {_column_table(is_cells)} END"""
         rows = derive_once(pieces, parsed=table).selectExpr(
             *_FILE, "format", "piece", "parsed.columns", "posexplode_outer(parsed.rows) AS (position, found)"
         )
@@ -142,23 +144,23 @@ def _csv_table() -> str:
     return bind("lines", text.lines("content"), f"IF(size(lines) > 0, {table}, NULL)")
 
 
-def _record_table() -> str:
+def _record_table(is_cells: str) -> str:
     entries = f"transform(map_entries(object), entry -> {struct({'key': 'entry.key', 'value': _json_cell()})})"
     latest = f"map_from_entries(transform({text.last_by_key('entries')}, entry -> struct(entry.key, entry.value)))"
     record = f"IF(size(array_distinct(entries.key)) = size(entries), map_from_entries(entries), {latest})"
     rows = f"transform(objects, object -> {_row('NULL', bind('entries', entries, record))})"
     table = struct({"columns": "array_distinct(flatten(transform(objects, object -> map_keys(object))))", "rows": rows})
-    is_sound = f"forall(objects, object -> {text.is_flat_json('object')})"
+    is_sound = f"forall(objects, object -> {is_cells})"
     return bind("objects", text.json_value("content", "ARRAY<MAP<STRING, VARIANT>>"), f"IF({is_sound}, {table}, NULL)")
 
 
-def _column_table() -> str:
+def _column_table(is_cells: str) -> str:
     """Each row of this table is a single cell, under the `row_key` of the row that it belongs to."""
     cells = f"transform(map_entries(named.value), entry -> {_row('entry.key', f'map(named.key, {_json_cell()})')})"
     rows = f"flatten(transform(map_entries(body), named -> {cells}))"
     table = struct({"columns": "array_distinct(map_keys(body))", "rows": rows})
     is_numbered = f"forall(map_keys(object), key -> {text.matches('key', '[0-9]{1,18}')})"
-    is_sound = f"forall(map_values(body), object -> {text.is_flat_json('object')} AND {is_numbered})"
+    is_sound = f"forall(map_values(body), object -> {is_cells} AND {is_numbered})"
     body = text.json_value("content", "MAP<STRING, MAP<STRING, VARIANT>>")
     return bind("body", body, f"IF({is_sound}, {table}, NULL)")
 
@@ -169,6 +171,6 @@ def _row(key: str, record: str) -> str:
 
 def _json_cell() -> str:
     number, written = "try_cast(entry.value AS DOUBLE)", "try_cast(entry.value AS STRING)"
-    return f"""CASE
-        WHEN schema_of_variant(entry.value) IN ('STRING', 'BOOLEAN') THEN {struct({"number": "NULL", "text": written})}
+    is_text = f"{text.json_type('entry.value')} IN ('STRING', 'BOOLEAN', 'ARRAY', 'OBJECT')"
+    return f"""CASE WHEN {is_text} THEN {struct({"number": "NULL", "text": written})}
         WHEN {is_finite(number)} THEN {struct({"number": number, "text": written})} END"""

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coilwatch.functions.literals import string
 from coilwatch.operators.frames import derive, small_table, stack
+from coilwatch.sources.compressed import COMPRESSED_SUFFIX, inflated
 from coilwatch.sources.folders import dealt_by_size, list_files
 from coilwatch.storage import filesystem
 
@@ -36,16 +37,19 @@ _OPENING = rb"(?:\xef\xbb\xbf)?\s*+"
 _NAME = rb'"(?:[^"\\]++|\\.)*+"'
 _HEADER = re.compile(rb"(?:\xef\xbb\xbf)?(?: *+\r?\n)*+[^\n]*+\n?")
 _COLUMN = re.compile(_OPENING + rb"(?:\{|\}\s*+,)\s*+(" + _NAME + rb")\s*+:\s*+\{")
-_FLAT_RECORD = re.compile(_OPENING + rb"(?:(\{)\s*+(?:\}\s*+\{|" + _NAME + rb"\s*+:\s*+[^{])|)")
+# An object is a record, and not a table of columns, if its first value is plain or another object follows it.
+_RECORD = re.compile(_OPENING + rb"(?:(\{)\s*+(?:" + _NAME + rb"\s*+:\s*+[^{\[]|(?:\}|[^\n]*\}[ \t\r]*+\n)\s*+\{)|)")
 _NESTING = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8)
 _IS_SIGN = np.array([byte in b'[{]},"' for byte in range(256)])
 
-_RANGE_SCHEMA = "file_path STRING, format STRING, start BIGINT"
-_SURVEY = pa.schema({"quotes": pa.int64(), "rises": pa.list_(pa.int64()), "closings": pa.list_(pa.int64())})
+_RANGE = ["file_path", "format", "folder", "name", "start"]
+_RANGE_SCHEMA = "file_path STRING, format STRING, folder STRING, name STRING, start BIGINT"
+_BRACKETS = pa.struct(dict.fromkeys(["rise", "lowest", "closing"], pa.int64()))
+_SURVEY = pa.schema({"quotes": pa.int64(), "cases": pa.list_(_BRACKETS)})
 
 
 class _Range(NamedTuple):
-    """`size` bytes from `start`, which lies `in_string` or not, at a `depth`, and after a brace that `closed` there."""
+    """`size` bytes from `start`, which lies `in_string` or not, at a `depth`, after a column that `closed` there."""
 
     start: int
     size: int
@@ -62,22 +66,21 @@ def read_pieces(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES,
     """The file at the path, or all files below it, as rows of (file_path, format, piece, content).
 
     `piece` rises through a file. `format` is 'csv' or 'json', and null for a file with another suffix than FORMATS; a
-    name without any takes the folder's. CSV has a record per line. JSON with a record per line becomes lists.
-    `content` is null where a file is found to be broken.
+    name without any takes the folder's. A further suffix of `compressed.CODECS` marks a compressed file. CSV has a
+    record per line. JSON with a record per line becomes lists. `content` is null where a file is found to be broken.
     """
-    folder, files = _files(spark, path)
-    suffix = r"regexp_extract(lower({}), '\\.([^./]*)/*\\z', 1)"
-    files = derive(files, format=f"coalesce(nullif({suffix.format('file_path')}, ''), {suffix.format(string(path))})")
-    files = derive(files.where(f"file_size >= {int(skip_empty)}"), format=f"IF(format IN {FORMATS}, format, NULL)")
+    files = _plain_files(spark, path)
+    if skip_empty:
+        files = files.where("file_size > 0 OR name IS NULL")
     starts = f"explode(sequence(0L, IF(format IS NULL, 0, greatest(file_size - 1, 0)), {piece_bytes}L)) AS start"
     nested = f"format <=> 'json' AND file_size > {piece_bytes} AS nested"
-    ranges = files.selectExpr("file_path", "format", nested, starts)
+    ranges = files.selectExpr("file_path", "format", "folder", "name", nested, starts)
 
     deal = dealt_by_size(files, piece_bytes)
-    located = _with_states(deal(ranges.where("nested"), "file_path", "start"), folder, piece_bytes)
+    located = _with_states(deal(ranges.where("nested"), "file_path", "start"), piece_bytes)
     ranges = stack([derive(ranges.where("NOT nested"), in_string="0", depth="0L", closed="0L"), located])
     pieces = deal(ranges, "file_path", "start").mapInArrow(
-        partial(_cut_ranges, folder, piece_bytes), f"{_RANGE_SCHEMA}, content BINARY"
+        partial(_cut_ranges, piece_bytes), f"{_RANGE_SCHEMA}, content BINARY"
     )
     return pieces.selectExpr(
         "file_path",
@@ -87,6 +90,21 @@ def read_pieces(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES,
     )
 
 
+def _plain_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each wanted `file_path` with its `format`, and the `folder`, `name` and `file_size` of its uncompressed bytes."""
+    suffix = r"regexp_extract(lower({}), '\\.([^./]*)/*\\z', 1)"
+    own = suffix.format(f"regexp_replace(file_path, {string(COMPRESSED_SUFFIX)}, '')")
+    found = f"coalesce(nullif({own}, ''), {suffix.format(string(path))})"
+    known = f"IF({found} IN {FORMATS}, {found}, NULL)"
+
+    folder, files = _files(spark, path)
+    files = derive(files.select("file_path", "file_size"), folder=string(folder), name="file_path")
+    is_compressed = f"file_path RLIKE {string(COMPRESSED_SUFFIX)} AND {known} IS NOT NULL"
+    if not files.where(is_compressed).isEmpty():
+        files = files.where(f"NOT ({is_compressed})").unionByName(inflated(files.where(is_compressed)))
+    return derive(files, format=known)
+
+
 def _files(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     """A folder, and the names and sizes of the wanted files in it."""
     uri, size = filesystem.uri(spark, path), filesystem.file_size(spark, path)
@@ -96,42 +114,48 @@ def _files(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     return uri.rpartition("/")[0] + "/", small_table(spark, [(name, size)], "file_path STRING, file_size BIGINT")
 
 
-def _with_states(ranges: DataFrame, folder: str, size: int) -> DataFrame:
+def _with_states(ranges: DataFrame, size: int) -> DataFrame:
     """Add the state of a `_Range`. A file has one narrow row per range, so one task can sum those of any file."""
-    schema = f"{_RANGE_SCHEMA}, quotes BIGINT, rises ARRAY<BIGINT>, closings ARRAY<BIGINT>"
+    schema = f"{_RANGE_SCHEMA}, quotes BIGINT, cases ARRAY<STRUCT<rise: BIGINT, lowest: BIGINT, closing: BIGINT>>"
     before = "OVER (PARTITION BY file_path ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    surveyed = ranges.mapInArrow(partial(_survey_ranges, folder, size), schema)
-    return derive(
-        derive(surveyed, in_string=f"int(coalesce(sum(quotes) {before}, 0) % 2)"),
-        depth=f"coalesce(sum(rises[in_string]) {before}, 0)",
-        closed=f"coalesce(max(closings[in_string]) {before}, 0)",
-    ).drop(*_SURVEY.names)
+    states = ranges.mapInArrow(partial(_survey_ranges, size), schema)
+    states = derive(states, in_string=f"int(coalesce(sum(quotes) {before}, 0) % 2)")
+    states = derive(states, depth=f"coalesce(sum(cases[in_string].rise) {before}, 0)")
+    column_end = "IF(depth + cases[in_string].lowest = 1, cases[in_string].closing, NULL)"
+    return derive(states, closed=f"coalesce(max({column_end}) {before}, 0)").drop(*_SURVEY.names)
 
 
-def _survey_ranges(folder: str, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A range's quotes, and its change of depth and last closing brace if it begins outside or inside a string."""
-    system, root = filesystem.in_task(folder)
+def _survey_ranges(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A range's quotes, and what its brackets do in the two cases that it begins outside or inside a string."""
+    open_file = filesystem.file_opener()
     for batch in batches:
         surveys = []
         for row in batch.to_pylist():
-            with system.open_input_file(root + row["file_path"]) as file:
+            with open_file(row["folder"], row["name"]) as file:
                 start = row["start"]
                 places, signs, quotes = _signs(file.read_at(size, start), _is_escaped(file, start))
-            cases = [quotes % 2 == in_string for in_string in (0, 1)]
-            rises = [_NESTING[signs[counts]].sum() for counts in cases]
-            closings = [(start + places[counts & (signs == ord("}"))]).max(initial=0) for counts in cases]
-            surveys.append({"quotes": quotes.max(initial=0), "rises": rises, "closings": closings})
-        named, found = batch.select(["file_path", "format", "start"]), pa.RecordBatch.from_pylist(surveys, _SURVEY)
+            cases = [_brackets(start + places[counts], signs[counts]) for counts in (quotes % 2 == 0, quotes % 2 == 1)]
+            surveys.append({"quotes": quotes.max(initial=0), "cases": cases})
+        named, found = batch.select(_RANGE), pa.RecordBatch.from_pylist(surveys, _SURVEY)
         yield pa.record_batch(named.columns + found.columns, names=named.column_names + found.column_names)
 
 
-def _cut_ranges(folder: str, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = filesystem.in_task(folder)
+def _brackets(places: np.ndarray, signs: np.ndarray) -> dict[str, int]:
+    """The `rise` in depth over some signs, the `lowest` depth that a brace closes to, and the last such `closing`."""
+    steps, closings = _NESTING[signs], np.flatnonzero(signs == ord("}"))[::-1]
+    if not len(closings):
+        return {"rise": steps.sum()}
+    depths = steps.cumsum()[closings]
+    return {"rise": steps.sum(), "lowest": depths.min(), "closing": places[closings[depths.argmin()]]}
+
+
+def _cut_ranges(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    open_file = filesystem.file_opener()
 
     def contents(row: dict) -> list[bytes | None]:
-        if not row["format"]:
+        if not (row["format"] and row["name"]):
             return [None]
-        with system.open_input_file(root + row["file_path"]) as file:
+        with open_file(row["folder"], row["name"]) as file:
             span = _Range(row["start"], size, row["in_string"], row["depth"], row["closed"])
             try:
                 return list(_cutter(file, row["format"])(file, span))
@@ -139,7 +163,7 @@ def _cut_ranges(folder: str, size: int, batches: Iterator[pa.RecordBatch]) -> It
                 return [None]
 
     for batch in batches:
-        named = batch.select(["file_path", "format", "start"])
+        named = batch.select(_RANGE)
         for index, row in enumerate(batch.to_pylist()):
             for content in contents(row):
                 yield named.slice(index, 1).append_column("content", pa.array([content], pa.binary()))
@@ -148,7 +172,7 @@ def _cut_ranges(folder: str, size: int, batches: Iterator[pa.RecordBatch]) -> It
 def _cutter(file: pa.NativeFile, suffix: str) -> Callable[[pa.NativeFile, _Range], Iterator[bytes]]:
     if suffix == "csv":
         return _csv_piece
-    return _lines_piece if suffix == "jsonl" or _match(file, 0, _FLAT_RECORD)[1] else _document_piece
+    return _lines_piece if suffix == "jsonl" or _match(file, 0, _RECORD)[1] else _document_piece
 
 
 def _csv_piece(file: pa.NativeFile, span: _Range) -> Iterator[bytes]:

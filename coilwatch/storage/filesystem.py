@@ -2,7 +2,10 @@
 
 import re
 import uuid
+from collections.abc import Callable
+from functools import cache
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -42,6 +45,17 @@ def in_task(folder_uri: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/") + "/"
 
 
+def file_opener() -> Callable[[str, str], pa.NativeFile]:
+    """For use in a task: what opens a file by its folder's `uri` and its name, connecting once to each folder."""
+    connect = cache(in_task)
+
+    def open_file(folder: str, name: str) -> pa.NativeFile:
+        system, root = connect(folder)
+        return system.open_input_file(root + name)
+
+    return open_file
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _resolve(spark, path)
     stream = system.create(location)

@@ -1,11 +1,14 @@
 """Datasets that come as files too large for one task, which tiny pieces stand in for. All rows are made up."""
 
+import bz2
 import csv
+import gzip
 import io
 import json
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from coilwatch.cli import main
@@ -22,6 +25,7 @@ from tests.compare import assert_same, rows
 # Text that would mislead a search for record boundaries.
 TRAPS = ['a "quoted" word', "},{", '"],["', "back\\", '\\"', "\\" * 150, "größe 😀", '{"0":1},"b":{']
 COLUMNS = ["id", "acid.no", 'odd "name", }{', "passed"]
+COMPRESSORS = {"gz": gzip.compress, "BZ2": bz2.compress, "zst": lambda data: pa.compress(data, "zstd", asbytes=True)}
 
 
 def made_up_rows(first: int, count: int) -> list[dict]:
@@ -109,6 +113,53 @@ def test_a_broken_file_is_named_wherever_it_is_cut(spark, tmp_path):
     assert str(raised.value).split(", ")[1:] == [*named, "sheet.xlsx is unsupported"]
 
 
+def test_compressed_files_are_cut_into_the_same_pieces_as_plain_ones(spark, exports, tmp_path):
+    (tmp_path / "_older").mkdir()
+    plain = rows(read_pieces(spark, str(exports), 200))
+    files = sorted({piece["file_path"] for piece in plain})
+    suffixes = dict(zip(files, [*COMPRESSORS, *COMPRESSORS, None], strict=True))
+    names = {name: f"{name}.{suffix}" if suffix else name for name, suffix in suffixes.items()}
+    for name, suffix in suffixes.items():
+        # Two streams in a row, as parallel compressors write them.
+        data, compress = (exports / name).read_bytes(), COMPRESSORS.get(suffix, bytes)
+        (tmp_path / names[name]).write_bytes(compress(data[:500]) + compress(data[500:]))
+    found = rows(read_pieces(spark, str(tmp_path), 200))
+    expected = [piece | {"file_path": names[piece["file_path"]]} for piece in plain]
+    assert sorted(tuple(piece.values()) for piece in found) == sorted(tuple(piece.values()) for piece in expected)
+
+
+def test_a_compressed_file_and_a_compressed_output_of_spark_are_read(spark, tmp_path):
+    expected = [{"id": at} for at in range(50)]
+    pd.DataFrame(expected).to_json(tmp_path / "one.json.gz")
+    assert_same(read_dataset(spark, str(tmp_path / "one.json.gz"), piece_bytes=64), expected, "id")
+    spark.range(50, numPartitions=3).write.csv(str(tmp_path / "many"), header=True, compression="gzip")
+    (tmp_path / "many" / "empty.csv.gz").write_bytes(gzip.compress(b""))
+    assert_same(read_dataset(spark, str(tmp_path / "many")), expected, "id")
+
+
+def test_damaged_compressed_files_are_named(spark, tmp_path):
+    data = as_csv(made_up_rows(0, 200), COLUMNS).encode()
+    # Deliberately corrupted.
+    for suffix, compress in COMPRESSORS.items():
+        (tmp_path / f"cut.csv.{suffix}").write_bytes(compress(data)[:-20])
+        (tmp_path / f"plain.csv.{suffix}").write_bytes(data)
+    with pytest.raises(InputError) as raised:
+        read_dataset(spark, str(tmp_path))
+    assert str(raised.value).split(", ")[1:] == [f"{file.name} is unreadable" for file in sorted(tmp_path.iterdir())]
+
+
+@pytest.mark.parametrize("piece_bytes", [7, 90])
+def test_nested_values_stay_json_text_in_every_layout(spark, tmp_path, piece_bytes):
+    # Objects that could be taken for further columns.
+    values = [{"0": 1, "1": {"2": 3}}, {"7": "},"}, [1, {"a": []}], {}, []]
+    records = [{"detail": values[at % 5], "id": at, "more": values[at % 3]} for at in range(45)]
+    (tmp_path / "records.json").write_text(json.dumps(records[:15]))
+    (tmp_path / "lines.json").write_text("\n".join(map(json.dumps, records[15:30])))
+    pd.DataFrame(records[30:]).to_json(tmp_path / "columns.json")
+    expected = [row | {name: json.dumps(row[name], separators=",:") for name in ("detail", "more")} for row in records]
+    assert_same(read_dataset(spark, str(tmp_path), piece_bytes), expected, "id")
+
+
 def test_parquet_files_match_by_name_and_hidden_ones_are_reported(spark, tmp_path):
     folder = tmp_path / "set.parquet"
     folder.mkdir()
