@@ -17,10 +17,13 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark import StorageLevel
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from coilwatch.errors import InputError
 from coilwatch.functions.literals import array, double, identifier
@@ -36,6 +39,10 @@ from coilwatch.storage.store import Store
 # A direction counts as flat if its variance is this far below the largest, or is rounding error of the mean.
 FLAT_SHARE = 1e-12
 
+_BLOCK_SCHEMA = StructType().add("block", "long").add("matrix", MatrixUDT())
+# The `type` by which a matrix column marks its dense values.
+_DENSE = 1
+
 
 @dataclass(frozen=True)
 class Blocking:
@@ -51,9 +58,9 @@ class Blocking:
 
 @dataclass(frozen=True)
 class _Panel:
-    """Consecutive blocks of one shape as (number, entries by column), and the `chunks` of rows that they hold."""
+    """Consecutive blocks of one shape as rows of (block, matrix), and the `chunks` of rows that they hold."""
 
-    entries: RDD
+    entries: DataFrame
     chunks: DataFrame
     blocks: int
     lanes: int
@@ -63,15 +70,18 @@ class _Panel:
     def staggered(self, stride: int = 1) -> BlockMatrix:
         """The matrix in which every `stride` blocks lie one lane further to the right, in a circle."""
         lanes, height, width = self.lanes, self.height, self.width
-        blocks = self.entries.map(lambda row: ((row[0], row[0] // stride % lanes), DenseMatrix(height, width, row[1])))
-        return BlockMatrix(blocks, height, width, self.blocks * height, lanes * width)
+        blocks = self.entries.selectExpr(f"struct(block, block DIV {stride} % {lanes})", "matrix")
+        # Given an RDD, the constructor makes this same call, but first turns every entry into a Python float.
+        matrix = callMLlibFunc("createBlockMatrix", blocks, height, width, self.blocks * height, lanes * width)
+        return BlockMatrix(matrix, height, width)
 
     def partial_scatters(self) -> BlockMatrix:
         return self.staggered(self.lanes).transpose().multiply(self.staggered())
 
     def times(self, matrix: np.ndarray) -> BlockMatrix:
         block, lanes = DenseMatrix(*matrix.shape, matrix.ravel(order="F")), self.lanes
-        diagonal = self.entries.context.parallelize([((lane, lane), block) for lane in range(lanes)], lanes)
+        context = self.entries.sparkSession.sparkContext
+        diagonal = context.parallelize([((lane, lane), block) for lane in range(lanes)], lanes)
         return self.staggered().multiply(BlockMatrix(diagonal, *matrix.shape, *(lanes * n for n in matrix.shape)))
 
 
@@ -129,8 +139,12 @@ class RowBlocks:
             rows = self.rows.where(f"key >= {first * self.chunk_rows} AND key < {(last + 1) * self.chunk_rows}")
             rows = rows.selectExpr(f"key DIV {self.chunk_rows} AS chunk", f"key % {self.chunk_rows} AS line", "vector")
             dealt = rows.join(chunks, "chunk").select("block", "line", "vector").repartition(lanes * lanes, "block")
-            packed = dealt.groupBy("block").applyInArrow(_packer(height, centre), "block BIGINT, entries BINARY")
-            yield _Panel(packed.rdd, chunks, blocks, lanes, height, self.width)
+            packed = dealt.groupBy("block").applyInArrow(_packer(height, centre), _BLOCK_SCHEMA)
+            # MLlib reads each factor twice, to plan and to multiply. Lost blocks are packed anew from the stored rows.
+            try:
+                yield _Panel(packed.persist(StorageLevel.DISK_ONLY), chunks, blocks, lanes, height, self.width)
+            finally:
+                packed.unpersist()
 
 
 @dataclass(frozen=True)
@@ -197,11 +211,15 @@ def identity_error(rows: DataFrame, width: int, column: str = "whitened") -> flo
 
 
 def _packer(height: int, centre: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    schema = to_arrow_schema(_BLOCK_SCHEMA)
+    shape = {"type": _DENSE, "numRows": height, "numCols": len(centre), "isTransposed": False}
+
     def pack(rows: pa.Table) -> pa.Table:
         # A short block is filled up with zeros, which add nothing to the scatter.
         block = np.zeros((height, len(centre)))
         block[rows["line"].to_numpy()] = to_matrix(rows["vector"], len(centre)) - centre
-        return pa.table({"block": rows["block"][:1], "entries": [block.tobytes(order="F")]})
+        matrix = shape | {"values": block.ravel(order="F")}
+        return pa.table({"block": rows["block"][:1], "matrix": [matrix]}, schema=schema)
 
     return pack
 
