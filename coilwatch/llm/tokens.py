@@ -1,17 +1,21 @@
 """Encoding texts with a vocabulary file of the `tokenizers` library."""
 
 import os
+from collections.abc import Callable
+from functools import partial
 from itertools import batched, chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from coilwatch.errors import MissingInputError
-from coilwatch.llm.batches import offsets_of, ranges, split_words
+from coilwatch.llm.batches import as_lists, offsets_of, ranges, split_words
 
 DEFAULT_FILE = "word_bpe_49k.json"
 MAX_REMEMBERED_BYTES = 48 << 20
@@ -19,6 +23,10 @@ WORDS_PER_CALL = 512
 TOKEN_ID = np.dtype("<u4")
 
 _SPACING_PROBE = " It's 42 ,\t(really)  so .\r\n\n's\x0bCafe \N{COMBINING ACUTE ACCENT}x\x0c?! ! end "
+# The letters of ASCII, Latin-1 and basic Cyrillic. None combines with a neighbour or folds its case by its context.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, [*range(0xC0, 0x100), *range(0x400, 0x460)])))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]?$"
 
 
 class Vocabulary:
@@ -80,11 +88,63 @@ class _TextEncoder:
         return np.fromiter(chain.from_iterable(encoded), TOKEN_ID), offsets_of([len(ids) for ids in encoded])
 
 
+class _PlainWords:
+    """Encodes words of common letters, and perhaps one closing mark, by the tokenizer's model alone.
+
+    Most of a tokenizer's time goes into normalising and splitting text and tracing each token back to it. For plain
+    words, many tokenizers only fold the case and split off the mark, which Arrow does for all words at once.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, suffix: str):
+        self.model = Tokenizer(tokenizer.model)
+        self.model.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> "_PlainWords | None":
+        """None unless tokens show where words end, and every letter and mark comes out as the tokenizer has it."""
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        added = tokenizer.get_added_tokens_decoder().values()
+        if not suffix or any(set(token.content) <= set(ascii_letters + _MARKS) for token in added):
+            return None
+        plain = cls(tokenizer, suffix)
+        stems = [_LETTERS, *_LETTERS, *(f"{letter}x{letter}" for letter in _LETTERS)]
+        probe = pa.array([stem + mark for stem in stems for mark in ("", *_MARKS)])
+        expected = _encode_words(tokenizer, probe)
+        has_all_ends = plain.is_last[expected[0]].sum() == 2 * len(probe) - len(stems)
+        return plain if has_all_ends and np.array_equal(plain._ids(probe)[0], expected[0]) else None
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has."""
+        ids, parts = self._ids(words.cast(pa.string()))
+        ends = np.flatnonzero(self.is_last[ids])[np.cumsum(parts) - 1] + 1
+        return ids, np.diff(ends, prepend=0)
+
+    def _ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        stems, marks = pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), pc.utf8_ltrim(words, _LETTERS)
+        spaced = pc.binary_join_element_wise(stems, marks, " ")
+        lines = pc.binary_join(as_lists(spaced, [*range(0, len(words), WORDS_PER_CALL), len(words)]), " ")
+        encoded = (self.model.encode_batch_fast([line])[0].ids for line in lines.to_pylist())
+        return np.fromiter(chain.from_iterable(encoded), TOKEN_ID), 1 + pc.binary_length(marks).to_numpy()
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words in a row, and how many each has."""
+    ids, sizes = [np.empty(0, TOKEN_ID)], [np.empty(0, np.int64)]
+    for some in batched(_decoded(words), WORDS_PER_CALL):
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, TOKEN_ID))
+        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+    return np.concatenate(ids), np.concatenate(sizes)
+
+
 class _WordEncoder:
     """Encodes each distinct word once and remembers it, since most words of a corpus are repeats."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.plain = tokenizer, _PlainWords.of(tokenizer)
         self.words = pa.array([], pa.binary())
         self.ids = np.empty(0, TOKEN_ID)
         self.offsets = np.zeros(1, np.int64)
@@ -102,19 +162,19 @@ class _WordEncoder:
         places = pc.index_in(self.words, value_set=distinct).fill_null(-1).to_numpy()
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self.words) + np.arange(len(unknown))
-        self._learn(distinct.take(unknown))
+        if self.plain:
+            is_plain = np.array(pc.match_substring_regex(distinct.take(unknown).view(pa.string()), _PLAIN_WORD), bool)
+            plain, unknown = unknown[is_plain], unknown[~is_plain]
+            entries[plain] = self._learn(distinct.take(plain), self.plain.encode)
+        entries[unknown] = self._learn(distinct.take(unknown), partial(_encode_words, self.tokenizer))
         return entries
 
-    def _learn(self, words: pa.Array) -> None:
-        ids, offsets = [self.ids], [self.offsets]
-        for some in batched(_decoded(words), WORDS_PER_CALL):
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            ids.append(np.array(encoding.ids, TOKEN_ID))
-            offsets.append(offsets[-1][-1] + np.cumsum(sizes))
+    def _learn(self, words: pa.Array, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Remember new words, and return their entries."""
+        ids, sizes = encode(words)
         self.words = pa.concat_arrays([self.words, words])
-        self.ids, self.offsets = np.concatenate(ids), np.concatenate(offsets)
+        self.ids, self.offsets = np.append(self.ids, ids), np.append(self.offsets, self.offsets[-1] + np.cumsum(sizes))
+        return np.arange(len(self.words) - len(words), len(self.words))
 
     def _make_room(self) -> None:
         """Forget the words that were met last, which are the rare ones."""

@@ -7,8 +7,9 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from coilwatch.errors import InputError, MissingInputError
 from coilwatch.llm import jobs, tokens
@@ -119,6 +120,24 @@ def test_forgetting_words_changes_no_id(spark, encode, monkeypatch):
     assert found == {doc_id: [*encode(text.strip()), 1] for doc_id, text in made_up}
 
 
+@pytest.mark.parametrize("variant", ["as it is", "keeps the case", "has a plain added token"])
+def test_plain_words_take_the_short_way_only_where_it_gives_the_same_ids(variant):
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], tokens.DEFAULT_FILE)))
+    if variant == "keeps the case":
+        tokenizer.normalizer = normalizers.NFC()
+    if variant == "has a plain added token":
+        tokenizer.add_tokens(["ingth"])
+    encoder, random = tokens._WordEncoder(tokenizer), np.random.default_rng(3)
+    assert (encoder.plain is not None) == (variant == "as it is")
+
+    parts = ["th", "E", "ing", "Qz", "a", *"   \n.,;:!?", *"7ßÜÿЖёİΣ\u00a0\u0301", "'s", "</w>", "<|endoftext|>"]
+    mixed = ["".join(random.choice(parts, 400)) for _ in range(100)]
+    for texts in (mixed, mixed[:3], ["Only plain words."], ["42 (none)"], [""]):
+        ids, offsets = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [list(own) for own in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_an_absent_tokenizer_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="none.json"):
         tokens.Vocabulary(spark, str(tmp_path / "none.json"))
