@@ -16,7 +16,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -38,9 +38,11 @@ TASK_BYTES = 32 << 20
 SPAN_BYTES = 2 << 20
 # Records are fetched in one read unless more than this lies between them.
 GAP_BYTES = 16 << 10
+BATCH_BYTES = 4 << 20
 
 _ROLES = {"warc": re.compile(r"\.warc(\.gz)?\Z", re.I), "index": re.compile(r"\.cdxj?(\.gz)?\Z", re.I)}
-_BATCH_ROWS = 128
+# What a row is taken to weigh besides its payload and text.
+_ROW_BYTES = 4096
 _TEXT, _LONG = pa.string(), pa.int64()
 _MEMBERS = {"archive": _TEXT, "name": _TEXT, "role": _TEXT, "method": _LONG, "offset": _LONG, "size": _LONG}
 _RECORDS = {
@@ -76,7 +78,7 @@ class Archives:
         skips = f"IF({is_plain}, sequence(0L, greatest(size - 1, 0), {self.span_bytes}L), array(NULL))"
         parts = self.members.where("NOT role <=> 'warc'").selectExpr("*", f"explode({skips}) AS skip")
         parts = _dealt(parts, self._bytes.get("index", 0) / self.span_bytes, "archive", "name", "skip")
-        texts = self._each_archive(parts, partial(_read_indexes, self.span_bytes), {"archive": _TEXT, "text": _TEXT}, 1)
+        texts = self._each_archive(parts, partial(_read_indexes, self.span_bytes), {"archive": _TEXT, "text": _TEXT})
 
         lines = texts.selectExpr("archive", "problem", r"explode_outer(split(text, '\n')) AS line")
         lines = lines.where(r"line IS NULL OR NOT line RLIKE '\\A(!|\\s*\\z)'")
@@ -99,49 +101,53 @@ class Archives:
         start = "IF(problem IS NULL, warc.offset + offset, NULL) AS start"
         return located.selectExpr("archive", "url", "mime", "status", "digest", start, "length", "problem")
 
-    def records(self, entries: DataFrame | None = None, payloads: bool = True) -> DataFrame:
+    def records(self, entries: DataFrame | None = None, payloads: bool = True, texts: bool = False) -> DataFrame:
         """The records of some rows of the `index`, or of all. A record that is listed twice is read once.
 
         `payload_digest` is the hex SHA-256 of the payload as read. A revisit has none; see `with_originals`.
+        With `texts`, a payload of a textual type also comes as `text`: unchunked, unpacked and decoded. Where that
+        fails, the text is null and the record has a `problem`.
         """
         entries = (self.index() if entries is None else entries).select("archive", "start", "length", "problem")
         spans = derive(entries, span=f"start DIV {self.span_bytes}")
         dealt = _dealt(spans, self._bytes.get("warc", 0) / TASK_BYTES, "archive", "span")
-        fields = _RECORDS | ({"payload": pa.binary()} if payloads else {})
-        return self._each_archive(dealt.sortWithinPartitions("archive", "start"), _read_records, fields)
+        fields = _RECORDS | ({"payload": pa.binary()} if payloads else {}) | ({"text": _TEXT} if texts else {})
+        return self._each_archive(dealt.sortWithinPartitions("archive", "start"), partial(_read_records, texts), fields)
 
-    def _each_archive(self, rows: DataFrame, read, fields: dict, batch_rows: int = _BATCH_ROWS) -> DataFrame:
+    def _each_archive(self, rows: DataFrame, read, fields: dict) -> DataFrame:
         """Open the package of each run of rows, and return what `read` makes of the file and those rows."""
         folder, schema = self.folder, pa.schema(fields | {"problem": _TEXT})
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             system, root = filesystem.in_task(folder)
             for archive, own in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("archive")):
-                with system.open_input_file(root + archive) as file:
-                    for found in batched(read(file, own), batch_rows):
-                        yield pa.RecordBatch.from_pylist([{"archive": archive} | row for row in found], schema)
+                try:
+                    with system.open_input_file(root + archive) as file:
+                        yield from ({"archive": archive} | row for row in read(file, own))
+                except FileNotFoundError:
+                    yield {"archive": archive, "problem": "the package is absent"}
 
-        return rows.mapInArrow(run, from_arrow_schema(schema))
+        return rows.mapInArrow(lambda batches: _in_batches(found(batches), schema), from_arrow_schema(schema))
 
 
 def with_originals(records: DataFrame) -> DataFrame:
     """Give each revisit the payload columns of the record that it refers to, and that record's page_id as `refers_to`.
 
-    A revisit whose original is not among the records keeps its nulls and gets a `problem`.
+    A revisit shares its original's `problem`. If that is not among the records, it keeps its nulls and gets one.
     """
-    taken = [name for name in ("payload", "payload_bytes", "payload_digest") if name in records.columns]
+    taken = [name for name in ("payload", "text", "payload_bytes", "payload_digest") if name in records.columns]
     records = materialize(records, "records")
     is_revisit = "record_type <=> 'revisit'"
     revisits, others = records.where(is_revisit), records.where(f"NOT {is_revisit}")
     with Workspace(records.sparkSession) as work:
         wanted = work.table(revisits.selectExpr("refers_to_id AS record_id").distinct(), "originals")
-        original = f"any_value(struct(page_id, {', '.join(taken)}))"
+        original = f"any_value(struct(page_id, problem, {', '.join(taken)}))"
         originals = aggregate(only_listed(others, wanted), ["record_id AS refers_to_id"], original=original)
         resolved = derive(
             look_up(revisits, originals, ["refers_to_id"], work, "left"),
             **{name: f"original.{name}" for name in taken},
             refers_to="original.page_id",
-            problem="IF(original IS NULL, 'the original record is absent', NULL)",
+            problem="IF(original IS NULL, 'the original record is absent', original.problem)",
         )
         return others.unionByName(materialize(resolved.drop("original"), "revisits"), allowMissingColumns=True)
 
@@ -151,6 +157,19 @@ def _dealt(rows: DataFrame, needed: float, *keys: str) -> DataFrame:
     return rows.repartition(max(cores, min(math.ceil(needed), MAX_TASKS)), *keys)
 
 
+def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Batches end by their bytes, so that a run of huge records takes no more memory than the largest of them."""
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += _ROW_BYTES + len(row.get("payload") or "") + len(row.get("text") or "")
+        if size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(some, schema)
+            some, size = [], 0
+    if some:
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
 def _list_members(file: pa.NativeFile, _: Iterable[dict]) -> Iterator[dict]:
     has_index = False
     try:
@@ -197,7 +216,7 @@ def _unpacked_lines(file: pa.NativeFile, part: dict) -> Iterator[bytes]:
     yield begun
 
 
-def _read_records(file: pa.NativeFile, entries: Iterable[dict]) -> Iterator[dict]:
+def _read_records(texts: bool, file: pa.NativeFile, entries: Iterable[dict]) -> Iterator[dict]:
     for span, own in groupby(entries, itemgetter("span")):
         if span is None:
             yield from ({"problem": entry["problem"]} for entry in own)
@@ -207,7 +226,7 @@ def _read_records(file: pa.NativeFile, entries: Iterable[dict]) -> Iterator[dict
             data = file.read_at(max(ranges.values()) - first, first)
             for start, end in ranges.items():
                 try:
-                    yield {"start": start} | parse_record(data[start - first : end - first])
+                    yield {"start": start} | parse_record(data[start - first : end - first], texts)
                 except (Damaged, zlib.error) as error:
                     yield {"start": start, "problem": str(error)}
 

@@ -9,6 +9,7 @@ import zlib
 from typing import NamedTuple
 from urllib.parse import quote
 
+from coilwatch.llm.http_bodies import body_text
 from coilwatch.llm.zip_directory import Damaged, inflated
 
 HTML = "text/html; charset=utf-8"
@@ -72,7 +73,7 @@ def index_line(page: Page, date: str, member: str, offset: int, length: int) ->
     return f"{key.lstrip('!')} {''.join(filter(str.isdigit, date))} {json.dumps(fields)}\n"
 
 
-def parse_record(data: bytes) -> dict:
+def parse_record(data: bytes, with_text: bool = False) -> dict:
     """The fields of one record, gzipped or plain. The payload is as it was received, and a revisit has none."""
     if data.startswith(_GZIP):
         data = b"".join(inflated([data], gzip=True))
@@ -100,6 +101,10 @@ def parse_record(data: bytes) -> dict:
     digest = hashlib.sha256(payload).hexdigest()
     if not _agrees(headers.get("warc-payload-digest", ""), payload, digest):
         fields["problem"] = "the payload does not have its digest"
+    try:
+        fields["text"] = body_text(payload, content) if with_text else None
+    except Damaged as error:
+        fields.setdefault("problem", str(error))
     return fields | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
 
 

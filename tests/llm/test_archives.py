@@ -12,12 +12,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from coilwatch.llm import jobs, zip_directory
+from coilwatch.llm import archive_reader, jobs, zip_directory
 from coilwatch.llm.archive_reader import Archives, with_originals
 from coilwatch.llm.archive_writer import Packaging, open_archives, write_archives
 from coilwatch.storage.store import Store
 from tests.compare import assert_same, rows
 from tests.llm.made_up import ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.test_http_bodies import chunked
 
 SCHEMA = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 LOOK_ALIKE = "x\r\n\r\nWARC/1.1\r\nWARC-Type: revisit\r\nContent-Length: 0\r\n\r\nPK\x05\x06" * 3
@@ -130,6 +131,33 @@ def test_damage_is_reported_and_spares_the_other_records(spark, tmp_path):
     }
 
 
+def test_texts_are_decoded_and_revisits_share_them_and_their_problems(spark, tmp_path):
+    def record(name: str, payload: bytes, original: str | None = None) -> bytes:
+        block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=koi8-r\r\nContent-Encoding: gzip\r\n"
+        block += b"Transfer-Encoding: chunked\r\n\r\n" + payload
+        kind = f"revisit\r\nWARC-Refers-To: {original}" if original else "response"
+        head = f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\nContent-Type: application/http\r\n"
+        return f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    # Record b is deliberately cut short.
+    sent = chunked(gzip.compress("масло".encode("koi8-r")), 7)
+    records = [record("a", sent), record("b", sent[:30]), record("c", b"", "a"), record("d", b"", "b")]
+    package(tmp_path / "crawl.wacz", {"a.warc": b"".join(records), "i.cdxj": b"".join(index_of(records, "a.warc"))})
+    archives = Archives(str(tmp_path), spark.createDataFrame(pa.table({"archive": ["crawl.wacz", "lost.wacz"]})))
+    found = rows(with_originals(archives.records(texts=True)))
+    assert {row["record_id"]: (row["payload"], row["text"], row["problem"]) for row in found} == {
+        **dict.fromkeys("ac", (sent, "масло", None)),
+        **dict.fromkeys("bd", (sent[:30], None, "the body lacks its last chunk")),
+        None: (None, None, "the package is absent"),
+    }
+
+
+def test_huge_records_do_not_pile_up_in_one_batch():
+    made_up = [*3 * [{"payload": bytes(archive_reader.BATCH_BYTES)}], *5 * [{"payload": b"x"}]]
+    batches = archive_reader._in_batches(made_up, pa.schema({"payload": pa.binary()}))
+    assert [batch.num_rows for batch in batches] == [1, 1, 1, 5]
+
+
 def test_a_directory_of_more_members_than_sixteen_bits_count(tmp_path):
     package(tmp_path / "many.zip", {f"{number}.warc": b"%d" % number for number in range(66_000)})
     with pa.OSFile(str(tmp_path / "many.zip")) as file:
