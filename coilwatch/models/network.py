@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from coilwatch.functions.matrices import from_matrix, to_matrix
 from coilwatch.models.base import Learner, Model, TrainingSet
-from coilwatch.models.passes import Sums, packed_blocks, total
+from coilwatch.models.passes import Sums, packed_blocks, short_pass, total
 from coilwatch.operators.frames import aggregate
 from coilwatch.operators.sampling import SEED
 from coilwatch.storage.store import Store
@@ -83,7 +83,7 @@ class Network(Learner):
         blocks = packed_blocks(training, rows, partial(_squashed, task.width), float).persist()
         try:
             while trials:
-                for fit, sums in total(blocks.mapPartitions(partial(_partial_sums, goals, dict(trials)))).items():
+                for fit, sums in total(short_pass(blocks, partial(_partial_sums, goals, dict(trials)))).items():
                     try:
                         trials[fit] = searches[fit].send(goals[fit].penalised(sums * _STEP, trials.pop(fit)))
                     except StopIteration as end:

@@ -4,8 +4,9 @@ The rows are packed into blocks of NumPy arrays and cached as an RDD, so that a
 any work per row in the JVM. One copy, in which each row knows its fold, serves all folds and candidates of a search.
 """
 
+import gc
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from coilwatch.operators.frames import heavy_tasks
 
 BLOCK_ROWS = 8192
 MERGE_FAN_IN = 8
+# A worker with this many long-lived objects has just imported its libraries.
+IMPORTED_OBJECTS = 20_000
 
 # Whole numbers by fit. Their sum is exact, so it is the same in whatever order the tasks end.
 Sums = dict[int, np.ndarray]
@@ -45,6 +48,22 @@ def packed_blocks(training: TrainingSet, rows: int, encode: Callable[[pa.Array],
     return dealt.groupBy("block").applyInArrow(pack, ", ".join(f"{name} BINARY" for name in kinds)).rdd.map(unpack)
 
 
+def short_pass(blocks: RDD, add_up: Callable[[Iterable], Iterator[Sums]]) -> RDD:
+    """The `Sums` of each partition.
+
+    After every task a Python worker searches all its objects for garbage, which takes longer than a short pass does.
+    Nearly all of them belong to imported libraries, so they are frozen once, and later searches pass them over.
+    """
+
+    def run(own: Iterable) -> Iterator[Sums]:
+        if len(gc.get_objects(generation=2)) > IMPORTED_OBJECTS:
+            gc.collect()
+            gc.freeze()
+        return add_up(own)
+
+    return blocks.mapPartitions(run)
+
+
 def total(parts: RDD) -> Sums:
     """Merge the `Sums` of all partitions up a tree. Their size does not grow with the rows."""
 

@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
+USUAL_BUFFER_BYTES = 64 << 10
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -16,6 +17,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A Python task's result that overflows this buffer is sent in parts, and TCP often holds the last back for 40 ms.
+    # That doubles the time of a learner's short passes. Arrow batches and files keep the usual size.
+    "spark.buffer.size": str(4 << 20),
+    "spark.sql.execution.pandas.udf.buffer.size": str(USUAL_BUFFER_BYTES),
     # The streams drop no late row, so their state only grows. This keeps it on disk and checkpoints only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,7 +32,9 @@ SESSION_DEFAULTS = {
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with defaults that suit the jobs. No job's result depends on these defaults."""
     builder = SparkSession.builder.appName("coilwatch").config(map=SESSION_DEFAULTS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    spark.conf.set("io.file.buffer.size", spark.conf.get("io.file.buffer.size", str(USUAL_BUFFER_BYTES)))
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

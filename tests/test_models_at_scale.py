@@ -1,5 +1,6 @@
 """What the learners must keep as rows grow: rare cases, repeatable fits, recovery, and nothing large in one place."""
 
+import gc
 from dataclasses import replace
 
 import numpy as np
@@ -92,7 +93,23 @@ def test_lost_blocks_come_back_from_the_checkpoint_alone(spark, noisy, tmp_path,
     monkeypatch.setattr(margins, "UPDATES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(margins.Margins, "answer", answer_after_a_loss)
     assert learner.fit(data).trees.to_table() == usual
-    assert ["FileScanRDD" in lineage for lineage in lineages] == [at < 3 for at in range(len(lineages))]
+    assert ["FileScanRDD" in lineage for lineage in lineages] == [at < 2 * 2 for at in range(len(lineages))]
+
+
+def test_heavy_passes_store_their_margins_sooner_and_grow_the_same_trees(noisy, monkeypatch):
+    assert [boosting.passes_per_update(paths) for paths in (1e3, 1e6, 1e9)] == [boosting.PASSES_PER_UPDATE, 2, 1]
+    learner, data = Boosting(iterations=12, depth=3, row_share=0.9), training(noisy, "three")
+    usual = learner.fit(data).trees.to_table()
+    monkeypatch.setattr(boosting, "UPDATE_PATHS", 1)
+    assert learner.fit(data).trees.to_table() == usual
+
+
+def test_a_short_pass_leaves_a_worker_few_objects_to_search(spark):
+    def unfrozen(_):
+        yield len(gc.get_objects(generation=2))
+
+    blocks = spark.sparkContext.parallelize(range(2), 2)
+    assert max(passes.short_pass(blocks, unfrozen).collect()) <= passes.IMPORTED_OBJECTS
 
 
 def test_subtracting_histograms_is_used_and_changes_no_tree(spark, noisy, monkeypatch):
