@@ -79,7 +79,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = spans(f"array_contains({strings(certain)}, f.kind)", "f.kind", "f.start")
     live = spans("f.verdict = 'live'", "'live'", "f.value_start")
-    return scan_secrets(_documents(spark, data_dir).select("doc_id", "text", "source")).selectExpr(
+    return scan_secrets(_documents(spark, data_dir).select("doc_id", "text", "source"), keep_text=False).selectExpr(
         "doc_id",
         *(count("kind", name) for name in certain),
         f"sha2(array_join({base}.label, ','), 256) AS base_sha256",

@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coilwatch.functions.literals import bind, string, struct
 from coilwatch.llm.corpus import look_up, matches, restore, set_aside
-from coilwatch.operators.frames import aggregate, derive, derive_once
+from coilwatch.operators.frames import aggregate, derive, derive_once, stack
 from coilwatch.storage.scratch import Workspace, materialize
 
 MASK = "[REDACTED]"
@@ -66,7 +67,7 @@ class Ownership:
     live_owners: int = 1
 
 
-def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
+def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership(), keep_text: bool = True) -> DataFrame:
     """Add `findings` to every row: its secrets in the order of their start, and then of KINDS.
 
     A finding has its `kind`, the `start` and `end` of the match and the `value_start` in it (code points from 0, end
@@ -76,8 +77,12 @@ def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     A null or empty text has no findings. A null owner or repository counts as one. Every row is returned, but
     repeating a row adds no repository and no owner. Texts are searched whole, a column named `findings` gives way, and
     an empty table gives no rows.
+
+    Without `keep_text` the result lacks `text`. The rest of all rows is then stored, and each text is searched once.
+    With it, the texts without a candidate are not stored, but picked out by a second search when the result is read.
     """
-    return restore(_scanned(documents, ownership), findings="findings")
+    scanned = restore(_scanned(documents, ownership, keep_text), findings="findings")
+    return scanned if keep_text else scanned.drop("text")
 
 
 def redact_secrets(documents: DataFrame, ownership: Ownership = Ownership(), mask: str = MASK) -> DataFrame:
@@ -96,7 +101,7 @@ def redact_secrets(documents: DataFrame, ownership: Ownership = Ownership(), mas
     return restore(scanned, text=f"IF(size(places) = 0, row.text, {masked})")
 
 
-def _scanned(documents: DataFrame, ownership: Ownership) -> DataFrame:
+def _scanned(documents: DataFrame, ownership: Ownership, keep_text: bool = True) -> DataFrame:
     rows = set_aside(documents, repository=ownership.repository, owner=ownership.owner)
     is_suspect = " OR ".join(f"coalesce(row.text, '') RLIKE {string(kind.pattern)}" for kind in KINDS)
     candidates = f"concat({', '.join(_candidates(rank, kind) for rank, kind in enumerate(KINDS))})"
@@ -107,8 +112,14 @@ def _scanned(documents: DataFrame, ownership: Ownership) -> DataFrame:
     finding = "struct(start, rank, struct(kind, start, end, value_start, repositories, owners, verdict) AS finding)"
 
     with Workspace(documents.sparkSession) as work:
-        suspects = derive(rows.where(is_suspect), key="monotonically_increasing_id()", candidates=candidates)
-        suspects = work.table(suspects, "suspects")
+        key = "monotonically_increasing_id()"
+        if keep_text:
+            suspects = work.table(derive(rows.where(is_suspect), key=key, candidates=candidates), "suspects")
+            others = rows.where(f"NOT ({is_suspect})")
+        else:
+            searched = derive(rows, key=key, candidates=f"IF({is_suspect}, {candidates}, NULL)")
+            searched = materialize(searched.withColumn("row", F.col("row").withField("text", F.lit(""))), "searched")
+            suspects, others = searched.where("candidates IS NOT NULL"), searched.where("candidates IS NULL")
         found = suspects.selectExpr("key", "repository", "owner", "inline(candidates)")
         spread = aggregate(
             found, ["hash"], repositories="count(DISTINCT struct(repository))", owners="count(DISTINCT struct(owner))"
@@ -116,8 +127,7 @@ def _scanned(documents: DataFrame, ownership: Ownership) -> DataFrame:
         judged = derive(look_up(found, spread, ["hash"], work), verdict=verdict).where("certain OR verdict = 'live'")
         findings = aggregate(judged, ["key"], findings=f"sort_array(collect_list({finding})).finding")
         scanned = materialize(suspects.join(findings, "key", "left").select("row", "findings"), "findings")
-    others = rows.where(f"NOT ({is_suspect})").select("row")
-    return derive(scanned.unionByName(others, allowMissingColumns=True), findings="coalesce(findings, array())")
+    return derive(stack([scanned, others.select("row")]), findings="coalesce(findings, array())")
 
 
 def _candidates(rank: int, kind: Kind) -> str:

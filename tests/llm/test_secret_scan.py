@@ -66,6 +66,13 @@ def test_ownership_tells_examples_from_live_values(spark):
     assert found[22] == found[23] == [] and found[24] == 3000 * [("abcdef", 1, 1, "unclear")]
 
 
+def test_without_the_texts_the_findings_are_the_same_and_nothing_is_searched_again(spark):
+    frame = documents(spark, MADE_UP)
+    narrow, whole = scan_secrets(frame, keep_text=False), scan_secrets(frame).drop("text")
+    assert Counter(map(repr, rows(narrow))) == Counter(map(repr, rows(whole)))
+    assert "RLIKE" not in narrow._jdf.queryExecution().analyzed().toString()
+
+
 def test_one_repository_counts_once_however_many_owners_it_has(spark):
     frame = documents(spark, [(1, f"token={COPIED}", "en", f"owner {index}") for index in range(5)])
     found = {tuple(row["findings"][0].values())[-3:] for row in rows(scan_secrets(frame))}
