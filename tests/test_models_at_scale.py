@@ -104,6 +104,22 @@ def test_heavy_passes_store_their_margins_sooner_and_grow_the_same_trees(noisy,
     assert learner.fit(data).trees.to_table() == usual
 
 
+def test_reducers_grow_the_same_trees_once_the_driver_has_had_its_bytes(noisy, monkeypatch):
+    learner, data = Boosting(iterations=4, depth=5, row_share=0.9), training(noisy, "three")
+    usual, received = learner.fit(data).trees.to_table(), []
+
+    def counted(parts) -> passes.Sums:
+        sums = passes.total(parts)
+        received.append(parts.getNumPartitions() * sum(one.nbytes for one in sums.values()))
+        return sums
+
+    monkeypatch.setattr(margins, "total", counted)
+    monkeypatch.setattr(margins, "DRIVER_BYTES", 100_000)
+    monkeypatch.setattr(margins, "SLICE_LEAVES", 5)
+    assert learner.fit(data).trees.to_table() == usual
+    assert 0 < sum(received) <= 100_000
+
+
 def test_a_short_pass_leaves_a_worker_few_objects_to_search(spark):
     def unfrozen(_):
         yield len(gc.get_objects(generation=2))
