@@ -1,9 +1,10 @@
-"""The few array-to-array transforms that Spark has no expression for, as Arrow UDFs.
+"""The few array-to-array transforms that Spark has no expression for, as one Arrow UDF.
 
 The features made from their output are Spark aggregates.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What `fourier` can make of a signal and its Fourier transform.
+# Results are handed back after about so many samples. Arrow batches go by rows, however long their signals are.
+SLICE_SAMPLES = 1 << 16
+
+# What `transforms` can make of a signal and its Fourier transform.
 FOURIER_PARTS = {
     # Unscaled magnitudes from bin 0 up to, but without, the bin at half the sampling rate.
     "magnitude": lambda x, spectrum: np.abs(spectrum[: len(x) // 2]),
@@ -22,32 +26,41 @@ FOURIER_PARTS = {
 }
 
 
-def fourier(signal: str, parts: Sequence[str]) -> Column:
-    """A struct of some of the FOURIER_PARTS, all from one transform."""
+def transforms(signal: str, parts: Sequence[str], trailing_samples: int | None = None) -> Column:
+    """A struct of some of the FOURIER_PARTS and, over so many `trailing_samples`, the `trailing_std`.
+
+    Signals are transformed one by one. In a batched FFT a signal's last digits depend on its neighbours.
+    """
+    fields = [*parts, *([] if trailing_samples is None else ["trailing_std"])]
+    in_signal = np.tri(trailing_samples or 0)[:, ::-1]
 
     def derived(x: np.ndarray) -> list[np.ndarray]:
         spectrum = np.fft.rfft(x)
-        return [FOURIER_PARTS[name](x, spectrum) for name in parts]
-
-    return _per_signal("fourier", derived, signal, parts)
+        return [FOURIER_PARTS[name](x, spectrum) if name in parts else _trailing_std(x, in_signal) for name in fields]
 
+    def transform(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for signals in chain.from_iterable(map(_slices, batches)):
+            lists = [
+                pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)], dtype=np.int32), np.concatenate(arrays))
+                for arrays in zip(*map(derived, signals))
+            ]
+            yield pa.StructArray.from_arrays(lists, fields)
 
-def trailing_std(signal: str, length: int) -> Column:
-    """For each value but the first, the sample standard deviation of it and up to `length` - 1 values before it.
+    return F.arrow_udf(transform, ", ".join(f"{field} ARRAY<DOUBLE>" for field in fields))(signal)
 
-    A Spark window would have to shuffle and sort every sample. Deviations are taken from the frame's own last value,
-    so a stuck stretch gives exactly 0.
-    """
-    in_signal = np.tri(length)[:, ::-1]
 
-    def deviations(x: np.ndarray) -> np.ndarray:
-        gaps = sliding_window_view(np.append(np.zeros(length - 1), x), length) - x[:, None]
-        gaps[:length] *= in_signal[: len(x)]
-        total, squares = np.einsum("ij->i", gaps[1:]), np.einsum("ij,ij->i", gaps[1:], gaps[1:])
-        size = np.minimum(np.arange(2, len(x) + 1), length)
-        return np.sqrt(np.maximum(squares - total * total / size, 0) / (size - 1))
+def _trailing_std(x: np.ndarray, in_signal: np.ndarray) -> np.ndarray:
+    """For each value but the first, the sample standard deviation of the frame that ends with it.
 
-    return _per_signal("trailing_std", lambda x: [deviations(x)], signal, ["std"])["std"]
+    `in_signal` marks the places of the first frames that do not lie before the signal. A Spark window would have to
+    shuffle and sort every sample. Deviations are taken from the frame's last value, so a stuck stretch gives exactly 0.
+    """
+    length = len(in_signal)
+    gaps = sliding_window_view(np.append(np.zeros(length - 1), x), length) - x[:, None]
+    gaps[:length] *= in_signal[: len(x)]
+    total, squares = np.einsum("ij->i", gaps[1:]), np.einsum("ij,ij->i", gaps[1:], gaps[1:])
+    size = np.minimum(np.arange(2, len(x) + 1), length)
+    return np.sqrt(np.maximum(squares - total * total / size, 0) / (size - 1))
 
 
 def _cumulative_shares(values: np.ndarray) -> np.ndarray:
@@ -55,19 +68,13 @@ def _cumulative_shares(values: np.ndarray) -> np.ndarray:
     return running / running[-1] if running[-1] > 0 else np.ones_like(running)
 
 
-def _per_signal(
-    name: str, transform: Callable[[np.ndarray], list[np.ndarray]], signal: str, fields: Sequence[str]
-) -> Column:
-    """Signals are transformed one by one. In a batched FFT a signal's last digits depend on its neighbours."""
-
-    def apply(signals: pa.Array) -> pa.Array:
-        ends = np.cumsum(signals.value_lengths().to_numpy())
-        results = [transform(x) for x in np.split(signals.flatten().to_numpy(), ends[:-1])]
-        lists = [
-            pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)], dtype=np.int32), np.concatenate(arrays))
-            for arrays in zip(*results)
-        ]
-        return pa.StructArray.from_arrays(lists, fields)
-
-    apply.__name__ = name
-    return F.arrow_udf(apply, ", ".join(f"{field} ARRAY<DOUBLE>" for field in fields))(signal)
+def _slices(signals: pa.Array) -> Iterator[list[np.ndarray]]:
+    """A batch's signals in runs of about SLICE_SAMPLES. They are copies, so that none keeps the batch alive."""
+    samples, run, first = signals.flatten().to_numpy(), [], 0
+    for start, end in pairwise([0, *np.cumsum(signals.value_lengths().to_numpy())]):
+        run.append(samples[start:end].copy())
+        if end - first >= SLICE_SAMPLES:
+            yield run
+            run, first = [], end
+    if run:
+        yield run

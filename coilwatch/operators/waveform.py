@@ -175,7 +175,7 @@ def pair_features(captures: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def spectrum(captures: DataFrame, keys: Sequence[str], settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """One row per capture, phase and frequency bin, without taper or padding."""
-    phases = _phase_rows(captures, keys, settings).withColumn("fourier", signal.fourier("x", ["magnitude"]))
+    phases = _phase_rows(captures, keys, settings).withColumn("fourier", signal.transforms("x", ["magnitude"]))
     bins = phases.selectExpr(*keys, "phase", "n", "df", "posexplode_outer(fourier.magnitude) AS (bin, magnitude)")
     return bins.selectExpr(
         *keys,
@@ -207,14 +207,15 @@ def _lane_table(phases: DataFrame, keys: Sequence[str], aggregates: str, setting
     used, derived = {"x", *re.findall(r"\w+", aggregates)}, _lanes(settings)
     # The magnitudes are always asked for, as another lane derives from them; Catalyst drops a transform that is unused.
     parts = [name for name in signal.FOURIER_PARTS if name in {"magnitude", *used}]
-    phases = phases.withColumn("fourier", signal.fourier("x", parts)).selectExpr("*", "fourier.*")
+    trailing_samples = settings.sudden_change_samples if "trailing_std" in used else None
+    phases = phases.withColumn("made", signal.transforms("x", parts, trailing_samples)).selectExpr("*", "made.*")
     phases = phases.withColumns({name: make() for name, make in derived.items() if name in used})
     bins = {
         f"bin_{order}": f"floor({double(order * settings.fundamental_frequency)} / df)"
         for order in (1, *HARMONICS)
         if f"bin_{order}" in used
     }
-    zipped = ", ".join(name for name in ("x", "y", "z", *parts, *derived) if name in used)
+    zipped = ", ".join(name for name in ("x", "y", "z", *parts, "trailing_std", *derived) if name in used)
     places = f"posexplode(arrays_zip({zipped})) AS (place, lanes)"
     return derive(phases, **bins).selectExpr(*keys, "phase", "n", "df", *bins, places).selectExpr("*", "lanes.*")
 
@@ -227,7 +228,6 @@ def _lanes(settings: FeatureSettings) -> dict[str, Callable[[], Column]]:
         "next_x": lambda: F.expr("slice(x, 2, n)"),
         "ranked": lambda: F.expr("sort_array(x)"),
         "peak": lambda: F.expr(bind("levels", levels, peaks)),
-        "trailing_std": lambda: signal.trailing_std("x", settings.sudden_change_samples),
         "next_magnitude": lambda: F.expr("slice(magnitude, 2, n)"),
     }
 
