@@ -7,6 +7,7 @@ which the descriptors are data, so the cost does not grow with the number of dat
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coilwatch.functions import text
@@ -129,17 +130,20 @@ def declared_targets(tables: DataFrame) -> DataFrame:
 def apply_rule(tables: DataFrame, rule: TableRule) -> DataFrame:
     """The `value` of a user's rule for each file. The rule sees numbers as floats, words as text and gaps as missing.
 
-    Files are not regrouped: each is handed to the rule in the task that read it.
+    Files are not regrouped: each is handed to the rule in the task that read it. Cells take many times the memory as
+    Python objects that they take in Arrow, so only one file at a time is converted.
     """
 
-    def evaluate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def value_of(columns: pa.ListScalar, rows: pa.ListScalar, declared: pa.ListScalar) -> float | None:
+        return rule(_as_pandas(columns.as_py(), rows.as_py()), declared.as_py())
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            files = zip(batch["columns"], batch["rows"], batch["feature_columns"])
-            values = [rule(_as_pandas(columns, rows), list(declared)) for columns, rows, declared in files]
-            yield pd.DataFrame({"file_path": batch["file_path"], "value": pd.array(values, dtype="Float64")})
+            values = list(map(value_of, batch["columns"], batch["rows"], batch["feature_columns"]))
+            yield batch.select(["file_path"]).append_column("value", pa.array(pd.array(values, dtype="Float64")))
 
     files = tables.select("file_path", "columns", "rows", "feature_columns")
-    return files.mapInPandas(evaluate, "file_path STRING, value DOUBLE")
+    return files.mapInArrow(evaluate, "file_path STRING, value DOUBLE")
 
 
 def _as_pandas(columns, rows) -> pd.DataFrame:
