@@ -14,6 +14,7 @@ from coilwatch.functions.numeric import finite
 MIN_HEAVY_TASK_ROWS = 4096
 MAX_HEAVY_TASK_ROWS = 250_000
 MAX_TASKS = 100_000
+MAX_SORTED_TASK_ROWS = 2_500_000
 
 
 def aggregate(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
@@ -41,6 +42,20 @@ def heavy_tasks(frame: DataFrame, rows: int) -> int:
     return max(1, min(cores, rows // MIN_HEAVY_TASK_ROWS), min(rows // MAX_HEAVY_TASK_ROWS, MAX_TASKS))
 
 
+def sorting_tasks(frame: DataFrame, rows: int) -> int:
+    """Like `heavy_tasks`, for rows that are shuffled straight from a scan to tasks that sort and stream them.
+
+    Beyond a threshold of partitions, Spark gathers all that a task writes to a shuffle in memory, and a split of well
+    compressed rows is gigabytes there. So the threshold is passed only once the receiving tasks would get too large.
+    """
+    context = frame.sparkSession.sparkContext
+    unbuffered = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    tasks = heavy_tasks(frame, rows)
+    if context.defaultParallelism > unbuffered or rows > unbuffered * MAX_SORTED_TASK_ROWS:
+        return tasks
+    return min(tasks, unbuffered)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

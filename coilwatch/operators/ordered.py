@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coilwatch.functions.literals import double, struct
 from coilwatch.functions.numeric import seeded_uniform
-from coilwatch.operators.frames import aggregate, derive, derive_once, heavy_tasks
+from coilwatch.operators.frames import aggregate, derive, derive_once, sorting_tasks
 from coilwatch.storage.scratch import materialize
 
 MIN_BLOCK_ROWS = 32_768
@@ -41,7 +41,7 @@ def sliding_windows(
     into the neighbouring block to complete its frames, so the rows are shuffled once.
     """
     rows = frame.count()
-    tasks = heavy_tasks(frame, rows)
+    tasks = sorting_tasks(frame, rows)
     blocks = _cut_into_blocks(frame, rows, group, order, before, after, block_rows)
     if blocks is None:
         return derive(frame.repartition(tasks, *group), **_over(columns, group, order))
