@@ -58,6 +58,13 @@ def grow_nodes(
         shares.unpersist()
 
 
+def draws(keys: np.ndarray, seed: int, tree: int) -> np.ndarray:
+    """How often a tree draws the rows with these keys."""
+    multiplier = np.random.default_rng([seed, tree]).integers(2**64, dtype=np.uint64) | np.uint64(1)
+    times = np.arange(len(_DRAWS), dtype=np.uint8).repeat(np.diff(_DRAWS, prepend=0))
+    return times.take((keys * multiplier >> np.uint64(48)).view(int))
+
+
 @dataclass(frozen=True, eq=False)
 class _Growth:
     """The steps of growing. A tree's top is an array of the rule's nodes, and a share is one partition's rows."""
@@ -128,10 +135,7 @@ class _Growth:
 
     def _members(self, share: dict, tree: int, top: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, dict]:
         """How often the tree draws each row of a share, and the drawn rows in each of the wanted leaves of its top."""
-        multiplier = np.random.default_rng([self.seed, tree]).integers(2**64, dtype=np.uint64) | np.uint64(1)
-        times = np.arange(len(_DRAWS), dtype=np.uint8).repeat(np.diff(_DRAWS, prepend=0))
-        weights = times.take((share["keys"] * multiplier >> np.uint64(48)).view(int))
-
+        weights = draws(share["keys"], self.seed, tree)
         splits = [(node, *split) for node, split in enumerate(top[["feature", "cut", "child"]].tolist()) if split[2]]
         on_the_way, members = set(wanted.tolist()), {0: np.flatnonzero(weights > 0)}
         for node, _, _, child in reversed(splits):

@@ -10,7 +10,7 @@ from coilwatch.models.forest_splits import SplitRule
 from coilwatch.models.saved import load_model
 from coilwatch.models.sharded_forest import ShardedForest
 from coilwatch.storage.store import Store
-from tests.test_models import frame_of, training
+from tests.test_models import COLUMNS, frame_of, training
 
 pytestmark = pytest.mark.models
 
@@ -37,10 +37,21 @@ def test_a_forest_on_many_rows_is_a_table_that_no_partitioning_changes(spark, ma
     model.save(store)
     monkeypatch.setattr(sharded_forest, "SHARD_BYTES", 300_000)
     scored = load_model(store).predict(many.where("id < 150"), "p").toPandas()
-    # The label follows from one feature, so no model over its split points does better than the mean between them.
-    known, cuts = many.where("id >= 150").toPandas(), training(many, "amount").split_points().points[1]
-    ideal = known.amount.groupby(cuts.searchsorted(known.x1)).mean()[cuts.searchsorted(scored.x1)].to_numpy()
-    assert len(scored) == 150 and np.mean((scored.p - ideal) ** 2) < np.mean((scored.amount - ideal) ** 2) / 2
+    known, asked, votes = training(many, "amount").rows.toPandas(), scored[COLUMNS].to_numpy(), np.zeros(150)
+    points, labels = np.stack(known.features), known.label.to_numpy()
+    nodes = {(node["tree"], node["node"]): node for node in nodes_of(model).to_pylist()}
+    for tree in range(4):
+        weights = large_forest.draws(known.row_key.to_numpy().astype(np.uint64), learner.seed, tree)
+        pending = [(0, np.arange(len(known)), np.arange(150))]
+        for number, own, guests in pending:
+            node, mean = nodes[tree, number], np.average(labels[own], weights=weights[own])
+            assert node["rows"] == weights[own].sum() and node["value"] == pytest.approx([mean], rel=1e-8)
+            if node["children"][0] == number:
+                votes[guests] += mean / 4
+                continue
+            right, turned = (rows[:, node["feature"]] > node["threshold"] for rows in (points[own], asked[guests]))
+            pending += [(to, own[right == side], guests[turned == side]) for side, to in enumerate(node["children"])]
+    np.testing.assert_allclose(scored.p, votes, rtol=1e-8)
 
 
 @pytest.mark.parametrize("class_weights", [[], [0.5, 1, 4]])
