@@ -10,6 +10,10 @@ from coilwatch.functions.matrices import from_matrix, to_matrix
 
 _PATHS_PER_STEP = 1 << 15
 _LEVELS_PER_STEP = 3
+# Trees whose paths fit in a byte are swept, from so many points on, and for so many points times splits at a time.
+_SWEPT_DEPTH = 8
+_MIN_SWEPT_POINTS = 512
+_SWEPT_BITS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -91,10 +95,48 @@ class Trees:
 
     def leaf_values(self, points: np.ndarray) -> Iterator[np.ndarray]:
         """Arrays of (point, tree, value), for few enough points at a time to stay in the processor's cache."""
+        if len(points) >= _MIN_SWEPT_POINTS and 0 < self.depths().max() <= _SWEPT_DEPTH:
+            yield from (self.value.take(leaves, axis=0) for leaves in self._swept(points))
+            return
         step = max(1, _PATHS_PER_STEP // len(self.roots))
         for first in range(0, len(points), step):
             yield self.value.take(self.descend(points[first : first + step]), axis=0)
 
+    def _swept(self, points: np.ndarray) -> Iterator[np.ndarray]:
+        """What `descend` gives, for shallow trees and a run of points at a time.
+
+        The points in a node are a row of bits, so a split parts 64 of them at once. The sides that a point takes in a
+        tree spell the place of its leaf in a table.
+        """
+        levels, nodes, owners, ends = [], self.roots, np.arange(len(self.roots)), self.roots
+        while (is_split := self.children[nodes, 0] != nodes).any():
+            nodes, owners, ends = nodes[is_split], owners[is_split], self.children[ends].ravel()
+            levels.append((is_split, nodes, *np.unique(owners, return_index=True)))
+            nodes, owners = self.children[nodes].ravel(), owners.repeat(2)
+        splits, tests = np.concatenate([level[1] for level in levels]), []
+        for feature in np.unique(self.feature[splits]):
+            own = splits[self.feature[splits] == feature]
+            thresholds, ranks = np.unique(self.threshold[own], return_inverse=True)
+            tests.append((feature, own, thresholds, ranks))
+
+        step, firsts = max(_SWEPT_BITS // len(splits), _MIN_SWEPT_POINTS), np.arange(len(self.roots)) << len(levels)
+        for some in np.array_split(points, -(-len(points) // step)):
+            places, words = np.arange(len(some)), -(-len(some) // 64)
+            bits, goes_right = np.uint64(1) << (places % 64).astype("u8"), np.empty((len(self.feature), words), "u8")
+            for feature, own, thresholds, ranks in tests:
+                codes = thresholds.searchsorted(some[:, feature]) * ~np.isnan(some[:, feature])
+                by_code = np.zeros((words, len(thresholds) + 1), "u8")
+                np.add.at(by_code.ravel(), places // 64 * by_code.shape[1] + codes, bits)
+                goes_right[own] = ~by_code.cumsum(axis=1).take(ranks, axis=1).T
+            members, paths = ~np.zeros((len(self.roots), words), "u8"), np.zeros((len(self.roots), len(some)), "u1")
+            for is_split, nodes, trees, starts in levels:
+                right = (members := members[is_split]) & goes_right[nodes]
+                sides = np.bitwise_or.reduceat(right, starts).astype("<u8").view("u1")
+                paths += paths
+                paths[trees] |= np.unpackbits(sides, axis=1, count=len(some), bitorder="little")
+                members = np.stack([members ^ right, right], axis=1).reshape(2 * len(nodes), -1)
+            yield ends.take(np.ascontiguousarray(paths.T) + firsts)
+
     def to_table(self) -> pa.Table:
         root_of = np.full(len(self.feature), -1)
         root_of[self.roots] = np.arange(len(self.roots))
