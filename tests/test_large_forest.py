@@ -84,3 +84,16 @@ def test_every_node_of_a_subtree_has_the_best_split_and_the_mean_of_its_rows(cla
         if node["child"]:
             members.update(enumerate(sides(own, node["feature"], node["cut"]), node["child"]))
     assert nodes["depth"].max() == 5
+
+
+@pytest.mark.parametrize("class_weights", [[], [0.5, 1, 4]])
+def test_many_rows_are_summed_by_two_features_at_once_to_the_same_histograms(class_weights, monkeypatch):
+    random, rule = np.random.default_rng(0), SplitRule(5, 20, 5, 5, 1, np.array(class_weights))
+    columns = random.integers(0, 20, (5, 4000), np.uint8)
+    labels, weights = random.integers(0, 3, 4000).astype(float), random.integers(1, 4, 4000, np.uint8)
+    targets = rule.targets(labels, weights.astype(float), 0.0, 2.0)
+    expected = [rule.tally(codes, 20, targets, weights.astype(float)) for codes in columns]
+    tallies, tally = [], SplitRule.tally
+    monkeypatch.setattr(SplitRule, "tally", lambda *arguments: tallies.append(1) or tally(*arguments))
+    np.testing.assert_array_equal(rule.histograms(list(columns), labels, weights, 0.0, 2.0), expected)
+    assert len(tallies) == 3
